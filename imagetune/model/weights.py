@@ -8,7 +8,7 @@ memory and broadcast. Beyond it they stay in shared storage, where tasks read an
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from imagetune import session
+from imagetune.functions import arrow
 from imagetune.model.network import Network, ParameterName
 from imagetune.sources import storage
 
@@ -73,17 +75,32 @@ class HeldWeights:
 
 @dataclass(frozen=True)
 class StoredWeights:
-    """Values in one column of a Parquet table in shared storage, in chunks of ``CHUNK_VALUES``."""
+    """Values in one ``column`` of a working table in the shared folder.
+
+    Its chunks are packed as raw bytes, which Spark moves many times faster than lists of numbers.
+    """
 
     path: str
     shapes: Shapes
     precision: str
-    column: str = "vals"
+    column: str = "weights"
+
+    def packed(self, spark: SparkSession) -> DataFrame:
+        """``layer``, ``param``, ``chunk`` and the chunk's bytes as ``data``."""
+        return spark.read.schema(_packed_schema(self.column)).parquet(self.path).withColumnRenamed(self.column, "data")
 
     def table(self, spark: SparkSession) -> DataFrame:
-        schema = weights_schema(self.precision).replace("vals", self.column)
-        rows = spark.read.schema(schema).parquet(self.path).toDF(*WEIGHT_COLUMNS)
-        return rows.where(F.col("layer").isin(sorted({layer for layer, _ in self.shapes})))
+        shapes, dtype = self.shapes, DTYPES[self.precision]
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                layers, params, _, data = (column.to_pylist() for column in rows.columns)
+                shape = pa.array([shapes[name] for name in zip(layers, params)], pa.list_(pa.int32()))
+                values = arrow.list_array([np.frombuffer(chunk, dtype) for chunk in data], dtype)
+                yield pa.record_batch([rows["layer"], rows["param"], shape, rows["chunk"], values], names=WEIGHT_COLUMNS)
+
+        session.ship_package(spark)
+        return self.packed(spark).mapInArrow(unpack, weights_schema(self.precision))
 
     def share(self, spark: SparkSession) -> StoredWeights:
         """A handle whose ``value`` gives the arrays inside a task."""
@@ -91,44 +108,62 @@ class StoredWeights:
 
     @property
     def value(self) -> dict[ParameterName, np.ndarray]:
-        system, folder = storage.arrow_location(self.path)
         flat = {name: np.empty(math.prod(shape), DTYPES[self.precision]) for name, shape in self.shapes.items()}
+        for rows in self._read_in_task():
+            for layer, param, chunk, data in zip(*(column.to_pylist() for column in rows.columns)):
+                place_chunk(flat[layer, param], chunk, data)
+        return {name: values.reshape(self.shapes[name]) for name, values in flat.items()}
+
+    def _read_in_task(self) -> Iterator[pa.RecordBatch]:
+        system, folder = storage.arrow_location(self.path)
         for entry in system.get_file_info(pyarrow.fs.FileSelector(folder)):
             if entry.extension == "parquet":
                 with pq.ParquetFile(entry.path, filesystem=system, buffer_size=1 << 22) as part:
-                    for rows in part.iter_batches(256, columns=["layer", "param", "chunk", self.column], use_threads=False):
-                        _copy_chunks(rows, flat)
-        return {name: values.reshape(self.shapes[name]) for name, values in flat.items()}
+                    yield from part.iter_batches(256, columns=["layer", "param", "chunk", self.column], use_threads=False)
 
 
 Weights = HeldWeights | StoredWeights
 
 
-def _copy_chunks(rows: pa.RecordBatch, flat: Mapping[ParameterName, np.ndarray]) -> None:
-    for layer, param, chunk, values in zip(*(column.to_pylist() for column in rows.columns[:3]), rows.columns[3]):
-        if (layer, param) in flat:
-            flat[layer, param][chunk * CHUNK_VALUES : (chunk + 1) * CHUNK_VALUES] = values.values.to_numpy()
+def _packed_schema(column: str) -> str:
+    return f"layer string, param string, chunk int, {column} binary"
+
+
+def place_chunk(flat: np.ndarray, chunk: int, data: bytes) -> None:
+    """Copy a packed chunk to its place in a flat array."""
+    flat[chunk * CHUNK_VALUES : (chunk + 1) * CHUNK_VALUES] = np.frombuffer(data, flat.dtype)
+
+
+def pack(chunks: pa.ListArray) -> pa.BinaryArray:
+    """Lists of numbers as their raw bytes."""
+    return arrow.binary_array([values.view(np.uint8) for values in chunks.to_numpy(zero_copy_only=False)])
 
 
-def load_weights(network: Network, table: DataFrame, precision: str = "float", stored_at: str | None = None) -> Weights:
+def load_weights(network: Network, table: DataFrame, precision: str = "float") -> Weights:
     """The values that a table holds for a network's layers. Fails unless every parameter is there in full.
 
-    Weights too large to broadcast are copied to the shared folder, unless the table is ``stored_at`` a
-    path already, in this precision.
+    Weights too large to broadcast must come in chunks of ``CHUNK_VALUES``.
     """
     if precision not in DTYPES:
         raise ValueError(f"The precision must be one of {sorted(DTYPES)}, not {precision!r}")
-    spark, shapes = table.sparkSession, network.parameters
-    own = table.where(F.col("layer").isin(sorted({layer for layer, _ in shapes}))).select(*WEIGHT_COLUMNS)
-    if network.n_values * DTYPES[precision].itemsize <= BROADCAST_LIMIT_BYTES:
-        return _collect(network, own, precision)
-    if stored_at is None:
-        stored_at = storage.new_folder(spark, "weights")
-        write_values(own.withColumn("vals", F.col("vals").cast(f"array<{precision}>")), stored_at)
-    stored = StoredWeights(storage.qualified(spark, stored_at), shapes, precision)
-    sizes = stored.table(spark).select("layer", "param", "shape", "chunk", F.size("vals")).toArrow()
+    own = table.where(F.col("layer").isin(sorted({layer for layer, _ in network.parameters}))).select(*WEIGHT_COLUMNS)
+    small = network.n_values * DTYPES[precision].itemsize <= BROADCAST_LIMIT_BYTES
+    return _collect(network, own, precision) if small else _store(network, own, precision)
+
+
+def _store(network: Network, table: DataFrame, precision: str) -> StoredWeights:
+    """Pack the values into the shared folder. Only the chunks' sizes are fetched, to check them."""
+
+    def pack_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(pack, batches)
+
+    spark, path = table.sparkSession, storage.new_folder(table.sparkSession, "weights")
+    data = arrow.map_column(pack_all, "binary", F.col("vals").cast(f"array<{precision}>"))
+    packed = table.select("layer", "param", "shape", "chunk", F.size("vals").alias("size"), data.alias("weights"))
+    write_values(packed, path)
+    sizes = spark.read.schema(packed.schema).parquet(path).drop("weights").toArrow()
     _check_fit(network, zip(*(column.to_pylist() for column in sizes.columns)), CHUNK_VALUES)
-    return stored
+    return StoredWeights(path, network.parameters, precision)
 
 
 def _collect(network: Network, table: DataFrame, precision: str) -> HeldWeights:

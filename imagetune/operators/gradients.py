@@ -24,7 +24,7 @@ from imagetune import session
 from imagetune.functions import arrow, pixels
 from imagetune.functions.numbers import array_sum, sum_of_squares
 from imagetune.model import passes
-from imagetune.model.network import Network, ParameterName
+from imagetune.model.network import Network
 from imagetune.model.weights import CHUNK_VALUES, Model, chunk_rows, weights_schema
 from imagetune.operators.inference import group_size
 
@@ -214,21 +214,16 @@ def batch_gradient(images: DataFrame, model: Model) -> DataFrame:
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = add_parts((part for rows in batches for part in parts_in(rows)), dtype)
-        name: ParameterName = (total.layer, total.param)
+        name = total.layer, total.param
         rows = chunk_rows(name, network.parameters[name], total.values(dtype) / total.images, total.start // CHUNK_VALUES)
-        yield with_batch_totals(rows, total)
+        counted = rows.append_column("images", pa.repeat(total.images, len(rows)))
+        yield counted.append_column("mean_loss", pa.repeat(total.loss / total.images, len(rows)))
 
     parts = gradient_parts(images.select("image", "label"), network, dtype, [model.weights.share(images.sparkSession)])
     schema = f"{weights_schema(model.weights.precision)}, images long, mean_loss double"
     return combine_parts(parts, _TABLE_SUM_WAYS, dtype).groupBy(*SHARD_KEY).applyInArrow(finish, schema)
 
 
-def with_batch_totals(rows: pa.RecordBatch, total: Part) -> pa.RecordBatch:
-    """Add the constant columns ``images`` and ``mean_loss``."""
-    counted = rows.append_column("images", pa.repeat(total.images, len(rows)))
-    return counted.append_column("mean_loss", pa.repeat(total.loss / total.images, len(rows)))
-
-
 def describe_gradient(gradient: DataFrame) -> DataFrame:
     """Each parameter's norm, and a moment that weighs every value by its place and so exposes a wrong layout."""
     first = F.col("chunk").cast("long") * CHUNK_VALUES + 1

@@ -32,10 +32,10 @@ def group_size(networks: Sequence[Network]) -> int:
     return max(_MIN_GROUP, _GROUP_VALUES // max(network.activation_values for network in networks))
 
 
-def spread_for(images: DataFrame, network: Network, count: int) -> DataFrame:
-    """Deal ``count`` images out by the work they cause. File sizes say little about that for a large network."""
+def spread_for(images: DataFrame, network: Network) -> DataFrame:
+    """Deal images out by the work they cause, since file sizes say little about that for a large network."""
     cores = session.cores(images.sparkSession)
-    waves = max(1, math.ceil(count * network.multiply_adds / (_TASK_MULTIPLY_ADDS * cores)))
+    waves = max(1, math.ceil(images.count() * network.multiply_adds / (_TASK_MULTIPLY_ADDS * cores)))
     return images.repartition(waves * cores)
 
 

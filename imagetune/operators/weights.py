@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from imagetune import session
-from imagetune.functions.numbers import finite_values, is_finite, quotient, sum_of_squares
+from imagetune.functions.numbers import array_sum, finite_values, is_finite, quotient, sum_of_squares
 from imagetune.functions.randomness import DEFAULT_SEED
 from imagetune.model.network import Layer, Network, ParameterName
 from imagetune.model.weights import CHUNK_VALUES, WEIGHT_COLUMNS, chunk_rows, weights_schema
@@ -104,14 +104,15 @@ def transfer_weights(target: DataFrame, pretrained: DataFrame, match_all: bool =
 
 def describe_weights(weights: DataFrame) -> DataFrame:
     """The count, extremes, mean and population deviation of every parameter."""
-    values = weights.select("layer", "param", "shape", F.explode("vals").alias("stored"))
-    value = F.col("stored").cast("double")
-    return values.groupBy("layer", "param", "shape").agg(
-        F.count("*").alias("n_values"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.avg(value).alias("mean"),
-        F.stddev_pop(value).alias("deviation"),
+    values = F.col("vals")
+    count = F.sum(F.size(values))
+    mean = F.sum(array_sum(values)) / count
+    return weights.groupBy("layer", "param", "shape").agg(
+        count.alias("n_values"),
+        F.min(F.array_min(values)).cast("double").alias("min_value"),
+        F.max(F.array_max(values)).cast("double").alias("max_value"),
+        mean.alias("mean"),
+        F.sqrt(F.greatest(F.sum(sum_of_squares(values)) / count - mean * mean, F.lit(0.0))).alias("deviation"),
     )
 
 

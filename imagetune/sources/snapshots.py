@@ -83,8 +83,7 @@ def _resolve(spark: SparkSession, path: str) -> str:
 
 
 def _read_values(spark: SparkSession, path: str, network: Network, stored: str, wanted: str) -> Weights:
-    table = spark.read.schema(weights_schema(stored)).parquet(path)
-    return load_weights(network, table, wanted, stored_at=path if stored == wanted else None)
+    return load_weights(network, spark.read.schema(weights_schema(stored)).parquet(path), wanted)
 
 
 def _write_model(spark: SparkSession, model: Model, path: str) -> None:

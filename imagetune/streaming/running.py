@@ -22,11 +22,18 @@ _STATE_ON_DISK = {
 }
 
 
-def arrivals(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the named table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    # By default Spark ignores files that are a week older than the newest it has seen.
-    return reader.option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files).parquet(folder)
+def arrivals(spark: SparkSession, folder: str, table: str, delivery_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the named table's schema.
+
+    A backlog is worked off in deliveries of about ``delivery_bytes``, by default 1 GB per core.
+    """
+    options = {
+        "recursiveFileLookup": True,
+        "maxBytesPerTrigger": delivery_bytes or session.cores(spark) << 30,
+        # By default Spark ignores files that are a week older than the newest it has seen.
+        "maxFileAge": "36500d",
+    }
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

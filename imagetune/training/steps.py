@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +19,7 @@ from pyspark.sql import functions as F
 from imagetune import session
 from imagetune.functions.numbers import quotient
 from imagetune.model.sgd import Optimiser
-from imagetune.model.weights import (
-    CHUNK_VALUES,
-    HeldWeights,
-    Model,
-    StoredWeights,
-    Weights,
-    chunk_rows,
-    chunked,
-    weights_schema,
-    write_values,
-)
+from imagetune.model.weights import CHUNK_VALUES, HeldWeights, Model, Weights, chunked, pack, place_chunk, write_values
 from imagetune.operators import gradients
 from imagetune.sources import storage
 from imagetune.training.batches import Batch
@@ -38,6 +28,7 @@ from imagetune.training.batches import Batch
 COLLECT_LIMIT_BYTES = 128 << 20
 PARTS_PER_SHARD = 16
 
+_STEP_SCHEMA = "layer string, param string, images long, loss double, chunk int, weights binary, velocity binary"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -104,35 +95,33 @@ def _update_held(run: Run, batch: Batch, totals: Sequence[gradients.Part]) -> St
 
 def step_stored(run: Run, batch: Batch, path: str) -> Step:
     """Update stored weights shard by shard, and write them to ``path`` with their velocity beside them."""
-    spark, network, dtype = batch.rows.sparkSession, run.model.network, run.model.dtype
-    sgd, rate, precision = run.optimiser.sgd, run.rate(batch), run.model.weights.precision
-
-    def update_shard(parts: pa.Table, state: pa.Table) -> pa.Table:
-        total = gradients.add_parts(gradients.parts_in(parts), dtype)
-        ordered = state.sort_by("chunk")
-        values, earlier = (ordered[column].combine_chunks().flatten().to_numpy() for column in ("vals", "velocity"))
-        values, velocity = sgd.update(values, earlier if earlier.size else None, total.values(dtype) / total.images, rate)
-        name = total.layer, total.param
-        rows = chunk_rows(name, network.parameters[name], values, total.start // CHUNK_VALUES)
-        return pa.table(gradients.with_batch_totals(rows.append_column("velocity", chunked(velocity)), total))
-
-    key = ["layer", "param", "start"]
-    parts = _parts(batch, run.model, [run.model.weights], PARTS_PER_SHARD)
-    schema = f"{weights_schema(precision)}, velocity array<{precision}>, images long, mean_loss double"
+    spark, dtype = batch.rows.sparkSession, run.model.dtype
+    sgd, rate = run.optimiser.sgd, run.rate(batch)
+
+    def update_shard(rows: pa.Table) -> pa.Table:
+        total = gradients.add_parts(gradients.parts_in(rows.filter(rows["kind"].is_null())), dtype)
+        first_chunk, state = total.start // CHUNK_VALUES, defaultdict(lambda: np.empty(total.stop - total.start, dtype))
+        for row in rows.select(["kind", "chunk", "data"]).drop_null().to_pylist():
+            place_chunk(state[row["kind"]], row["chunk"] - first_chunk, row["data"])
+        updated = sgd.update(state["weights"], state.get("velocity"), total.values(dtype) / total.images, rate)
+        weights, velocity = (pack(chunked(values)) for values in updated)
+        constants = {"layer": total.layer, "param": total.param, "images": total.images, "loss": total.loss / total.images}
+        columns = {name: pa.repeat(value, len(weights)) for name, value in constants.items()}
+        chunks = np.arange(first_chunk, first_chunk + len(weights), dtype=np.int32)
+        return pa.table({**columns, "chunk": chunks, "weights": weights, "velocity": velocity})
+
+    rows = _parts(batch, run.model, [run.model.weights], PARTS_PER_SHARD)
+    start = quotient(F.col("chunk"), gradients.SHARD_CHUNKS) * (gradients.SHARD_CHUNKS * CHUNK_VALUES)
+    for kind, stored in (("weights", run.model.weights), ("velocity", run.optimiser.velocity)):
+        if stored is not None:
+            chunks = stored.packed(spark).withColumns({"kind": F.lit(kind), "start": start})
+            rows = rows.unionByName(chunks, allowMissingColumns=True)
     with session.settings(spark, _FREE_SHUFFLES):
-        write_values(parts.groupBy(key).cogroup(_sharded_state(run, batch).groupBy(key)).applyInArrow(update_shard, schema), path)
-    totals = spark.read.schema("images long, mean_loss double").parquet(path).first()
-    weights, velocity = (StoredWeights(path, network.parameters, precision, column) for column in ("vals", "velocity"))
-    return Step(run.updated(batch, weights, velocity), rate, totals.images, totals.mean_loss)
-
+        write_values(rows.groupBy("layer", "param", "start").applyInArrow(update_shard, _STEP_SCHEMA), path)
 
-def _sharded_state(run: Run, batch: Batch) -> DataFrame:
-    """Chunks that hold either ``vals`` or ``velocity``, with the ``start`` of their shard."""
-    spark, velocity = batch.rows.sparkSession, run.optimiser.velocity
-    weights = run.model.weights.table(spark)
-    moving = (velocity.table(spark) if velocity else weights.limit(0)).withColumnRenamed("vals", "velocity")
-    start = quotient(F.col("chunk"), gradients.SHARD_CHUNKS) * (gradients.SHARD_CHUNKS * CHUNK_VALUES)
-    return weights.unionByName(moving, allowMissingColumns=True).drop("shape").withColumn("start", start)
+    totals = spark.read.schema("images long, loss double").parquet(path).first()
+    weights, velocity = (replace(run.model.weights, path=path, column=column) for column in ("weights", "velocity"))
+    return Step(run.updated(batch, weights, velocity), rate, totals.images, totals.loss)
 
 
 class Stepper:
