@@ -1,0 +1 @@
+"""Prepare labelled pictures, and train, fine-tune and evaluate convolutional classifiers, on Spark DataFrames."""

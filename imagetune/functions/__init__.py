@@ -1,0 +1 @@
+"""Column expressions: what is computed for one row."""

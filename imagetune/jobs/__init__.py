@@ -1,0 +1 @@
+"""Entry points that read, compute and store."""

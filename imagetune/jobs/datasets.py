@@ -88,9 +88,8 @@ def store_resized(images: DataFrame, size: int, target: str) -> None:
     splits.write_splits(resize_images(images, size), target, row_bytes=3 * size * size)
 
 
-def stage_splits(images: DataFrame, size: int, names: Sequence[str]) -> list[DataFrame]:
-    """Resize images once into the shared folder, and return the named splits as read from there."""
-    spark, folder = images.sparkSession, storage.new_folder(images.sparkSession, "resized")
-    store_resized(images, size, folder)
+def stage_splits(images: DataFrame, size: int, names: Sequence[str], target: str) -> list[DataFrame]:
+    """Store images at one size, and return the named splits as read from there."""
+    store_resized(images, size, target)
     schema = resize_images(images, size).drop("split").schema.toDDL()
-    return [splits.read_split(spark, folder, schema, name) for name in names]
+    return [splits.read_split(images.sparkSession, target, schema, name) for name in names]

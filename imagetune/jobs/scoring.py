@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +43,7 @@ def evaluate_folder(
     ``image_size`` defaults to the model's own; one that its layers do not fit fails before any file is
     read. Each file's result is kept in ``target``, beside any files that were quarantined.
     """
-    model = snapshots.load_model(spark, model_path)
-    if image_size is not None:
-        model = replace(model, network=replace(model.network, image_size=image_size))
+    model = snapshots.load_model(spark, model_path, image_size=image_size)
     judged = judge_files(read_files(spark, source).select("path", "content"), model, batch_size, on_error)
     stored = quarantine.store(judged, target or storage.new_folder(spark, "evaluation"))
     accuracies = metrics.top_k_accuracy(quarantine.accepted(stored))

@@ -47,6 +47,7 @@ class Start:
 
     model_name: str = DEFAULT_NETWORK
     class_num: int | None = None
+    image_size: int | None = None
     networks: DataFrame | None = None
     pretrained: DataFrame | None = None
     model_snapshot: str | None = None
@@ -56,9 +57,9 @@ class Start:
 
     def run(self, spark: SparkSession, name: str, seed: int = DEFAULT_SEED) -> Run:
         if self.model_snapshot:
-            model = snapshots.load_model(spark, self.model_snapshot, self.precision)
+            model = snapshots.load_model(spark, self.model_snapshot, self.precision, self.image_size)
         else:
-            network = find_network(self.model_name, self.class_num, self.networks)
+            network = find_network(self.model_name, self.class_num, self.networks, self.image_size)
             model = new_model(spark, network, self.pretrained, seed, self.precision or "float")
         if self.optimiser_snapshot:
             return Run(name, model, snapshots.load_optimiser(spark, self.optimiser_snapshot, model))

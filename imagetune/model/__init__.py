@@ -1,0 +1 @@
+"""Networks, their weights and the optimiser."""

@@ -135,12 +135,20 @@ class Network:
             raise ValueError(f"Network {self.name} has no layer {layer_name!r}")
         return replace(self, layers=self.layers[: names.index(layer_name) + 1])
 
-    def with_classes(self, class_num: int) -> Network:
-        """The same network with another number of outputs."""
+    def with_classes(self, class_num: int | None) -> Network:
+        """The same network with another number of outputs, if one is given."""
+        if class_num is None:
+            return self
+        if class_num < 1:
+            raise ValueError(f"The number of classes must be positive, not {class_num}")
         last = self.classifier
         layers = tuple(replace(layer, n_out=class_num) if layer is last else layer for layer in self.layers)
         return replace(self, layers=layers)
 
+    def with_image_size(self, image_size: int | None) -> Network:
+        """The same layers over another input size, if one is given. Fails unless their shapes fit it."""
+        return self if image_size is None else replace(self, image_size=image_size)
+
     def to_dict(self) -> dict:
         return asdict(self)
 
@@ -197,7 +205,9 @@ def networks_from_table(definitions: DataFrame, names: Iterable[str]) -> dict[st
     return networks
 
 
-def find_network(name: str, class_num: int | None = None, definitions: DataFrame | None = None) -> Network:
+def find_network(
+    name: str, class_num: int | None = None, definitions: DataFrame | None = None, image_size: int | None = None
+) -> Network:
     """The network of that name in ``definitions``, or the built-in VGG16 if no table is given."""
     if definitions is not None:
         network = networks_from_table(definitions, [name])[name]
@@ -205,4 +215,4 @@ def find_network(name: str, class_num: int | None = None, definitions: DataFrame
         network = vgg()
     else:
         raise ValueError(f"Unknown model name {name!r}")
-    return network if class_num is None else network.with_classes(class_num)
+    return network.with_classes(class_num).with_image_size(image_size)

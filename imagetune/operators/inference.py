@@ -39,8 +39,10 @@ def spread_for(images: DataFrame, network: Network) -> DataFrame:
     return images.repartition(waves * cores)
 
 
-def model_outputs(spark: SparkSession, models: Sequence[Model], batch_size: int | None = None) -> Column:
-    """An array with each model's flat output for ``image``. The models share one read and one resize per size.
+def model_outputs(
+    spark: SparkSession, models: Sequence[Model], batch_size: int | None = None, image_column: str = "image"
+) -> Column:
+    """An array with each model's flat output for an image. The models share one read and one resize per size.
 
     ``batch_size`` is the number of pictures that a task passes through a network at once.
     """
@@ -62,7 +64,7 @@ def model_outputs(spark: SparkSession, models: Sequence[Model], batch_size: int
             offsets = np.arange(len(pictures) + 1, dtype=np.int32) * len(applied)
             yield arrow.with_gaps(pa.ListArray.from_arrays(offsets, flat), sound)
 
-    return arrow.map_column(apply_models, "array<array<double>>", F.col("image"))
+    return arrow.map_column(apply_models, "array<array<double>>", F.col(image_column))
 
 
 def apply_model(images: DataFrame, model: Model, output: str = "log_probs", batch_size: int | None = None) -> DataFrame:

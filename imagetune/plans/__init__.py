@@ -1,0 +1 @@
+"""Named queries: each takes a session and a folder of tables, and returns a DataFrame."""

@@ -17,7 +17,7 @@ SELECT DISTINCT image_id, split, label, image.height AS height, image.width AS w
        image.data AS data
 FROM decoded_images
 WHERE image.height > 0 AND image.width > 0 AND image.nchannels IN (1, 3, 4)
-  AND octet_length(image.data) = image.height::BIGINT * image.width * image.nchannels
+  AND octet_length(image.data) = image.height::HUGEINT * image.width * image.nchannels
 """
 
 _COLOUR_VALUES_SQL = f"""

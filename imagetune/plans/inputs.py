@@ -14,6 +14,7 @@ from imagetune.model.sgd import Optimiser, Progress, Sgd
 from imagetune.model.weights import Model, load_weights
 from imagetune.operators.checkpoints import MODEL, VELOCITY
 from imagetune.operators.images import is_usable
+from imagetune.sources.storage import new_folder
 from imagetune.sources.tables import drop_repeats, read_table
 
 FINE_TUNING = Sgd(learning_rate=0.0001, weight_decay=0.0001, momentum=0.8, nesterov=True)
@@ -47,7 +48,7 @@ def usable_images(spark: SparkSession, sf_dir: str, *splits: str) -> DataFrame:
 def training_splits(spark: SparkSession, sf_dir: str, network: Network, *splits: str) -> list[DataFrame]:
     """The usable images of each split, stored at the network's size as ``id``, ``label`` and ``image``."""
     images = usable_images(spark, sf_dir, *splits).select(F.col("image_id").alias("id"), "label", "image", "split")
-    return stage_splits(images, network.image_size, splits)
+    return stage_splits(images, network.image_size, splits, new_folder(spark, "resized"))
 
 
 def network(spark: SparkSession, sf_dir: str, name: str) -> Network:

@@ -1,0 +1 @@
+"""Reading and writing files, tables, snapshots and logs."""

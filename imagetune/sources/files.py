@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagetune.functions import paths
-from imagetune.sources import storage, tables
+from imagetune.sources import splits, storage, tables
 
 FILE_SCHEMA = "path string, modified_at timestamp, length long, content binary"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -29,14 +29,16 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
 def read_files(spark: SparkSession, source: FileSource) -> DataFrame:
     """The files that a job is pointed at, one row per path.
 
-    ``source`` is a folder tree of pictures, the location of a Parquet table of files, or a DataFrame
-    with ``path`` and ``content`` that has each path once. Paths in a tree start with its folder's name.
-    Prefer a table beyond a few million files, since a tree has to be listed file by file.
+    ``source`` is a folder tree of pictures, a Parquet table of files, ``<store>/<split>`` for one split of a
+    split store, or a DataFrame with ``path`` and ``content`` that has each path once. Paths in a tree start
+    with its folder's name. Prefer a table beyond a few million files, since a tree is listed file by file.
     """
     if isinstance(source, DataFrame):
         return source
     root = storage.qualified(spark, source)
+    parent, name = root.rsplit("/", 1)
+    if name in paths.SPLITS and not storage.exists(spark, root):
+        return splits.read_split(spark, parent, FILE_SCHEMA, name)
     if root.endswith(".parquet") or storage.has_match(spark, f"{root}/part-*.parquet"):
         return tables.drop_repeats(spark.read.schema(FILE_SCHEMA).parquet(root), "path")
-    name = root.rsplit("/", 1)[-1].lstrip("._") or "root"
-    return scan_files(spark, root).withColumn("path", F.concat(F.lit(f"{name}/"), "path"))
+    return scan_files(spark, root).withColumn("path", F.concat(F.lit(f"{name.lstrip('._') or 'root'}/"), "path"))

@@ -55,11 +55,11 @@ def latest_snapshot(spark: SparkSession, folder: str) -> str | None:
     return next(storage.finished_versions(spark, folder, _MODEL_RECORD), None)
 
 
-def load_model(spark: SparkSession, path: str, precision: str | None = None) -> Model:
-    """A saved model, in its stored precision unless another is asked for."""
+def load_model(spark: SparkSession, path: str, precision: str | None = None, image_size: int | None = None) -> Model:
+    """A saved model, in its stored precision and for its stored image size unless others are asked for."""
     path = _resolve(spark, path)
     record = json.loads(storage.read_bytes(spark, f"{path}/{_MODEL_RECORD}"))
-    network = Network.from_dict(record["network"])
+    network = Network.from_dict(record["network"]).with_image_size(image_size)
     stored = record["precision"]
     return Model(network, _read_values(spark, f"{path}/weights", network, stored, precision or stored))
 

@@ -1,0 +1 @@
+"""The distributed training loop."""

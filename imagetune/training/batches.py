@@ -23,7 +23,7 @@ _CACHE_BLOCK_BYTES = 256 << 10
 _ROW_OVERHEAD_BYTES = 200
 
 # A task with less arithmetic than this costs more to start than it saves.
-_MIN_TASK_MULTIPLY_ADDS = 20_000_000
+MIN_TASK_MULTIPLY_ADDS = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class BatchFeed:
         self._row_bytes = network.input_values + _ROW_OVERHEAD_BYTES
 
         rows = max(1, min(self._size, self._count))
-        worthwhile = math.ceil(3 * rows * trials * network.multiply_adds / _MIN_TASK_MULTIPLY_ADDS)
+        worthwhile = math.ceil(3 * rows * trials * network.multiply_adds / MIN_TASK_MULTIPLY_ADDS)
         self._tasks = min(session.cores(self._spark), rows, worthwhile)
         self._segment_batches = self._tasks * TASK_CACHE_BYTES // (rows * self._row_bytes)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -48,3 +50,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     for found, wanted in zip(actual.schema.types, expected.schema.types):
         assert getattr(found, "value_type", found) == getattr(wanted, "value_type", wanted), f"{actual.schema}\n{expected.schema}"
     assert_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
+
+
+def assert_arrays(actual: Mapping, expected: Mapping, tolerance: float = 1e-10) -> None:
+    assert actual.keys() == expected.keys()
+    for name, values in expected.items():
+        np.testing.assert_allclose(actual[name], values, rtol=tolerance, atol=tolerance, err_msg=str(name))
