@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
 import pyarrow.parquet as pq
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from imagetune.sources import storage
 
 CHUNK_VALUES = 4096
 BROADCAST_LIMIT_BYTES = 64 << 20
+_IN_TASK_LIMIT_BYTES = 1_000_000
 
 # Precisions by their Spark type names.
 DTYPES = {"float": np.dtype(np.float32), "double": np.dtype(np.float64)}
@@ -68,10 +70,16 @@ class HeldWeights:
         rows = pa.Table.from_batches(chunk_rows(name, values.shape, values) for name, values in self.arrays.items())
         return spark.createDataFrame(rows.combine_chunks(), weights_schema(self.precision)).coalesce(1)
 
-    def share(self, spark: SparkSession):
-        """A handle whose ``value`` gives the arrays inside a task."""
+    def share(self, spark: SparkSession) -> HeldWeights | Broadcast:
+        """A handle whose ``value`` gives the arrays inside a task. Tiny weights travel with the task itself."""
+        if sum(values.nbytes for values in self.arrays.values()) <= _IN_TASK_LIMIT_BYTES:
+            return self
         return spark.sparkContext.broadcast(dict(self.arrays))
 
+    @property
+    def value(self) -> Mapping[ParameterName, np.ndarray]:
+        return self.arrays
+
 
 @dataclass(frozen=True)
 class StoredWeights:

@@ -6,12 +6,14 @@ import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -62,6 +64,17 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+class Background(ThreadPoolExecutor):
+    """One thread for Spark jobs that need not be waited for. They run in order, in the caller's job group."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(1, "imagetune")
+        self._spark = spark
+
+    def submit(self, work: Callable, /, *arguments) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(work), *arguments)
+
+
 def share_archive(spark: SparkSession, name: str, files: Mapping[str, bytes]) -> str:
     """Zip the files into the shared folder and return the archive's path."""
     content = io.BytesIO()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagetune import session
@@ -72,30 +74,50 @@ class Schedule:
 
 @dataclass(frozen=True)
 class Batch:
-    """``rows`` has ``image``, ``label`` and ``dropout_key``. ``progress`` is the run's once they are trained on."""
+    """One batch of a ``segment``, or all of it if it has no ``number``. ``progress`` is the run's after it."""
 
-    rows: DataFrame
+    segment: DataFrame
+    number: int | None
     tasks: int
     size: int
     epoch: int
     progress: Progress
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.segment.sparkSession
+
+    @property
+    def rows(self) -> DataFrame:
+        """The batch's ``image``, ``label`` and ``dropout_key``."""
+        return self.segment if self.number is None else self.segment.where(f"batch_id = {self.number}")
+
     @property
     def ends_epoch(self) -> bool:
         return self.progress.epochs_done == self.epoch
 
 
+class _Segment(NamedTuple):
+    """Consecutive batches that are ready to be read, and what to release once they have been."""
+
+    rows: DataFrame
+    numbers: Sequence[int | None]
+    tasks: int
+    resources: ExitStack
+
+
 class BatchFeed:
     """Shuffles a table once per epoch and hands out its batches without scanning it for each.
 
     An epoch is cut into *segments* of as many batches as the tasks can cache. A single segment is cached
     straight from the shuffle; several are first written to the shared folder and then cached in turn.
-    What a lost executor held is recomputed from the table or that folder.
+    What a lost executor held is recomputed from the table or that folder. A second thread prepares the
+    next segment while the current one is trained on.
     """
 
-    def __init__(self, images: DataFrame, id_column: str, network: Network, schedule: Schedule, trials: int = 1) -> None:
+    def __init__(self, images: DataFrame, network: Network, schedule: Schedule, trials: int = 1) -> None:
         self._spark = images.sparkSession
-        self._images = images.select(F.col(id_column).alias("id"), "label", "image")
+        self._images = images.select("id", "label", "image")
         self._schedule = schedule
         self._count = images.count()
         self._size = schedule.batch_size_for(self._count)
@@ -108,51 +130,66 @@ class BatchFeed:
 
     def batches(self, progress: Progress) -> Iterator[Batch]:
         """The batches that remain after ``progress``. Each is valid until the next is taken."""
+        with ExitStack() as resources, session.Background(self._spark) as background:
+            planned = self._plan(progress, resources)
+            upcoming = background.submit(next, planned, None)
+            while prepared := upcoming.result():
+                upcoming = background.submit(next, planned, None)
+                segment, batches = prepared
+                with segment.resources:
+                    yield from batches
+
+    def _plan(self, progress: Progress, resources: ExitStack) -> Iterator[tuple[_Segment, list[Batch]]]:
+        if progress.images_done >= self._count > 0:
+            raise ValueError(f"The run stopped after {progress.images_done} images, but there are only {self._count}")
         seed = self._schedule.seed if progress.seed is None else progress.seed
         while self._count and not self._schedule.is_finished(progress):
             epoch = progress.epochs_done + 1
-            if progress.images_done >= self._count:
-                raise ValueError(f"The run stopped after {progress.images_done} images, but there are only {self._count}")
-            dropout_key = F.xxhash64(F.lit(f"{seed}:dropout{epoch}"), "id").alias("dropout_key")
-            for rows, tasks in self._epoch(seed, epoch, progress.images_done):
-                progress = progress.after_batch(self._size, self._count, seed)
-                yield Batch(rows.select("image", "label", dropout_key), tasks, self._size, epoch, progress)
+            for segment in self._segments(seed, epoch, progress.images_done, resources):
+                batches = []
+                for number in segment.numbers:
+                    if not self._schedule.is_finished(progress):
+                        progress = progress.after_batch(self._size, self._count, seed)
+                        batches.append(Batch(segment.rows, number, segment.tasks, self._size, epoch, progress))
+                yield segment, batches
                 if self._schedule.is_finished(progress):
                     return
 
-    def _epoch(self, seed: int, epoch: int, skip: int) -> Iterator[tuple[DataFrame, int]]:
+    def _segments(self, seed: int, epoch: int, skip: int, resources: ExitStack) -> Iterator[_Segment]:
+        images = self._images.withColumn("dropout_key", F.xxhash64(F.lit(f"{seed}:dropout{epoch}"), "id"))
         if skip == 0 and self._size >= self._count:
-            yield self._uncached(self._images)
+            yield self._uncached(images)
             return
-        count = math.ceil((self._count - skip) / self._size)
-        per_segment = max(1, self._segment_batches)
-        shuffled = assign_batches(self._images, "id", self._size, seed, epoch, skip=skip)
-        if count <= self._segment_batches:
-            yield from self._from_cache(shuffled, range(count))
+        numbers = range(math.ceil((self._count - skip) / self._size))
+        shuffled = assign_batches(images, "id", self._size, seed, epoch, skip=skip).drop("id", "batches")
+        if len(numbers) <= self._segment_batches:
+            yield self._cached(shuffled, numbers, resources)
             return
-        with storage.ScratchFolder(self._spark, "epoch") as folder:
-            segmented = shuffled.withColumn("segment", quotient(F.col("batch_id"), per_segment))
-            storage.write_table(segmented.hint("rebalance", "segment"), folder, ["segment"], self._row_bytes)
-            for segment, first in enumerate(range(0, count, per_segment)):
-                rows = self._spark.read.schema(shuffled.schema).parquet(f"{folder}/segment={segment}")
-                if self._segment_batches:
-                    yield from self._from_cache(rows, range(first, min(first + per_segment, count)))
-                else:
-                    yield self._uncached(rows)
-
-    def _uncached(self, rows: DataFrame) -> tuple[DataFrame, int]:
+
+        folder, length = storage.ScratchFolder(self._spark, "epoch"), max(1, self._segment_batches)
+        resources.callback(folder.remove)
+        segmented = shuffled.withColumn("segment", quotient(F.col("batch_id"), length))
+        storage.write_table(segmented.hint("rebalance", "segment"), folder.path, ["segment"], self._row_bytes)
+        for index, first in enumerate(numbers[::length]):
+            rows = self._spark.read.schema(shuffled.schema).parquet(f"{folder.path}/segment={index}")
+            own = numbers[first : first + length]
+            segment = self._cached(rows, own, resources) if self._segment_batches else self._uncached(rows)
+            if own[-1] == numbers[-1]:
+                segment.resources.callback(folder.remove)
+            yield segment
+
+    def _uncached(self, rows: DataFrame) -> _Segment:
         """A batch that is a whole table is read where it lies, unless that would leave cores idle."""
         splits = rows.rdd.getNumPartitions()
-        return (rows, splits) if splits >= self._tasks else (rows.repartition(self._tasks), self._tasks)
+        spread = rows if splits >= self._tasks else rows.repartition(self._tasks)
+        return _Segment(spread, [None], max(splits, self._tasks), ExitStack())
 
-    def _from_cache(self, rows: DataFrame, batch_ids: range) -> Iterator[tuple[DataFrame, int]]:
+    def _cached(self, rows: DataFrame, numbers: range, resources: ExitStack) -> _Segment:
         """Deal every batch over all tasks. Small sorted cache blocks let each job skip the other batches."""
         dealt = rows.repartitionById(self._tasks, "pos").drop("pos").sortWithinPartitions("batch_id")
+        own_resources = resources.enter_context(ExitStack())
+        own_resources.callback(dealt.unpersist)
         block_rows = max(1, _CACHE_BLOCK_BYTES // self._row_bytes)
         with session.settings(self._spark, {"spark.sql.inMemoryColumnarStorage.batchSize": block_rows}):
-            dealt.persist()
-            try:
-                for batch_id in batch_ids:
-                    yield dealt.where(F.col("batch_id") == batch_id), self._tasks
-            finally:
-                dealt.unpersist()
+            dealt.persist().count()
+        return _Segment(dealt, numbers, self._tasks, own_resources)

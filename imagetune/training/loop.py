@@ -1,6 +1,6 @@
 """Synchronous data-parallel training: every batch is spread over the cluster and makes one update.
 
-The result is that of training on one machine, whatever the partitioning. ``images`` has a unique id, a
+The result is that of training on one machine, whatever the partitioning. ``images`` has a unique ``id``, a
 ``label`` from 1 and a sound ``image``. It is read once per epoch, so it should be a stored table that is
 already resized.
 """
@@ -18,20 +18,13 @@ from imagetune.training.recording import Outputs, Recorder
 from imagetune.training.steps import Run, Stepper
 
 
-def train(
-    images: DataFrame, run: Run, schedule: Schedule, outputs: Outputs, valid: DataFrame | None = None, id_column: str = "id"
-) -> Run:
+def train(images: DataFrame, run: Run, schedule: Schedule, outputs: Outputs, valid: DataFrame | None = None) -> Run:
     """Train all layers from where the run's optimiser stands, validating on ``valid`` after every epoch."""
-    return train_together(images, [run], schedule, outputs, valid, id_column)[0]
+    return train_together(images, [run], schedule, outputs, valid)[0]
 
 
 def train_together(
-    images: DataFrame,
-    runs: Sequence[Run],
-    schedule: Schedule,
-    outputs: Outputs,
-    valid: DataFrame | None = None,
-    id_column: str = "id",
+    images: DataFrame, runs: Sequence[Run], schedule: Schedule, outputs: Outputs, valid: DataFrame | None = None
 ) -> list[Run]:
     """Train several runs of one network on the same batches. They share every shuffle, scan and job.
 
@@ -41,7 +34,7 @@ def train_together(
         raise ValueError("Runs trained together need the same network, precision and progress")
     if len({run.name for run in runs}) != len(runs):
         raise ValueError("Runs trained together need different names")
-    feed = BatchFeed(images, id_column, runs[0].model.network, schedule, len(runs))
+    feed = BatchFeed(images, runs[0].model.network, schedule, len(runs))
     stepper = Stepper()
     with Recorder(images.sparkSession, runs, outputs, valid) as recorder:
         with closing(feed.batches(runs[0].optimiser.progress)) as batches:

@@ -7,13 +7,12 @@ import math
 import time
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import quote
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +103,7 @@ class Recorder:
         self._log = outputs.log(spark)
         self._origins = {run.name: run.model.weights for run in runs}
         self._may_wait = _MAX_WAITING if isinstance(runs[0].model.weights, HeldWeights) else 0
-        self._writer = ThreadPoolExecutor(1, "imagetune-recorder")
+        self._writer = session.Background(spark)
         self._waiting: deque[Future] = deque()
         self._unwritten: list[tuple] = []
         self._flushed_at = time.monotonic()
@@ -144,7 +143,7 @@ class Recorder:
             self._submit(self._write_checkpoints, runs)
 
     def _submit(self, work: Callable, *arguments) -> None:
-        self._waiting.append(self._writer.submit(inheritable_thread_target(self._spark)(work), *arguments))
+        self._waiting.append(self._writer.submit(work, *arguments))
         self._wait_until(self._may_wait)
 
     def _wait_until(self, waiting: int) -> None:

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,12 +67,13 @@ def step_held(runs: Sequence[Run], batch: Batch) -> list[Step]:
     """Update several runs of one network in a single pass over the batch."""
     model = runs[0].model
     ways = max(1, COLLECT_LIMIT_BYTES // (len(runs) * model.network.n_values * model.dtype.itemsize))
-    broadcasts = [run.model.weights.share(batch.rows.sparkSession) for run in runs]
+    shared_weights = [run.model.weights.share(batch.spark) for run in runs]
     try:
-        rows = _parts(batch, model, broadcasts, ways).toArrow()
+        rows = _parts(batch, model, shared_weights, ways).toArrow()
     finally:
-        for broadcast in broadcasts:
-            broadcast.destroy()
+        for shared in shared_weights:
+            if isinstance(shared, Broadcast):
+                shared.destroy()
     shards = [defaultdict(list) for _ in runs]
     for part in gradients.parts_in(rows):
         shards[part.trial][part.layer, part.param, part.start].append(part)
@@ -95,7 +97,7 @@ def _update_held(run: Run, batch: Batch, totals: Sequence[gradients.Part]) -> St
 
 def step_stored(run: Run, batch: Batch, path: str) -> Step:
     """Update stored weights shard by shard, and write them to ``path`` with their velocity beside them."""
-    spark, dtype = batch.rows.sparkSession, run.model.dtype
+    spark, dtype = batch.spark, run.model.dtype
     sgd, rate = run.optimiser.sgd, run.rate(batch)
 
     def update_shard(rows: pa.Table) -> pa.Table:
@@ -133,7 +135,7 @@ class Stepper:
     def step(self, runs: Sequence[Run], batch: Batch) -> list[Step]:
         if isinstance(runs[0].model.weights, HeldWeights):
             return step_held(runs, batch)
-        folders = [storage.ScratchFolder(batch.rows.sparkSession, "step") for _ in runs]
+        folders = [storage.ScratchFolder(batch.spark, "step") for _ in runs]
         steps = [step_stored(run, batch, folder.path) for run, folder in zip(runs, folders)]
         for superseded in self._current:
             superseded.remove()
