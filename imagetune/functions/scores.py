@@ -1,60 +1,52 @@
-"""Column functions over an array of class scores, either logits or log-probabilities.
+"""Expressions over an array of class scores, either logits or log-probabilities. Arguments are column names.
 
 Classes count from 1 and rank by falling score, the lower class first on ties.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from imagetune.functions.numbers import all_finite, array_sum
+from imagetune.functions.numbers import all_finite
 
 
-def _given(value: Column, body: Callable[[Column], Column]) -> Column:
+def _let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once per row; inside a lambda Spark would evaluate it once per element."""
-    return F.transform(F.array(value), body)[0]
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def is_usable(scores: Column, label: Column) -> Column:
+def is_usable(scores: str, label: str) -> Column:
     """Whether there are scores, all finite, and the label is one of their classes. Never null."""
-    return all_finite(scores) & F.coalesce(label.between(1, F.size(scores)), F.lit(False))
+    return all_finite(F.col(scores)) & F.expr(f"({label} BETWEEN 1 AND size({scores})) IS TRUE")
 
 
-def prediction(scores: Column) -> Column:
-    return F.array_position(scores, F.array_max(scores)).cast("int")
+def prediction(scores: str) -> Column:
+    return F.expr(f"int(array_position({scores}, array_max({scores})))")
 
 
-def _mass(scores: Column) -> Column:
+def _mass(scores: str) -> str:
     """The sum of exp(score) relative to the best class, which stays finite for scores of any size."""
-    return _given(F.array_max(scores), lambda best: array_sum(scores, lambda score: F.exp(score - best)))
+    return _let("best", f"double(array_max({scores}))", f"aggregate({scores}, 0D, (total, x) -> total + exp(x - best))")
 
 
-def confidence(scores: Column) -> Column:
+def confidence(scores: str) -> Column:
     """The probability of the predicted class."""
-    return 1 / _mass(scores)
+    return F.expr(f"1 / {_mass(scores)}")
 
 
-def loss(scores: Column, label: Column) -> Column:
+def loss(scores: str, label: str) -> Column:
     """The negative log-probability of the label."""
-    return F.array_max(scores).cast("double") - F.get(scores, label - 1) + F.log(_mass(scores))
-
-
-def label_rank(scores: Column, label: Column) -> Column:
-    def classes_ahead(own: Column) -> Column:
-        return F.size(F.filter(scores, lambda score, index: (score >= own) & ((score > own) | (index + 1 < label))))
-
-    return 1 + _given(F.get(scores, label - 1), classes_ahead)
+    return F.expr(f"double(array_max({scores})) - get({scores}, {label} - 1) + ln({_mass(scores)})")
 
 
-def top_classes(scores: Column, k: int) -> Column:
-    """The ``k`` best classes, best first."""
+def label_rank(scores: str, label: str) -> Column:
+    ahead = f"size(filter({scores}, (x, i) -> x >= own AND (x > own OR i + 1 < {label})))"
+    return F.expr("1 + " + _let("own", f"get({scores}, {label} - 1)", ahead))
 
-    def contenders(cut_off: Column) -> Column:
-        classes = F.filter(F.sequence(F.lit(1), F.size(scores)), lambda number: scores[number - 1] >= cut_off)
-        return F.transform(classes, lambda number: F.struct((-scores[number - 1]).alias("order"), number.alias("n")))
 
-    kth_best = F.array_min(F.slice(F.sort_array(scores), -F.least(F.lit(k), F.size(scores)), k))
-    return F.slice(F.sort_array(_given(kth_best, contenders)), 1, k)["n"]
+def top_classes(scores: str, k: int) -> Column:
+    """The ``k`` best classes, best first. Only classes that reach the k-th best score are ordered."""
+    kth_best = f"element_at(sort_array({scores}), -least({k}, size({scores})))"
+    contenders = _let("cut", kth_best, f"filter(sequence(1, size({scores})), n -> {scores}[n - 1] >= cut)")
+    return F.expr(f"slice(sort_array(transform({contenders}, n -> struct(-{scores}[n - 1] AS s, n AS n))), 1, {k}).n")

@@ -11,10 +11,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from imagetune import session
-from imagetune.functions import scores
 from imagetune.model.network import Network
 from imagetune.model.sgd import Optimiser, Sgd
 from imagetune.model.weights import Model
@@ -140,6 +138,4 @@ def train_head_on_features(images: DataFrame, network: Network, pretrained: Data
     head = fit_head(of_train, classifier)
     whole = Model.from_table(network, trunk.weights.table(spark).unionByName(head.table(spark)), "double")
     snapshots.save_model(spark, whole, f"{target}/model")
-    log_probs = F.col("log_probs")
-    predicted = {"prediction": scores.prediction(log_probs), "confidence": F.exp(F.array_max(log_probs))}
-    return apply_head(of_test, classifier, head).withColumns(predicted).drop("log_probs")
+    return inference.with_prediction(apply_head(of_test, classifier, head)).drop("log_probs")

@@ -36,7 +36,8 @@ class ImageClassifierModel(ml.Model, HasInputCol, HasPredictionCol):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         outputs = model_outputs(dataset.sparkSession, [self.model], image_column=self.getInputCol())
-        return dataset.withColumn(self.getPredictionCol(), F.transform(outputs, scores.prediction)[0].cast("double"))
+        scored = dataset.withColumn("_scores", F.explode_outer(outputs))
+        return scored.withColumn(self.getPredictionCol(), scores.prediction("_scores").cast("double")).drop("_scores")
 
 
 class ImageClassifier(ml.Estimator, HasInputCol, HasLabelCol, HasPredictionCol, HasSeed):

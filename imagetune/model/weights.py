@@ -7,6 +7,7 @@ memory and broadcast. Beyond it they stay in shared storage, where tasks read an
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -154,7 +155,11 @@ def load_weights(network: Network, table: DataFrame, precision: str = "float") -
     """
     if precision not in DTYPES:
         raise ValueError(f"The precision must be one of {sorted(DTYPES)}, not {precision!r}")
-    own = table.where(F.col("layer").isin(sorted({layer for layer, _ in network.parameters}))).select(*WEIGHT_COLUMNS)
+    shapes = {layer.name: layer.parameter_shapes for layer in network.layers if layer.parameter_shapes}
+    wanted = F.from_json(F.lit(json.dumps(shapes)), "map<string, map<string, array<int>>>")[F.col("layer")]
+    # Only the network bounds the size of what is read, so values of any other shape stay behind.
+    values = F.when(wanted[F.col("param")] == F.col("shape"), F.col("vals")).otherwise(F.array())
+    own = table.where(wanted.isNotNull()).select(*WEIGHT_COLUMNS).withColumn("vals", values.cast(f"array<{precision}>"))
     small = network.n_values * DTYPES[precision].itemsize <= BROADCAST_LIMIT_BYTES
     return _collect(network, own, precision) if small else _store(network, own, precision)
 
@@ -166,7 +171,7 @@ def _store(network: Network, table: DataFrame, precision: str) -> StoredWeights:
         return map(pack, batches)
 
     spark, path = table.sparkSession, storage.new_folder(table.sparkSession, "weights")
-    data = arrow.map_column(pack_all, "binary", F.col("vals").cast(f"array<{precision}>"))
+    data = arrow.map_column(pack_all, "binary", F.col("vals"))
     packed = table.select("layer", "param", "shape", "chunk", F.size("vals").alias("size"), data.alias("weights"))
     write_values(packed, path)
     sizes = spark.read.schema(packed.schema).parquet(path).drop("weights").toArrow()
@@ -175,16 +180,13 @@ def _store(network: Network, table: DataFrame, precision: str) -> StoredWeights:
 
 
 def _collect(network: Network, table: DataFrame, precision: str) -> HeldWeights:
-    """Fetch the values. Those of a parameter with another shape stay behind, since nothing bounds their size."""
-    expected = [" ".join([*name, *map(str, shape)]) for name, shape in network.parameters.items()]
-    fits = F.concat_ws(" ", "layer", "param", F.col("shape").cast("array<string>")).isin(expected)
-    rows = table.withColumn("vals", F.when(fits, F.col("vals"))).toArrow().sort_by("chunk")
+    rows = table.toArrow().sort_by("chunk")
     layers, params, shapes, chunks = (column.to_pylist() for column in rows.columns[:4])
     _check_fit(network, zip(layers, params, shapes, chunks, pc.list_value_length(rows["vals"]).to_pylist()))
     parts = {name: [] for name in network.parameters}
     for layer, param, values in zip(layers, params, rows["vals"]):
         parts[layer, param].append(values.values.to_numpy(zero_copy_only=False))
-    arrays = {name: np.concatenate(parts[name]).astype(DTYPES[precision]).reshape(shape) for name, shape in network.parameters.items()}
+    arrays = {name: np.concatenate(parts[name]).reshape(shape) for name, shape in network.parameters.items()}
     return HeldWeights(arrays, precision)
 
 

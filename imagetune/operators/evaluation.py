@@ -48,12 +48,10 @@ def compare_models(images: DataFrame, old: Model, new: Model) -> DataFrame:
     """Per label, the images that the new model gained and lost against the old one, and both mean losses."""
     label = F.col("label")
     applied = images.select("label", inference.model_outputs(images.sparkSession, [old, new]).alias("outputs"))
-    paired = applied.select(
+    paired = applied.selectExpr("label", "outputs[0] AS old", "outputs[1] AS new").select(
         "label",
-        scores.prediction(F.col("outputs")[0]).alias("old"),
-        scores.prediction(F.col("outputs")[1]).alias("new"),
-        (-F.element_at(F.col("outputs")[0], label)).alias("old_loss"),
-        (-F.element_at(F.col("outputs")[1], label)).alias("new_loss"),
+        *(scores.prediction(side).alias(side) for side in ("old", "new")),
+        *((-F.element_at(side, label)).alias(f"{side}_loss") for side in ("old", "new")),
     )
     old_right, new_right = F.col("old") == label, F.col("new") == label
     return paired.groupBy("label").agg(

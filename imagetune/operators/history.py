@@ -100,14 +100,18 @@ _REPORTED = {
 
 def iteration_report(scalars: DataFrame) -> DataFrame:
     """What this library's training logged, with one row per run and iteration and one column per series."""
-    columns = (F.max(_of(phase, tag)).cast(kind).alias(name) for name, (phase, tag, kind) in _REPORTED.items())
+    columns = (
+        F.expr(f"CAST(max(IF(phase = '{phase}' AND tag = '{tag}', value, NULL)) AS {kind}) AS {name}")
+        for name, (phase, tag, kind) in _REPORTED.items()
+    )
     return current_points(scalars).groupBy("run_id", "epoch", "iteration").agg(*columns)
 
 
 def epoch_report(scalars: DataFrame) -> DataFrame:
     """The same as of each epoch's last iteration, with its ``train_images`` and their mean ``train_loss``."""
     images = F.col("batch_images")
-    at_end = (F.max_by(name, "iteration").alias(name) for name in _REPORTED if name not in ("loss", "batch_images"))
+    kept = [name for name in _REPORTED if name not in ("loss", "batch_images")]
+    at_end = (F.expr(f"max_by({name}, iteration) AS {name}") for name in kept)
     return (
         iteration_report(scalars)
         .groupBy("run_id", "epoch")

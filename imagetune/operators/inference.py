@@ -86,17 +86,17 @@ def extract_features(images: DataFrame, model: Model, layer: str = "flatten") ->
     return apply_model(images, model.up_to(layer), "features")
 
 
+def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add the best class of ``log_probs`` as ``prediction``, and its probability as ``confidence``."""
+    confidence = F.exp(F.array_max("log_probs"))
+    return scored.withColumns({"prediction": scores.prediction("log_probs"), "confidence": confidence})
+
+
 def classify(images: DataFrame, model: Model, k: int = 5, batch_size: int | None = None) -> DataFrame:
-    """Replace ``image`` by ``log_probs``, the ``prediction`` and its ``confidence``, ``top_classes`` and ``top_probs``."""
-    log_probs = F.col("log_probs")
-    ranked = apply_model(images, model, batch_size=batch_size).withColumns(
-        {
-            "prediction": scores.prediction(log_probs),
-            "confidence": F.exp(F.array_max(log_probs)),
-            "top_classes": scores.top_classes(log_probs, k),
-        }
-    )
-    return ranked.withColumn("top_probs", F.transform("top_classes", lambda number: F.exp(log_probs[number - 1])))
+    """Replace ``image`` by ``log_probs``, ``prediction``, ``confidence``, ``top_classes`` and ``top_probs``."""
+    predicted = with_prediction(apply_model(images, model, batch_size=batch_size))
+    ranked = predicted.withColumn("top_classes", scores.top_classes("log_probs", k))
+    return ranked.withColumn("top_probs", F.expr("transform(top_classes, n -> exp(log_probs[n - 1]))"))
 
 
 def unit_activity(images: DataFrame, model: Model) -> DataFrame:

@@ -24,34 +24,32 @@ def judge(scored: DataFrame, scores_column: str = "log_probs", on_error: str = "
     A row with a bad ``label`` or score stops the job. With ``on_error="reject"`` it is kept as not
     usable, with nulls for the other four.
     """
-    values, label, usable = F.col(scores_column), F.col("label"), F.col("usable")
-    rejected = failure("Cannot judge label", label, "by the scores", values) if should_fail(on_error, "reject") else None
+    usable = scores.is_usable(scores_column, "label")
+    if should_fail(on_error, "reject"):
+        complaint = failure("Cannot judge label", F.col("label"), "by the scores", F.col(scores_column))
+        usable = F.when(usable, True).otherwise(complaint)
     measures = {
-        "prediction": scores.prediction(values),
-        "confidence": scores.confidence(values),
-        "label_rank": scores.label_rank(values, label),
-        "loss": scores.loss(values, label),
+        "prediction": scores.prediction(scores_column),
+        "confidence": scores.confidence(scores_column),
+        "label_rank": scores.label_rank(scores_column, "label"),
+        "loss": scores.loss(scores_column, "label"),
     }
-    checked = scored.withColumn("usable", F.when(scores.is_usable(values, label), True).otherwise(rejected).isNotNull())
-    return checked.withColumns({name: F.when(usable, measure) for name, measure in measures.items()}).drop(scores_column)
-
-
-def _correct(k: int) -> Column:
-    return F.count_if(F.col("label_rank") <= k)
+    if_usable = {name: F.when(F.col("usable"), measure) for name, measure in measures.items()}
+    return scored.withColumn("usable", usable).withColumns(if_usable).drop(scores_column)
 
 
 def totals(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Usable rows (``total``), ``rejected`` rows, top-1 and top-5 counts and accuracies, and ``mean_loss``."""
-    total = F.count_if("usable")
-    return judged.groupBy(*by).agg(
-        total.alias("total"),
-        F.count_if(~F.col("usable")).alias("rejected"),
-        _correct(1).alias("top1_correct"),
-        _correct(5).alias("top5_correct"),
-        F.try_divide(_correct(1), total).alias("top1_accuracy"),
-        F.try_divide(_correct(5), total).alias("top5_accuracy"),
-        F.avg("loss").alias("mean_loss"),
+    aggregates = (
+        "count_if(usable) AS total",
+        "count_if(NOT usable) AS rejected",
+        "count_if(label_rank = 1) AS top1_correct",
+        "count_if(label_rank <= 5) AS top5_correct",
+        "avg(int(label_rank = 1)) AS top1_accuracy",
+        "avg(int(label_rank <= 5)) AS top5_accuracy",
+        "avg(loss) AS mean_loss",
     )
+    return judged.groupBy(*by).agg(*map(F.expr, aggregates))
 
 
 def nll_loss(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +59,7 @@ def nll_loss(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def top_k_accuracy(judged: DataFrame, by: Sequence[str] = (), ks: Sequence[int] = (1, 5)) -> DataFrame:
     """One row per ``metric``, ``Top<k>Accuracy``: the share of usable rows whose label is among the k best."""
-    results = F.array(*(F.struct(F.lit(f"Top{k}Accuracy").alias("metric"), _correct(k).alias("correct")) for k in ks))
+    results = F.array([F.expr(f"struct('Top{k}Accuracy' AS metric, count_if(label_rank <= {k}) AS correct)") for k in ks])
     counted = judged.groupBy(*by).agg(results.alias("results"), F.count_if("usable").alias("total"))
     return counted.select(*by, F.inline("results"), "total").withColumn("accuracy", F.try_divide("correct", "total"))
 

@@ -56,12 +56,10 @@ class MetricLog:
     def write_metrics(self, scalars: DataFrame) -> None:
         """Append a delivery of any size. Entries that the log has already are skipped, so it can be sent again."""
         delivery = scalars.to(StructType.fromDDL(SCALAR_SCHEMA))
-        new = delivery.distinct()
+        entries = delivery.withColumn("stored", F.lit(False))
         if storage.exists(self._spark, self._scalars):
-            written_at = F.col("written_at")
-            span = delivery.agg(F.unix_micros(F.min(written_at)), F.unix_micros(F.max(written_at))).first()
-            first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
-            new = new.subtract(self.scalars().where(written_at.between(first, last)))
+            entries = entries.unionByName(self._stored_during(delivery).withColumn("stored", F.lit(True)))
+        new = entries.groupBy(delivery.columns).agg(F.bool_or("stored").alias("stored")).where("NOT stored").drop("stored")
         order = ["phase", "run_group", "run_id", "tag", "iteration"]
         grouped = new.withColumn("run_group", _run_group(F.col("run_id")))
         self._append(grouped.repartitionByRange(*order, "written_at").sortWithinPartitions(*order))
@@ -73,6 +71,12 @@ class MetricLog:
     def record_histograms(self, histograms: DataFrame) -> None:
         histograms.to(StructType.fromDDL(HISTOGRAM_SCHEMA)).write.mode("append").parquet(self._histograms)
 
+    def _stored_during(self, delivery: DataFrame) -> DataFrame:
+        """The entries from the delivery's span of time; the rest of the log is skipped by its Parquet statistics."""
+        span = delivery.agg(F.unix_micros(F.min("written_at")), F.unix_micros(F.max("written_at"))).first()
+        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
+        return self.scalars().where(F.col("written_at").between(first, last))
+
     def _append(self, entries: DataFrame) -> None:
         entries.write.mode("append").partitionBy("phase", "run_group").parquet(self._scalars)
 
