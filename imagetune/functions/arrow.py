@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from imagetune import session
 
 
-def map_column(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str, column: Column) -> Column:
+def map_column(
+    function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str, column: Column
+) -> Column:
     """Apply a generator of Arrow arrays to a column.
 
     A generator may answer in smaller pieces than it was given, which bounds memory where rows grow.

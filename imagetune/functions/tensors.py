@@ -28,7 +28,9 @@ def _unpack(tensors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _pack(present: np.ndarray, shapes: np.ndarray, values: np.ndarray) -> pa.Array:
     offsets = np.cumsum([0, *shapes.prod(axis=1)], dtype=np.int32)
-    tensors = arrow.struct_array(shape=arrow.list_array(shapes, np.int32), vals=pa.ListArray.from_arrays(offsets, values))
+    tensors = arrow.struct_array(
+        shape=arrow.list_array(shapes, np.int32), vals=pa.ListArray.from_arrays(offsets, values)
+    )
     return arrow.with_gaps(tensors, present)
 
 

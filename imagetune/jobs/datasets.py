@@ -19,7 +19,7 @@ from imagetune.model.network import DEFAULT_CLASS_NUM, DEFAULT_IMAGE_SIZE, Netwo
 from imagetune.operators.files import filter_class_files, inspect_files
 from imagetune.operators.images import network_inputs, resize_images
 from imagetune.operators.sampling import DEFAULT_TEST_SIZE, DEFAULT_VALID_SIZE, Share, split_dataset
-from imagetune.sources import quarantine, splits, storage
+from imagetune.sources import quarantine, splits
 from imagetune.sources.files import FileSource, read_files
 
 STORED_FILE_SCHEMA = "path string, content binary"
@@ -42,10 +42,14 @@ def prepare_splits(
     return splits.read_splits(spark, target, STORED_FILE_SCHEMA)
 
 
-def validate_folders(spark: SparkSession, source: FileSource, target: str, class_num: int = DEFAULT_CLASS_NUM) -> DataFrame:
+def validate_folders(
+    spark: SparkSession, source: FileSource, target: str, class_num: int = DEFAULT_CLASS_NUM
+) -> DataFrame:
     """Give every file a ``verdict``, and quarantine those that training could not use. Returns the stored table."""
     inspected = inspect_files(read_files(spark, source), class_num, on_error="quarantine")
-    return quarantine.store(inspected.select("path", paths.split_of(F.col("path")).alias("split"), "verdict", "content"), target)
+    return quarantine.store(
+        inspected.select("path", paths.split_of(F.col("path")).alias("split"), "verdict", "content"), target
+    )
 
 
 def load_dataset(
@@ -76,7 +80,10 @@ def ingest_folders(
 
     The images have ``id``, which is the path, ``label`` and ``image``.
     """
-    tagged = (read_files(spark, source).select("path", "content", F.lit(name).alias("split")) for name, source in sources.items())
+    tagged = (
+        read_files(spark, source).select("path", "content", F.lit(name).alias("split"))
+        for name, source in sources.items()
+    )
     inspected = inspect_files(reduce(DataFrame.unionByName, tagged), network.class_num, on_error)
     stored = quarantine.store(resize_images(inspected, network.image_size), target, ["split"], network.input_values)
     images = quarantine.accepted(stored).withColumnRenamed("path", "id")

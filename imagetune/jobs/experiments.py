@@ -28,7 +28,9 @@ from imagetune.training.recording import Outputs
 from imagetune.training.steps import Run
 
 
-def _try_settings(images: DataFrame, model: Model, settings: Sequence[Sgd], schedule: Schedule, outputs: Outputs) -> list[Run]:
+def _try_settings(
+    images: DataFrame, model: Model, settings: Sequence[Sgd], schedule: Schedule, outputs: Outputs
+) -> list[Run]:
     runs = [Run(f"trial-{number}", model, Optimiser(sgd)) for number, sgd in enumerate(settings, 1)]
     return train_together(images, runs, schedule, outputs)
 
@@ -51,7 +53,9 @@ def _save(spark: SparkSession, run: Run, outputs: Outputs) -> None:
 
 
 def sweep_by_loss(
-    train_images: DataFrame, valid: DataFrame, model: Model, settings: Sequence[Sgd], schedule: Schedule, outputs: Outputs
+    train_images: DataFrame, valid: DataFrame, model: Model, settings: Sequence[
+        Sgd
+    ], schedule: Schedule, outputs: Outputs
 ) -> DataFrame:
     """Train once per setting, report each final model's losses, and save the ``best`` by validation loss.
 
@@ -59,12 +63,18 @@ def sweep_by_loss(
     """
     spark = train_images.sparkSession
     runs = _try_settings(train_images, model, settings, schedule, outputs)
-    on_train, on_valid = ({name: _loss(row) for name, row in _measure(images, runs).items()} for images in (train_images, valid))
+    on_train, on_valid = (
+        {name: _loss(row) for name, row in _measure(images, runs).items()} for images in (train_images, valid)
+    )
     comparable = [run for run in runs if on_valid[run.name] is not None and math.isfinite(on_valid[run.name])]
     best = min(comparable, key=lambda run: on_valid[run.name], default=runs[0])
     _save(spark, best, outputs)
-    rows = [(run.name, *astuple(run.optimiser.sgd), on_train[run.name], on_valid[run.name], run is best) for run in runs]
-    return session.small_table(spark, rows, f"run_id string, {SGD_COLUMNS}, train_loss double, valid_loss double, best boolean")
+    rows = [
+        (run.name, *astuple(run.optimiser.sgd), on_train[run.name], on_valid[run.name], run is best) for run in runs
+    ]
+    return session.small_table(
+        spark, rows, f"run_id string, {SGD_COLUMNS}, train_loss double, valid_loss double, best boolean"
+    )
 
 
 def search_by_accuracy(
@@ -87,23 +97,32 @@ def search_by_accuracy(
     _save(spark, chosen, outputs)
     on_test = {chosen.name: _measure(test, [chosen])[chosen.name].top1_accuracy}
     count = train_images.count()
-    rows = [(run.name, *astuple(run.optimiser.sgd), count, on_valid[run.name], run is chosen, on_test.get(run.name)) for run in runs]
+    rows = [
+        (run.name, *astuple(run.optimiser.sgd), count, on_valid[run.name], run is chosen, on_test.get(run.name))
+        for run in runs
+    ]
     schema = f"run_id string, {SGD_COLUMNS}, train_images long, valid_top1 double, chosen boolean, test_top1 double"
     return session.small_table(spark, rows, schema)
 
 
 def compare_starts(
-    train_images: DataFrame, test: DataFrame, starts: Mapping[str, Model], sgd: Sgd, schedule: Schedule, outputs: Outputs
+    train_images: DataFrame, test: DataFrame, starts: Mapping[
+        str, Model
+    ], sgd: Sgd, schedule: Schedule, outputs: Outputs
 ) -> DataFrame:
-    """Train from several starting weights on the same batches, save each ``model``, and judge it on every test image."""
-    runs = train_together(train_images, [Run(name, model, Optimiser(sgd)) for name, model in starts.items()], schedule, outputs)
+    """Train from several starts on the same batches, save each ``model``, and judge it on every test image."""
+    runs = train_together(
+        train_images, [Run(name, model, Optimiser(sgd)) for name, model in starts.items()], schedule, outputs
+    )
     for run in runs:
         _save(train_images.sparkSession, run, outputs)
     return metrics.judge(inference.apply_each(test, {run.name: run.model for run in runs}))
 
 
 def learning_curve(
-    train_images: DataFrame, test: DataFrame, model: Model, percents: Sequence[int], sgd: Sgd, schedule: Schedule, outputs: Outputs
+    train_images: DataFrame, test: DataFrame, model: Model, percents: Sequence[
+        int
+    ], sgd: Sgd, schedule: Schedule, outputs: Outputs
 ) -> DataFrame:
     """Train on growing, nested random shares of the images with one batch size, and save and test each model."""
     spark = train_images.sparkSession
@@ -112,14 +131,18 @@ def learning_curve(
     schedule = replace(schedule, batch_size=schedule.batch_size_for(order.total))
     runs = []
     for percent, in_share in zip(percents, order.among_first(sizes)):
-        runs.append(train(train_images.where(in_share), Run(f"share-{percent}", model, Optimiser(sgd)), schedule, outputs))
+        runs.append(
+            train(train_images.where(in_share), Run(f"share-{percent}", model, Optimiser(sgd)), schedule, outputs)
+        )
         _save(spark, runs[-1], outputs)
     results = _measure(test, runs)
     rows = [
         (percent, size, result.total + result.rejected, result.top1_accuracy, result.top5_accuracy)
         for percent, size, result in zip(percents, sizes, (results[run.name] for run in runs))
     ]
-    return session.small_table(spark, rows, "percent int, train_images long, test_images long, top1_accuracy double, top5_accuracy double")
+    return session.small_table(
+        spark, rows, "percent int, train_images long, test_images long, top1_accuracy double, top5_accuracy double"
+    )
 
 
 def train_head_on_features(images: DataFrame, network: Network, pretrained: DataFrame, target: str) -> DataFrame:
@@ -133,7 +156,10 @@ def train_head_on_features(images: DataFrame, network: Network, pretrained: Data
     trunk = Model.from_table(below, pretrained, "double")
     features = inference.apply_model(images, trunk, "features")
     splits.write_splits(features, f"{target}/features", row_bytes=8 * classifier.n_in)
-    of_train, of_test = (splits.read_split(spark, f"{target}/features", features.drop("split").schema.toDDL(), name) for name in ("train", "test"))
+    of_train, of_test = (
+        splits.read_split(spark, f"{target}/features", features.drop("split").schema.toDDL(), name)
+        for name in ("train", "test")
+    )
 
     head = fit_head(of_train, classifier)
     whole = Model.from_table(network, trunk.weights.table(spark).unionByName(head.table(spark)), "double")

@@ -21,12 +21,12 @@ log = logging.getLogger(__name__)
 
 
 def judge_files(files: DataFrame, model: Model, batch_size: int | None = None, on_error: str = "fail") -> DataFrame:
-    """Every file with its ``verdict`` and, if it is usable, how the model did on it. Scores that are not finite fail."""
+    """Every file with its ``verdict`` and, if it is usable, how the model did on it. A diverged model fails."""
     inspected = inspect_files(files, model.network.class_num, on_error)
     judged = metrics.judge(inference.apply_model(inspected, model, batch_size=batch_size), on_error="reject")
     unscored = (F.col("verdict") == quarantine.OK) & ~F.col("usable")
-    checked = F.when(unscored, failure("The model's scores are not finite for", F.col("path"))).otherwise(F.col("usable"))
-    return judged.withColumn("usable", checked)
+    complaint = failure("The model's scores are not finite for", F.col("path"))
+    return judged.withColumn("usable", F.when(unscored, complaint).otherwise(F.col("usable")))
 
 
 def evaluate_folder(

@@ -44,7 +44,9 @@ def weights_schema(precision: str) -> str:
 
 def chunked(values: np.ndarray) -> pa.ListArray:
     """Flat values cut into chunks."""
-    return pa.ListArray.from_arrays(np.array([*range(0, values.size, CHUNK_VALUES), values.size], np.int32), values.ravel())
+    return pa.ListArray.from_arrays(
+        np.array([*range(0, values.size, CHUNK_VALUES), values.size], np.int32), values.ravel()
+    )
 
 
 def chunk_rows(name: ParameterName, shape: tuple[int, ...], values: np.ndarray, first_chunk: int = 0) -> pa.RecordBatch:
@@ -106,7 +108,9 @@ class StoredWeights:
                 layers, params, _, data = (column.to_pylist() for column in rows.columns)
                 shape = pa.array([shapes[name] for name in zip(layers, params)], pa.list_(pa.int32()))
                 values = arrow.list_array([np.frombuffer(chunk, dtype) for chunk in data], dtype)
-                yield pa.record_batch([rows["layer"], rows["param"], shape, rows["chunk"], values], names=WEIGHT_COLUMNS)
+                yield pa.record_batch(
+                    [rows["layer"], rows["param"], shape, rows["chunk"], values], names=WEIGHT_COLUMNS
+                )
 
         session.ship_package(spark)
         return self.packed(spark).mapInArrow(unpack, weights_schema(self.precision))
@@ -128,7 +132,9 @@ class StoredWeights:
         for entry in system.get_file_info(pyarrow.fs.FileSelector(folder)):
             if entry.extension == "parquet":
                 with pq.ParquetFile(entry.path, filesystem=system, buffer_size=1 << 22) as part:
-                    yield from part.iter_batches(256, columns=["layer", "param", "chunk", self.column], use_threads=False)
+                    yield from part.iter_batches(
+                        256, columns=["layer", "param", "chunk", self.column], use_threads=False
+                    )
 
 
 Weights = HeldWeights | StoredWeights
@@ -200,9 +206,10 @@ def _check_fit(network: Network, chunks: Iterable[tuple], chunk_values: int | No
         sizes[layer, param].append((chunk, size))
     for (layer, param), shape in network.parameters.items():
         found = sorted(sizes[layer, param])
-        if [chunk for chunk, _ in found] != list(range(len(found))) or sum(size for _, size in found) != math.prod(shape):
+        numbers, lengths = [chunk for chunk, _ in found], [size for _, size in found]
+        if numbers != list(range(len(found))) or sum(lengths) != math.prod(shape):
             raise ValueError(f"{layer} {param} is missing, incomplete or repeated; it needs {math.prod(shape)} values")
-        if chunk_values and (any(size != chunk_values for _, size in found[:-1]) or found[-1][1] > chunk_values):
+        if chunk_values and (set(lengths[:-1]) - {chunk_values} or lengths[-1] > chunk_values):
             raise ValueError(f"{layer} {param} must be stored in chunks of {chunk_values} values")
 
 

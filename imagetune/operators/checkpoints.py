@@ -82,7 +82,9 @@ def load_latest(records: DataFrame, chunks: DataFrame, kinds: Sequence[str] = (M
 
     leading = MODEL if MODEL in kinds else VELOCITY
     shape = F.min_by("shape", F.when(F.col("kind") == leading, F.col("chunk"))).alias("shape")
-    parameters = distinct.groupBy("run_id", "layer", "param", "checkpoint_id", "iteration").agg(shape, *map(joined, kinds))
+    parameters = distinct.groupBy("run_id", "layer", "param", "checkpoint_id", "iteration").agg(
+        shape, *map(joined, kinds)
+    )
     return parameters.where(F.col("shape").isNotNull())
 
 
@@ -94,17 +96,27 @@ def weight_drift(records: DataFrame, chunks: DataFrame) -> DataFrame:
     steps = chained.select("checkpoint_id", "run_id", F.col("previous.checkpoint_id").alias("previous_id")).dropna()
 
     sources = steps.withColumn("source_id", F.explode(F.array("checkpoint_id", "previous_id")))
-    values = chunks.where(F.col("kind") == MODEL).withColumnRenamed("checkpoint_id", "source_id").join(sources, "source_id")
+    values = chunks.where(F.col("kind") == MODEL).withColumnRenamed("checkpoint_id", "source_id").join(
+        sources, "source_id"
+    )
     sides = {"now": "checkpoint_id", "then": "previous_id"}
     paired = values.groupBy(*steps.columns, "layer", "param", "chunk").agg(
-        *(F.any_value(F.when(F.col("source_id") == F.col(source), F.col("vals")), True).alias(side) for side, source in sides.items())
+        *(
+            F.any_value(F.when(F.col("source_id") == F.col(source), F.col("vals")), True).alias(side)
+            for side, source in sides.items()
+        )
     )
 
     def of_finite_pairs(term) -> Column:
-        return F.array_compact(F.zip_with("now", "then", lambda now, then: F.when(is_finite(now) & is_finite(then), term(now, then))))
+        return F.array_compact(
+            F.zip_with("now", "then", lambda now, then: F.when(is_finite(now) & is_finite(then), term(now, then)))
+        )
 
     compared = paired.withColumns(
-        {"moves": of_finite_pairs(lambda now, then: now.cast("double") - then), "bases": of_finite_pairs(lambda now, then: then)}
+        {
+            "moves": of_finite_pairs(lambda now, then: now.cast("double") - then),
+            "bases": of_finite_pairs(lambda now, then: then),
+        }
     )
     distance = F.sqrt(F.sum(sum_of_squares(F.col("moves"))))
     layers = compared.groupBy("checkpoint_id", "layer", "run_id", "previous_id").agg(
@@ -125,7 +137,9 @@ def best_checkpoint(records: DataFrame, chunks: DataFrame, scalars: DataFrame) -
     saves = whole_checkpoints(records, chunks).select("run_id", "iteration", F.struct(*AGE_ORDER).alias("save"))
     events = validations.unionByName(saves, allowMissingColumns=True)
     timeline = events.groupBy("run_id", "iteration").agg(F.max("point").alias("point"), F.max("save").alias("save"))
-    as_of = ordered.running(timeline, ["run_id"], history.iteration_block(), ["iteration"], last=ordered.greatest(F.col("point")))
+    as_of = ordered.running(
+        timeline, ["run_id"], history.iteration_block(), ["iteration"], last=ordered.greatest(F.col("point"))
+    )
 
     candidate = F.struct(
         "save.checkpoint_id",
@@ -154,7 +168,9 @@ def restart_plan(runs: DataFrame, scalars: DataFrame, records: DataFrame, chunks
     good = whole_checkpoints(records, chunks).where(F.col("model_bad") == 0)
     starts = good.groupBy("run_id").agg(F.max(F.struct(resumable, *AGE_ORDER)).alias("start"))
 
-    action = F.when(F.col("start").isNull(), "start_over").when(F.col("start.resumable"), "resume").otherwise("model_only")
+    action = F.when(F.col("start").isNull(), "start_over").when(F.col("start.resumable"), "resume").otherwise(
+        "model_only"
+    )
     from_iteration = F.zeroifnull(F.col("start.iteration"))
     return stopped.join(starts, "run_id", "left").select(
         "run_id",

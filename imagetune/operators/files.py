@@ -40,7 +40,9 @@ def inspect_files(files: DataFrame, class_num: int | None = DEFAULT_CLASS_NUM, o
     is not ``ok`` stops the job, unless ``on_error="quarantine"`` leaves it to be set aside.
     """
     path, content, label = F.col("path"), F.col("content"), F.col("label")
-    fault = F.when(paths.is_hidden(path), "hidden").when(content.isNull(), "unread").when(F.length(content) == 0, "empty")
+    fault = F.when(paths.is_hidden(path), "hidden").when(content.isNull(), "unread").when(
+        F.length(content) == 0, "empty"
+    )
     if class_num is not None:
         fault = fault.when(label.isNull(), "misnamed").when(~label.between(1, class_num), "bad_label")
     named = label_from_path(files, on_error="null").withColumn("verdict", fault)
@@ -67,12 +69,16 @@ def scan_images(files: DataFrame, on_error: str = "fail") -> DataFrame:
 def class_balance(files: DataFrame, class_num: int = DEFAULT_CLASS_NUM) -> DataFrame:
     """For every class, its files in each split, its share of the training set, and whether it is never trained."""
     placed = files.select(paths.label_of(F.col("path")).alias("label"), paths.split_of(F.col("path")).alias("split"))
-    counts = placed.groupBy("label").agg(*(F.count_if(F.col("split") == name).alias(f"{name}_files") for name in paths.SPLITS))
+    counts = placed.groupBy("label").agg(
+        *(F.count_if(F.col("split") == name).alias(f"{name}_files") for name in paths.SPLITS)
+    )
     classes = files.sparkSession.range(1, class_num + 1, numPartitions=1).select(F.col("id").cast("int").alias("label"))
     balance = classes.join(counts, "label", "left").fillna(0)
     all_training_files = balance.agg(F.sum("train_files")).scalar()
     train, held_out = F.col("train_files"), F.col("valid_files") + F.col("test_files")
-    return balance.withColumns({"train_share": F.try_divide(train, all_training_files), "untrained": (train == 0) & (held_out > 0)})
+    return balance.withColumns(
+        {"train_share": F.try_divide(train, all_training_files), "untrained": (train == 0) & (held_out > 0)}
+    )
 
 
 def shape_profile(files: DataFrame, by: str | Column, size: int = DEFAULT_IMAGE_SIZE) -> DataFrame:

@@ -212,7 +212,9 @@ def combine_parts(parts: DataFrame, ways: int, dtype: np.dtype) -> DataFrame:
     def add_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _rows_of([add_parts((part for rows in batches for part in parts_in(rows)), dtype)])
 
-    return parts.withColumn("task", F.col("task") % ways).groupBy(*SHARD_KEY, "task").applyInArrow(add_group, PART_SCHEMA)
+    return parts.withColumn("task", F.col("task") % ways).groupBy(*SHARD_KEY, "task").applyInArrow(
+        add_group, PART_SCHEMA
+    )
 
 
 def batch_gradient(images: DataFrame, model: Model) -> DataFrame:
@@ -225,7 +227,9 @@ def batch_gradient(images: DataFrame, model: Model) -> DataFrame:
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = add_parts((part for rows in batches for part in parts_in(rows)), dtype)
         name = total.layer, total.param
-        rows = chunk_rows(name, network.parameters[name], total.values(dtype) / total.images, total.start // CHUNK_VALUES)
+        rows = chunk_rows(
+            name, network.parameters[name], total.values(dtype) / total.images, total.start // CHUNK_VALUES
+        )
         counted = rows.append_column("images", pa.repeat(total.images, len(rows)))
         yield counted.append_column("mean_loss", pa.repeat(total.loss / total.images, len(rows)))
 

@@ -150,11 +150,13 @@ def smoothed_loss(scalars: DataFrame, weight: float = 0.6) -> DataFrame:
 
 
 def diverged_runs(scalars: DataFrame, factor: float = 10.0) -> DataFrame:
-    """Runs with a training loss that is NaN, infinite or over ``factor`` times the best before it, and where it began."""
+    """Runs whose training loss became NaN, infinite or over ``factor`` times the best before it, and when."""
     value = F.col("value").cast("double")
     points = series(scalars, TRAIN, tags.LOSS).where(value.isNotNull())
     best = ordered.least(F.when(is_finite(value), value))
-    compared = ordered.running(points, ["run_id"], iteration_block(), ["iteration"], include_current=False, best_before=best)
+    compared = ordered.running(
+        points, ["run_id"], iteration_block(), ["iteration"], include_current=False, best_before=best
+    )
     bad = ~is_finite(value) | F.coalesce(value > factor * F.col("best_before"), F.lit(False))
     bad_iteration = F.when(bad, F.col("iteration"))
     runs = compared.groupBy("run_id").agg(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from imagetune.functions import scores
@@ -59,7 +59,9 @@ def nll_loss(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def top_k_accuracy(judged: DataFrame, by: Sequence[str] = (), ks: Sequence[int] = (1, 5)) -> DataFrame:
     """One row per ``metric``, ``Top<k>Accuracy``: the share of usable rows whose label is among the k best."""
-    results = F.array([F.expr(f"struct('Top{k}Accuracy' AS metric, count_if(label_rank <= {k}) AS correct)") for k in ks])
+    results = F.array(
+        [F.expr(f"struct('Top{k}Accuracy' AS metric, count_if(label_rank <= {k}) AS correct)") for k in ks]
+    )
     counted = judged.groupBy(*by).agg(results.alias("results"), F.count_if("usable").alias("total"))
     return counted.select(*by, F.inline("results"), "total").withColumn("accuracy", F.try_divide("correct", "total"))
 
@@ -85,7 +87,9 @@ def per_class_metrics(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     roles = _pair_counts(judged, by).select("*", F.posexplode(F.array("label", "prediction")).alias("role", "class_no"))
     as_label, right = F.col("role") == 0, F.col("label") == F.col("prediction")
     conditions = {"support": as_label, "predicted": ~as_label, "correct": as_label & right}
-    sums = (F.sum(F.when(condition, F.col("images")).otherwise(0)).alias(name) for name, condition in conditions.items())
+    sums = (
+        F.sum(F.when(condition, F.col("images")).otherwise(0)).alias(name) for name, condition in conditions.items()
+    )
     ratios = {
         "precision": F.try_divide("correct", "predicted"),
         "recall": F.try_divide("correct", "support"),

@@ -43,7 +43,9 @@ def _with_options(points: DataFrame, scalars: DataFrame, runs: DataFrame, option
 
 def learning_rate_schedule(scalars: DataFrame, runs: DataFrame) -> DataFrame:
     """The ``rate`` that each run used at every iteration for which it logged a training loss."""
-    points = _with_options(history.series(scalars, TRAIN, LOSS), scalars, runs, ["learning_rate", "learning_rate_decay"])
+    points = _with_options(
+        history.series(scalars, TRAIN, LOSS), scalars, runs, ["learning_rate", "learning_rate_decay"]
+    )
     stepped = F.col("learning_rate") * F.pow(RATE_STEP_FACTOR, F.floor((F.col("epoch") - 1) / RATE_STEP_EPOCHS))
     rate = F.try_divide(stepped, 1 + (F.col("iteration") - 1) * F.col("learning_rate_decay"))
     return points.select("run_id", "iteration", "epoch", rate.alias("rate"))
@@ -67,10 +69,14 @@ def rank_runs(scalars: DataFrame, runs: DataFrame) -> DataFrame:
     comparable = ["model_name", "class_num"]
     results = with_defaults(runs).select("run_id", *comparable).join(validation_results(scalars), "run_id")
     results = results.withColumn("past_peak", F.col("last_top1") < F.col("best_top1"))
-    return ordered.running_by_range(results, comparable, [F.desc("best_top1"), "best_epoch", "run_id"], place=ordered.count())
+    return ordered.running_by_range(
+        results, comparable, [F.desc("best_top1"), "best_epoch", "run_id"], place=ordered.count()
+    )
 
 
-def compare_option_settings(scalars: DataFrame, runs: DataFrame, options: Sequence[str] = COMPARED_OPTIONS) -> DataFrame:
+def compare_option_settings(
+    scalars: DataFrame, runs: DataFrame, options: Sequence[str] = COMPARED_OPTIONS
+) -> DataFrame:
     """The top-1 accuracy that runs ended with, per combination of options. Every run weighs the same."""
     results = with_defaults(runs).join(validation_results(scalars), "run_id", "left")
     return results.groupBy(*options).agg(

@@ -54,7 +54,8 @@ class RandomOrder:
             raise ValueError(f"Cannot draw {list(sizes)} rows from {self.total}")
         places = {size: self._place_of(size) for size in sizes if size}
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("key"))
-        ranked = self._keys.where(F.col("bucket").isin([bucket for bucket, _ in places.values()])).withColumn("rank", rank)
+        buckets = [bucket for bucket, _ in places.values()]
+        ranked = self._keys.where(F.col("bucket").isin(buckets)).withColumn("rank", rank)
         found = ranked.where(F.col("rank").isin([rank for _, rank in places.values()])).collect()
         cuts = {(row.bucket, row.rank): row.key for row in found}
         return [self._key <= cuts[places[size]] if size else F.lit(False) for size in sizes]
@@ -109,7 +110,9 @@ def sample_groups(rows: DataFrame, id_column: str, group: str, size: int, seed:
 
 def _shuffled(rows: DataFrame, id_column: str, seed: int, epoch: int | Column, groups: Sequence[str]) -> DataFrame:
     keyed = rows.withColumn("_key", epoch_key(F.col(id_column), seed, epoch))
-    numbered = ordered.running(keyed, groups, key_bucket(F.col("_key")), ["_key", id_column], size_as="_size", position=ordered.count())
+    numbered = ordered.running(
+        keyed, groups, key_bucket(F.col("_key")), ["_key", id_column], size_as="_size", position=ordered.count()
+    )
     return numbered.withColumn("position", F.col("position") - 1).drop("_key")
 
 
@@ -142,4 +145,6 @@ def assign_batches(
         "batch_id": quotient(position, batch_size),
         "pos": (position % batch_size).cast("int"),
     }
-    return _shuffled(rows, id_column, seed, epoch, groups).where(position >= 0).withColumns(places).drop("position", "_size")
+    return _shuffled(rows, id_column, seed, epoch, groups).where(position >= 0).withColumns(places).drop(
+        "position", "_size"
+    )

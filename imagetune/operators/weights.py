@@ -84,13 +84,18 @@ def transfer_weights(target: DataFrame, pretrained: DataFrame, match_all: bool =
     Same-named layers must agree in shape; with ``match_all`` every target layer needs a namesake. Layers
     are matched on their names and shapes alone, a few rows per layer, so no values are shuffled.
     """
-    sides = [table.select(*WEIGHT_COLUMNS, F.lit(origin).alias("origin")) for origin, table in (("kept", target), ("pretrained", pretrained))]
+    sides = [
+        table.select(*WEIGHT_COLUMNS, F.lit(origin).alias("origin"))
+        for origin, table in (("kept", target), ("pretrained", pretrained))
+    ]
     both = sides[0].unionByName(sides[1])
     own, offered = {}, {}
     for row in both.select("origin", "layer", "param", "shape").distinct().collect():
         (own if row.origin == "kept" else offered).setdefault(row.layer, set()).add((row.param, tuple(row.shape)))
 
-    shared, kept, unused = (tuple(sorted(names)) for names in (own.keys() & offered, own.keys() - offered, offered.keys() - own))
+    shared, kept, unused = (
+        tuple(sorted(names)) for names in (own.keys() & offered, own.keys() - offered, offered.keys() - own)
+    )
     for layer in shared:
         if own[layer] != offered[layer]:
             raise ValueError(f"Layer {layer} has shapes {sorted(own[layer])}, but pretrained {sorted(offered[layer])}")
@@ -98,7 +103,9 @@ def transfer_weights(target: DataFrame, pretrained: DataFrame, match_all: bool =
         raise ValueError(f"No pretrained weights for layers {list(kept)}")
     log.info("Transferred %d layers; without a match in the model: %s, in the source: %s", len(shared), kept, unused)
 
-    chosen = F.when(F.col("origin") == "kept", F.col("layer").isin(list(kept))).otherwise(F.col("layer").isin(list(shared)))
+    chosen = F.when(F.col("origin") == "kept", F.col("layer").isin(list(kept))).otherwise(
+        F.col("layer").isin(list(shared))
+    )
     return Transfer(both.where(chosen), shared, kept, unused)
 
 
@@ -135,7 +142,9 @@ def compare_weights(weights: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def classifier_rows(weights: DataFrame, layer: Layer) -> DataFrame:
     """A linear layer with one row per output: ``class_no`` from 1, its ``bias`` and its ``weights``."""
-    values = weights.where(F.col("layer") == layer.name).select("param", "chunk", F.posexplode("vals").alias("place", "value"))
+    values = weights.where(F.col("layer") == layer.name).select(
+        "param", "chunk", F.posexplode("vals").alias("place", "value")
+    )
     index, is_bias = F.col("chunk").cast("long") * CHUNK_VALUES + F.col("place"), F.col("param") == "bias"
     class_no = (F.when(is_bias, index).otherwise(quotient(index, layer.n_in)) + 1).cast("int")
     return values.groupBy(class_no.alias("class_no")).agg(
@@ -166,7 +175,9 @@ def parameter_histograms(weights: DataFrame, by: Sequence[str] = (), buckets: in
     )
 
 
-def parameter_quantiles(weights: DataFrame, by: Sequence[str], percents: Sequence[int], accuracy: int = 1000) -> DataFrame:
+def parameter_quantiles(
+    weights: DataFrame, by: Sequence[str], percents: Sequence[int], accuracy: int = 1000
+) -> DataFrame:
     """Exact counts and extremes of each parameter's finite values, and quantiles within ``1 / accuracy`` in rank."""
     keys = [*by, "layer", "param"]
     values = weights.select(*keys, F.explode("vals").alias("stored")).where(is_finite(F.col("stored")))

@@ -44,8 +44,8 @@ def save_checkpoint(spark: SparkSession, sf_dir: str) -> DataFrame:
     magnitude = F.sum(array_sum(finite_values(F.col("vals")), F.abs))
     model = archive.chunks(MODEL).groupBy(ADDRESS).agg(values.alias("model_values"), magnitude.alias("model_abs_sum"))
     velocity = archive.chunks(VELOCITY).groupBy(ADDRESS).agg(values.alias("velocity_values"))
-    held = archive.records().join(model, ADDRESS, "left").join(velocity, ADDRESS, "left")
-    return held.select(*ADDRESS, "checkpoint_id", "epochs_done", "model_values", "velocity_values", "model_abs_sum").fillna(0)
+    held = archive.records().join(model, ADDRESS, "left").join(velocity, ADDRESS, "left").fillna(0)
+    return held.select(*ADDRESS, "checkpoint_id", "epochs_done", "model_values", "velocity_values", "model_abs_sum")
 
 
 ARCHIVED_CHECKPOINTS_SQL = f"""
@@ -90,7 +90,9 @@ FROM ({INVENTORY_SQL})
 
 def parameter_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distribution of every parameter in every checkpoint."""
-    return weights.parameter_histograms(_distinct_chunks(spark, sf_dir).where(F.col("kind") == MODEL), by=["checkpoint_id"])
+    return weights.parameter_histograms(
+        _distinct_chunks(spark, sf_dir).where(F.col("kind") == MODEL), by=["checkpoint_id"]
+    )
 
 
 PARAMETER_HISTOGRAMS_SQL = f"""
@@ -141,7 +143,9 @@ def best_checkpoint(spark: SparkSession, sf_dir: str) -> DataFrame:
 BEST_CHECKPOINTS_SQL = f"""
 SELECT c.run_id, checkpoint_id, c.iteration, p.iteration AS validated_iteration, value AS top1_accuracy
 FROM ({_WHOLE_SQL}) c ASOF JOIN ({TOP1_POINTS_SQL}) p ON c.run_id = p.run_id AND c.iteration >= p.iteration
-QUALIFY row_number() OVER (PARTITION BY c.run_id ORDER BY value DESC, c.iteration, saved_at DESC, checkpoint_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY c.run_id ORDER BY value DESC, c.iteration, saved_at DESC, checkpoint_id DESC
+) = 1
 """
 
 

@@ -68,7 +68,9 @@ FROM counted
 
 def prepare_dataset_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the files of class folders into sets of exact size, store them, and list the store with checksums."""
-    stored = datasets.prepare_splits(spark, inputs.class_files(spark, sf_dir), new_folder(spark, "splits"), VALID_SIZE, TEST_SIZE)
+    stored = datasets.prepare_splits(
+        spark, inputs.class_files(spark, sf_dir), new_folder(spark, "splits"), VALID_SIZE, TEST_SIZE
+    )
     return stored.select("path", "split", F.md5("content").alias("content_md5"))
 
 
@@ -78,7 +80,8 @@ WITH ranked AS (
            least(5000, 16 * count(*) OVER () // 100) AS n_valid, least(6000, 20 * count(*) OVER () // 100) AS n_test
     FROM (SELECT DISTINCT path, md5(content) AS content_md5 FROM image_files WHERE {_IN_CLASS_FOLDER_SQL})
 )
-SELECT path, CASE WHEN place <= n_valid THEN 'valid' WHEN place <= n_valid + n_test THEN 'test' ELSE 'train' END AS split,
+SELECT path,
+       CASE WHEN place <= n_valid THEN 'valid' WHEN place <= n_valid + n_test THEN 'test' ELSE 'train' END AS split,
        content_md5
 FROM ranked
 """
@@ -88,13 +91,18 @@ def scan_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size, layout and channel means of every picture in the store; other files are dropped."""
     images = files.scan_images(inputs.files(spark, sf_dir), on_error="drop")
     measured = images.withColumn("moments", pixels.channel_moments(F.col("image"), apply_alpha=False))
-    means = ((F.col("moments.sums")[index] / F.col("moments.pixels")).alias(f"mean_{channel}") for index, channel in enumerate("bgr"))
+    means = (
+        (F.col("moments.sums")[index] / F.col("moments.pixels")).alias(f"mean_{channel}")
+        for index, channel in enumerate("bgr")
+    )
     return measured.select("path", "image.height", "image.width", "image.nchannels", "image.mode", *means)
 
 
 def validate_image_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A verdict on every file before training starts; those that are not ``ok`` are quarantined."""
-    return datasets.validate_folders(spark, inputs.files(spark, sf_dir), new_folder(spark, "verdicts")).select("path", "split", "verdict")
+    return datasets.validate_folders(spark, inputs.files(spark, sf_dir), new_folder(spark, "verdicts")).select(
+        "path", "split", "verdict"
+    )
 
 
 def image_shape_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

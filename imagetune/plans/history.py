@@ -64,7 +64,8 @@ def read_metric(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 LOSS_SERIES_SQL = f"""
-SELECT run_id, iteration, row_number() OVER (PARTITION BY run_id ORDER BY iteration) AS position, epoch, value, written_at
+SELECT run_id, iteration, row_number() OVER (PARTITION BY run_id ORDER BY iteration) AS position,
+       epoch, value, written_at
 FROM ({_LOSS_POINTS_SQL})
 """
 
@@ -115,7 +116,8 @@ WITH compared AS (
            NOT isfinite(value) OR coalesce(value::DOUBLE > 10 * best, false) AS bad
     FROM ({_LOSS_POINTS_SQL}) WHERE value IS NOT NULL
 )
-SELECT run_id, min(iteration) FILTER (bad) AS first_iteration, first(epoch ORDER BY iteration) FILTER (bad) AS first_epoch,
+SELECT run_id, min(iteration) FILTER (bad) AS first_iteration,
+       first(epoch ORDER BY iteration) FILTER (bad) AS first_epoch,
        first(best ORDER BY iteration) FILTER (bad) AS best_before, count(*) FILTER (bad) AS bad_points,
        NOT last(bad ORDER BY iteration) AS recovered
 FROM compared GROUP BY run_id HAVING bad_points > 0

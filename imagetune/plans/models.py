@@ -24,7 +24,9 @@ def _slim(spark: SparkSession, sf_dir: str, name: str, precision: str = "double"
 def init_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Make and store fresh weights for the full VGG16, and describe every stored parameter."""
     networks = read_table(spark, sf_dir, "network_layers")
-    return weights.describe_weights(models.write_fresh_weights(spark, new_folder(spark, "weights"), "vgg16", networks=networks))
+    return weights.describe_weights(
+        models.write_fresh_weights(spark, new_folder(spark, "weights"), "vgg16", networks=networks)
+    )
 
 
 def transfer_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,7 +39,8 @@ TRANSFERRED_WEIGHTS_SQL = """
 SELECT layer, param, chunk, own.shape, CASE WHEN other.vals IS NULL THEN 'kept' ELSE 'pretrained' END AS origin,
        coalesce(other.vals, own.vals) AS vals
 FROM (SELECT * FROM saved_weights WHERE model = 'slim_epoch1' AND kind = 'model') own
-LEFT JOIN (SELECT * FROM saved_weights WHERE model = 'slim_pretrained' AND kind = 'model') other USING (layer, param, chunk)
+LEFT JOIN (SELECT * FROM saved_weights WHERE model = 'slim_pretrained' AND kind = 'model') other
+    USING (layer, param, chunk)
 """
 
 
@@ -45,7 +48,9 @@ def extract_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The output of the pretrained convolution layers for every sound image, as read from the table written."""
     trunk = inputs.network(spark, sf_dir, "vgg16_slim").up_to("flatten")
     model = Model.from_table(trunk, inputs.saved_weights(spark, sf_dir, "slim_pretrained"), "double")
-    return models.write_features(inputs.sound_images(spark, sf_dir).select("image_id", "image"), model, new_folder(spark, "features"))
+    return models.write_features(
+        inputs.sound_images(spark, sf_dir).select("image_id", "image"), model, new_folder(spark, "features")
+    )
 
 
 def classify(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,7 +61,9 @@ def classify(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def batch_gradient(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean loss over the training set, and the size of its gradient for every parameter."""
-    gradient = gradients.batch_gradient(inputs.usable_images(spark, sf_dir, "train"), _slim(spark, sf_dir, "slim_epoch1"))
+    gradient = gradients.batch_gradient(
+        inputs.usable_images(spark, sf_dir, "train"), _slim(spark, sf_dir, "slim_epoch1")
+    )
     return gradients.describe_gradient(gradient)
 
 
@@ -110,5 +117,7 @@ def accuracy_by_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
 def predict_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A saved model's prediction for every picture in the store, labelled or not."""
     model = _slim(spark, sf_dir, "slim_epoch2", "float")
-    stored = scoring.predict_folder(spark, inputs.files(spark, sf_dir), model, "slim_epoch2", new_folder(spark, "predictions"))
+    stored = scoring.predict_folder(
+        spark, inputs.files(spark, sf_dir), model, "slim_epoch2", new_folder(spark, "predictions")
+    )
     return stored.select("path", "label", "prediction", "confidence")

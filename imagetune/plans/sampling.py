@@ -36,7 +36,8 @@ def _split_ids_sql(n_valid: str, n_test: str) -> str:
 
 def split_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A new random split with validation and test sets of fixed size, or of a share if the dataset is small."""
-    return sampling.split_dataset(_labelled_ids(spark, sf_dir), "image_id", VALID_SIZE, TEST_SIZE).withColumnRenamed("split", "new_split")
+    split = sampling.split_dataset(_labelled_ids(spark, sf_dir), "image_id", VALID_SIZE, TEST_SIZE)
+    return split.withColumnRenamed("split", "new_split")
 
 
 SPLIT_BY_SIZE_SQL = _split_ids_sql("least(5000, 16 * n // 100)", "least(6000, 20 * n // 100)")

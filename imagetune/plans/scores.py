@@ -19,11 +19,12 @@ def _judged(spark: SparkSession, sf_dir: str) -> DataFrame:
 JUDGED_SCORES_SQL = """
 WITH checked AS (
     SELECT DISTINCT score_id, run_id, label, logits::DOUBLE[] AS z,
-           coalesce(label BETWEEN 1 AND len(logits) AND len(list_filter(logits, lambda x: isfinite(x))) = len(logits), false)
-               AS usable
+           (label BETWEEN 1 AND len(logits)
+            AND len(list_filter(logits, lambda x: isfinite(x))) = len(logits)) IS TRUE AS usable
     FROM image_scores
 ), classes AS (
-    SELECT score_id, label, z[label] AS own, list_max(z) AS best, unnest(z) AS score, generate_subscripts(z, 1) AS class_no
+    SELECT score_id, label, z[label] AS own, list_max(z) AS best,
+           unnest(z) AS score, generate_subscripts(z, 1) AS class_no
     FROM checked WHERE usable
 ), measured AS (
     SELECT score_id, (min(class_no) FILTER (score = best))::INTEGER AS prediction,
@@ -84,7 +85,8 @@ def per_class_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 PER_CLASS_METRICS_SQL = f"""
-SELECT run_id, class_no, count(*) FILTER (label = class_no) AS support, count(*) FILTER (prediction = class_no) AS predicted,
+SELECT run_id, class_no, count(*) FILTER (label = class_no) AS support,
+       count(*) FILTER (prediction = class_no) AS predicted,
        count(*) FILTER (label = prediction) AS correct, correct / nullif(predicted, 0) AS "precision",
        correct / nullif(support, 0) AS recall, 2 * correct / (support + predicted) AS f1
 FROM (SELECT *, unnest(list_distinct([label, prediction])) AS class_no FROM ({JUDGED_SCORES_SQL}) WHERE usable)

@@ -1,4 +1,4 @@
-"""Named queries that train on ``decoded_images``. They compute in double precision and read their reports from the log."""
+"""Named queries that train on ``decoded_images`` in double precision and read their reports from the log."""
 
 from __future__ import annotations
 
@@ -58,7 +58,9 @@ def train_stepped_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     sgd = Sgd(learning_rate=0.001, learning_rate_decay=0.01, weight_decay=0.0001, momentum=0.9, dampening=0.5)
     schedule, outputs = Schedule(_ALL_AT_ONCE, max_epoch=22), _outputs(spark, track_norms=True)
     epochs = train_and_save(images, Run("stepped", model, Optimiser(sgd)), schedule, outputs).epochs()
-    return epochs.select("epoch", F.col("learning_rate").alias("rate"), F.col("train_loss").alias("loss"), "weight_norm")
+    return epochs.select(
+        "epoch", F.col("learning_rate").alias("rate"), F.col("train_loss").alias("loss"), "weight_norm"
+    )
 
 
 def train_with_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +79,9 @@ def fine_tune(spark: SparkSession, sf_dir: str) -> DataFrame:
     transfer = weights.transfer_weights(fresh, inputs.saved_weights(spark, sf_dir, "small_pretrained"))
     model = Model.from_table(network, transfer.weights, "double")
     [images] = inputs.training_splits(spark, sf_dir, network, "train")
-    result = train_and_save(images, Run("tuned", model, Optimiser(FINE_TUNING)), Schedule(_QUARTERS, max_epoch=2), _outputs(spark))
+    result = train_and_save(
+        images, Run("tuned", model, Optimiser(FINE_TUNING)), Schedule(_QUARTERS, max_epoch=2), _outputs(spark)
+    )
     moved = weights.compare_weights(result.run.model.weights.table(spark), model.weights.table(spark))
     transferred = F.col("layer").isin(*transfer.transferred).alias("transferred")
     return moved.select("layer", "param", transferred, F.col("norm").alias("final_norm"), "change_norm")
@@ -88,7 +92,8 @@ def resume_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = inputs.saved_model(spark, sf_dir, "cnn_small", "small_epoch2")
     run = Run("resumed", model, inputs.saved_optimiser(spark, sf_dir, "small_epoch2", model))
     [images] = inputs.training_splits(spark, sf_dir, model.network, "train")
-    epochs = train_and_save(images, run, Schedule(_ALL_AT_ONCE, max_epoch=5), _outputs(spark, EVERY_EPOCH, track_norms=True)).epochs()
+    outputs = _outputs(spark, EVERY_EPOCH, track_norms=True)
+    epochs = train_and_save(images, run, Schedule(_ALL_AT_ONCE, max_epoch=5), outputs).epochs()
     return epochs.select("epoch", "iteration", F.col("train_loss").alias("loss"), "change_norm", "velocity_norm")
 
 
@@ -102,15 +107,21 @@ def restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     loop.train(images, start.run(spark, name), replace(schedule, max_iteration=5), outputs)
 
     again = start.or_last_checkpoint(spark, outputs, name).run(spark, name)
-    return train_and_save(images, again, schedule, outputs).iterations().select("iteration", "epoch", "batch_images", "loss")
+    return train_and_save(images, again, schedule, outputs).iterations().select(
+        "iteration", "epoch", "batch_images", "loss"
+    )
 
 
 def learning_rate_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train one linear classifier per learning rate and momentum, and pick the best on held-out images."""
     model = _zero_softmax(spark, sf_dir)
     images, valid = inputs.training_splits(spark, sf_dir, model.network, "train", "valid")
-    settings = [Sgd(learning_rate=rate, momentum=momentum) for rate in (0.00001, 0.0001, 0.001) for momentum in (0.0, 0.9)]
-    swept = experiments.sweep_by_loss(images, valid, model, settings, Schedule(_ALL_AT_ONCE, max_epoch=5), _outputs(spark))
+    settings = [
+        Sgd(learning_rate=rate, momentum=momentum) for rate in (0.00001, 0.0001, 0.001) for momentum in (0.0, 0.9)
+    ]
+    swept = experiments.sweep_by_loss(
+        images, valid, model, settings, Schedule(_ALL_AT_ONCE, max_epoch=5), _outputs(spark)
+    )
     return swept.select("learning_rate", "momentum", "train_loss", "valid_loss", "best")
 
 
@@ -129,7 +140,9 @@ def pretrained_versus_fresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     starts = {"pretrained": pretrained, "fresh": new_model(spark, pretrained.network, precision="double")}
     images, test = inputs.training_splits(spark, sf_dir, pretrained.network, "train", "test")
     judged = experiments.compare_starts(images, test, starts, FINE_TUNING, _TRIAL_SCHEDULE, _outputs(spark))
-    return judged.select(F.col("model").alias("variant"), F.col("id").alias("image_id"), "label", "prediction", "label_rank", "loss")
+    return judged.select(
+        F.col("model").alias("variant"), F.col("id").alias("image_id"), "label", "prediction", "label_rank", "loss"
+    )
 
 
 def accuracy_by_training_share(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -143,5 +156,7 @@ def accuracy_by_training_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 def train_head_on_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Adapt the pretrained deep network by learning only its last layer, and classify the test images."""
     images = inputs.usable_images(spark, sf_dir, "train", "test").select("image_id", "label", "image", "split")
-    network, pretrained = inputs.network(spark, sf_dir, "vgg16_slim"), inputs.saved_weights(spark, sf_dir, "slim_pretrained")
+    network, pretrained = inputs.network(spark, sf_dir, "vgg16_slim"), inputs.saved_weights(
+        spark, sf_dir, "slim_pretrained"
+    )
     return experiments.train_head_on_features(images, network, pretrained, new_folder(spark, "head"))

@@ -23,7 +23,9 @@ _FINISHED = f"records/{storage.FINISHED_MARKER}"
 
 def _latest_per_address(records: DataFrame) -> DataFrame:
     others = [name for name in records.columns if name not in ADDRESS + _PRECEDENCE]
-    return records.groupBy(ADDRESS).agg(F.max(F.struct(*_PRECEDENCE, *others)).alias("latest")).select(*ADDRESS, "latest.*")
+    return records.groupBy(ADDRESS).agg(F.max(F.struct(*_PRECEDENCE, *others)).alias("latest")).select(
+        *ADDRESS, "latest.*"
+    )
 
 
 class CheckpointArchive:
@@ -67,7 +69,9 @@ class CheckpointArchive:
         wanted = (F.col("kind") == MODEL) | ((F.col("kind") == VELOCITY) & F.col("has_velocity"))
         addresses = new.select("checkpoint_id", *ADDRESS, "save_no", "has_velocity")
         values = chunks.dropDuplicates(CHUNK_KEY).join(addresses, "checkpoint_id").where(wanted).drop("has_velocity")
-        storage.write_table(values.sortWithinPartitions("kind", *ADDRESS, "layer", "param", "chunk"), f"{path}/values", ["kind"])
+        storage.write_table(
+            values.sortWithinPartitions("kind", *ADDRESS, "layer", "param", "chunk"), f"{path}/values", ["kind"]
+        )
         storage.write_table(new, f"{path}/records")
 
     def _versions(self) -> list[str]:

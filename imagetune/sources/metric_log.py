@@ -17,7 +17,9 @@ WEIGHT_NORM, CHANGE_NORM, VELOCITY_NORM, LAYERS_CHANGED = "WeightNorm", "ChangeN
 BATCH_SIZE = "BatchSize"
 
 SCALAR_SCHEMA = "run_id string, phase string, tag string, iteration long, epoch int, value double, written_at timestamp"
-HISTOGRAM_SCHEMA = "run_id string, iteration long, layer string, param string, bucket int, n_values long, lo double, hi double"
+HISTOGRAM_SCHEMA = (
+    "run_id string, iteration long, layer string, param string, bucket int, n_values long, lo double, hi double"
+)
 
 # Runs are spread over this many folders: one folder per run would not survive millions of runs.
 RUN_GROUPS = 16
@@ -59,7 +61,8 @@ class MetricLog:
         entries = delivery.withColumn("stored", F.lit(False))
         if storage.exists(self._spark, self._scalars):
             entries = entries.unionByName(self._stored_during(delivery).withColumn("stored", F.lit(True)))
-        new = entries.groupBy(delivery.columns).agg(F.bool_or("stored").alias("stored")).where("NOT stored").drop("stored")
+        distinct = entries.groupBy(delivery.columns).agg(F.bool_or("stored").alias("stored"))
+        new = distinct.where(~F.col("stored")).drop("stored")
         order = ["phase", "run_group", "run_id", "tag", "iteration"]
         grouped = new.withColumn("run_group", _run_group(F.col("run_id")))
         self._append(grouped.repartitionByRange(*order, "written_at").sortWithinPartitions(*order))

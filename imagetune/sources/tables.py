@@ -27,7 +27,9 @@ SCHEMAS = {
         "run_id long, app_name string, started_at timestamp, model_name string, class_num int, batch_size int, "
         f"max_epoch int, {SGD_COLUMNS}, checkpoint_every int"
     ),
-    "run_scalars": "run_id long, phase string, tag string, iteration long, epoch int, value float, written_at timestamp",
+    "run_scalars": (
+        "run_id long, phase string, tag string, iteration long, epoch int, value float, written_at timestamp"
+    ),
     "run_checkpoints": (
         "checkpoint_id long, run_id long, iteration long, epochs_done int, n_values long, saved_at timestamp"
     ),

@@ -30,7 +30,9 @@ class KeyedTable:
         self._precedence = list(precedence)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        stored = spark.read.schema(f"{self._schema}, {DELETED} boolean, version long").parquet(*self._live_versions(spark))
+        stored = spark.read.schema(f"{self._schema}, {DELETED} boolean, version long").parquet(
+            *self._live_versions(spark)
+        )
         values = [name for name in stored.columns if name not in self._keys]
         winner = F.max_by(F.struct(*values), F.struct(*self._precedence, "version")).alias("winner")
         current = stored.groupBy(self._keys).agg(winner).select(*self._keys, "winner.*")
@@ -48,7 +50,9 @@ class KeyedTable:
     def _write(self, rows: DataFrame, note: str) -> None:
         path = storage.next_version(rows.sparkSession, self._folder, note)
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        storage.write_table(rows.withColumns({DELETED: deleted, "version": F.lit(storage.version_number(path)).cast("long")}), path)
+        storage.write_table(
+            rows.withColumns({DELETED: deleted, "version": F.lit(storage.version_number(path)).cast("long")}), path
+        )
 
     def _live_versions(self, spark: SparkSession) -> list[str]:
         """Newest first, back to the last whole version. Older ones are no longer read and may be expired."""

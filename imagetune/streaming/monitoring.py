@@ -21,7 +21,11 @@ from imagetune.streaming.keyed_table import DELETED, KeyedTable
 
 
 def accuracy_table(target: str) -> KeyedTable:
-    return KeyedTable(f"{target}/totals", "run_id long, total long, top1_correct long, top5_correct long, mean_loss double", ["run_id"])
+    return KeyedTable(
+        f"{target}/totals",
+        "run_id long, total long, top1_correct long, top5_correct long, mean_loss double",
+        ["run_id"],
+    )
 
 
 def running_accuracy(scores: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -39,7 +43,9 @@ def points_table(target: str) -> KeyedTable:
 def upsert_metrics(scalars: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep the current row of every logged point. The table's own precedence stops a late, older row from winning."""
     table = points_table(target)
-    return running.start_applying(scalars, lambda delivery: table.upsert(history.current_points(delivery)), target, every)
+    return running.start_applying(
+        scalars, lambda delivery: table.upsert(history.current_points(delivery)), target, every
+    )
 
 
 def hourly_loss_table(target: str) -> KeyedTable:
@@ -52,7 +58,9 @@ def hourly_loss(scalars: DataFrame, target: str, every: str | None = None) -> St
     value = F.col("value")
     # State keys are compared as bytes, so both zeros and all NaNs need one spelling each.
     comparable = F.nanvl(value + 0.0, F.lit(math.nan)).alias("value")
-    entries = scalars.where(history.is_series(TRAIN, LOSS)).select("run_id", "iteration", "epoch", comparable, "written_at")
+    entries = scalars.where(history.is_series(TRAIN, LOSS)).select(
+        "run_id", "iteration", "epoch", comparable, "written_at"
+    )
     hours = (
         running.first_arrivals(entries, entries.columns)
         .groupBy("run_id", F.window("written_at", "1 hour")["start"].alias("hour_start"))
@@ -81,7 +89,9 @@ def ready_checkpoints(records: DataFrame, chunks: DataFrame, target: str, every:
         records.select("checkpoint_id", "run_id", "iteration", "n_values"), allowMissingColumns=True
     )
     recorded = (F.max(name).alias(name) for name in ("run_id", "iteration", "n_values"))
-    counts = running.first_arrivals(events, checkpoints.CHUNK_KEY).groupBy("checkpoint_id").agg(*recorded, *checkpoints.value_counts())
+    counts = running.first_arrivals(events, checkpoints.CHUNK_KEY).groupBy("checkpoint_id").agg(
+        *recorded, *checkpoints.value_counts()
+    )
     states = counts.where(F.col("model_values") >= F.col("n_values")).select(
         "checkpoint_id",
         "run_id",

@@ -24,19 +24,33 @@ _RECORD_SCHEMA = (
     f"path string, label int, source_height int, source_width int, image {IMAGE_TYPE}, verdict string, content binary, "
     "status string, split string"
 )
-_PREDICTION_SCHEMA = f"image_id long, prediction int, confidence double, verdict string, content {IMAGE_TYPE}, status string"
+_PREDICTION_SCHEMA = (
+    f"image_id long, prediction int, confidence double, verdict string, content {IMAGE_TYPE}, status string"
+)
 
 
 def ingest_files(
-    files: DataFrame, target: str, size: int = DEFAULT_IMAGE_SIZE, class_num: int = DEFAULT_CLASS_NUM, every: str | None = None
+    files: DataFrame,
+    target: str,
+    size: int = DEFAULT_IMAGE_SIZE,
+    class_num: int = DEFAULT_CLASS_NUM,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Label, decode and resize each arriving path once, and store it by split, ready for training."""
-    inspected = inspect_files(running.first_arrivals(files.select("path", "content"), ["path"]), class_num, "quarantine")
+    inspected = inspect_files(
+        running.first_arrivals(files.select("path", "content"), ["path"]), class_num, "quarantine"
+    )
     described = inspected.withColumns(
-        {"split": paths.split_of(F.col("path")), "source_height": F.col("image.height"), "source_width": F.col("image.width")}
+        {
+            "split": paths.split_of(F.col("path")),
+            "source_height": F.col("image.height"),
+            "source_width": F.col("image.width"),
+        }
     )
     writer = quarantine.with_status(resize_images(described, size)).writeStream.partitionBy("status", "split")
-    sink = writer.format("parquet").options(path=f"{target}/records", maxRecordsPerFile=storage.rows_per_file(3 * size * size))
+    sink = writer.format("parquet").options(
+        path=f"{target}/records", maxRecordsPerFile=storage.rows_per_file(3 * size * size)
+    )
     return running.start(files.sparkSession, sink, target, every)
 
 

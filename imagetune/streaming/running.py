@@ -16,8 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from imagetune import session
 from imagetune.sources.tables import SCHEMAS
 
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_PROVIDER,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -64,7 +65,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, target: str, every: str
         return writer.option("checkpointLocation", f"{target}/progress").trigger(**trigger).start()
 
 
-def start_applying(changes: DataFrame, apply: Callable[[DataFrame], None], target: str, every: str | None) -> StreamingQuery:
+def start_applying(
+    changes: DataFrame, apply: Callable[[DataFrame], None], target: str, every: str | None
+) -> StreamingQuery:
     """Hand each delivery's changed rows to ``apply``, which must not mind being given the same ones twice."""
     writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: apply(rows))
     return start(changes.sparkSession, writer, target, every)

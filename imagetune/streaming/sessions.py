@@ -63,7 +63,9 @@ def _merge(pieces: DataFrame, gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy("run_id").orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("started_at") - F.unix_micros(reached)
-    opened = spans.withColumn("opens", F.when(pause.isNull() | (pause > gap // timedelta(microseconds=1)), F.col("started_at")))
+    opened = spans.withColumn(
+        "opens", F.when(pause.isNull() | (pause > gap // timedelta(microseconds=1)), F.col("started_at"))
+    )
     owners = opened.select("run_id", "started_at", F.max("opens").over(in_order).alias("session_start"))
     return (
         pieces.join(owners, ["run_id", "started_at"])
@@ -83,7 +85,9 @@ def apply_delivery(scalars: DataFrame, target: str, gap: timedelta = DEFAULT_GAP
     table.upsert(changes.withColumn(DELETED, F.col("seen").isNull()))
 
 
-def training_sessions(scalars: DataFrame, target: str, gap: timedelta = DEFAULT_GAP, every: str | None = None) -> StreamingQuery:
+def training_sessions(
+    scalars: DataFrame, target: str, gap: timedelta = DEFAULT_GAP, every: str | None = None
+) -> StreamingQuery:
     """Keep each run's sessions: a pause longer than ``gap`` starts a new one, and a late row may join two."""
     return running.start_applying(scalars, lambda delivery: apply_delivery(delivery, target, gap), target, every)
 

@@ -54,7 +54,9 @@ def fit_head(features: DataFrame, layer: Layer, shrinkage: float = 0.1) -> HeldW
     ``shrinkage``, above 0 and up to 1, pulls the covariance towards a sphere, which matters with few rows.
     """
     if layer.n_in > MAX_FEATURES:
-        raise ValueError(f"At most {MAX_FEATURES} features can be fitted in one pass; train the layer by gradient descent")
+        raise ValueError(
+            f"At most {MAX_FEATURES} features can be fitted in one pass; train the layer by gradient descent"
+        )
     if not 0 < shrinkage <= 1:
         raise ValueError(f"The shrinkage must be above 0 and at most 1, not {shrinkage}")
     moments = _moments(features, layer.n_in, layer.n_out)
@@ -82,4 +84,5 @@ def apply_head(features: DataFrame, layer: Layer, head: HeldWeights) -> DataFram
             values = rows.flatten().to_numpy().reshape(len(rows), layer.n_in)
             yield arrow.list_array(log_softmax(values @ weight.T + bias), np.float64)
 
-    return features.withColumn("log_probs", arrow.map_column(score, "array<double>", F.col("features"))).drop("features")
+    log_probs = arrow.map_column(score, "array<double>", F.col("features"))
+    return features.withColumn("log_probs", log_probs).drop("features")

@@ -51,7 +51,9 @@ class Outputs:
     def __post_init__(self) -> None:
         for every in (self.checkpoint_every, self.histogram_every):
             if every not in (None, EVERY_EPOCH) and not (isinstance(every, int) and every > 0):
-                raise ValueError(f"An interval is a positive number of iterations, {EVERY_EPOCH!r} or None, not {every!r}")
+                raise ValueError(
+                    f"An interval is a positive number of iterations, {EVERY_EPOCH!r} or None, not {every!r}"
+                )
 
     def log(self, spark: SparkSession) -> MetricLog:
         return MetricLog(spark, self.log_folder or f"{self.folder}/log")
@@ -128,7 +130,9 @@ class Recorder:
                 tags.BATCH_SIZE: batch.size,
             }
             self._unwritten += _entries(step.run, batch, TRAIN, measured)
-            log.info("%s epoch %d iteration %d: loss %.6g", step.run.name, batch.epoch, batch.progress.iteration, step.loss)
+            log.info(
+                "%s epoch %d iteration %d: loss %.6g", step.run.name, batch.epoch, batch.progress.iteration, step.loss
+            )
             if batch.ends_epoch and self._outputs.track_norms:
                 self._unwritten += _entries(step.run, batch, TRAIN, self._movement(step.run))
 
@@ -161,7 +165,9 @@ class Recorder:
 
     def _validate(self, runs: Sequence[Run], batch: Batch) -> list[tuple]:
         """An image that a diverged model cannot score counts as a miss."""
-        results = {row.model: row for row in evaluate_each(self._valid, {run.name: run.model for run in runs}).collect()}
+        results = {
+            row.model: row for row in evaluate_each(self._valid, {run.name: run.model for run in runs}).collect()
+        }
         entries = []
         for run in runs:
             result = results[run.name]

@@ -45,7 +45,9 @@ class Run:
         return self.optimiser.sgd.rate(batch.epoch, self.optimiser.progress.iteration)
 
     def updated(self, batch: Batch, weights: Weights, velocity: Weights) -> Run:
-        return Run(self.name, Model(self.model.network, weights), Optimiser(self.optimiser.sgd, batch.progress, velocity))
+        return Run(
+            self.name, Model(self.model.network, weights), Optimiser(self.optimiser.sgd, batch.progress, velocity)
+        )
 
 
 @dataclass(frozen=True)
@@ -87,10 +89,13 @@ def _update_held(run: Run, batch: Batch, totals: Sequence[gradients.Part]) -> St
     held, earlier, rate = run.model.weights, run.optimiser.velocity, run.rate(batch)
     means = {name: np.empty(values.shape, values.dtype) for name, values in held.arrays.items()}
     for total in totals:
-        means[total.layer, total.param].reshape(-1)[total.start : total.stop] = total.values(run.model.dtype) / total.images
+        flat = means[total.layer, total.param].reshape(-1)
+        flat[total.start : total.stop] = total.values(flat.dtype) / total.images
     values, velocity = {}, {}
     for name, mean in means.items():
-        values[name], velocity[name] = run.optimiser.sgd.update(held.arrays[name], earlier and earlier.arrays[name], mean, rate)
+        values[name], velocity[name] = run.optimiser.sgd.update(
+            held.arrays[name], earlier and earlier.arrays[name], mean, rate
+        )
     updated = run.updated(batch, HeldWeights(values, held.precision), HeldWeights(velocity, held.precision))
     return Step(updated, rate, totals[0].images, totals[0].loss / totals[0].images)
 
@@ -107,7 +112,9 @@ def step_stored(run: Run, batch: Batch, path: str) -> Step:
             place_chunk(state[row["kind"]], row["chunk"] - first_chunk, row["data"])
         updated = sgd.update(state["weights"], state.get("velocity"), total.values(dtype) / total.images, rate)
         weights, velocity = (pack(chunked(values)) for values in updated)
-        constants = {"layer": total.layer, "param": total.param, "images": total.images, "loss": total.loss / total.images}
+        constants = {
+            "layer": total.layer, "param": total.param, "images": total.images, "loss": total.loss / total.images
+        }
         columns = {name: pa.repeat(value, len(weights)) for name, value in constants.items()}
         chunks = np.arange(first_chunk, first_chunk + len(weights), dtype=np.int32)
         return pa.table({**columns, "chunk": chunks, "weights": weights, "velocity": velocity})

@@ -24,7 +24,9 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 def is_close(actual, expected, tolerance: float = 1e-9) -> bool:
     if isinstance(expected, float) and isinstance(actual, float):
-        return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=1e-12) or (math.isnan(actual) and math.isnan(expected))
+        return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=1e-12) or (
+            math.isnan(actual) and math.isnan(expected)
+        )
     if isinstance(expected, (list, tuple)) and isinstance(actual, (list, tuple)):
         return len(actual) == len(expected) and all(is_close(a, e, tolerance) for a, e in zip(actual, expected))
     return actual == expected
@@ -48,7 +50,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, folder)
     assert actual.column_names == expected.column_names
     for found, wanted in zip(actual.schema.types, expected.schema.types):
-        assert getattr(found, "value_type", found) == getattr(wanted, "value_type", wanted), f"{actual.schema}\n{expected.schema}"
+        assert getattr(found, "value_type", found) == getattr(
+            wanted, "value_type", wanted
+        ), f"{actual.schema}\n{expected.schema}"
     assert_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
 
 

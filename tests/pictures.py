@@ -80,7 +80,7 @@ def class_folders(rows) -> dict[str, bytes]:
 
 
 def small_network(drop_rate: float = 0.0, hidden_units: int = 24) -> Network:
-    """Every kind of layer, with pooling that has to round 5 up to 3 and 3 up to 2."""
+    """Every kind of layer, with pooling over odd sizes: from 5 to 3 and from 3 to 2."""
     layers = vgg("small", CLASSES, 5, ((4,), (6,)), hidden_units, drop_rate).layers
     return Network("small", 5, layers, deviation=(64.0,) * 3)
 

@@ -27,16 +27,22 @@ def run(spark, capsys):
 
 def test_split_train_restart_evaluate_and_predict(spark, run, tmp_path):
     network = pictures.small_network()
-    definition = [("small", no, layer.name, layer.kind, 5, *astuple(layer)[2:]) for no, layer in enumerate(network.layers, 1)]
+    definition = [
+        ("small", no, layer.name, layer.kind, 5, *astuple(layer)[2:]) for no, layer in enumerate(network.layers, 1)
+    ]
     session.small_table(spark, definition, SCHEMAS["network_layers"]).write.parquet(str(tmp_path / "networks"))
     (tmp_path / "pretrained").mkdir()
     for (layer, param), values in pictures.random_model(network.up_to("fc7")).weights.arrays.items():
         np.save(tmp_path / "pretrained" / f"{layer}.{param}.npy", values)
-    archive = pictures.write_tree(tmp_path / "archive", pictures.class_folders(pictures.examples(60)) | {"001.thing/x": b"x"})
+    archive = pictures.write_tree(
+        tmp_path / "archive", pictures.class_folders(pictures.examples(60)) | {"001.thing/x": b"x"}
+    )
     splits, output = tmp_path / "splits", tmp_path / "output"
 
     assert run("validate", archive, tmp_path / "verdicts") == [["misnamed", "1"], ["ok", "60"]]
-    assert run("split", archive, splits, "--valid", 10, "--test", 11) == [["test", "11"], ["train", "40"], ["valid", "10"]]
+    assert run("split", archive, splits, "--valid", 10, "--test", 11) == [
+        ["test", "11"], ["train", "40"], ["valid", "10"]
+    ]
 
     train = ["train", splits / "train", splits / "valid", output, "--restart", "--on-error", "quarantine"]
     train += ["--model-name", "small", "--networks", tmp_path / "networks", "--pretrained", tmp_path / "pretrained"]

@@ -156,7 +156,9 @@ def test_unsound_images_give_null_tensors(spark, awkward):
 
 
 def test_splitting_keeps_every_file_and_can_be_run_again(spark, tmp_path):
-    contents = {f"{top}/{path}": data for top in "ab" for path, data in pictures.class_folders(pictures.examples(10)).items()}
+    contents = {
+        f"{top}/{path}": data for top in "ab" for path, data in pictures.class_folders(pictures.examples(10)).items()
+    }
     root = pictures.write_tree(tmp_path / "archive", contents | {"a/readme.txt": b"not in a class folder"})
     target = tmp_path / "splits"
     first = datasets.prepare_splits(spark, root, str(target), valid=3, test=4).collect()

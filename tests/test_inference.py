@@ -64,7 +64,9 @@ def test_gradient_table_does_not_depend_on_partitions_or_shards(spark, monkeypat
 
 
 def test_unit_activity(spark, folder, slim):
-    maps = brute_force.inputs(slim, [picture for _, _, picture in brute_force.read_images(folder, "valid", usable=False)])
+    maps = brute_force.inputs(
+        slim, [picture for _, _, picture in brute_force.read_images(folder, "valid", usable=False)]
+    )
     outputs = brute_force.layer_outputs(slim, brute_force.read_weights(folder, "slim_epoch2"), maps)
     expected = [
         (layer.name, unit, values.size, int((values > 0).sum()), values.mean(), values.max(), not values.any())
@@ -131,8 +133,12 @@ def test_reports_on_picture_files(spark, tiny_tables, slim):
         if (split := row.path.split("/")[2]) in ("valid", "test"):
             rank = ranks.get(row.path, math.inf)
             counts = groups.setdefault((row.collection, split), Counter())
-            counts.update(total=int(rank < math.inf), rejected=int(rank == math.inf), top1=int(rank == 1), top5=int(rank <= 5))
-    assert_rows(models.accuracy_by_collection(spark, tiny_tables), [(*key, *own.values()) for key, own in groups.items()])
+            counts.update(
+                total=int(rank < math.inf), rejected=int(rank == math.inf), top1=int(rank == 1), top5=int(rank <= 5)
+            )
+    assert_rows(
+        models.accuracy_by_collection(spark, tiny_tables), [(*key, *own.values()) for key, own in groups.items()]
+    )
 
     test = sum((counts for (_, split), counts in groups.items() if split == "test"), Counter())
     accuracies = [(f"Top{k}Accuracy", test[f"top{k}"], test["total"], test[f"top{k}"] / test["total"]) for k in (1, 5)]
@@ -162,7 +168,9 @@ def test_predicting_again_replaces_only_that_models_rows(spark, tmp_path):
 
 
 def test_ties_go_to_the_lower_class(spark):
-    scored = session.small_table(spark, [(label, [7.0] * 10) for label in (1, 5, 6)], "label int, log_probs array<double>")
+    scored = session.small_table(
+        spark, [(label, [7.0] * 10) for label in (1, 5, 6)], "label int, log_probs array<double>"
+    )
     judged = metrics.judge(scored)
     assert_rows(metrics.top_k_accuracy(judged), [("Top1Accuracy", 1, 3, 1 / 3), ("Top5Accuracy", 2, 3, 2 / 3)])
     assert_rows(metrics.nll_loss(judged), [(3, 0, math.log(10))])

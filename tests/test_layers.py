@@ -17,7 +17,8 @@ GRID = np.arange(1.0, 10.0).reshape(1, 3, 3, 1)
 
 def dense(gradient):
     return {
-        name: term.deltas.T @ term.inputs if isinstance(term, passes.Factors) else term for name, term in gradient.items()
+        name: term.deltas.T @ term.inputs if isinstance(term, passes.Factors) else term
+        for name, term in gradient.items()
     }
 
 
@@ -53,7 +54,14 @@ def test_dropout_depends_on_the_row_key_alone():
 
 @pytest.mark.parametrize(
     ("side", "width", "kernel", "stride", "pad", "pool"),
-    [(5, 2, 3, 1, 1, 2), (8, 3, 3, 2, 0, 2), (9, 2, 5, 2, 2, 3), (4, 2, 1, 1, 1, 2), (40, 9, 3, 1, 1, 2), (30, 64, 3, 1, 1, 2)],
+    [
+        (5, 2, 3, 1, 1, 2),
+        (8, 3, 3, 2, 0, 2),
+        (9, 2, 5, 2, 2, 3),
+        (4, 2, 1, 1, 1, 2),
+        (40, 9, 3, 1, 1, 2),
+        (30, 64, 3, 1, 1, 2),
+    ],
 )
 def test_passes_match_brute_force(side, width, kernel, stride, pad, pool):
     trunk = (
@@ -69,7 +77,9 @@ def test_passes_match_brute_force(side, width, kernel, stride, pad, pool):
     rows = [(number, number + 1, pictures.noise(side, side, seed=number)) for number in range(3)]
     maps = passes.network_input(network, np.array([picture for _, _, picture in rows]), np.dtype(float))
 
-    np.testing.assert_allclose(passes.output(network, weights, maps), brute_force.output(network, weights, rows), atol=1e-10)
+    np.testing.assert_allclose(
+        passes.output(network, weights, maps), brute_force.output(network, weights, rows), atol=1e-10
+    )
     loss, gradient = passes.loss_and_gradient(network, weights, maps, np.array([1, 2, 3]))
     expected_loss, expected = brute_force.gradient(network, weights, rows)
     assert loss / 3 == pytest.approx(expected_loss)
@@ -86,7 +96,9 @@ def test_gradient_with_dropout_matches_finite_differences():
     assert gradient.keys() == weights.keys()
     for name, values in weights.items():
         nudge = generator.normal(size=values.shape) * 1e-7
-        above, below = (passes.loss_and_gradient(network, {**weights, name: values + d}, *batch)[0] for d in (nudge, -nudge))
+        above, below = (
+            passes.loss_and_gradient(network, {**weights, name: values + d}, *batch)[0] for d in (nudge, -nudge)
+        )
         assert (above - below) / 2 == pytest.approx((gradient[name] * nudge).sum(), rel=1e-5)
 
 
@@ -132,7 +144,12 @@ def test_rate_steps_down_after_every_twenty_epochs():
 
 @pytest.mark.parametrize(
     "options",
-    [{"nesterov": True, "momentum": 0}, {"nesterov": True, "dampening": 0.1}, {"learning_rate": -1}, {"momentum": np.nan}],
+    [
+        {"nesterov": True, "momentum": 0},
+        {"nesterov": True, "dampening": 0.1},
+        {"learning_rate": -1},
+        {"momentum": np.nan},
+    ],
 )
 def test_impossible_options_are_refused(options):
     with pytest.raises(ValueError):

@@ -34,7 +34,9 @@ def test_files_become_tensors_in_one_python_pass_without_a_shuffle(spark, tables
 
 
 def test_filtering_on_a_result_does_not_run_the_network_twice(spark, tables, plan):
-    judged = scoring.judge_files(read_table(spark, tables, "image_files"), pictures.random_model(pictures.small_network()))
+    judged = scoring.judge_files(
+        read_table(spark, tables, "image_files"), pictures.random_model(pictures.small_network())
+    )
     text = plan(judged.where("label_rank > 1 AND verdict = 'ok'"))
     assert len(operators(text, "ArrowEvalPython")) == text.count("imagetune_decode_picture(") == 1
 
@@ -72,11 +74,14 @@ def test_a_runs_points_never_meet_in_one_task(spark, tables, plan, query):
 
 
 def test_each_task_keeps_only_its_own_hardest_images(spark, tables, plan):
-    assert any("Partial" in limit for limit in operators(plan(scores.hardest_images(spark, tables)), "WindowGroupLimit"))
+    assert any(
+        "Partial" in limit for limit in operators(plan(scores.hardest_images(spark, tables)), "WindowGroupLimit")
+    )
 
 
 def test_reading_one_run_of_the_log_opens_one_folder(spark, tiny_tables, tmp_path, plan):
     log = MetricLog(spark, str(tmp_path))
     log.write_metrics(read_table(spark, tiny_tables, "run_scalars"))
     [scan] = operators(plan(log.scalars("train", "7")), "Scan")
-    assert re.search(r"PartitionFilters: .*phase#\d+ = train.*run_group#\d+ = \d+", scan) and "EqualTo(run_id,7)" in scan
+    assert re.search(r"PartitionFilters: .*phase#\d+ = train.*run_group#\d+ = \d+", scan)
+    assert "EqualTo(run_id,7)" in scan

@@ -73,7 +73,9 @@ def test_block_wise_totals_equal_a_plain_window(spark, include_current):
     )
     value, options = F.col("value"), {"include_current": include_current}
     totals = {"n": ordered.count(), "low": ordered.least(value), "high": ordered.greatest(value)}
-    window = Window.partitionBy("group").orderBy("id").rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    window = Window.partitionBy("group").orderBy("id").rowsBetween(
+        Window.unboundedPreceding, 0 if include_current else -1
+    )
     expected = rows.select("*", *(total.over(window) for total in (F.count("*"), F.min(value), F.max(value)))).collect()
 
     assert_rows(ordered.running(rows, ["group"], F.floor(F.col("id") / 7), ["id"], **options, **totals), expected)

@@ -34,7 +34,9 @@ class Feed:
 
     def deliver(self, *rows_of_tables, crash=False):
         for table, rows in zip(self.tables, rows_of_tables):
-            session.small_table(self.spark, rows, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{self.folder}/{table}")
+            session.small_table(self.spark, rows, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(
+                f"{self.folder}/{table}"
+            )
         self._run()
         if crash:
             commits = self.folder / "target" / "progress" / "commits"
@@ -77,7 +79,10 @@ def test_images_are_classified_once(spark, feed):
 
     stored = picture_jobs.read_predictions(spark, images.target)
     log_probs = brute_force.output(model.network, model.weights.arrays, examples)
-    assert_rows(quarantine.accepted(stored), [(n, int(own.argmax()) + 1, math.exp(own.max())) for n, own in enumerate(log_probs)])
+    assert_rows(
+        quarantine.accepted(stored),
+        [(n, int(own.argmax()) + 1, math.exp(own.max())) for n, own in enumerate(log_probs)],
+    )
     assert_rows(quarantine.quarantined(stored).select("image_id", "verdict"), [(9, "unsound")])
 
 
@@ -99,7 +104,10 @@ def test_a_late_older_row_never_overwrites_a_newer_one(spark, feed):
     log = feed(monitoring.upsert_metrics, "run_scalars")
     log.deliver([loss(1, None, 50), loss(2, 1.0, 50), loss(3, math.nan, 50)], crash=True)
     log.deliver([loss(1, 5.0, 10), loss(2, 0.5, 60), loss(3, math.inf, 50)])
-    assert_rows(monitoring.points_table(log.target).read(spark).select("iteration", "value"), [(1, None), (2, 0.5), (3, math.nan)])
+    assert_rows(
+        monitoring.points_table(log.target).read(spark).select("iteration", "value"),
+        [(1, None), (2, 0.5), (3, math.nan)],
+    )
 
 
 def test_late_rows_count_in_their_own_utc_hour(spark, feed):
@@ -131,7 +139,9 @@ def test_a_checkpoint_is_ready_only_while_its_model_is_exactly_whole(spark, feed
 
     saves = feed(monitoring.ready_checkpoints, "run_checkpoints", "checkpoint_chunks")
     table = monitoring.ready_table(saves.target)
-    saves.deliver([record(1), record(3)], [chunk(1, 0), chunk(1, 0), chunk(2, 0), chunk(2, 1), chunk(3, 0), chunk(3, 1)])
+    saves.deliver(
+        [record(1), record(3)], [chunk(1, 0), chunk(1, 0), chunk(2, 0), chunk(2, 1), chunk(3, 0), chunk(3, 1)]
+    )
     assert_rows(table.read(spark), [(3, 7, 30, False, True)])
     late = [chunk(1, 1, value=math.nan), chunk(2, 1), chunk(2, 0, "velocity"), chunk(2, 1, "velocity"), chunk(3, 2)]
     saves.deliver([record(2), record(1)], late, crash=True)

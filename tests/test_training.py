@@ -43,7 +43,9 @@ def expected_updates(model, batch_size, epochs, sgd=SGD):
 
 
 def scratch_folders(spark, purpose):
-    return {name for name in storage.names_in(spark, f"{storage.shared_root(spark)}/imagetune") if name.startswith(purpose)}
+    return {
+        name for name in storage.names_in(spark, f"{storage.shared_root(spark)}/imagetune") if name.startswith(purpose)
+    }
 
 
 @pytest.mark.parametrize(
@@ -90,7 +92,9 @@ def test_weights_too_large_to_broadcast_train_the_same(spark, images, outputs, m
     assert_arrays(result.run.optimiser.velocity.value, last.velocity)
     norms = brute_force.norm(last.weights), brute_force.norm(last.weights, second.weights)
     valid_loss = brute_force.judge(held.network, last.weights, ROWS)[2].mean()
-    assert_rows(result.epochs().select("train_images", "weight_norm", "change_norm", "valid_loss"), [(23, *norms, valid_loss)])
+    assert_rows(
+        result.epochs().select("train_images", "weight_norm", "change_norm", "valid_loss"), [(23, *norms, valid_loss)]
+    )
     assert_rows(outputs.log(spark).histograms().groupBy("iteration").sum("n_values"), [(3, held.network.n_values)])
 
 
@@ -110,7 +114,9 @@ def test_a_restart_with_dropout_equals_an_unbroken_run(spark, images, outputs, m
 
     assert_arrays(restarted.run.model.weights.arrays, unbroken.run.model.weights.arrays)
     assert restarted.scalars.where(F.col("tag") == "Loss").count() == 5 + 4
-    assert_rows(restarted.losses().select("position", "value"), unbroken.losses().select("iteration", "value").collect())
+    assert_rows(
+        restarted.losses().select("position", "value"), unbroken.losses().select("iteration", "value").collect()
+    )
 
 
 def test_failed_tasks_are_retried_without_changing_the_result(spark, images, outputs, monkeypatch):
@@ -120,7 +126,9 @@ def test_failed_tasks_are_retried_without_changing_the_result(spark, images, out
             raise RuntimeError("lost")
 
     working = gradients.gradient_parts
-    monkeypatch.setattr(gradients, "gradient_parts", lambda *given: working(*given).mapInArrow(fail_once, gradients.PART_SCHEMA))
+    monkeypatch.setattr(
+        gradients, "gradient_parts", lambda *given: working(*given).mapInArrow(fail_once, gradients.PART_SCHEMA)
+    )
     model = pictures.random_model(pictures.small_network())
     finished = train(images, Run("run", model, Optimiser(SGD)), Schedule(12, max_epoch=1), outputs)
     assert_arrays(finished.model.weights.arrays, expected_updates(model, 12, [1])[-1].weights)
@@ -141,16 +149,23 @@ def test_a_search_never_chooses_a_diverged_model(spark, images, outputs):
     report = experiments.search_by_accuracy(images, images, images, model, settings, Schedule(23, max_epoch=3), outputs)
     saved = snapshots.load_model(spark, outputs.final_model("trial-2"))
     top1 = (brute_force.judge(model.network, saved.weights.arrays, ROWS)[1] == 1).mean()
-    assert_rows(report.select("run_id", "valid_top1", "chosen", "test_top1"), [("trial-1", 0.0, False, None), ("trial-2", top1, True, top1)])
+    assert_rows(
+        report.select("run_id", "valid_top1", "chosen", "test_top1"),
+        [("trial-1", 0.0, False, None), ("trial-2", top1, True, top1)],
+    )
 
 
 def test_a_saved_head_reproduces_its_predictions(spark, tmp_path):
     model, test = pictures.random_model(pictures.small_network(drop_rate=0.5)), pictures.examples(30, first=200)
     labelled = pictures.image_table(spark, pictures.examples(200) + test)
     images = labelled.withColumn("split", F.when(F.col("id") < 200, "train").otherwise("test"))
-    predicted = experiments.train_head_on_features(images, model.network, model.weights.table(spark), str(tmp_path)).collect()
+    predicted = experiments.train_head_on_features(
+        images, model.network, model.weights.table(spark), str(tmp_path)
+    ).collect()
     log_probs = brute_force.output(model.network, snapshots.load_model(spark, f"{tmp_path}/model").weights.arrays, test)
-    assert_rows(predicted, [(*row[:2], int(own.argmax()) + 1, math.exp(own.max())) for row, own in zip(test, log_probs)])
+    assert_rows(
+        predicted, [(*row[:2], int(own.argmax()) + 1, math.exp(own.max())) for row, own in zip(test, log_probs)]
+    )
     assert sum(row.prediction == row.label for row in predicted) >= 27
 
 

@@ -44,14 +44,19 @@ def test_stepped_rate(spark, awkward, softmax):
     rows = brute_force.read_images(awkward, "train")
     updates = brute_force.train(*softmax, rows, Sgd(0.001, 0.01, 0.0001, 0.9, 0.5), len(rows), range(1, 23))
     assert updates[0].loss == pytest.approx(math.log(257))
-    assert_rows(training.train_stepped_rate(spark, awkward), [(u.epoch, u.rate, u.loss, brute_force.norm(u.weights)) for u in updates])
+    assert_rows(
+        training.train_stepped_rate(spark, awkward),
+        [(u.epoch, u.rate, u.loss, brute_force.norm(u.weights)) for u in updates],
+    )
 
 
 def test_validation_after_every_epoch(spark, tables, rows, small):
     start, expected = brute_force.read_weights(tables, "small_epoch1"), []
     for update in brute_force.train(small, start, rows, Sgd(0.0001), len(rows), [1, 2, 3]):
         _, ranks, losses = brute_force.judge(small, update.weights, brute_force.read_images(tables, "valid"))
-        expected.append((update.epoch, update.loss, len(ranks), losses.mean(), int((ranks == 1).sum()), int((ranks <= 5).sum())))
+        expected.append(
+            (update.epoch, update.loss, len(ranks), losses.mean(), int((ranks == 1).sum()), int((ranks <= 5).sum()))
+        )
     assert_rows(training.train_with_validation(spark, tables), expected)
 
 
@@ -59,7 +64,10 @@ def test_fine_tuning_moves_every_layer(spark, tables, rows, quarter, small):
     pretrained = brute_force.read_weights(tables, "small_pretrained")
     start = {name: pretrained.get(name, np.zeros(shape)) for name, shape in small.parameters.items()}
     final = brute_force.train(small, start, rows, FINE_TUNING, quarter, [1, 2])[-1].weights
-    expected = [(*name, name in pretrained, np.linalg.norm(final[name]), np.linalg.norm(final[name] - start[name])) for name in start]
+    expected = [
+        (*name, name in pretrained, np.linalg.norm(final[name]), np.linalg.norm(final[name] - start[name]))
+        for name in start
+    ]
     assert all(row[-1] > 0 for row in expected)
     assert_rows(training.fine_tune(spark, tables), expected)
 
@@ -69,12 +77,17 @@ def test_resuming_builds_on_the_stored_velocity(spark, tables, rows, small):
     [stored] = (row for row in brute_force.read_rows(tables, "saved_models") if row["model"] == "small_epoch2")
     sgd = Sgd(**{option: stored[option] for option in vars(Sgd())})
     updates = brute_force.train(small, start, rows, sgd, len(rows), [3, 4, 5], velocity, stored["iteration"])
-    expected = [(u.epoch, u.iteration, u.loss, brute_force.norm(u.weights, start), brute_force.norm(u.velocity)) for u in updates]
+    expected = [
+        (u.epoch, u.iteration, u.loss, brute_force.norm(u.weights, start), brute_force.norm(u.velocity))
+        for u in updates
+    ]
     assert_rows(training.resume_training(spark, tables), expected)
 
 
 def test_a_stopped_run_logs_what_an_unbroken_one_would(spark, tables, rows, quarter, small):
-    updates = brute_force.train(small, brute_force.read_weights(tables, "small_epoch1"), rows, FINE_TUNING, quarter, [1, 2, 3])
+    updates = brute_force.train(
+        small, brute_force.read_weights(tables, "small_epoch1"), rows, FINE_TUNING, quarter, [1, 2, 3]
+    )
     assert_rows(training.restart_after_stop(spark, tables), [(u.iteration, u.epoch, u.images, u.loss) for u in updates])
 
 
@@ -83,7 +96,9 @@ def test_each_swept_setting_equals_training_it_alone(spark, tables, rows, softma
     for rate in (0.00001, 0.0001, 0.001):
         for momentum in (0.0, 0.9):
             final = brute_force.train(*softmax, rows, Sgd(rate, momentum=momentum), len(rows), range(1, 6))[-1].weights
-            results.append((rate, momentum, *(brute_force.judge(softmax[0], final, own)[2].mean() for own in (rows, valid))))
+            results.append(
+                (rate, momentum, *(brute_force.judge(softmax[0], final, own)[2].mean() for own in (rows, valid)))
+            )
     best = min(results, key=lambda result: result[3])
     assert_rows(training.learning_rate_sweep(spark, tables), [(*result, result is best) for result in results])
 
@@ -99,19 +114,25 @@ def test_pretrained_weights_beat_fresh_ones(spark, tables):
     judged = training.pretrained_versus_fresh(spark, tables).collect()
     assert len(judged) == 2 * len(brute_force.read_images(tables, "test"))
     assert all(0 <= row.loss < math.inf and (row.label_rank == 1) == (row.prediction == row.label) for row in judged)
-    pretrained, fresh = (sum(row.label_rank <= 5 for row in judged if row.variant == name) for name in ("pretrained", "fresh"))
+    pretrained, fresh = (
+        sum(row.label_rank <= 5 for row in judged if row.variant == name) for name in ("pretrained", "fresh")
+    )
     assert pretrained > 2 * fresh
 
 
 def test_more_images_give_a_better_model(spark, tables, rows):
     curve = sorted(training.accuracy_by_training_share(spark, tables).collect())
-    assert [point.train_images for point in curve] == [math.ceil(len(rows) * percent / 100) for percent in (10, 30, 100)]
+    assert [point.train_images for point in curve] == [
+        math.ceil(len(rows) * percent / 100) for percent in (10, 30, 100)
+    ]
     assert curve[0].top1_accuracy < curve[2].top1_accuracy and curve[2].top1_accuracy >= 0.3
 
 
 def test_a_new_head_classifies_held_out_images(spark, tables):
     predicted = training.train_head_on_features(spark, tables).collect()
-    assert sorted(row.image_id for row in predicted) == sorted(row[0] for row in brute_force.read_images(tables, "test"))
+    assert sorted(row.image_id for row in predicted) == sorted(
+        row[0] for row in brute_force.read_images(tables, "test")
+    )
     assert all(0 < row.confidence <= 1 for row in predicted)
     assert np.mean([row.prediction == row.label for row in predicted]) >= 0.45
 

@@ -23,7 +23,9 @@ WIDE = vgg("wide", 5, 4, ((4, 4, 4),), 600)
 
 def test_built_in_vgg16_equals_its_table_definition(spark, tables):
     defined = inputs.network(spark, tables, "vgg16")
-    assert [(layer.name, layer.kind) for layer in defined.layers] == [(layer.name, layer.kind) for layer in vgg().layers]
+    assert [(layer.name, layer.kind) for layer in defined.layers] == [
+        (layer.name, layer.kind) for layer in vgg().layers
+    ]
     assert (defined.parameters, defined.output_shapes()) == (vgg().parameters, vgg().output_shapes())
 
 
@@ -54,7 +56,9 @@ def test_written_weights_are_described_exactly(spark, tables, tmp_path):
 def test_transfer_reports_unmatched_layers_and_refuses_other_shapes(spark, tables):
     target, source = (inputs.saved_weights(spark, tables, name) for name in ("small_epoch1", "small_pretrained"))
     transfer = weights.transfer_weights(target, source)
-    assert (transfer.transferred, transfer.kept, transfer.unused) == (("conv1_1", "conv2_1", "fc6"), ("fc8_classes",), ("fc8",))
+    assert (transfer.transferred, transfer.kept, transfer.unused) == (
+        ("conv1_1", "conv2_1", "fc6"), ("fc8_classes",), ("fc8",)
+    )
     assert_rows(weights.transfer_weights(transfer.weights, source).weights, transfer.weights.collect())
     with pytest.raises(ValueError, match="fc8_classes"):
         weights.transfer_weights(target, source, match_all=True)
