@@ -25,6 +25,7 @@ MODE_OF_CHANNELS = {1: 0, 3: 16, 4: 24}
 
 # Pictures are handed on in pieces of about this many values, however much resizing enlarges them.
 PIECE_VALUES = 1 << 20
+_BAND_PIXELS = 48
 
 
 def is_sound(image: Column) -> Column:
@@ -63,31 +64,48 @@ def colour_pictures(images: pa.StructArray, apply_alpha: bool = True) -> tuple[n
     return sound, pictures
 
 
-@functools.lru_cache(maxsize=128)
-def _overlaps(old: int, new: int) -> np.ndarray:
-    """[new, old]: how much of each old pixel a new one covers, on a line of old * new whole steps."""
-    new_starts, old_starts = np.arange(new)[:, None] * old, np.arange(old) * new
-    lengths = np.minimum(new_starts + old, old_starts + new) - np.maximum(new_starts, old_starts)
-    return np.maximum(lengths, 0).astype(np.float64)
+@functools.lru_cache(maxsize=1024)
+def _bands(old: int, new: int, dtype: np.dtype) -> list[tuple[slice, slice, np.ndarray]]:
+    """Runs of new pixels, each with the old pixels that it covers and the [new, old] lengths of overlap.
 
+    Lengths are whole steps on a line of old * new steps. Working in runs skips the pairs that do not overlap.
+    """
+    bands, step = [], max(1, _BAND_PIXELS * new // old)
+    for first in range(0, new, step):
+        last = min(first + step, new)
+        covered = slice(first * old // new, -(-last * old // new))
+        new_starts, old_starts = np.arange(first, last)[:, None] * old, np.arange(covered.start, covered.stop) * new
+        lengths = np.minimum(new_starts + old, old_starts + new) - np.maximum(new_starts, old_starts)
+        bands.append((slice(first, last), covered, np.maximum(lengths, 0).astype(dtype)))
+    return bands
+
+
+def _stretch_into(target: np.ndarray, picture: np.ndarray) -> None:
+    """Sum along rows and then along columns. Single precision is used only where it is still exact."""
+    size, (height, width, _) = len(target), picture.shape
+    lines = np.ascontiguousarray(picture.transpose(0, 2, 1), np.float32 if width < 2**16 else np.float64)
+    across = np.empty((3 * height, size), lines.dtype)
+    for new, old, overlaps in _bands(width, size, lines.dtype):
+        np.matmul(lines.reshape(-1, width)[:, old], overlaps.T, out=across[:, new])
+
+    across = across.reshape(height, -1).astype(np.float32 if height * width < 2**14 else np.float64, copy=False)
+    sums = np.empty((size, 3 * size), across.dtype)
+    for new, old, overlaps in _bands(height, size, across.dtype):
+        np.matmul(overlaps, across[old], out=sums[new])
+    sums += height * width / 2
+    sums /= height * width
+    for channel in range(3):
+        target[:, :, channel] = sums.reshape(size, 3, size)[:, channel]
 
-def stretch(pictures: Sequence[np.ndarray], size: int) -> np.ndarray:
-    """[picture, size, size, 3] bytes, each the area-weighted mean of what it covers, rounded half up.
 
-    The weighted sums are whole numbers far below 2 ** 53, so the result is exact.
-    """
+def stretch(pictures: Sequence[np.ndarray], size: int) -> np.ndarray:
+    """[picture, size, size, 3] bytes, each the area-weighted mean of what it covers, exactly rounded half up."""
     result = np.empty((len(pictures), size, size, 3), np.uint8)
     for target, picture in zip(result, pictures):
-        height, width, _ = picture.shape
-        if height == width == size:
+        if picture.shape == target.shape:
             target[:] = picture
-            continue
-        planes = np.ascontiguousarray(picture.transpose(2, 0, 1), np.float64)
-        sums = _overlaps(height, size) @ (planes @ _overlaps(width, size).T)
-        sums += height * width / 2
-        sums /= height * width
-        for channel in range(3):
-            target[:, :, channel] = sums[channel]
+        else:
+            _stretch_into(target, picture)
     return result
 
 

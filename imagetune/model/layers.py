@@ -10,6 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 from numpy.lib.stride_tricks import as_strided
 
+from imagetune.model import winograd
+
 # Patches are unfolded in tiles that stay in the processor's cache yet still make efficient products.
 _TILE_VALUES = 1 << 16
 _MIN_TILE_POSITIONS = 1024
@@ -53,12 +55,17 @@ def _correlate(maps: np.ndarray, weight: np.ndarray, stride: int) -> np.ndarray:
 
 def convolve(maps: np.ndarray, weight: np.ndarray, bias: np.ndarray, stride: int, pad: int) -> np.ndarray:
     """Cross-correlation with zero padding; ``weight`` is [out, in, row, column]."""
-    result = _correlate(_framed(maps, maps.shape[1] + 2 * pad, pad), weight, stride)
+    if winograd.pays_off(maps, weight.shape[2], stride, pad):
+        result = winograd.correlate(maps, weight)
+    else:
+        result = _correlate(_framed(maps, maps.shape[1] + 2 * pad, pad), weight, stride)
     result += bias
     return result
 
 
 def convolution_weight_gradient(maps: np.ndarray, delta: np.ndarray, kernel: int, stride: int, pad: int) -> np.ndarray:
+    if winograd.pays_off(maps, kernel, stride, pad):
+        return winograd.weight_gradient(maps, delta)
     flat = delta.reshape(-1, delta.shape[3])
     total = np.zeros((delta.shape[3], kernel * kernel * maps.shape[3]), maps.dtype)
     for positions, patches in _patch_tiles(_framed(maps, maps.shape[1] + 2 * pad, pad), kernel, stride):
@@ -68,6 +75,8 @@ def convolution_weight_gradient(maps: np.ndarray, delta: np.ndarray, kernel: int
 
 def convolution_input_gradient(delta: np.ndarray, weight: np.ndarray, side: int, stride: int, pad: int) -> np.ndarray:
     """The output's gradient, spread back to stride 1 and correlated with the mirrored filters."""
+    if winograd.pays_off(delta, weight.shape[2], stride, pad):
+        return winograd.correlate(delta, weight, backward=True)
     reach = weight.shape[2] - 1
     inside = slice(pad, pad + side + reach)
     spread = _framed(delta, side + 2 * pad + reach, reach, stride)[:, inside, inside]
@@ -100,11 +109,15 @@ def max_pool(maps: np.ndarray, kernel: int, stride: int) -> np.ndarray:
 
 
 def max_pool_gradient(maps: np.ndarray, pooled: np.ndarray, delta: np.ndarray, kernel: int, stride: int) -> np.ndarray:
-    """Each window's gradient goes to its first maximum in row order."""
+    """Each window's gradient goes to its first maximum in row order.
+
+    Values that differ only by rounding are tied, or the order in which they were summed would pick the winner.
+    """
+    tied_from = pooled - np.abs(pooled) * np.finfo(maps.dtype).eps ** 0.75
     result = np.zeros_like(maps)
     unclaimed = delta.copy()
     for cells, outputs in _pool_taps(maps.shape[1], kernel, stride):
-        share = unclaimed[outputs] * (maps[cells] == pooled[outputs])
+        share = unclaimed[outputs] * (maps[cells] >= tied_from[outputs])
         result[cells] += share
         unclaimed[outputs] -= share
     return result

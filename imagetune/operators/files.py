@@ -9,6 +9,7 @@ from imagetune.functions import decoding, paths, pixels
 from imagetune.functions.errors import failure, should_fail
 from imagetune.model.network import DEFAULT_CLASS_NUM, DEFAULT_IMAGE_SIZE
 from imagetune.sources.quarantine import OK
+from imagetune.sources.storage import cut_lineage
 
 # Verdicts of files that a folder listing would not show; they never stop a job.
 INVISIBLE = ("hidden", "unread", "empty")
@@ -73,7 +74,7 @@ def class_balance(files: DataFrame, class_num: int = DEFAULT_CLASS_NUM) -> DataF
         *(F.count_if(F.col("split") == name).alias(f"{name}_files") for name in paths.SPLITS)
     )
     classes = files.sparkSession.range(1, class_num + 1, numPartitions=1).select(F.col("id").cast("int").alias("label"))
-    balance = classes.join(counts, "label", "left").fillna(0)
+    balance = cut_lineage(classes.join(counts, "label", "left").fillna(0))
     all_training_files = balance.agg(F.sum("train_files")).scalar()
     train, held_out = F.col("train_files"), F.col("valid_files") + F.col("test_files")
     return balance.withColumns(

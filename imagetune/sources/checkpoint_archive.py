@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from imagetune.model.weights import weights_schema
 from imagetune.operators.checkpoints import CHUNK_KEY, MODEL, VELOCITY, whole_checkpoints
 from imagetune.sources import storage
 
 ADDRESS = ["run_id", "iteration"]
 _PRECEDENCE = ["saved_at", "checkpoint_id", "has_velocity"]
 _RECORD_SCHEMA = (
-    "run_id long, iteration long, saved_at timestamp, checkpoint_id long, has_velocity boolean, epochs_done int, "
+    "iteration long, saved_at timestamp, checkpoint_id long, has_velocity boolean, epochs_done int, "
     "n_values long, save_no int"
 )
-_CHUNK_SCHEMA = (
-    "run_id long, iteration long, checkpoint_id long, save_no int, layer string, param string, shape array<int>, "
-    "chunk int, vals array<float>"
-)
+_CHUNK_OWNER_SCHEMA = "iteration long, checkpoint_id long, save_no int"
 _FINISHED = f"records/{storage.FINISHED_MARKER}"
 
 
@@ -35,20 +33,22 @@ class CheckpointArchive:
     written, and a save costs as much as what it adds, however large the archive is.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, run_id_type: str = "long", precision: str = "float") -> None:
         self._spark = spark
         self._folder = folder
+        self._record_schema = f"run_id {run_id_type}, {_RECORD_SCHEMA}"
+        self._chunk_schema = f"run_id {run_id_type}, {_CHUNK_OWNER_SCHEMA}, {weights_schema(precision)}"
 
     def records(self) -> DataFrame:
         """The checkpoint that each address holds."""
         paths = [f"{version}/records" for version in self._versions()]
-        return _latest_per_address(self._spark.read.schema(_RECORD_SCHEMA).parquet(*paths))
+        return _latest_per_address(self._spark.read.schema(self._record_schema).parquet(*paths))
 
     def chunks(self, kind: str = MODEL) -> DataFrame:
         """The model or the velocity of those checkpoints; the other kind is not read."""
         folders = (f"{version}/values/kind={kind}" for version in self._versions())
         paths = [folder for folder in folders if storage.exists(self._spark, folder)]
-        stored = self._spark.read.schema(_CHUNK_SCHEMA).parquet(*paths)
+        stored = self._spark.read.schema(self._chunk_schema).parquet(*paths)
         current = stored.join(self.records(), [*ADDRESS, "save_no"], "left_semi")
         return current.drop("save_no").withColumn("kind", F.lit(kind))
 

@@ -4,7 +4,7 @@ Every save adds a version to its folder and leaves earlier ones as they are::
 
     <folder>/v000003-iteration-2602/velocity/        Parquet, checkpoints only
                                     optimiser.json   options and progress, checkpoints only
-                                    weights/         Parquet
+                                    model/           Parquet
                                     model.json       network, input constants and precision
 
 ``model.json`` is written last, and a version without it is ignored. The loaders take either one
@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict
+from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from imagetune.model.network import Network
 from imagetune.model.sgd import Optimiser, Progress, Sgd
@@ -34,13 +36,16 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> str:
     return path
 
 
-def save_checkpoint(spark: SparkSession, model: Model, optimiser: Optimiser, folder: str) -> str:
+def save_checkpoint(spark: SparkSession, model: Model, optimiser: Optimiser, folder: str, run_name: str = "") -> str:
     """Save a model with its optimiser's state and return the snapshot's path. Each can be loaded alone."""
     path = storage.next_version(spark, folder, f"iteration-{optimiser.progress.iteration}")
     velocity = optimiser.velocity
     if velocity is not None:
         write_values(velocity.table(spark), f"{path}/velocity")
     record = {
+        "run": run_name,
+        "saved_at": datetime.now(timezone.utc).isoformat(),
+        "n_values": model.network.n_values,
         "sgd": asdict(optimiser.sgd),
         "progress": asdict(optimiser.progress),
         "velocity_precision": velocity and velocity.precision,
@@ -61,7 +66,7 @@ def load_model(spark: SparkSession, path: str, precision: str | None = None, ima
     record = json.loads(storage.read_bytes(spark, f"{path}/{_MODEL_RECORD}"))
     network = Network.from_dict(record["network"]).with_image_size(image_size)
     stored = record["precision"]
-    return Model(network, _read_values(spark, f"{path}/weights", network, stored, precision or stored))
+    return Model(network, _read_values(spark, f"{path}/model", network, stored, precision or stored))
 
 
 def load_optimiser(spark: SparkSession, path: str, model: Model) -> Optimiser:
@@ -76,6 +81,28 @@ def load_optimiser(spark: SparkSession, path: str, model: Model) -> Optimiser:
     return Optimiser(Sgd(**record["sgd"]), Progress(**record["progress"]), velocity)
 
 
+def checkpoint_tables(spark: SparkSession, folders: str) -> tuple[DataFrame, DataFrame]:
+    """The checkpoints in all folders that match a glob pattern, as the records and chunks that reports take.
+
+    A half-written checkpoint has chunks but no record.
+    """
+
+    def checkpoint_id(rest_of_path: str) -> Column:
+        return F.xxhash64(F.regexp_replace("_metadata.file_path", rest_of_path, "")).alias("checkpoint_id")
+
+    def records_named(name: str) -> DataFrame:
+        schema = "run string, saved_at timestamp, n_values long, progress struct<iteration: long, epochs_done: int>"
+        found = spark.read.json(f"{folders}/v*/{name}", schema, multiLine=True)
+        return found.select(
+            checkpoint_id("/[^/]*$"), F.col("run").alias("run_id"), "progress.*", "n_values", "saved_at"
+        )
+
+    records = records_named(_OPTIMISER_RECORD).join(records_named(_MODEL_RECORD), "checkpoint_id", "left_semi")
+    values = spark.read.schema(weights_schema("double")).parquet(f"{folders}/v*/{{model,velocity}}")
+    kind = F.regexp_extract("_metadata.file_path", "([^/]*)/[^/]*$", 1).alias("kind")
+    return records, values.select(checkpoint_id("/[^/]*/[^/]*$"), kind, "*")
+
+
 def _resolve(spark: SparkSession, path: str) -> str:
     if storage.exists(spark, f"{path}/{_MODEL_RECORD}"):
         return path
@@ -87,7 +114,7 @@ def _read_values(spark: SparkSession, path: str, network: Network, stored: str,
 
 
 def _write_model(spark: SparkSession, model: Model, path: str) -> None:
-    write_values(model.weights.table(spark), f"{path}/weights")
+    write_values(model.weights.table(spark), f"{path}/model")
     record = {"network": model.network.to_dict(), "precision": model.weights.precision}
     _write_record(spark, f"{path}/{_MODEL_RECORD}", record)
 

@@ -29,14 +29,17 @@ class KeyedTable:
         self._keys = list(keys)
         self._precedence = list(precedence)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        stored = spark.read.schema(f"{self._schema}, {DELETED} boolean, version long").parquet(
-            *self._live_versions(spark)
-        )
+    def read(self, spark: SparkSession, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those that agree with a row of ``matching``, which has some of the key columns."""
+        schema = f"{self._schema}, {DELETED} boolean, version long"
+        stored = spark.read.schema(schema).parquet(*self._live_versions(spark))
+        columns = stored.drop(DELETED, "version").columns
+        if matching is not None:
+            stored = stored.join(matching, matching.columns, "left_semi")
         values = [name for name in stored.columns if name not in self._keys]
         winner = F.max_by(F.struct(*values), F.struct(*self._precedence, "version")).alias("winner")
         current = stored.groupBy(self._keys).agg(winner).select(*self._keys, "winner.*")
-        return current.where(~F.col(DELETED)).select(stored.drop(DELETED, "version").columns)
+        return current.where(~F.col(DELETED)).select(columns)
 
     def upsert(self, changes: DataFrame) -> None:
         """Apply rows with distinct keys, all or none. A row whose ``is_deleted`` is true removes its key."""

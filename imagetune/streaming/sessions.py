@@ -77,7 +77,7 @@ def _merge(pieces: DataFrame, gap: timedelta) -> DataFrame:
 def apply_delivery(scalars: DataFrame, target: str, gap: timedelta = DEFAULT_GAP) -> None:
     """Merge log rows into the stored sessions of their runs, and remove the sessions that were absorbed."""
     table = _pieces_table(target)
-    stored = table.read(scalars.sparkSession).join(scalars.select("run_id").distinct(), "run_id", "left_semi")
+    stored = table.read(scalars.sparkSession, matching=scalars.select("run_id").distinct())
     merged = _merge(_pieces(scalars, gap).unionByName(stored), gap)
     content = F.struct(*(name for name in merged.columns if name not in _PIECE_KEY))
     compared = merged.join(stored.select(*_PIECE_KEY, content.alias("before")), _PIECE_KEY, "full")

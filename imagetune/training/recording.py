@@ -67,6 +67,10 @@ class Outputs:
     def final_model(self, run_name: str) -> str:
         return f"{self.run_folder(run_name)}/model"
 
+    def checkpoint_tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """The records and chunks of every run's checkpoints, for auditing, comparing or archiving them."""
+        return snapshots.checkpoint_tables(spark, f"{self.folder}/run-*/checkpoints")
+
 
 def _is_due(every: int | str | None, batch: Batch) -> bool:
     if every == EVERY_EPOCH:
@@ -195,4 +199,5 @@ class Recorder:
 
     def _write_checkpoints(self, runs: Sequence[Run]) -> None:
         for run in runs:
-            snapshots.save_checkpoint(self._spark, run.model, run.optimiser, self._outputs.checkpoints(run.name))
+            folder = self._outputs.checkpoints(run.name)
+            snapshots.save_checkpoint(self._spark, run.model, run.optimiser, folder, run.name)

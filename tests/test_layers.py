@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from imagetune.functions import pixels
-from imagetune.model import layers, passes
+from imagetune.model import layers, passes, winograd
 from imagetune.model.network import Layer, Network, find_network, vgg
 from imagetune.model.sgd import Sgd
 from imagetune.training.batches import PerEpoch
@@ -87,6 +87,23 @@ def test_passes_match_brute_force(side, width, kernel, stride, pad, pool):
         np.testing.assert_allclose(values / 3, expected[name], atol=1e-10)
 
 
+@pytest.mark.parametrize(("count", "side"), [(9, 28), (2, 30), (1, 71), (0, 28)])
+def test_the_fast_single_precision_convolution_agrees_with_the_exact_one(count, side):
+    generator = np.random.default_rng(2)
+    maps, delta = (generator.normal(size=(count, side, side, channels)) for channels in (64, 65))
+    exact = maps, delta, generator.normal(size=(65, 64, 3, 3)), generator.normal(size=65)
+    single = [values.astype(np.float32) for values in exact]
+    assert winograd.pays_off(single[0], 3, 1, 1) and not winograd.pays_off(maps, 3, 1, 1)
+
+    def results(maps, delta, weight, bias):
+        yield layers.convolve(maps, weight, bias, 1, 1)
+        yield layers.convolution_input_gradient(delta, weight, side, 1, 1)
+        yield layers.convolution_weight_gradient(maps, delta, 3, 1, 1)
+
+    for fast, slow in zip(results(*single), results(*exact)):
+        np.testing.assert_allclose(fast, slow, atol=1e-5 * np.abs(slow).max(initial=0))
+
+
 def test_gradient_with_dropout_matches_finite_differences():
     network = pictures.small_network(drop_rate=0.5)
     weights = pictures.random_model(network).weights.arrays
@@ -109,7 +126,9 @@ def test_stretching_is_exact(height, width, channels, size, seed):
     assert (pixels.stretch([pixels.in_colour(picture)], size)[0] == brute_force.stretch(picture, size)).all()
 
 
-@pytest.mark.parametrize(("height", "width", "size"), [(300, 371, 224), (1500, 900, 7), (1, 3000, 36), (224, 224, 224)])
+@pytest.mark.parametrize(
+    ("height", "width", "size"), [(300, 371, 224), (1500, 900, 7), (1, 70_000, 36), (127, 129, 224), (224, 224, 224)]
+)
 def test_stretching_large_pictures_is_exact(height, width, size):
     for picture in (pictures.noise(height, width), np.full((height, width, 3), 255, np.uint8)):
         assert (pixels.stretch([picture], size)[0] == brute_force.stretch(picture, size)).all()

@@ -14,8 +14,9 @@ from imagetune.jobs.training import Start, train_and_save
 from imagetune.ml import ImageClassifier
 from imagetune.model import weights
 from imagetune.model.sgd import Optimiser, Sgd
-from imagetune.operators import gradients, history
+from imagetune.operators import checkpoints, gradients, history
 from imagetune.sources import snapshots, storage
+from imagetune.sources.checkpoint_archive import CheckpointArchive
 from imagetune.training import batches, steps
 from imagetune.training.batches import Schedule
 from imagetune.training.loop import train, train_together
@@ -119,6 +120,28 @@ def test_a_restart_with_dropout_equals_an_unbroken_run(spark, images, outputs, m
     )
 
 
+def test_a_runs_own_checkpoints_can_be_audited_compared_and_archived(spark, images, outputs):
+    double = pictures.random_model(pictures.small_network())
+    model = weights.Model.from_table(double.network, double.weights.table(spark), "float")
+    outputs = replace(outputs, checkpoint_every="epoch")
+    train(images, Run("my run", model, Optimiser(SGD)), Schedule(23, max_epoch=3), outputs, valid=images)
+    first, second, third = sorted(Path(outputs.checkpoints("my run")).iterdir())
+    (third / "model.json").unlink()
+    saved = outputs.checkpoint_tables(spark)
+
+    statuses = [("my run", "resumable"), ("my run", "resumable"), (None, "unfinished")]
+    assert_rows(checkpoints.audit_checkpoints(*saved).select("run_id", "status"), statuses)
+    moved = brute_force.norm(
+        *(snapshots.load_model(spark, str(path), "double").weights.arrays for path in (first, second))
+    )
+    assert math.hypot(*(row.distance for row in checkpoints.weight_drift(*saved).collect())) == pytest.approx(moved)
+    assert checkpoints.best_checkpoint(*saved, outputs.log(spark).scalars()).first().iteration in (1, 2)
+    archive = CheckpointArchive(spark, f"{outputs.folder}/archive", "string", "double")
+    archive.save(*saved)
+    sizes = archive.chunks().groupBy("run_id", "iteration").agg(F.sum(F.size("vals")))
+    assert_rows(sizes, [("my run", iteration, model.network.n_values) for iteration in (1, 2)])
+
+
 def test_failed_tasks_are_retried_without_changing_the_result(spark, images, outputs, monkeypatch):
     def fail_once(parts):
         yield from parts

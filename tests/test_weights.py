@@ -101,7 +101,7 @@ def test_a_half_written_snapshot_is_ignored(spark, tmp_path):
     assert snapshots.latest_snapshot(spark, folder) is None
     first = snapshots.save_model(spark, model, folder)
     # What a run leaves behind if it stops while saving; made up for the test.
-    pictures.write_tree(tmp_path, {"v000002-iteration-9/weights/part-0.parquet": b"cut off"})
+    pictures.write_tree(tmp_path, {"v000002-iteration-9/model/part-0.parquet": b"cut off"})
     assert snapshots.latest_snapshot(spark, folder) == first
     assert snapshots.load_model(spark, folder, precision="float").dtype == np.float32
     with pytest.raises(FileNotFoundError, match="no optimiser"):
