@@ -25,6 +25,7 @@ PNG_END = b"IEND\xaeB`\x82"
 
 _FUNCTION_NAME = "imagetune_decode_picture"
 _jar_of_context = weakref.WeakKeyDictionary()
+_sessions_with_function = weakref.WeakSet()
 _registering = threading.Lock()
 
 
@@ -47,13 +48,14 @@ def decode(spark: SparkSession, content: Column) -> Column:
 
 def _register(spark: SparkSession) -> None:
     with _registering:
-        if spark.catalog.functionExists(_FUNCTION_NAME):
+        if spark in _sessions_with_function:
             return
         function, classes = _compile(spark._jvm)
         if spark.sparkContext not in _jar_of_context:
             _jar_of_context[spark.sparkContext] = session.share_archive(spark, "imagetune-decoder.jar", classes)
         spark.sql(f'ADD JAR "{_jar_of_context[spark.sparkContext]}"')
         function.register(spark._jsparkSession, _FUNCTION_NAME)
+        _sessions_with_function.add(spark)
 
 
 @functools.cache

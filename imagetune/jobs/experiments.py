@@ -11,8 +11,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from imagetune import session
+from imagetune.functions.randomness import random_key
 from imagetune.model.network import Network
 from imagetune.model.sgd import Optimiser, Sgd
 from imagetune.model.weights import Model
@@ -21,7 +23,7 @@ from imagetune.operators.evaluation import evaluate_each
 from imagetune.operators.sampling import RandomOrder
 from imagetune.sources import snapshots, splits
 from imagetune.sources.tables import SGD_COLUMNS
-from imagetune.training.batches import Schedule
+from imagetune.training.batches import PerEpoch, Schedule
 from imagetune.training.head import apply_head, fit_head
 from imagetune.training.loop import train, train_together
 from imagetune.training.recording import Outputs
@@ -124,11 +126,16 @@ def learning_curve(
         int
     ], sgd: Sgd, schedule: Schedule, outputs: Outputs
 ) -> DataFrame:
-    """Train on growing, nested random shares of the images with one batch size, and save and test each model."""
+    """Train on growing, nested random shares of the images, and save and test each model.
+
+    A smaller share gets fewer batches, not smaller ones.
+    """
     spark = train_images.sparkSession
-    order = RandomOrder(train_images, "id", schedule.seed, "share")
+    order = RandomOrder(train_images, random_key(F.col("id"), schedule.seed, "share"))
     sizes = [-(-order.total * percent // 100) for percent in percents]
-    schedule = replace(schedule, batch_size=schedule.batch_size_for(order.total))
+    if isinstance(schedule.batch_size, PerEpoch):
+        as_for_all = replace(schedule.batch_size, fallback=1, at_least=schedule.batch_size_for(order.total))
+        schedule = replace(schedule, batch_size=as_for_all)
     runs = []
     for percent, in_share in zip(percents, order.among_first(sizes)):
         runs.append(

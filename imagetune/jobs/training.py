@@ -86,7 +86,7 @@ class TrainingResult:
         return history.iteration_report(self.scalars)
 
     def losses(self, phase: str = TRAIN) -> DataFrame:
-        return history.read_metric(self.scalars, phase, LOSS)
+        return history.read_metric(self.scalars, phase, LOSS).orderBy("iteration")
 
 
 def train_and_save(

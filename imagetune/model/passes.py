@@ -37,7 +37,10 @@ def channels_first(maps: np.ndarray) -> np.ndarray:
 def forward(
     network: Network, arrays: Arrays, maps: np.ndarray, dropout_keys: np.ndarray | None = None
 ) -> Iterator[tuple[Layer, np.ndarray]]:
-    """Yield each layer with its output. Dropout applies only if every picture is given a key."""
+    """Yield each layer with its output. Dropout applies only if every picture is given a key.
+
+    To save memory, a ReLU overwrites the output of a convolution or dense layer just before it.
+    """
     for number, layer in enumerate(network.layers):
         match layer.kind:
             case "conv":
@@ -46,7 +49,8 @@ def forward(
             case "linear":
                 maps = maps @ arrays[layer.name, "weight"].T + arrays[layer.name, "bias"]
             case "relu":
-                maps = np.maximum(maps, 0)
+                in_place = number > 0 and network.layers[number - 1].parameter_shapes
+                maps = np.maximum(maps, 0, out=maps if in_place else None)
             case "maxpool":
                 maps = layers.max_pool(maps, layer.kernel, layer.stride)
             case "flatten":

@@ -34,14 +34,14 @@ class Share:
 
 
 class RandomOrder:
-    """Tells which rows come first in a random order without sorting or moving them.
+    """Tells which rows come first by a random key without sorting or moving them.
 
     One pass over the ids counts the keys in each of a fixed number of buckets. A second ranks only the
     buckets in which a cut falls. After that, comparing a row's key with the cut is enough.
     """
 
-    def __init__(self, rows: DataFrame, id_column: str, seed: int, salt: str) -> None:
-        self._key = random_key(F.col(id_column), seed, salt)
+    def __init__(self, rows: DataFrame, key: Column) -> None:
+        self._key = key
         self._keys = rows.select(self._key.alias("key")).withColumn("bucket", key_bucket(F.col("key")))
         counts = self._keys.groupBy("bucket").count().toArrow().sort_by("bucket")
         self._buckets = counts["bucket"].to_pylist()
@@ -76,7 +76,7 @@ def split_dataset(
 
     The draw is not stratified. It fails if there are fewer rows than the two sets need.
     """
-    order = RandomOrder(rows, id_column, seed, "split")
+    order = RandomOrder(rows, random_key(F.col(id_column), seed, "split"))
     n_valid, n_test = (size.of(order.total) if isinstance(size, Share) else size for size in (valid, test))
     if min(n_valid, n_test) < 0 or n_valid + n_test > order.total:
         raise ValueError(f"Cannot take {n_valid} validation and {n_test} test rows from {order.total}")

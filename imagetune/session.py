@@ -76,14 +76,14 @@ class Background(ThreadPoolExecutor):
 
 
 def share_archive(spark: SparkSession, name: str, files: Mapping[str, bytes]) -> str:
-    """Zip the files into the shared folder and return the archive's path."""
+    """Zip the files into the shared folder and return the archive's URI."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for member, data in files.items():
             archive.writestr(member, data)
     path = f"{storage.new_folder(spark, 'code')}/{name}"
     storage.write_bytes(spark, path, content.getvalue())
-    return path
+    return storage.as_uri(spark, path)
 
 
 def ship_package(spark: SparkSession) -> None:

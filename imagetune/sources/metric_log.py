@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,12 +31,16 @@ def _run_group(run_id: Column) -> Column:
     return F.pmod(F.xxhash64(run_id), F.lit(RUN_GROUPS)).cast("int")
 
 
+def _new_delivery(folder: str) -> str:
+    return f"{folder}/delivery={uuid.uuid4()}"
+
+
 class MetricLog:
     """A log folder, which any number of runs can share. ``run_id`` is a run's name, or its number as text.
 
-    Scalars lie in ``scalars/phase=<phase>/run_group=<n>``, sorted by run, so reading one run opens one
-    folder and skips most of it. Nothing is ever rewritten: an iteration that is logged again after a
-    restart has two entries, and readers take the newer.
+    Every append has a folder of its own, so writers never disturb each other. Within it, scalars lie in
+    ``phase=<phase>/run_group=<n>`` sorted by run, so reading one run skips nearly all files. Nothing is ever
+    rewritten: an iteration that is logged again after a restart has two entries, and readers take the newer.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -72,7 +78,7 @@ class MetricLog:
         self._append(scalars.coalesce(1).withColumn("run_group", _run_group(F.col("run_id"))))
 
     def record_histograms(self, histograms: DataFrame) -> None:
-        histograms.to(StructType.fromDDL(HISTOGRAM_SCHEMA)).write.mode("append").parquet(self._histograms)
+        storage.write_table(histograms.to(StructType.fromDDL(HISTOGRAM_SCHEMA)), _new_delivery(self._histograms))
 
     def _stored_during(self, delivery: DataFrame) -> DataFrame:
         """The entries from the delivery's span of time; the rest of the log is skipped by its Parquet statistics."""
@@ -81,8 +87,8 @@ class MetricLog:
         return self.scalars().where(F.col("written_at").between(first, last))
 
     def _append(self, entries: DataFrame) -> None:
-        entries.write.mode("append").partitionBy("phase", "run_group").parquet(self._scalars)
+        storage.write_table(entries, _new_delivery(self._scalars), ["phase", "run_group"])
 
     def _read(self, path: str, schema: str) -> DataFrame:
         paths = [path] if storage.exists(self._spark, path) else []
-        return self._spark.read.schema(schema).parquet(*paths)
+        return self._spark.read.schema(schema).parquet(*paths).drop("delivery")

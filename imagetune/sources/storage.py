@@ -33,6 +33,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with its special characters escaped, for the calls that take a URI."""
+    return _locate(spark, path)[1].toUri().toString()
+
+
 def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """A qualified path as a task opens it, since tasks cannot use the Hadoop file systems."""
     if path.startswith("file:"):

@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 
 from imagetune import session
 from imagetune.functions.numbers import quotient
-from imagetune.functions.randomness import DEFAULT_SEED
+from imagetune.functions.randomness import DEFAULT_SEED, epoch_key
 from imagetune.model.network import Network
 from imagetune.model.sgd import DEFAULT_MAX_EPOCH, Progress
-from imagetune.operators.sampling import DEFAULT_BATCH_SIZE, assign_batches
+from imagetune.operators.sampling import DEFAULT_BATCH_SIZE, RandomOrder, assign_batches
 from imagetune.sources import storage
 
 # The pictures that one task keeps cached at a time, and one block of that cache.
@@ -24,6 +25,9 @@ TASK_CACHE_BYTES = 64 << 20
 _CACHE_BLOCK_BYTES = 256 << 10
 _ROW_OVERHEAD_BYTES = 200
 
+# Scanning a table this many times is still cheaper than shuffling, writing and reading it once.
+MAX_SCANS_PER_EPOCH = 8
+
 # A task with less arithmetic than this costs more to start than it saves.
 MIN_TASK_MULTIPLY_ADDS = 20_000_000
 
@@ -32,19 +36,21 @@ MIN_TASK_MULTIPLY_ADDS = 20_000_000
 class PerEpoch:
     """A batch size that grows with the data: the smallest multiple of 16 that needs at most so many ``batches``.
 
-    A very short last batch makes a noisy update, which can undo a sensitive model's training. With
-    ``full_tail`` the size is raised until the last batch is at least half full.
+    A very short last batch makes a noisy update that can undo a whole epoch. With a ``fallback``, the number
+    of batches moves towards it until the last one is at least half full, if any size on the way does that.
     """
 
     batches: int
+    fallback: int | None = None
     at_least: int = DEFAULT_BATCH_SIZE
-    full_tail: bool = False
 
     def size_for(self, images: int) -> int:
-        size = DEFAULT_BATCH_SIZE * math.ceil(max(images / self.batches, self.at_least) / DEFAULT_BATCH_SIZE)
-        while self.full_tail and size < images and 0 < images % size < size / 2:
-            size += DEFAULT_BATCH_SIZE
-        return size
+        first, last = (
+            DEFAULT_BATCH_SIZE * math.ceil(max(images / count, self.at_least) / DEFAULT_BATCH_SIZE)
+            for count in (self.batches, self.fallback or self.batches)
+        )
+        step = DEFAULT_BATCH_SIZE if last >= first else -DEFAULT_BATCH_SIZE
+        return next((size for size in range(first, last + step, step) if not 0 < images % size < size / 2), first)
 
 
 @dataclass(frozen=True)
@@ -107,12 +113,13 @@ class _Segment(NamedTuple):
 
 
 class BatchFeed:
-    """Shuffles a table once per epoch and hands out its batches without scanning it for each.
+    """Hands out a table's batches in each epoch's order, at a cost per epoch that is linear in the table.
 
-    An epoch is cut into *segments* of as many batches as the tasks can cache. A single segment is cached
-    straight from the shuffle; several are first written to the shared folder and then cached in turn.
-    What a lost executor held is recomputed from the table or that folder. A second thread prepares the
-    next segment while the current one is trained on.
+    An epoch is shuffled once and cut into *segments* of as many batches as the tasks can cache. A single
+    segment is cached straight from the shuffle; several are first written to the shared folder and then
+    cached in turn. A large table with only a few batches is not shuffled at all: each batch is a range of
+    random keys, picked out by a scan. What a lost executor held is recomputed from the table or the shared
+    folder. A second thread prepares the next segment while the current one is trained on.
     """
 
     def __init__(self, images: DataFrame, network: Network, schedule: Schedule, trials: int = 1) -> None:
@@ -161,15 +168,23 @@ class BatchFeed:
             yield self._uncached(images)
             return
         numbers = range(math.ceil((self._count - skip) / self._size))
+        if self._segment_batches < len(numbers) <= MAX_SCANS_PER_EPOCH:
+            order = RandomOrder(images, epoch_key(F.col("id"), seed, epoch))
+            for earlier, included in pairwise(order.among_first([*range(skip, self._count, self._size), self._count])):
+                yield self._uncached(images.where(included & ~earlier))
+            return
         shuffled = assign_batches(images, "id", self._size, seed, epoch, skip=skip).drop("id", "batches")
         if len(numbers) <= self._segment_batches:
             yield self._cached(shuffled, numbers, resources)
-            return
+        else:
+            yield from self._staged(shuffled, numbers, resources)
 
+    def _staged(self, shuffled: DataFrame, numbers: range, resources: ExitStack) -> Iterator[_Segment]:
+        """Write an epoch by segment, and remove it once its last segment has been trained on."""
         folder, length = storage.ScratchFolder(self._spark, "epoch"), max(1, self._segment_batches)
         resources.callback(folder.remove)
         segmented = shuffled.withColumn("segment", quotient(F.col("batch_id"), length))
-        storage.write_table(segmented.hint("rebalance", "segment"), folder.path, ["segment"], self._row_bytes)
+        storage.write_table(segmented, folder.path, ["segment"], self._row_bytes)
         for index, first in enumerate(numbers[::length]):
             rows = self._spark.read.schema(shuffled.schema).parquet(f"{folder.path}/segment={index}")
             own = numbers[first : first + length]

@@ -177,8 +177,13 @@ def test_impossible_options_are_refused(options):
 
 def test_batch_size_grows_with_the_data():
     assert [PerEpoch(4).size_for(images) for images in (0, 64, 65, 371)] == [16, 16, 32, 96]
+
+
+def test_batch_size_can_avoid_a_last_batch_of_a_few_images():
     assert PerEpoch(16).size_for(529) == 48
-    assert PerEpoch(16, full_tail=True).size_for(529) == 80
+    assert PerEpoch(16, fallback=4).size_for(529) == 80
+    assert PerEpoch(16, fallback=64).size_for(529) == 32
+    assert PerEpoch(32, fallback=64).size_for(513) == 32
 
 
 def test_vgg16_has_its_published_size():

@@ -79,7 +79,7 @@ def test_each_task_keeps_only_its_own_hardest_images(spark, tables, plan):
     )
 
 
-def test_reading_one_run_of_the_log_opens_one_folder(spark, tiny_tables, tmp_path, plan):
+def test_reading_one_run_of_the_log_skips_other_folders(spark, tiny_tables, tmp_path, plan):
     log = MetricLog(spark, str(tmp_path))
     log.write_metrics(read_table(spark, tiny_tables, "run_scalars"))
     [scan] = operators(plan(log.scalars("train", "7")), "Scan")

@@ -1,6 +1,7 @@
 """What is written can be read back, written again without effect, and read in part."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -10,7 +11,7 @@ from imagetune import session
 from imagetune.operators import checkpoints, history
 from imagetune.sources import splits
 from imagetune.sources.checkpoint_archive import CheckpointArchive
-from imagetune.sources.metric_log import MetricLog
+from imagetune.sources.metric_log import SCALAR_SCHEMA, MetricLog
 from imagetune.sources.tables import SCHEMAS, read_table
 from imagetune.streaming import keyed_table
 from tests import pictures
@@ -47,6 +48,14 @@ def test_the_log_skips_what_it_has_and_leaves_it_in_place(spark, awkward, tmp_pa
     assert_rows(one_series.select("iteration", "position"), [(number, number) for number in range(1, 9)])
 
 
+def test_runs_can_write_to_one_log_at_the_same_time(spark, tmp_path):
+    entries = [(f"run {number}", "train", "Loss", 1, 1, 0.5, NOON) for number in range(8)]
+    log = MetricLog(spark, str(tmp_path))
+    with ThreadPoolExecutor(len(entries)) as writers:
+        list(writers.map(lambda entry: log.record(session.small_table(spark, [entry], SCALAR_SCHEMA)), entries))
+    assert_rows(log.scalars().drop("written_at"), [entry[:-1] for entry in entries])
+
+
 @pytest.mark.parametrize("weight", [0.01, 0.6, 0.99])
 def test_smoothing_equals_the_plain_recurrence_over_a_long_run(spark, weight):
     """A spike as large as a float allows must fade correctly even into the smallest values."""

@@ -53,11 +53,12 @@ def scratch_folders(spark, purpose):
     "limits",
     [
         [],
-        [(batches, "TASK_CACHE_BYTES", 6000)],
+        [(batches, "TASK_CACHE_BYTES", 6000), (batches, "MAX_SCANS_PER_EPOCH", 0)],
+        [(batches, "TASK_CACHE_BYTES", 100), (batches, "MAX_SCANS_PER_EPOCH", 0)],
         [(batches, "TASK_CACHE_BYTES", 100)],
         [(batches, "MIN_TASK_MULTIPLY_ADDS", 1), (steps, "COLLECT_LIMIT_BYTES", 0)],
     ],
-    ids=["one cached segment", "several segments", "batches beyond the cache", "parts added on executors"],
+    ids=["one cached segment", "several segments", "batches beyond the cache", "scans", "parts added on executors"],
 )
 def test_training_equals_brute_force_at_every_scale(spark, images, outputs, monkeypatch, limits):
     for limit in limits:
