@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 123
-BUCKET_DIGITS = 4
 
 
 def random_key(row_id: Column, seed: int, salt: str | Column) -> Column:
@@ -22,11 +21,6 @@ def epoch_key(row_id: Column, seed: int, epoch: int | Column) -> Column:
     return random_key(row_id, seed, F.concat(F.lit("epoch"), F.lit(epoch).cast("string")))
 
 
-def key_bucket(key: Column) -> Column:
-    """One of 65,536 equally likely ranges of keys, in the keys' own order."""
-    return F.substring(key, 1, BUCKET_DIGITS)
-
-
 def uniform(key: Column) -> Column:
     """A key as a number from 0 up to but excluding 1, in the keys' own order."""
     return F.conv(F.substring(key, 1, 13), 16, 10).cast("long") / float(16**13)

@@ -55,9 +55,12 @@ def _save(spark: SparkSession, run: Run, outputs: Outputs) -> None:
 
 
 def sweep_by_loss(
-    train_images: DataFrame, valid: DataFrame, model: Model, settings: Sequence[
-        Sgd
-    ], schedule: Schedule, outputs: Outputs
+    train_images: DataFrame,
+    valid: DataFrame,
+    model: Model,
+    settings: Sequence[Sgd],
+    schedule: Schedule,
+    outputs: Outputs,
 ) -> DataFrame:
     """Train once per setting, report each final model's losses, and save the ``best`` by validation loss.
 
@@ -108,9 +111,12 @@ def search_by_accuracy(
 
 
 def compare_starts(
-    train_images: DataFrame, test: DataFrame, starts: Mapping[
-        str, Model
-    ], sgd: Sgd, schedule: Schedule, outputs: Outputs
+    train_images: DataFrame,
+    test: DataFrame,
+    starts: Mapping[str, Model],
+    sgd: Sgd,
+    schedule: Schedule,
+    outputs: Outputs,
 ) -> DataFrame:
     """Train from several starts on the same batches, save each ``model``, and judge it on every test image."""
     runs = train_together(
@@ -122,9 +128,13 @@ def compare_starts(
 
 
 def learning_curve(
-    train_images: DataFrame, test: DataFrame, model: Model, percents: Sequence[
-        int
-    ], sgd: Sgd, schedule: Schedule, outputs: Outputs
+    train_images: DataFrame,
+    test: DataFrame,
+    model: Model,
+    percents: Sequence[int],
+    sgd: Sgd,
+    schedule: Schedule,
+    outputs: Outputs,
 ) -> DataFrame:
     """Train on growing, nested random shares of the images, and save and test each model.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from imagetune.functions.pixels import CHANNEL_DEVIATIONS, CHANNEL_MEANS
 from imagetune.model.layers import pooled_side
 
+# The network, class count and input side that a job uses unless told otherwise.
 DEFAULT_NETWORK = "vgg16"
 DEFAULT_CLASS_NUM = 257
 DEFAULT_IMAGE_SIZE = 224

@@ -18,6 +18,8 @@ DEFAULT_MAX_EPOCH = 10
 
 @dataclass(frozen=True)
 class Sgd:
+    """The optimiser's options, with the defaults that a run gets for those it leaves out."""
+
     learning_rate: float = 0.1
     learning_rate_decay: float = 0.0
     weight_decay: float = 0.0

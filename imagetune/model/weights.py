@@ -44,9 +44,8 @@ def weights_schema(precision: str) -> str:
 
 def chunked(values: np.ndarray) -> pa.ListArray:
     """Flat values cut into chunks."""
-    return pa.ListArray.from_arrays(
-        np.array([*range(0, values.size, CHUNK_VALUES), values.size], np.int32), values.ravel()
-    )
+    offsets = np.array([*range(0, values.size, CHUNK_VALUES), values.size], np.int32)
+    return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
 def chunk_rows(name: ParameterName, shape: tuple[int, ...], values: np.ndarray, first_chunk: int = 0) -> pa.RecordBatch:
@@ -122,9 +121,13 @@ class StoredWeights:
     @property
     def value(self) -> dict[ParameterName, np.ndarray]:
         flat = {name: np.empty(math.prod(shape), DTYPES[self.precision]) for name, shape in self.shapes.items()}
+        missing_bytes = sum(values.nbytes for values in flat.values())
         for rows in self._read_in_task():
             for layer, param, chunk, data in zip(*(column.to_pylist() for column in rows.columns)):
                 place_chunk(flat[layer, param], chunk, data)
+                missing_bytes -= len(data)
+        if missing_bytes:
+            raise OSError(f"This executor does not see all the weights in {self.path}")
         return {name: values.reshape(self.shapes[name]) for name, values in flat.items()}
 
     def _read_in_task(self) -> Iterator[pa.RecordBatch]:

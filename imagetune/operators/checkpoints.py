@@ -23,6 +23,11 @@ AGE_ORDER = ["iteration", "saved_at", "checkpoint_id"]
 VALUE_COUNTS = ["model_values", "model_bad", "velocity_values", "velocity_bad"]
 
 
+def distinct_chunks(chunks: DataFrame) -> DataFrame:
+    """Do this before any join: copies compress so well that adaptive execution would not notice their skew."""
+    return chunks.dropDuplicates(CHUNK_KEY)
+
+
 def chunk_sizes(chunks: DataFrame) -> DataFrame:
     """Each chunk's key with its number of ``values`` and of ``bad`` ones, which are not finite."""
     size = F.size("vals")
@@ -73,8 +78,8 @@ def load_latest(records: DataFrame, chunks: DataFrame, kinds: Sequence[str] = (M
     """
     newest = F.max(F.struct(*AGE_ORDER, "has_velocity")).alias("newest")
     latest = whole_checkpoints(records, chunks).groupBy("run_id").agg(newest).select("run_id", "newest.*")
-    wanted = chunks.where(F.col("kind").isin(*kinds)).join(latest, "checkpoint_id")
-    distinct = wanted.where((F.col("kind") == MODEL) | F.col("has_velocity")).dropDuplicates(["run_id", *CHUNK_KEY[1:]])
+    of_latest = distinct_chunks(chunks).where(F.col("kind").isin(*kinds)).join(latest, "checkpoint_id")
+    wanted = of_latest.where((F.col("kind") == MODEL) | F.col("has_velocity"))
 
     def joined(kind: str) -> Column:
         pieces = F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("chunk", "vals"))))
@@ -82,9 +87,8 @@ def load_latest(records: DataFrame, chunks: DataFrame, kinds: Sequence[str] = (M
 
     leading = MODEL if MODEL in kinds else VELOCITY
     shape = F.min_by("shape", F.when(F.col("kind") == leading, F.col("chunk"))).alias("shape")
-    parameters = distinct.groupBy("run_id", "layer", "param", "checkpoint_id", "iteration").agg(
-        shape, *map(joined, kinds)
-    )
+    owner = (F.max(name).alias(name) for name in ("checkpoint_id", "iteration"))
+    parameters = wanted.groupBy("run_id", "layer", "param").agg(*owner, shape, *map(joined, kinds))
     return parameters.where(F.col("shape").isNotNull())
 
 
@@ -96,28 +100,16 @@ def weight_drift(records: DataFrame, chunks: DataFrame) -> DataFrame:
     steps = chained.select("checkpoint_id", "run_id", F.col("previous.checkpoint_id").alias("previous_id")).dropna()
 
     sources = steps.withColumn("source_id", F.explode(F.array("checkpoint_id", "previous_id")))
-    values = chunks.where(F.col("kind") == MODEL).withColumnRenamed("checkpoint_id", "source_id").join(
-        sources, "source_id"
-    )
-    sides = {"now": "checkpoint_id", "then": "previous_id"}
+    of_models = distinct_chunks(chunks).where(F.col("kind") == MODEL)
+    values = of_models.withColumnRenamed("checkpoint_id", "source_id").join(sources, "source_id")
     paired = values.groupBy(*steps.columns, "layer", "param", "chunk").agg(
-        *(
-            F.any_value(F.when(F.col("source_id") == F.col(source), F.col("vals")), True).alias(side)
-            for side, source in sides.items()
-        )
+        F.any_value(F.when(F.col("source_id") == F.col("checkpoint_id"), F.col("vals")), True).alias("now"),
+        F.any_value(F.when(F.col("source_id") == F.col("previous_id"), F.col("vals")), True).alias("before"),
     )
 
-    def of_finite_pairs(term) -> Column:
-        return F.array_compact(
-            F.zip_with("now", "then", lambda now, then: F.when(is_finite(now) & is_finite(then), term(now, then)))
-        )
-
-    compared = paired.withColumns(
-        {
-            "moves": of_finite_pairs(lambda now, then: now.cast("double") - then),
-            "bases": of_finite_pairs(lambda now, then: then),
-        }
-    )
+    finite = F.filter(F.arrays_zip("now", "before"), lambda pair: is_finite(pair["now"]) & is_finite(pair["before"]))
+    moves = F.transform("finite", lambda pair: pair["now"].cast("double") - pair["before"])
+    compared = paired.withColumn("finite", finite).withColumns({"moves": moves, "bases": F.col("finite.before")})
     distance = F.sqrt(F.sum(sum_of_squares(F.col("moves"))))
     layers = compared.groupBy("checkpoint_id", "layer", "run_id", "previous_id").agg(
         F.sum(F.array_size("moves")).alias("pairs"),

@@ -69,9 +69,12 @@ def running(
 
 
 def running_by_range(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[
-        Column | str
-    ], *, include_current: bool = True, **totals: Total
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    include_current: bool = True,
+    **totals: Total,
 ) -> DataFrame:
     """Like :func:`running`, for an order that has no natural blocks: Spark's range partitions serve as blocks.
 

@@ -13,14 +13,25 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from imagetune import session
 from imagetune.functions.numbers import quotient
-from imagetune.functions.randomness import DEFAULT_SEED, epoch_key, key_bucket, random_key, uniform
+from imagetune.functions.randomness import DEFAULT_SEED, epoch_key, random_key, uniform
 from imagetune.operators import ordered
 
+# The usual sizes of a mini-batch and of the validation and test sets, in images.
 DEFAULT_BATCH_SIZE = 16
 DEFAULT_VALID_SIZE = 5000
 DEFAULT_TEST_SIZE = 6000
 
+_BUCKETS_PER_PARTITION = 32
+_MAX_BUCKETS = 1 << 18
+
+
+def _bucket(rows: DataFrame, key: Column) -> Column:
+    """A range of random keys, in their order. Ranges are equally likely, and many to a shuffle partition."""
+    buckets = min(_MAX_BUCKETS, _BUCKETS_PER_PARTITION * session.shuffle_partitions(rows.sparkSession))
+    return F.floor(uniform(key) * buckets)
+
 
 @dataclass(frozen=True)
 class Share:
@@ -36,13 +47,13 @@ class Share:
 class RandomOrder:
     """Tells which rows come first by a random key without sorting or moving them.
 
-    One pass over the ids counts the keys in each of a fixed number of buckets. A second ranks only the
+    One pass over the ids counts the keys in each of a bounded number of buckets. A second ranks only the
     buckets in which a cut falls. After that, comparing a row's key with the cut is enough.
     """
 
     def __init__(self, rows: DataFrame, key: Column) -> None:
         self._key = key
-        self._keys = rows.select(self._key.alias("key")).withColumn("bucket", key_bucket(F.col("key")))
+        self._keys = rows.select(self._key.alias("key")).withColumn("bucket", _bucket(rows, F.col("key")))
         counts = self._keys.groupBy("bucket").count().toArrow().sort_by("bucket")
         self._buckets = counts["bucket"].to_pylist()
         self._starts = np.cumsum([0, *counts["count"].to_pylist()])
@@ -60,7 +71,7 @@ class RandomOrder:
         cuts = {(row.bucket, row.rank): row.key for row in found}
         return [self._key <= cuts[places[size]] if size else F.lit(False) for size in sizes]
 
-    def _place_of(self, rank: int) -> tuple[str, int]:
+    def _place_of(self, rank: int) -> tuple[int, int]:
         index = int(np.searchsorted(self._starts, rank)) - 1
         return self._buckets[index], rank - int(self._starts[index])
 
@@ -101,7 +112,8 @@ def sample_groups(rows: DataFrame, id_column: str, group: str, size: int, seed:
     Only rows with small keys are ranked. The threshold lets through 2 * size + 100 rows on average, so
     the chance that it leaves too few is below 1e-40.
     """
-    populations = rows.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("population"))
+    sizes = rows.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("population"))
+    populations, _ = session.broadcast_if_small(sizes)
     counted = rows.join(populations, F.col(group).eqNullSafe(F.col("_group"))).drop("_group")
     likely = sample_rows(counted, id_column, (2 * size + 100) / F.col("population"), seed)
     rank = F.row_number().over(Window.partitionBy(group).orderBy(_sample_key(id_column, seed)))
@@ -111,7 +123,7 @@ def sample_groups(rows: DataFrame, id_column: str, group: str, size: int, seed:
 def _shuffled(rows: DataFrame, id_column: str, seed: int, epoch: int | Column, groups: Sequence[str]) -> DataFrame:
     keyed = rows.withColumn("_key", epoch_key(F.col(id_column), seed, epoch))
     numbered = ordered.running(
-        keyed, groups, key_bucket(F.col("_key")), ["_key", id_column], size_as="_size", position=ordered.count()
+        keyed, groups, _bucket(rows, F.col("_key")), ["_key", id_column], size_as="_size", position=ordered.count()
     )
     return numbered.withColumn("position", F.col("position") - 1).drop("_key")
 

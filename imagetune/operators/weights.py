@@ -81,8 +81,8 @@ class Transfer:
 def transfer_weights(target: DataFrame, pretrained: DataFrame, match_all: bool = False) -> Transfer:
     """Take the pretrained values for every layer of the same name, and keep the target's other layers.
 
-    Same-named layers must agree in shape; with ``match_all`` every target layer needs a namesake. Layers
-    are matched on their names and shapes alone, a few rows per layer, so no values are shuffled.
+    Same-named layers must agree in shape; with ``match_all`` every layer needs a namesake. Layers are
+    matched on their names and shapes alone, a few rows per layer, so no values are shuffled.
     """
     sides = [
         table.select(*WEIGHT_COLUMNS, F.lit(origin).alias("origin"))
@@ -99,8 +99,8 @@ def transfer_weights(target: DataFrame, pretrained: DataFrame, match_all: bool =
     for layer in shared:
         if own[layer] != offered[layer]:
             raise ValueError(f"Layer {layer} has shapes {sorted(own[layer])}, but pretrained {sorted(offered[layer])}")
-    if match_all and kept:
-        raise ValueError(f"No pretrained weights for layers {list(kept)}")
+    if match_all and (kept or unused):
+        raise ValueError(f"Layers without a match: {list(kept)} in the model, {list(unused)} in the source")
     log.info("Transferred %d layers; without a match in the model: %s, in the source: %s", len(shared), kept, unused)
 
     chosen = F.when(F.col("origin") == "kept", F.col("layer").isin(list(kept))).otherwise(

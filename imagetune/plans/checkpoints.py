@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from imagetune.functions.numbers import array_sum, finite_values
 from imagetune.operators import checkpoints, weights
-from imagetune.operators.checkpoints import CHUNK_KEY, MODEL, VELOCITY
+from imagetune.operators.checkpoints import MODEL, VELOCITY
 from imagetune.plans.history import TOP1_POINTS_SQL
 from imagetune.sources.checkpoint_archive import ADDRESS, CheckpointArchive
 from imagetune.sources.storage import new_folder
@@ -33,7 +33,7 @@ def _tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _distinct_chunks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "checkpoint_chunks").dropDuplicates(CHUNK_KEY)
+    return checkpoints.distinct_chunks(read_table(spark, sf_dir, "checkpoint_chunks"))
 
 
 def save_checkpoint(spark: SparkSession, sf_dir: str) -> DataFrame:

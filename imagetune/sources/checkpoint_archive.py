@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagetune.model.weights import weights_schema
-from imagetune.operators.checkpoints import CHUNK_KEY, MODEL, VELOCITY, whole_checkpoints
+from imagetune.operators.checkpoints import MODEL, VELOCITY, distinct_chunks, whole_checkpoints
 from imagetune.sources import storage
 
 ADDRESS = ["run_id", "iteration"]
@@ -68,7 +68,7 @@ class CheckpointArchive:
 
         wanted = (F.col("kind") == MODEL) | ((F.col("kind") == VELOCITY) & F.col("has_velocity"))
         addresses = new.select("checkpoint_id", *ADDRESS, "save_no", "has_velocity")
-        values = chunks.dropDuplicates(CHUNK_KEY).join(addresses, "checkpoint_id").where(wanted).drop("has_velocity")
+        values = distinct_chunks(chunks).join(addresses, "checkpoint_id").where(wanted).drop("has_velocity")
         storage.write_table(
             values.sortWithinPartitions("kind", *ADDRESS, "layer", "param", "chunk"), f"{path}/values", ["kind"]
         )

@@ -1,9 +1,9 @@
 """When each run was working, found from its arriving log.
 
 Spark's session windows need a watermark and put all of a run's rows into one task, so sessions are merged
-here from *pieces*. A piece is a time span of one run with a bitmap of the iterations seen in it, one per
-range of 32,768 iterations. Merging pieces twice changes nothing, so neither repeats nor a delivery that
-is applied again need any care, and the log itself is never read a second time.
+here from *pieces*. A piece is a time span of one run with the set of iterations seen in it, one per range
+of 32,768 iterations. Merging pieces twice changes nothing, so neither repeats nor a delivery that is
+applied again need any care, and earlier deliveries are never read a second time.
 """
 
 from __future__ import annotations
@@ -14,15 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from imagetune import session
+from imagetune.functions.numbers import quotient
 from imagetune.streaming import running
 from imagetune.streaming.keyed_table import DELETED, KeyedTable
 
 DEFAULT_GAP = timedelta(minutes=30)
 
+# A delivery with more runs than this is merged with all stored sessions instead of only its own runs'.
+_MAX_BROADCAST_RUNS = 2_000_000
+
+_RANGE_ITERATIONS = 1 << 15
 _PIECE_KEY = ["run_id", "started_at", "iteration_range"]
 _PIECE_SCHEMA = (
     "run_id long, started_at timestamp, iteration_range long, ended_at timestamp, first_iteration long, "
-    "last_iteration long, seen binary"
+    "last_iteration long, seen array<short>"
 )
 
 
@@ -42,13 +48,13 @@ def _pieces(scalars: DataFrame, gap: timedelta) -> DataFrame:
     """Rows within one time slot as long as the gap always share a session, so a slot is summed up in one piece."""
     slot = F.window("written_at", f"{gap // timedelta(microseconds=1)} microseconds")
     return (
-        scalars.groupBy("run_id", slot, F.bitmap_bucket_number("iteration").alias("iteration_range"))
+        scalars.groupBy("run_id", slot, quotient(F.col("iteration"), _RANGE_ITERATIONS).alias("iteration_range"))
         .agg(
             F.min("written_at").alias("started_at"),
             F.max("written_at").alias("ended_at"),
             F.min("iteration").alias("first_iteration"),
             F.max("iteration").alias("last_iteration"),
-            F.bitmap_construct_agg(F.bitmap_bit_position("iteration")).alias("seen"),
+            F.collect_set((F.col("iteration") % _RANGE_ITERATIONS).cast("short")).alias("seen"),
         )
         .drop("window")
     )
@@ -70,19 +76,26 @@ def _merge(pieces: DataFrame, gap: timedelta) -> DataFrame:
     return (
         pieces.join(owners, ["run_id", "started_at"])
         .groupBy("run_id", F.col("session_start").alias("started_at"), "iteration_range")
-        .agg(*_extent(), F.bitmap_or_agg("seen").alias("seen"))
+        .agg(*_extent(), F.sort_array(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen"))
     )
 
 
+def _changes(stored: DataFrame, merged: DataFrame) -> DataFrame:
+    """The merged pieces that are new or differ, and a deletion for each stored piece that is gone."""
+    content = F.struct(*(name for name in merged.columns if name not in _PIECE_KEY))
+    compared = merged.join(stored.select(*_PIECE_KEY, content.alias("before")), _PIECE_KEY, "full")
+    changed = compared.where(~content.eqNullSafe(F.col("before"))).drop("before")
+    return changed.withColumn(DELETED, F.col("seen").isNull())
+
+
 def apply_delivery(scalars: DataFrame, target: str, gap: timedelta = DEFAULT_GAP) -> None:
     """Merge log rows into the stored sessions of their runs, and remove the sessions that were absorbed."""
     table = _pieces_table(target)
-    stored = table.read(scalars.sparkSession, matching=scalars.select("run_id").distinct())
-    merged = _merge(_pieces(scalars, gap).unionByName(stored), gap)
-    content = F.struct(*(name for name in merged.columns if name not in _PIECE_KEY))
-    compared = merged.join(stored.select(*_PIECE_KEY, content.alias("before")), _PIECE_KEY, "full")
-    changes = compared.where(~content.eqNullSafe(F.col("before"))).drop("before")
-    table.upsert(changes.withColumn(DELETED, F.col("seen").isNull()))
+    with session.cached(_pieces(scalars, gap)) as arrived:
+        runs = arrived.select("run_id").distinct()
+        touched = F.broadcast(runs) if runs.count() <= _MAX_BROADCAST_RUNS else None
+        with session.cached(table.read(scalars.sparkSession, matching=touched)) as stored:
+            table.upsert(_changes(stored, _merge(arrived.unionByName(stored), gap)))
 
 
 def training_sessions(
@@ -95,4 +108,4 @@ def training_sessions(
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     """One row per session, with its time span, its range of iterations and the number of distinct ones."""
     pieces = _pieces_table(target).read(spark)
-    return pieces.groupBy("run_id", "started_at").agg(*_extent(), F.sum(F.bitmap_count("seen")).alias("iterations"))
+    return pieces.groupBy("run_id", "started_at").agg(*_extent(), F.sum(F.size("seen")).alias("iterations"))

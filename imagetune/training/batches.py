@@ -31,6 +31,9 @@ MAX_SCANS_PER_EPOCH = 8
 # A task with less arithmetic than this costs more to start than it saves.
 MIN_TASK_MULTIPLY_ADDS = 20_000_000
 
+# Beyond this, moving a picture costs nothing beside training on it, so batches are always dealt out evenly.
+_COSTLY_MULTIPLY_ADDS_PER_BYTE = 10_000
+
 
 @dataclass(frozen=True)
 class PerEpoch:
@@ -129,6 +132,7 @@ class BatchFeed:
         self._count = images.count()
         self._size = schedule.batch_size_for(self._count)
         self._row_bytes = network.input_values + _ROW_OVERHEAD_BYTES
+        self._costly = network.multiply_adds > _COSTLY_MULTIPLY_ADDS_PER_BYTE * self._row_bytes
 
         rows = max(1, min(self._size, self._count))
         worthwhile = math.ceil(3 * rows * trials * network.multiply_adds / MIN_TASK_MULTIPLY_ADDS)
@@ -194,10 +198,10 @@ class BatchFeed:
             yield segment
 
     def _uncached(self, rows: DataFrame) -> _Segment:
-        """A batch that is a whole table is read where it lies, unless that would leave cores idle."""
-        splits = rows.rdd.getNumPartitions()
-        spread = rows if splits >= self._tasks else rows.repartition(self._tasks)
-        return _Segment(spread, [None], max(splits, self._tasks), ExitStack())
+        """A large batch is read where it lies, unless that would leave cores idle."""
+        if not self._costly and (splits := rows.rdd.getNumPartitions()) >= self._tasks:
+            return _Segment(rows, [None], splits, ExitStack())
+        return _Segment(rows.repartition(self._tasks), [None], self._tasks, ExitStack())
 
     def _cached(self, rows: DataFrame, numbers: range, resources: ExitStack) -> _Segment:
         """Deal every batch over all tasks. Small sorted cache blocks let each job skip the other batches."""

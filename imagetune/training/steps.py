@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from imagetune import session
 from imagetune.functions.numbers import quotient
-from imagetune.model.sgd import Optimiser
+from imagetune.model.sgd import Optimiser, Sgd
 from imagetune.model.weights import CHUNK_VALUES, HeldWeights, Model, Weights, chunked, pack, place_chunk, write_values
 from imagetune.operators import gradients
 from imagetune.sources import storage
 from imagetune.training.batches import Batch
 
-# The most gradient data that one update collects, and the most parts that meet a stored shard in one task.
+# The most gradient data that one update collects, and the most parts of a shard that are added in one place.
 COLLECT_LIMIT_BYTES = 128 << 20
 PARTS_PER_SHARD = 16
 
@@ -45,9 +45,8 @@ class Run:
         return self.optimiser.sgd.rate(batch.epoch, self.optimiser.progress.iteration)
 
     def updated(self, batch: Batch, weights: Weights, velocity: Weights) -> Run:
-        return Run(
-            self.name, Model(self.model.network, weights), Optimiser(self.optimiser.sgd, batch.progress, velocity)
-        )
+        optimiser = Optimiser(self.optimiser.sgd, batch.progress, velocity)
+        return Run(self.name, Model(self.model.network, weights), optimiser)
 
 
 @dataclass(frozen=True)
@@ -68,7 +67,8 @@ def _parts(batch: Batch, model: Model, shared_weights: Sequence, ways: int) -> D
 def step_held(runs: Sequence[Run], batch: Batch) -> list[Step]:
     """Update several runs of one network in a single pass over the batch."""
     model = runs[0].model
-    ways = max(1, COLLECT_LIMIT_BYTES // (len(runs) * model.network.n_values * model.dtype.itemsize))
+    gradient_bytes = len(runs) * model.network.n_values * model.dtype.itemsize
+    ways = max(1, min(PARTS_PER_SHARD, COLLECT_LIMIT_BYTES // gradient_bytes))
     shared_weights = [run.model.weights.share(batch.spark) for run in runs]
     try:
         rows = _parts(batch, model, shared_weights, ways).toArrow()
@@ -100,24 +100,28 @@ def _update_held(run: Run, batch: Batch, totals: Sequence[gradients.Part]) -> St
     return Step(updated, rate, totals[0].images, totals[0].loss / totals[0].images)
 
 
+def _updated_shard(rows: pa.Table, sgd: Sgd, rate: float, dtype: np.dtype) -> pa.Table:
+    """A shard's new chunks. Its ``rows`` are gradient parts, and chunks whose ``kind`` is weights or velocity."""
+    total = gradients.add_parts(gradients.parts_in(rows.filter(rows["kind"].is_null())), dtype)
+    first_chunk = total.start // CHUNK_VALUES
+    state = defaultdict(lambda: np.empty(total.stop - total.start, dtype))
+    for row in rows.select(["kind", "chunk", "data"]).drop_null().to_pylist():
+        place_chunk(state[row["kind"]], row["chunk"] - first_chunk, row["data"])
+
+    updated = sgd.update(state["weights"], state.get("velocity"), total.values(dtype) / total.images, rate)
+    weights, velocity = (pack(chunked(values)) for values in updated)
+    shared = {name: pa.repeat(getattr(total, name), len(weights)) for name in ("layer", "param", "images", "loss")}
+    chunks = np.arange(first_chunk, first_chunk + len(weights), dtype=np.int32)
+    return pa.table({**shared, "chunk": chunks, "weights": weights, "velocity": velocity})
+
+
 def step_stored(run: Run, batch: Batch, path: str) -> Step:
     """Update stored weights shard by shard, and write them to ``path`` with their velocity beside them."""
     spark, dtype = batch.spark, run.model.dtype
     sgd, rate = run.optimiser.sgd, run.rate(batch)
 
     def update_shard(rows: pa.Table) -> pa.Table:
-        total = gradients.add_parts(gradients.parts_in(rows.filter(rows["kind"].is_null())), dtype)
-        first_chunk, state = total.start // CHUNK_VALUES, defaultdict(lambda: np.empty(total.stop - total.start, dtype))
-        for row in rows.select(["kind", "chunk", "data"]).drop_null().to_pylist():
-            place_chunk(state[row["kind"]], row["chunk"] - first_chunk, row["data"])
-        updated = sgd.update(state["weights"], state.get("velocity"), total.values(dtype) / total.images, rate)
-        weights, velocity = (pack(chunked(values)) for values in updated)
-        constants = {
-            "layer": total.layer, "param": total.param, "images": total.images, "loss": total.loss / total.images
-        }
-        columns = {name: pa.repeat(value, len(weights)) for name, value in constants.items()}
-        chunks = np.arange(first_chunk, first_chunk + len(weights), dtype=np.int32)
-        return pa.table({**columns, "chunk": chunks, "weights": weights, "velocity": velocity})
+        return _updated_shard(rows, sgd, rate, dtype)
 
     rows = _parts(batch, run.model, [run.model.weights], PARTS_PER_SHARD)
     start = quotient(F.col("chunk"), gradients.SHARD_CHUNKS) * (gradients.SHARD_CHUNKS * CHUNK_VALUES)
@@ -130,7 +134,7 @@ def step_stored(run: Run, batch: Batch, path: str) -> Step:
 
     totals = spark.read.schema("images long, loss double").parquet(path).first()
     weights, velocity = (replace(run.model.weights, path=path, column=column) for column in ("weights", "velocity"))
-    return Step(run.updated(batch, weights, velocity), rate, totals.images, totals.loss)
+    return Step(run.updated(batch, weights, velocity), rate, totals.images, totals.loss / totals.images)
 
 
 class Stepper:

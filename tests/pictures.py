@@ -18,15 +18,22 @@ CLASSES = 7
 
 def png(picture: np.ndarray) -> bytes:
     """A PNG file of [row, column, channel] bytes: grey, grey and alpha, B G R, or B G R alpha."""
-    height, width, channels = picture.shape
+    _, width, channels = picture.shape
     stored = picture[:, :, [2, 1, 0, 3][:channels]] if channels > 2 else picture
+    return png_of_rows([row.tobytes() for row in stored], width, 8, {1: 0, 2: 4, 3: 2, 4: 6}[channels])
 
-    def chunk(kind: bytes, data: bytes) -> bytes:
-        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
 
-    header = struct.pack(">IIBBBBB", width, height, 8, {1: 0, 2: 4, 3: 2, 4: 6}[channels], 0, 0, 0)
-    rows = zlib.compress(b"".join(b"\0" + row.tobytes() for row in stored))
-    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", rows) + chunk(b"IEND", b"")
+def png_of_rows(rows: list[bytes], width: int, bits: int, colour_type: int, palette: bytes = b"") -> bytes:
+    chunks = {
+        b"IHDR": struct.pack(">IIBB3x", width, len(rows), bits, colour_type),
+        b"PLTE": palette,
+        b"IDAT": zlib.compress(b"".join(b"\0" + row for row in rows)),
+    }
+    body = b"".join(
+        struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+        for kind, data in [*(chunk for chunk in chunks.items() if chunk[1]), (b"IEND", b"")]
+    )
+    return b"\x89PNG\r\n\x1a\n" + body
 
 
 def bmp(picture: np.ndarray) -> bytes:

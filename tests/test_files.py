@@ -41,6 +41,17 @@ def test_lossless_formats_are_decoded_exactly_whatever_their_name(spark):
     assert_rows(decoded, [(path, *pictures.image(picture)[1:]) for path, picture in originals.items()])
 
 
+def test_other_png_depths_become_plain_bytes(spark):
+    contents = {
+        "2 bits": pictures.png_of_rows([bytes([0b00011011])], 4, 2, 0),
+        "16 bits": pictures.png_of_rows([bytes([100, 100, 255, 255])], 2, 16, 0),
+        "palette": pictures.png_of_rows([bytes([1, 0])], 2, 8, 3, palette=bytes([1, 2, 3, 4, 5, 6])),
+    }
+    decoded = files.scan_images(file_table(spark, contents)).select("path", "image.nchannels", "image.data")
+    expected = [("2 bits", 1, [0, 85, 170, 255]), ("16 bits", 1, [100, 255]), ("palette", 3, [6, 5, 4, 3, 2, 1])]
+    assert_rows(decoded, [(path, channels, bytes(values)) for path, channels, values in expected])
+
+
 def test_decoding_agrees_with_sparks_image_source(spark, tiny_tables, tmp_path):
     rows = brute_force.read_rows(tiny_tables, "image_files")
     contents = {row["path"]: row["content"] for row in rows if row["content"] and not re.search("/[._]", row["path"])}

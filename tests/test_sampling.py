@@ -13,7 +13,6 @@ from tests.comparing import assert_rows
 
 
 def test_splits_are_exact_fair_and_independent_of_partitioning(spark):
-    """With 200,000 rows a cut falls inside a bucket of several keys."""
     first, second = (
         sampling.split_dataset(spark.range(200_000, numPartitions=partitions), "id").toArrow().sort_by("id")
         for partitions in (1, 7)
