@@ -7,8 +7,10 @@ parts in one task, and the updated shards are written as the next table.
 
 from __future__ import annotations
 
+import json
+import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -100,19 +102,40 @@ def _update_held(run: Run, batch: Batch, totals: Sequence[gradients.Part]) -> St
     return Step(updated, rate, totals[0].images, totals[0].loss / totals[0].images)
 
 
-def _updated_shard(rows: pa.Table, sgd: Sgd, rate: float, dtype: np.dtype) -> pa.Table:
-    """A shard's new chunks. Its ``rows`` are gradient parts, and chunks whose ``kind`` is weights or velocity."""
-    total = gradients.add_parts(gradients.parts_in(rows.filter(rows["kind"].is_null())), dtype)
+def _updated_shard(
+    parts: Sequence[gradients.Part], chunks: Sequence[dict], sgd: Sgd, rate: float, dtype: np.dtype
+) -> pa.RecordBatch:
+    """A shard's new rows, from its gradient parts and its chunks, whose ``kind`` is weights or velocity."""
+    total = gradients.add_parts(parts, dtype)
     first_chunk = total.start // CHUNK_VALUES
     state = defaultdict(lambda: np.empty(total.stop - total.start, dtype))
-    for row in rows.select(["kind", "chunk", "data"]).drop_null().to_pylist():
-        place_chunk(state[row["kind"]], row["chunk"] - first_chunk, row["data"])
+    for chunk in chunks:
+        place_chunk(state[chunk["kind"]], chunk["chunk"] - first_chunk, chunk["data"])
 
     updated = sgd.update(state["weights"], state.get("velocity"), total.values(dtype) / total.images, rate)
     weights, velocity = (pack(chunked(values)) for values in updated)
     shared = {name: pa.repeat(getattr(total, name), len(weights)) for name in ("layer", "param", "images", "loss")}
-    chunks = np.arange(first_chunk, first_chunk + len(weights), dtype=np.int32)
-    return pa.table({**shared, "chunk": chunks, "weights": weights, "velocity": velocity})
+    numbers = np.arange(first_chunk, first_chunk + len(weights), dtype=np.int32)
+    return pa.record_batch({**shared, "chunk": numbers, "weights": weights, "velocity": velocity})
+
+
+def _rows_by_shard(run: Run, batch: Batch) -> DataFrame:
+    """The batch's gradient parts and the run's stored chunks, with about one shard's worth in each partition."""
+    shard_values = gradients.SHARD_CHUNKS * CHUNK_VALUES
+    rows = _parts(batch, run.model, [run.model.weights], PARTS_PER_SHARD)
+    start = quotient(F.col("chunk"), gradients.SHARD_CHUNKS) * shard_values
+    for kind, stored in (("weights", run.model.weights), ("velocity", run.optimiser.velocity)):
+        if stored is not None:
+            chunks = stored.packed(batch.spark).withColumns({"kind": F.lit(kind), "start": start})
+            rows = rows.unionByName(chunks, allowMissingColumns=True)
+
+    offsets, total = defaultdict(dict), 0
+    for (layer, param), shape in run.model.network.parameters.items():
+        offsets[layer][param] = total
+        total += math.prod(shape)
+    offset = F.from_json(F.lit(json.dumps(offsets)), "map<string, map<string, long>>")[F.col("layer")][F.col("param")]
+    partition = quotient(offset + F.col("start"), shard_values).cast("int")
+    return rows.repartitionById(math.ceil(total / shard_values), partition)
 
 
 def step_stored(run: Run, batch: Batch, path: str) -> Step:
@@ -120,18 +143,20 @@ def step_stored(run: Run, batch: Batch, path: str) -> Step:
     spark, dtype = batch.spark, run.model.dtype
     sgd, rate = run.optimiser.sgd, run.rate(batch)
 
-    def update_shard(rows: pa.Table) -> pa.Table:
-        return _updated_shard(rows, sgd, rate, dtype)
+    def update_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Read everything before answering: this much data both ways at once can stall a worker's socket.
+        parts, chunks = defaultdict(list), defaultdict(list)
+        for row in (row for rows in batches for row in rows.to_pylist()):
+            shard = row["layer"], row["param"], row["start"]
+            if row["kind"]:
+                chunks[shard].append(row)
+            else:
+                parts[shard].append(gradients.Part._make(row[name] for name in gradients.Part._fields))
+        for shard, of_shard in parts.items():
+            yield _updated_shard(of_shard, chunks[shard], sgd, rate, dtype)
 
-    rows = _parts(batch, run.model, [run.model.weights], PARTS_PER_SHARD)
-    start = quotient(F.col("chunk"), gradients.SHARD_CHUNKS) * (gradients.SHARD_CHUNKS * CHUNK_VALUES)
-    for kind, stored in (("weights", run.model.weights), ("velocity", run.optimiser.velocity)):
-        if stored is not None:
-            chunks = stored.packed(spark).withColumns({"kind": F.lit(kind), "start": start})
-            rows = rows.unionByName(chunks, allowMissingColumns=True)
     with session.settings(spark, _FREE_SHUFFLES):
-        write_values(rows.groupBy("layer", "param", "start").applyInArrow(update_shard, _STEP_SCHEMA), path)
-
+        write_values(_rows_by_shard(run, batch).mapInArrow(update_shards, _STEP_SCHEMA), path)
     totals = spark.read.schema("images long, loss double").parquet(path).first()
     weights, velocity = (replace(run.model.weights, path=path, column=column) for column in ("weights", "velocity"))
     return Step(run.updated(batch, weights, velocity), rate, totals.images, totals.loss / totals.images)
