@@ -45,7 +45,6 @@ def split_train_and_test(
     judged = evaluation.judge_images(everything, snapshots.load_model(spark, result.model_path))
     accuracies = metrics.totals(judged, ["split"]).withColumnRenamed("total", "images")
     names = session.small_table(spark, [(name,) for name in SPLITS], "split string")
-    report = names.join(files.groupBy("split").agg(F.count("*").alias("files")), "split", "left").join(
-        accuracies, "split", "left"
-    )
+    file_counts = files.groupBy("split").agg(F.count("*").alias("files"))
+    report = names.join(file_counts, "split", "left").join(accuracies, "split", "left")
     return report.fillna(0, ["files", "images"]).select("split", "files", "images", "top1_accuracy", "top5_accuracy")

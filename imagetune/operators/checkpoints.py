@@ -160,9 +160,8 @@ def restart_plan(runs: DataFrame, scalars: DataFrame, records: DataFrame, chunks
     good = whole_checkpoints(records, chunks).where(F.col("model_bad") == 0)
     starts = good.groupBy("run_id").agg(F.max(F.struct(resumable, *AGE_ORDER)).alias("start"))
 
-    action = F.when(F.col("start").isNull(), "start_over").when(F.col("start.resumable"), "resume").otherwise(
-        "model_only"
-    )
+    can_resume = F.col("start.resumable")
+    action = F.when(can_resume, "resume").when(~can_resume, "model_only").otherwise("start_over")
     from_iteration = F.zeroifnull(F.col("start.iteration"))
     return stopped.join(starts, "run_id", "left").select(
         "run_id",

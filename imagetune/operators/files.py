@@ -41,8 +41,8 @@ def inspect_files(files: DataFrame, class_num: int | None = DEFAULT_CLASS_NUM, o
     is not ``ok`` stops the job, unless ``on_error="quarantine"`` leaves it to be set aside.
     """
     path, content, label = F.col("path"), F.col("content"), F.col("label")
-    fault = F.when(paths.is_hidden(path), "hidden").when(content.isNull(), "unread").when(
-        F.length(content) == 0, "empty"
+    fault = (
+        F.when(paths.is_hidden(path), "hidden").when(content.isNull(), "unread").when(F.length(content) == 0, "empty")
     )
     if class_num is not None:
         fault = fault.when(label.isNull(), "misnamed").when(~label.between(1, class_num), "bad_label")

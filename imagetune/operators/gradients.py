@@ -212,9 +212,8 @@ def combine_parts(parts: DataFrame, ways: int, dtype: np.dtype) -> DataFrame:
     def add_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _rows_of([add_parts((part for rows in batches for part in parts_in(rows)), dtype)])
 
-    return parts.withColumn("task", F.col("task") % ways).groupBy(*SHARD_KEY, "task").applyInArrow(
-        add_group, PART_SCHEMA
-    )
+    salted = parts.withColumn("task", F.col("task") % ways)
+    return salted.groupBy(*SHARD_KEY, "task").applyInArrow(add_group, PART_SCHEMA)
 
 
 def batch_gradient(images: DataFrame, model: Model) -> DataFrame:

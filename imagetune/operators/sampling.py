@@ -157,6 +157,5 @@ def assign_batches(
         "batch_id": quotient(position, batch_size),
         "pos": (position % batch_size).cast("int"),
     }
-    return _shuffled(rows, id_column, seed, epoch, groups).where(position >= 0).withColumns(places).drop(
-        "position", "_size"
-    )
+    remaining = _shuffled(rows, id_column, seed, epoch, groups).where(position >= 0)
+    return remaining.withColumns(places).drop("position", "_size")

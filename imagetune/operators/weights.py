@@ -103,10 +103,8 @@ def transfer_weights(target: DataFrame, pretrained: DataFrame, match_all: bool =
         raise ValueError(f"Layers without a match: {list(kept)} in the model, {list(unused)} in the source")
     log.info("Transferred %d layers; without a match in the model: %s, in the source: %s", len(shared), kept, unused)
 
-    chosen = F.when(F.col("origin") == "kept", F.col("layer").isin(list(kept))).otherwise(
-        F.col("layer").isin(list(shared))
-    )
-    return Transfer(both.where(chosen), shared, kept, unused)
+    origin_of_layer = F.when(F.col("layer").isin(*kept), "kept").when(F.col("layer").isin(*shared), "pretrained")
+    return Transfer(both.where(F.col("origin") == origin_of_layer), shared, kept, unused)
 
 
 def describe_weights(weights: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ _shipping = threading.Lock()
 
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    return max(1, spark.sparkContext.defaultParallelism // int(spark.conf.get("spark.task.cpus", "1")))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,20 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 FileSource = DataFrame | str
 
 
+def _base(location: str) -> str:
+    """The folder that a location names, or the last one before the first wildcard of a pattern."""
+    return re.split(r"/[^/]*[*?\[{]", location, maxsplit=1)[0].rstrip("/")
+
+
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file under ``root``, at any depth, with its path relative to the root.
 
-    Empty files are skipped, as is everything whose name or folder starts with a dot or an underscore.
+    ``root`` may be a pattern such as ``store/*/train``; paths are then relative to ``store``. Empty files
+    are skipped, as is everything whose name or folder starts with a dot or an underscore.
     """
-    root = storage.qualified(spark, root).rstrip("/")
+    root = storage.qualified(spark, root)
     files = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(root)
-    relative = F.substr("path", F.lit(len(root) + 2)).alias("path")
+    relative = F.substr("path", F.lit(len(_base(root)) + 2)).alias("path")
     files = files.select(relative, F.col("modificationTime").alias("modified_at"), "length", "content")
     return files.where(~paths.is_hidden(F.col("path")))
 
@@ -37,8 +45,9 @@ def read_files(spark: SparkSession, source: FileSource) -> DataFrame:
         return source
     root = storage.qualified(spark, source)
     parent, name = root.rsplit("/", 1)
-    if name in paths.SPLITS and not storage.exists(spark, root):
+    if name in paths.SPLITS and not storage.has_match(spark, root):
         return splits.read_split(spark, parent, FILE_SCHEMA, name)
     if root.endswith(".parquet") or storage.has_match(spark, f"{root}/part-*.parquet"):
         return tables.drop_repeats(spark.read.schema(FILE_SCHEMA).parquet(root), "path")
-    return scan_files(spark, root).withColumn("path", F.concat(F.lit(f"{name.lstrip('._') or 'root'}/"), "path"))
+    top = _base(root).rsplit("/", 1)[-1].lstrip("._") or "root"
+    return scan_files(spark, root).withColumn("path", F.concat(F.lit(f"{top}/"), "path"))

@@ -25,6 +25,9 @@ TASK_CACHE_BYTES = 64 << 20
 _CACHE_BLOCK_BYTES = 256 << 10
 _ROW_OVERHEAD_BYTES = 200
 
+# From this many images on, a batch's gradient is steady enough to end an epoch with.
+_STEADY_BATCH = 48
+
 # Scanning a table this many times is still cheaper than shuffling, writing and reading it once.
 MAX_SCANS_PER_EPOCH = 8
 
@@ -40,7 +43,8 @@ class PerEpoch:
     """A batch size that grows with the data: the smallest multiple of 16 that needs at most so many ``batches``.
 
     A very short last batch makes a noisy update that can undo a whole epoch. With a ``fallback``, the number
-    of batches moves towards it until the last one is at least half full, if any size on the way does that.
+    of batches moves towards it until the last one is half full or large enough, if any size on the way
+    does that.
     """
 
     batches: int
@@ -53,7 +57,8 @@ class PerEpoch:
             for count in (self.batches, self.fallback or self.batches)
         )
         step = DEFAULT_BATCH_SIZE if last >= first else -DEFAULT_BATCH_SIZE
-        return next((size for size in range(first, last + step, step) if not 0 < images % size < size / 2), first)
+        sizes = range(first, last + step, step)
+        return next((size for size in sizes if not 0 < images % size < min(size / 2, _STEADY_BATCH)), first)
 
 
 @dataclass(frozen=True)

@@ -31,6 +31,11 @@ def test_a_tree_is_read_with_its_names_as_they_are(spark, tmp_path):
     assert {row.path for row in read_files(spark, root).collect()} == {f"my pictures+/{path}" for path in visible}
 
 
+def test_a_pattern_picks_folders_at_any_place_in_a_tree(spark, tmp_path):
+    root = pictures.write_tree(tmp_path / "store", dict.fromkeys(["a/train/1", "b/train/c/2", "b/test/3"], b"x"))
+    assert_rows(read_files(spark, f"{root}/*/train").select("path"), [("store/a/train/1",), ("store/b/train/c/2",)])
+
+
 def test_lossless_formats_are_decoded_exactly_whatever_their_name(spark):
     grey_alpha = pictures.noise(3, 2, 2)
     originals = {f"{channels}.jpg": pictures.noise(5, 7, channels) for channels in (1, 3, 4)}

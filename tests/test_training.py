@@ -158,6 +158,24 @@ def test_failed_tasks_are_retried_without_changing_the_result(spark, images, out
     assert_arrays(finished.model.weights.arrays, expected_updates(model, 12, [1])[-1].weights)
 
 
+def test_training_survives_losing_all_that_an_executor_held(spark, images, outputs, monkeypatch):
+    context, working = spark.sparkContext._jsc, steps.step_held
+    environment, lost_caches = context.sc().env(), []
+
+    def lose_everything_first(runs, batch):
+        for cached in context.getPersistentRDDs():
+            lost_caches.append(cached)
+            environment.blockManager().master().removeRdd(cached, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return working(runs, batch)
+
+    monkeypatch.setattr(steps, "step_held", lose_everything_first)
+    model = pictures.random_model(pictures.small_network())
+    finished = train(images, Run("run", model, Optimiser(SGD)), Schedule(10, max_epoch=2), outputs)
+    assert_arrays(finished.model.weights.arrays, expected_updates(model, 10, [1, 2])[-1].weights)
+    assert lost_caches and not context.getPersistentRDDs()
+
+
 def test_runs_trained_together_do_not_affect_each_other(spark, images, outputs):
     model = pictures.random_model(pictures.small_network())
     runs = [Run("calm", model, Optimiser(SGD)), Run("wild", model, Optimiser(Sgd(learning_rate=1e200)))]
