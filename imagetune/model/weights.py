@@ -57,8 +57,9 @@ def chunk_rows(name: ParameterName, shape: tuple[int, ...], values: np.ndarray,
 
 
 def write_values(table: DataFrame, path: str) -> None:
-    """Weights neither repeat nor compress, so the writer is spared from trying."""
-    table.write.options(**{"parquet.enable.dictionary": "false", "compression": "none"}).parquet(path)
+    """Weights neither repeat nor compress, so the writer does not try. Small row groups keep its buffers small."""
+    options = {"parquet.enable.dictionary": False, "compression": "none", "parquet.block.size": 16 << 20}
+    table.write.options(**options).parquet(path)
 
 
 @dataclass(frozen=True, eq=False)

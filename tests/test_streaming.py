@@ -32,11 +32,13 @@ class Feed:
         self.spark, self.folder, self.job, self.tables = spark, folder, job, tables
         self.target = str(folder / "target")
 
-    def deliver(self, *rows_of_tables, crash=False):
+    def land(self, *rows_of_tables):
         for table, rows in zip(self.tables, rows_of_tables):
-            session.small_table(self.spark, rows, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(
-                f"{self.folder}/{table}"
-            )
+            delivery = session.small_table(self.spark, rows, SCHEMAS[table]).coalesce(1)
+            delivery.write.mode("append").parquet(f"{self.folder}/{table}")
+
+    def deliver(self, *rows_of_tables, crash=False):
+        self.land(*rows_of_tables)
         self._run()
         if crash:
             commits = self.folder / "target" / "progress" / "commits"
@@ -110,6 +112,22 @@ def test_a_late_older_row_never_overwrites_a_newer_one(spark, feed):
     )
 
 
+def test_a_running_job_works_off_its_backlog_in_deliveries_and_picks_up_new_files(spark, feed):
+    log = feed(monitoring.upsert_metrics, "run_scalars")
+    log.land([loss(1, 1.0, 0)])
+    log.land([loss(2, 2.0, 1)])
+    stream = running.arrivals(spark, f"{log.folder}/run_scalars", "run_scalars", delivery_bytes=1)
+    query = monitoring.upsert_metrics(stream, log.target, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        log.land([loss(1, 3.0, 2)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [1, 1, 1]
+    assert_rows(monitoring.points_table(log.target).read(spark).select("iteration", "value"), [(1, 3.0), (2, 2.0)])
+
+
 def test_late_rows_count_in_their_own_utc_hour(spark, feed):
     log = feed(monitoring.hourly_loss, "run_scalars")
     log.deliver([loss(1, 0.0, 0), loss(2, math.nan, 59), loss(3, None, 60), loss(9, 1.0, 90_000)])
