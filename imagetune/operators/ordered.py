@@ -24,8 +24,12 @@ class Total(NamedTuple):
     merge: Callable[[Column, Column], Column]
 
 
+def total(value: Column) -> Total:
+    return Total(value, F.sum, lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later))
+
+
 def count() -> Total:
-    return Total(F.lit(1), F.sum, lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later))
+    return total(F.lit(1))
 
 
 def least(value: Column) -> Total:

@@ -11,6 +11,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -129,6 +130,14 @@ class ScratchFolder:
         self.remove()
 
 
+@contextmanager
+def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Compute the rows once, for use inside the block only."""
+    with ScratchFolder(rows.sparkSession, purpose) as folder:
+        write_table(rows, folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     shared_root(rows.sparkSession)
