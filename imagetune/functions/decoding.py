@@ -39,7 +39,10 @@ def picture_format(content: Column) -> Column:
 
 
 def decode(spark: SparkSession, content: Column) -> Column:
-    """``struct<height, width, nchannels, data>``, or null unless the content is a whole picture."""
+    """``struct<height, width, nchannels, data>``, or null unless the content is a whole picture.
+
+    ``data`` is null if the pixels take more than the 2 GB that a row can hold.
+    """
     _register(spark)
     found = picture_format(content)
     complete = (found != "png") | F.contains(content, F.lit(PNG_END))

@@ -38,7 +38,8 @@ def inspect_files(files: DataFrame, class_num: int | None = DEFAULT_CLASS_NUM, o
 
     The verdict is the first that applies of ``hidden``, ``unread``, ``empty``, ``misnamed``, ``bad_label``
     and ``undecodable``, or else ``ok``. Names are not judged if ``class_num`` is None. A visible file that
-    is not ``ok`` stops the job, unless ``on_error="quarantine"`` leaves it to be set aside.
+    is not ``ok`` stops the job, unless ``on_error="quarantine"`` leaves it to be set aside. A whole picture
+    that is too large for a row always stops it.
     """
     path, content, label = F.col("path"), F.col("content"), F.col("label")
     fault = (
@@ -51,7 +52,9 @@ def inspect_files(files: DataFrame, class_num: int | None = DEFAULT_CLASS_NUM, o
     verdict, decoded = F.col("verdict"), F.col("_decoded")
     # A generator keeps Catalyst from copying the decoder into every filter that depends on its result.
     once = F.explode(F.array(decoding.decode(files.sparkSession, F.when(verdict.isNull(), content))))
-    final = F.coalesce(verdict, F.when(decoded.isNull(), "undecodable").otherwise(OK))
+    too_large = failure("Too large for a row, at", decoded["width"], "by", decoded["height"], "pixels:", path)
+    outcome = F.when(decoded.isNull(), "undecodable").when(decoded["data"].isNull(), too_large).otherwise(OK)
+    final = F.coalesce(verdict, outcome)
     if should_fail(on_error, "quarantine"):
         final = F.when(final.isin(OK, *INVISIBLE), final).otherwise(failure("Cannot use", final, "file", path))
     inspected = named.select("*", once.alias("_decoded"))
