@@ -111,9 +111,10 @@ def max_pool(maps: np.ndarray, kernel: int, stride: int) -> np.ndarray:
 def max_pool_gradient(maps: np.ndarray, pooled: np.ndarray, delta: np.ndarray, kernel: int, stride: int) -> np.ndarray:
     """Each window's gradient goes to its first maximum in row order.
 
-    Values that differ only by rounding are tied, or the order in which they were summed would pick the winner.
+    In double precision, values that differ only by rounding are tied, or the order in which they were summed would
+    pick the winner. Single precision is too coarse to tell rounding from a real difference, and compares exactly.
     """
-    tied_from = pooled - np.abs(pooled) * np.finfo(maps.dtype).eps ** 0.75
+    tied_from = pooled - np.abs(pooled) * np.finfo(np.float64).eps ** 0.75 if maps.dtype == np.float64 else pooled
     result = np.zeros_like(maps)
     unclaimed = delta.copy()
     for cells, outputs in _pool_taps(maps.shape[1], kernel, stride):
