@@ -51,6 +51,11 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the rows' size; for a scan, that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Compute narrow rows once and measure them; they are marked for broadcast only if they are small."""
     fixed = storage.cut_lineage(rows)
@@ -70,7 +75,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings inside the block and put the caller's back after it."""
+    """Apply session settings inside the block and put the caller's back after it. Not for background threads."""
     before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
@@ -94,6 +99,13 @@ class Background(ThreadPoolExecutor):
     def submit(self, work: Callable, /, *arguments) -> Future:
         return super().submit(inheritable_thread_target(self._spark)(work), *arguments)
 
+    def ahead_of(self, items: Iterator) -> Iterator:
+        """The items, none of them None, each computed while the one before it is in use."""
+        upcoming = self.submit(next, items, None)
+        while (item := upcoming.result()) is not None:
+            upcoming = self.submit(next, items, None)
+            yield item
+
 
 def share_archive(spark: SparkSession, name: str, files: Mapping[str, bytes]) -> str:
     """Zip the files into the shared folder and return the archive's URI."""

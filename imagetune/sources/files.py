@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,17 @@ from imagetune.sources import splits, storage, tables
 
 FILE_SCHEMA = "path string, modified_at timestamp, length long, content binary"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+FORMATS = ("auto", "table", "tree")
 
-FileSource = DataFrame | str
+
+class Location(NamedTuple):
+    """A path that holds a ``table`` of files or a ``tree`` of them. ``auto`` judges by the first file found."""
+
+    path: str
+    format: str = "auto"
+
+
+FileSource = DataFrame | Location | str
 
 
 def _base(location: str) -> str:
@@ -37,17 +47,27 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
 def read_files(spark: SparkSession, source: FileSource) -> DataFrame:
     """The files that a job is pointed at, one row per path.
 
-    ``source`` is a folder tree of pictures, a Parquet table of files, ``<store>/<split>`` for one split of a
-    split store, or a DataFrame with ``path`` and ``content`` that has each path once. Paths in a tree start
-    with its folder's name. Prefer a table beyond a few million files, since a tree is listed file by file.
+    ``source`` is a folder tree of pictures, a Parquet table of files, which may be partitioned, ``<store>/<split>``
+    for one split of a split store, or a DataFrame with ``path`` and ``content`` that has each path once. Paths in
+    a tree start with its folder's name. Prefer a table beyond a few million files, since a tree is listed file by
+    file.
     """
     if isinstance(source, DataFrame):
         return source
-    root = storage.qualified(spark, source)
+    path, stated = Location(source) if isinstance(source, str) else source
+    if stated not in FORMATS:
+        raise ValueError(f"The format must be one of {FORMATS}, not {stated!r}")
+    root = storage.qualified(spark, path)
     parent, name = root.rsplit("/", 1)
     if name in paths.SPLITS and not storage.has_match(spark, root):
         return splits.read_split(spark, parent, FILE_SCHEMA, name)
-    if root.endswith(".parquet") or storage.has_match(spark, f"{root}/part-*.parquet"):
-        return tables.drop_repeats(spark.read.schema(FILE_SCHEMA).parquet(root), "path")
+    if stated == "table" or stated == "auto" and (storage.first_file(spark, root) or root).endswith(".parquet"):
+        return _read_file_table(spark, root)
     top = _base(root).rsplit("/", 1)[-1].lstrip("._") or "root"
     return scan_files(spark, root).withColumn("path", F.concat(F.lit(f"{top}/"), "path"))
+
+
+def _read_file_table(spark: SparkSession, root: str) -> DataFrame:
+    if missing := {"path", "content"} - set(spark.read.parquet(root, recursiveFileLookup=True).columns):
+        raise ValueError(f"The table {root} lacks {sorted(missing)}; if it is a folder tree, give the format 'tree'")
+    return tables.drop_repeats(spark.read.schema(FILE_SCHEMA).parquet(root, recursiveFileLookup=True), "path")

@@ -65,6 +65,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def first_file(spark: SparkSession, pattern: str) -> str | None:
+    """Some visible file at any depth under a path or glob pattern, found without listing the others."""
+    system, location = _locate(spark, pattern)
+
+    def files_under(status) -> Iterator[str]:
+        if status.isFile():
+            yield status.getPath().toString()
+            return
+        entries = system.listStatusIterator(status.getPath())
+        while entries.hasNext():
+            if not (entry := entries.next()).getPath().getName().startswith((".", "_")):
+                yield from files_under(entry)
+
+    return next((path for status in system.globStatus(location) or () for path in files_under(status)), None)
+
+
 def bytes_under(spark: SparkSession, folder: str) -> int:
     system, location = _locate(spark, folder)
     return system.getContentSummary(location).getLength()
@@ -152,7 +168,11 @@ def _versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
 def next_version(spark: SparkSession, folder: str, note: str = "") -> str:
     """The path for a version after all that were begun in the folder, finished or not."""
     number = max((number for number, _ in _versions(spark, folder)), default=0) + 1
-    return f"{folder}/v{number:06d}" + (f"-{note}" if note else "")
+    return version_path(folder, number) + (f"-{note}" if note else "")
+
+
+def version_path(folder: str, number: int) -> str:
+    return f"{folder}/v{number:06d}"
 
 
 def version_number(path: str) -> int:

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from imagetune import session
 from imagetune.functions.pixels import IMAGE_TYPE
+from imagetune.sources import storage
+
+# The Bloom filter of repeated keys has this many words of 64 bits, which bounds its broadcast at 32 MB.
+FILTER_WORDS = 1 << 21
+_SMALL_TABLE_BYTES = 64 << 20
 
 _CHUNK_COLUMNS = "kind string, layer string, param string, shape array<int>, chunk int, vals array<float>"
 SGD_COLUMNS = (
@@ -23,6 +28,7 @@ SCHEMAS = {
     ),
     "saved_models": f"model string, network string, epoch int, iteration long, {SGD_COLUMNS}",
     "saved_weights": f"model string, {_CHUNK_COLUMNS}",
+    "weight_files": "path string, length long, content binary",
     "training_runs": (
         "run_id long, app_name string, started_at timestamp, model_name string, class_num int, batch_size int, "
         f"max_epoch int, {SGD_COLUMNS}, checkpoint_every int"
@@ -45,18 +51,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def drop_repeats(scan: DataFrame, key: str) -> DataFrame:
     """One row per key of a filtered Parquet scan whose rows are wide, spread over all cores.
 
-    Rows with one key must be copies. A large table is not shuffled for this if it can be avoided: the
-    key column alone tells which rows to skip. If too many keys repeat, Spark collapses the copies in
-    each task and shuffles the rest.
+    Rows with one key must be copies. The key column alone tells which keys repeat. If they are few, their later
+    rows are skipped where they are read. If they are many, only the rows that a Bloom filter of those keys lets
+    through are shuffled. A table of a few megabytes is simply dealt out by key.
     """
-    cores, splits = session.cores(scan.sparkSession), scan.rdd.getNumPartitions()
-    if splits > cores:
-        repeated, small = session.broadcast_if_small(_first_of_repeated(scan, key))
-        if small:
-            marked = scan.withColumn("_place", _place()).join(repeated, key, "left")
-            return marked.where(F.col("_first").isNull() | (F.col("_first") == F.col("_place"))).select(scan.columns)
-    distinct = scan.dropDuplicates([key])
-    return distinct.repartition(cores) if splits < cores else distinct
+    cores = session.cores(scan.sparkSession)
+    if session.estimated_bytes(scan) <= _SMALL_TABLE_BYTES and scan.rdd.getNumPartitions() <= cores:
+        return scan.repartition(cores, key).dropDuplicates([key])
+    repeated, small = session.broadcast_if_small(_first_of_repeated(scan, key))
+    if small:
+        marked = scan.withColumn("_place", _place()).join(repeated, key, "left")
+        return marked.where(F.col("_first").isNull() | (F.col("_first") == F.col("_place"))).select(scan.columns)
+
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)).alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({salt}, `{key}`))" for salt in range(3)))
+    bloom = storage.cut_lineage(repeated.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    marked = scan.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    may_repeat = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    single, suspect = (marked.where(condition).select(scan.columns) for condition in (~may_repeat, may_repeat))
+    return single.union(suspect.dropDuplicates([key]))
 
 
 def _place() -> Column:
