@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def judge_files(files: DataFrame, model: Model, batch_size: int | None = None, on_error: str = "fail") -> DataFrame:
     """Every file with its ``verdict`` and, if it is usable, how the model did on it. A diverged model fails."""
-    inspected = inspect_files(files, model.network.class_num, on_error)
+    inspected = inspect_files(inference.spread_for(files, model.network), model.network.class_num, on_error)
     judged = metrics.judge(inference.apply_model(inspected, model, batch_size=batch_size), on_error="reject")
     unscored = (F.col("verdict") == quarantine.OK) & ~F.col("usable")
     complaint = failure("The model's scores are not finite for", F.col("path"))
@@ -64,7 +64,8 @@ def predict_folder(spark: SparkSession, source: FileSource, model: Model, model_
     Each model has its own table in ``target``, so a rerun replaces that model's rows and no others.
     Files that are not pictures are quarantined beside them.
     """
-    inspected = inspect_files(read_files(spark, source), class_num=None, on_error="quarantine")
+    files = inference.spread_for(read_files(spark, source), model.network)
+    inspected = inspect_files(files, class_num=None, on_error="quarantine")
     predictions = inference.classify(inspected, model).select(
         F.lit(model_name).alias("model"), "path", "label", "prediction", "confidence", "verdict", "content"
     )

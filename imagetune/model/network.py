@@ -129,6 +129,11 @@ class Network:
             if layer.parameter_shapes
         )
 
+    @property
+    def is_costly(self) -> bool:
+        """Whether moving a picture to another machine costs nothing beside passing it through the network."""
+        return self.multiply_adds > 10_000 * self.input_values
+
     def up_to(self, layer_name: str) -> Network:
         """The layers up to and including the named one."""
         names = [layer.name for layer in self.layers]

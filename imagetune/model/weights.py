@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from imagetune import session
 from imagetune.functions import arrow
+from imagetune.functions.numbers import quotient
 from imagetune.model.network import Network, ParameterName
+from imagetune.operators import ordered
 from imagetune.sources import storage
 
 CHUNK_VALUES = 4096
@@ -37,6 +39,9 @@ WEIGHT_COLUMNS = ("layer", "param", "shape", "chunk", "vals")
 
 Shapes = Mapping[ParameterName, tuple[int, ...]]
 
+# The stored weights that this Python worker keeps for its next task: at most one table, by path and column.
+_kept_in_worker: dict[tuple[str, str], dict[ParameterName, np.ndarray]] = {}
+
 
 def weights_schema(precision: str) -> str:
     return f"layer string, param string, shape array<int>, chunk int, vals array<{precision}>"
@@ -73,7 +78,7 @@ class HeldWeights:
         rows = pa.Table.from_batches(chunk_rows(name, values.shape, values) for name, values in self.arrays.items())
         return spark.createDataFrame(rows.combine_chunks(), weights_schema(self.precision)).coalesce(1)
 
-    def share(self, spark: SparkSession) -> HeldWeights | Broadcast:
+    def share(self, spark: SparkSession, lasting: bool = False) -> HeldWeights | Broadcast:
         """A handle whose ``value`` gives the arrays inside a task. Tiny weights travel with the task itself."""
         if sum(values.nbytes for values in self.arrays.values()) <= _IN_TASK_LIMIT_BYTES:
             return self
@@ -95,6 +100,7 @@ class StoredWeights:
     shapes: Shapes
     precision: str
     column: str = "weights"
+    lasting: bool = False
 
     def packed(self, spark: SparkSession) -> DataFrame:
         """``layer``, ``param``, ``chunk`` and the chunk's bytes as ``data``."""
@@ -115,12 +121,21 @@ class StoredWeights:
         session.ship_package(spark)
         return self.packed(spark).mapInArrow(unpack, weights_schema(self.precision))
 
-    def share(self, spark: SparkSession) -> StoredWeights:
-        """A handle whose ``value`` gives the arrays inside a task."""
-        return self
+    def share(self, spark: SparkSession, lasting: bool = False) -> StoredWeights:
+        """A handle whose ``value`` gives the arrays inside a task. A worker reads ``lasting`` weights only once."""
+        return replace(self, lasting=lasting)
 
     @property
     def value(self) -> dict[ParameterName, np.ndarray]:
+        arrays = _kept_in_worker.get((self.path, self.column))
+        if arrays is None:
+            _kept_in_worker.clear()
+            arrays = self._arrays()
+        if self.lasting:
+            _kept_in_worker[self.path, self.column] = arrays
+        return arrays
+
+    def _arrays(self) -> dict[ParameterName, np.ndarray]:
         flat = {name: np.empty(math.prod(shape), DTYPES[self.precision]) for name, shape in self.shapes.items()}
         missing_bytes = sum(values.nbytes for values in flat.values())
         for rows in self._read_in_task():
@@ -161,7 +176,7 @@ def pack(chunks: pa.ListArray) -> pa.BinaryArray:
 def load_weights(network: Network, table: DataFrame, precision: str = "float") -> Weights:
     """The values that a table holds for a network's layers. Fails unless every parameter is there in full.
 
-    Weights too large to broadcast must come in chunks of ``CHUNK_VALUES``.
+    Chunks may have any sizes.
     """
     if precision not in DTYPES:
         raise ValueError(f"The precision must be one of {sorted(DTYPES)}, not {precision!r}")
@@ -184,12 +199,37 @@ def _store(network: Network, table: DataFrame, precision: str) -> StoredWeights:
     data = arrow.map_column(pack_all, "binary", F.col("vals"))
     packed = table.select("layer", "param", "shape", "chunk", F.size("vals").alias("size"), data.alias("weights"))
     write_values(packed, path)
-    sizes = spark.read.schema(packed.schema).parquet(path).drop("weights").toArrow()
-    _check_fit(network, zip(*(column.to_pylist() for column in sizes.columns)), CHUNK_VALUES)
+    written = spark.read.schema(packed.schema).parquet(path)
+    _refuse_excess(network, written.select("size"))
+    sizes = written.drop("weights").toArrow()
+    if not _check_fit(network, zip(*(column.to_pylist() for column in sizes.columns))):
+        path = storage.new_folder(spark, "weights")
+        write_values(_rechunked(written, DTYPES[precision].itemsize), path)
     return StoredWeights(path, network.parameters, precision)
 
 
+def _rechunked(packed: DataFrame, value_bytes: int) -> DataFrame:
+    """Packed chunks of any sizes, cut and joined into chunks of ``CHUNK_VALUES``."""
+    size, chunk, end = F.col("size"), F.col("chunk"), F.col("end")
+    placed = ordered.running(packed.where(size > 0), ["layer", "param"], chunk, ["chunk"], end=ordered.total(size))
+    covered = F.sequence(quotient(end - size, CHUNK_VALUES), quotient(end - 1, CHUNK_VALUES))
+    first, stop = F.greatest(end - size, chunk * CHUNK_VALUES), F.least(end, (chunk + 1) * CHUNK_VALUES)
+    data = F.substring("weights", (first - end + size) * value_bytes + 1, (stop - first) * value_bytes)
+    pieces = F.sort_array(F.collect_list(F.struct(first, data.alias("data"))))["data"]
+    joined = F.aggregate(pieces, F.lit(b""), lambda before, piece: F.concat(before, piece)).alias("weights")
+    cut = placed.withColumn("chunk", F.explode(covered))
+    return cut.groupBy("layer", "param", chunk.cast("int").alias("chunk")).agg(joined)
+
+
+def _refuse_excess(network: Network, sizes: DataFrame) -> None:
+    """Count in Spark first, so that what is then fetched is bounded by the network."""
+    values = sizes.agg(F.sum(F.greatest("size", F.lit(1)))).first()[0] or 0
+    if values > network.n_values:
+        raise ValueError(f"Some chunks are missing, incomplete or repeated: {values} values for {network.n_values}")
+
+
 def _collect(network: Network, table: DataFrame, precision: str) -> HeldWeights:
+    _refuse_excess(network, table.select(F.size("vals").alias("size")))
     rows = table.toArrow().sort_by("chunk")
     layers, params, shapes, chunks = (column.to_pylist() for column in rows.columns[:4])
     _check_fit(network, zip(layers, params, shapes, chunks, pc.list_value_length(rows["vals"]).to_pylist()))
@@ -200,9 +240,9 @@ def _collect(network: Network, table: DataFrame, precision: str) -> HeldWeights:
     return HeldWeights(arrays, precision)
 
 
-def _check_fit(network: Network, chunks: Iterable[tuple], chunk_values: int | None = None) -> None:
-    """Check (layer, param, shape, chunk, size) tuples against the network, and against a chunk size if given."""
-    sizes = {name: [] for name in network.parameters}
+def _check_fit(network: Network, chunks: Iterable[tuple]) -> bool:
+    """Check (layer, param, shape, chunk, size) tuples against the network. Tells if they are cut as usual."""
+    sizes, usual = {name: [] for name in network.parameters}, True
     for layer, param, shape, chunk, size in chunks:
         wanted = network.parameters.get((layer, param))
         if tuple(shape) != wanted:
@@ -213,8 +253,8 @@ def _check_fit(network: Network, chunks: Iterable[tuple], chunk_values: int | No
         numbers, lengths = [chunk for chunk, _ in found], [size for _, size in found]
         if numbers != list(range(len(found))) or sum(lengths) != math.prod(shape):
             raise ValueError(f"{layer} {param} is missing, incomplete or repeated; it needs {math.prod(shape)} values")
-        if chunk_values and (set(lengths[:-1]) - {chunk_values} or lengths[-1] > chunk_values):
-            raise ValueError(f"{layer} {param} must be stored in chunks of {chunk_values} values")
+        usual &= set(lengths[:-1]) <= {CHUNK_VALUES} and 0 < lengths[-1] <= CHUNK_VALUES
+    return usual
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,8 @@ from imagetune.operators import inference, metrics, sampling
 
 def judge_images(images: DataFrame, model: Model, batch_size: int | None = None) -> DataFrame:
     """Replace ``image`` by the model's prediction and confidence, and the label's rank and loss."""
-    return metrics.judge(inference.apply_model(images, model, batch_size=batch_size))
+    spread = inference.spread_for(images, model.network)
+    return metrics.judge(inference.apply_model(spread, model, batch_size=batch_size))
 
 
 def evaluate(images: DataFrame, model: Model, by: Sequence[str] = (), batch_size: int | None = None) -> DataFrame:
@@ -26,7 +27,9 @@ def evaluate(images: DataFrame, model: Model, by: Sequence[str] = (), batch_size
 
 def evaluate_each(images: DataFrame, models: dict[str, Model]) -> DataFrame:
     """The totals of every ``model``, also without images. A diverged model's images count as rejected."""
-    judged = metrics.judge(inference.apply_each(images.select("image", "label"), models), on_error="reject")
+    costliest = max((model.network for model in models.values()), key=lambda network: network.multiply_adds)
+    spread = inference.spread_for(images.select("image", "label"), costliest)
+    judged = metrics.judge(inference.apply_each(spread, models), on_error="reject")
     names = session.small_table(images.sparkSession, [(name,) for name in models], "model string")
     measured = names.join(metrics.totals(judged, ["model"]), "model", "left")
     return measured.fillna(0, ["total", "rejected", "top1_correct", "top5_correct"])

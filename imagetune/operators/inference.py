@@ -33,7 +33,9 @@ def group_size(networks: Sequence[Network]) -> int:
 
 
 def spread_for(images: DataFrame, network: Network) -> DataFrame:
-    """Deal images out by the work they cause, since file sizes say little about that for a large network."""
+    """Deal pictures out by the work they cause, if the network is so costly that file sizes say little about it."""
+    if not network.is_costly:
+        return images
     cores = session.cores(images.sparkSession)
     waves = max(1, math.ceil(images.count() * network.multiply_adds / (_TASK_MULTIPLY_ADDS * cores)))
     return images.repartition(waves * cores)
@@ -46,7 +48,7 @@ def model_outputs(
 
     ``batch_size`` is the number of pictures that a task passes through a network at once.
     """
-    applied = [(model.network, model.weights.share(spark), model.dtype) for model in models]
+    applied = [(model.network, model.weights.share(spark, lasting=True), model.dtype) for model in models]
     rows = batch_size or group_size([model.network for model in models])
 
     def apply_models(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -105,7 +107,7 @@ def unit_activity(images: DataFrame, model: Model) -> DataFrame:
     Each task sums over its own pictures, so only one row per unit and task is shuffled.
     """
     spark, network, dtype = images.sparkSession, model.network, model.dtype
-    shared, rows = model.weights.share(spark), group_size([network])
+    shared, rows = model.weights.share(spark, lasting=True), group_size([network])
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays, totals = None, {}
