@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imagetune.functions import paths
+from imagetune.functions import paths, pixels
 from imagetune.functions.pixels import CHANNEL_DEVIATIONS, CHANNEL_MEANS
 from imagetune.functions.randomness import DEFAULT_SEED
 from imagetune.model.network import DEFAULT_CLASS_NUM, DEFAULT_IMAGE_SIZE, Network
@@ -63,14 +63,19 @@ def load_dataset(
 ) -> DataFrame:
     """Labelled files as ``path``, ``label`` and a resized, normalised ``tensor``.
 
-    Unusable files stop the job unless there is a ``quarantine_folder``. Tensors are many times larger than
-    their files, so they are computed when the result is used and not stored.
+    Unusable files stop the job unless there is a ``quarantine_folder``. One pass then stores them there, beside the
+    usable pictures at their own size or at ``size``, whichever is smaller, so no file is decoded twice. Tensors
+    are many times larger than that, and are computed when the result is used.
     """
     inspected = inspect_files(read_files(spark, source), class_num, "quarantine" if quarantine_folder else "fail")
-    usable = F.col("verdict") == quarantine.OK
     if quarantine_folder:
-        quarantine.store(inspected.where(~usable).select("path", "verdict", "content"), quarantine_folder)
-    return network_inputs(inspected.where(usable).select("path", "label", "image"), size, mean, deviation)
+        image, is_larger = F.col("image"), F.length("image.data") > 3 * size * size
+        smaller = F.coalesce(pixels.resized(F.when(is_larger, image), size), image).alias("image")
+        rows = inspected.select("path", "label", smaller, "verdict", "content")
+        usable = quarantine.accepted(quarantine.store(rows, quarantine_folder, row_bytes=3 * size * size))
+    else:
+        usable = inspected.where(F.col("verdict") == quarantine.OK)
+    return network_inputs(usable.select("path", "label", "image"), size, mean, deviation)
 
 
 def ingest_folders(

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from imagetune import session
 from imagetune.functions.numbers import finite_values, is_finite, sum_of_squares
 from imagetune.operators import history, ordered
 from imagetune.operators.runs import with_defaults
@@ -74,11 +75,16 @@ def load_latest(records: DataFrame, chunks: DataFrame, kinds: Sequence[str] = (M
     """Each run's latest checkpoint with a whole model, with one row per parameter and its chunks joined up.
 
     ``kinds`` chooses ``vals``, ``velocity`` or both; a velocity that is not whole is null. A row is as large
-    as its parameter, which the network bounds.
+    as its parameter, which the network bounds. The values of other checkpoints are left behind at the scan,
+    unless there are so many runs, over a million, that the list of chosen ones cannot be broadcast.
     """
     newest = F.max(F.struct(*AGE_ORDER, "has_velocity")).alias("newest")
     latest = whole_checkpoints(records, chunks).groupBy("run_id").agg(newest).select("run_id", "newest.*")
-    of_latest = distinct_chunks(chunks).where(F.col("kind").isin(*kinds)).join(latest, "checkpoint_id")
+    (latest, small), chunks = session.broadcast_if_small(latest), chunks.where(F.col("kind").isin(*kinds))
+    if small:
+        of_latest = distinct_chunks(chunks.join(latest, "checkpoint_id"))
+    else:
+        of_latest = distinct_chunks(chunks).join(latest, "checkpoint_id")
     wanted = of_latest.where((F.col("kind") == MODEL) | F.col("has_velocity"))
 
     def joined(kind: str) -> Column:

@@ -154,18 +154,21 @@ def classifier_rows(weights: DataFrame, layer: Layer) -> DataFrame:
 def parameter_histograms(weights: DataFrame, by: Sequence[str] = (), buckets: int = HISTOGRAM_BUCKETS) -> DataFrame:
     """Counts of each parameter's finite values in equal buckets between its ``lo`` and ``hi``.
 
-    The maximum belongs to the last bucket, and a constant parameter has only the first. Ranges are joined
-    back block by block, so that a large parameter is counted by many tasks.
+    The maximum belongs to the last bucket, and a constant parameter has only the first. Repeated chunks
+    count once. They do not change a range, so ranges come straight from the scan. The values are shuffled once,
+    block by block, so that a large parameter is counted by many tasks.
     """
     keys = [*by, "layer", "param"]
     block = quotient(F.col("chunk"), _BLOCK_CHUNKS).alias("block")
-    finite = weights.select(*keys, block, finite_values(F.col("vals")).alias("vals"))
+    finite = weights.select(*keys, block, "chunk", finite_values(F.col("vals")).alias("vals"))
     whole_parameter = Window.partitionBy(keys)
     ranges = finite.groupBy(*keys, "block").agg(
         F.min(F.min(F.array_min("vals"))).over(whole_parameter).cast("double").alias("lo"),
         F.max(F.max(F.array_max("vals"))).over(whole_parameter).cast("double").alias("hi"),
     )
-    values = finite.join(ranges, [*keys, "block"]).select(*keys, "lo", "hi", F.explode("vals").alias("value"))
+    blocks = finite.groupBy(*keys, "block").agg(F.collect_set(F.struct("chunk", "vals")).alias("chunks"))
+    each_value = F.explode(F.flatten("chunks.vals")).alias("value")
+    values = blocks.join(ranges, [*keys, "block"]).select(*keys, "lo", "hi", each_value)
     place = F.try_divide(buckets * (F.col("value") - F.col("lo")), F.col("hi") - F.col("lo"))
     bucket = F.least(F.lit(buckets - 1), F.zeroifnull(F.floor(place))).cast("int").alias("bucket")
     return values.groupBy(*keys, bucket).agg(

@@ -90,9 +90,8 @@ FROM ({INVENTORY_SQL})
 
 def parameter_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distribution of every parameter in every checkpoint."""
-    return weights.parameter_histograms(
-        _distinct_chunks(spark, sf_dir).where(F.col("kind") == MODEL), by=["checkpoint_id"]
-    )
+    chunks = read_table(spark, sf_dir, "checkpoint_chunks").where(F.col("kind") == MODEL)
+    return weights.parameter_histograms(chunks, by=["checkpoint_id"])
 
 
 PARAMETER_HISTOGRAMS_SQL = f"""
