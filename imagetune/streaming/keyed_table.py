@@ -30,12 +30,17 @@ class KeyedTable:
         self._precedence = list(precedence)
 
     def read(self, spark: SparkSession, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that agree with a row of ``matching``, which has some of the key columns."""
+        """The current rows: all, or those that agree with a row of ``matching``, which has the first key columns.
+
+        Rows are stored in key order, so files outside the range of ``matching`` are skipped.
+        """
         schema = f"{self._schema}, {DELETED} boolean, version long"
         stored = spark.read.schema(schema).parquet(*self._live_versions(spark))
         columns = stored.drop(DELETED, "version").columns
         if matching is not None:
-            stored = stored.join(matching, matching.columns, "left_semi")
+            first = F.col(self._keys[0])
+            in_range = first.between(*matching.agg(F.min(first), F.max(first)).first())
+            stored = stored.where(in_range).join(matching, matching.columns, "left_semi")
         values = [name for name in stored.columns if name not in self._keys]
         winner = F.max_by(F.struct(*values), F.struct(*self._precedence, "version")).alias("winner")
         current = stored.groupBy(self._keys).agg(winner).select(*self._keys, "winner.*")
@@ -48,14 +53,13 @@ class KeyedTable:
         *newer, oldest = self._live_versions(spark)
         if len(newer) >= MIN_CHANGES_TO_FOLD:
             if sum(storage.bytes_under(spark, path) for path in newer) >= storage.bytes_under(spark, oldest):
-                self._write(self.read(spark), _WHOLE)
+                self._write(self.read(spark).repartitionByRange(*self._keys), _WHOLE)
 
     def _write(self, rows: DataFrame, note: str) -> None:
         path = storage.next_version(rows.sparkSession, self._folder, note)
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        storage.write_table(
-            rows.withColumns({DELETED: deleted, "version": F.lit(storage.version_number(path)).cast("long")}), path
-        )
+        marked = rows.withColumns({DELETED: deleted, "version": F.lit(storage.version_number(path)).cast("long")})
+        storage.write_table(marked.sortWithinPartitions(self._keys), path)
 
     def _live_versions(self, spark: SparkSession) -> list[str]:
         """Newest first, back to the last whole version. Older ones are no longer read and may be expired."""

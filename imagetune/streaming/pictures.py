@@ -60,11 +60,14 @@ def read_records(spark: SparkSession, target: str) -> DataFrame:
 
 
 def classify_images(images: DataFrame, model: Model, target: str, every: str | None = None) -> StreamingQuery:
-    """Classify each arriving ``image_id`` once. An unsound image is quarantined as ``content``."""
-    new = running.first_arrivals(images.select("image_id", "image"), ["image_id"])
-    verdict = F.when(pixels.is_sound(F.col("image")), quarantine.OK).otherwise("unsound")
-    classified = classify(new.withColumns({"verdict": verdict, "content": F.col("image")}), model)
-    rows = quarantine.with_status(classified.select("image_id", "prediction", "confidence", "verdict", "content"))
+    """Keep one prediction for each arriving ``image_id``. An unsound image is quarantined as ``content``.
+
+    Pictures are classified where they are read, and repeats are dropped from the small rows that result.
+    """
+    verdict = F.when(pixels.is_sound(F.col("image")), quarantine.OK).otherwise("unsound").alias("verdict")
+    judged = quarantine.with_status(images.select("image_id", "image", verdict, F.col("image").alias("content")))
+    classified = classify(judged, model).select("image_id", "prediction", "confidence", "verdict", "content", "status")
+    rows = running.first_arrivals(classified, ["image_id"])
     sink = rows.writeStream.partitionBy("status").format("parquet").option("path", f"{target}/predictions")
     return running.start(images.sparkSession, sink, target, every)
 
