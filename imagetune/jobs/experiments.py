@@ -23,8 +23,8 @@ from imagetune.operators.evaluation import evaluate_each
 from imagetune.operators.sampling import RandomOrder
 from imagetune.sources import snapshots, splits
 from imagetune.sources.tables import SGD_COLUMNS
-from imagetune.training.batches import PerEpoch, Schedule
-from imagetune.training.head import apply_head, fit_head
+from imagetune.training.batches import Schedule
+from imagetune.training.head import MAX_FEATURES, apply_head, fit_head
 from imagetune.training.loop import train, train_together
 from imagetune.training.recording import Outputs
 from imagetune.training.steps import Run
@@ -143,9 +143,7 @@ def learning_curve(
     spark = train_images.sparkSession
     order = RandomOrder(train_images, random_key(F.col("id"), schedule.seed, "share"))
     sizes = [-(-order.total * percent // 100) for percent in percents]
-    if isinstance(schedule.batch_size, PerEpoch):
-        as_for_all = replace(schedule.batch_size, fallback=1, at_least=schedule.batch_size_for(order.total))
-        schedule = replace(schedule, batch_size=as_for_all)
+    schedule = replace(schedule, batch_size=schedule.batch_size_for(order.total))
     runs = []
     for percent, in_share in zip(percents, order.among_first(sizes)):
         runs.append(
@@ -162,7 +160,9 @@ def learning_curve(
     )
 
 
-def train_head_on_features(images: DataFrame, network: Network, pretrained: DataFrame, target: str) -> DataFrame:
+def train_head_on_features(
+    images: DataFrame, network: Network, pretrained: DataFrame, target: str, max_features: int = MAX_FEATURES
+) -> DataFrame:
     """Learn only a new last layer on split ``train``, and return the predictions for split ``test``.
 
     The pretrained layers run once per image, and their output is kept in ``<target>/features``. They are
@@ -178,7 +178,7 @@ def train_head_on_features(images: DataFrame, network: Network, pretrained: Data
         for name in ("train", "test")
     )
 
-    head = fit_head(of_train, classifier)
+    head = fit_head(of_train, classifier, max_features=max_features)
     whole = Model.from_table(network, trunk.weights.table(spark).unionByName(head.table(spark)), "double")
     snapshots.save_model(spark, whole, f"{target}/model")
     return inference.with_prediction(apply_head(of_test, classifier, head)).drop("log_probs")

@@ -25,6 +25,7 @@ DEFAULT_TEST_SIZE = 6000
 
 _BUCKETS_PER_PARTITION = 32
 _MAX_BUCKETS = 1 << 18
+_BEFORE_ALL_KEYS = " " * 32
 
 
 def _bucket(rows: DataFrame, key: Column) -> Column:
@@ -61,15 +62,34 @@ class RandomOrder:
 
     def among_first(self, sizes: Sequence[int]) -> list[Column]:
         """For each size, the condition that holds for exactly that many leading rows."""
+        return [self._key <= cut for cut in self._last_keys(sizes)]
+
+    def stretch(self, starts: Sequence[int]) -> Column:
+        """Which of the stretches that begin at these ascending positions a row lies in; -1 before the first."""
+        cuts, width = F.lit("".join(self._last_keys(starts)).encode()), len(_BEFORE_ALL_KEYS)
+        steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
+
+        def binary_search(key: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                beyond = F.substring(cuts, (passed + step - 1) * width + 1, F.lit(width)) < key
+                return F.when((passed + step <= len(starts)) & beyond, passed + step).otherwise(passed)
+
+            return F.aggregate(steps, F.lit(0), advance) - 1
+
+        return F.transform(F.array(self._key.cast("binary")), binary_search)[0]
+
+    def _last_keys(self, sizes: Sequence[int]) -> list[str]:
+        """For each size, the greatest key among that many leading rows."""
         if not all(0 <= size <= self.total for size in sizes):
             raise ValueError(f"Cannot draw {list(sizes)} rows from {self.total}")
         places = {size: self._place_of(size) for size in sizes if size}
+        buckets = ", ".join(map(str, {-1, *(bucket for bucket, _ in places.values())}))
+        wanted = ", ".join(map(str, {-1, *(rank * _MAX_BUCKETS + bucket for bucket, rank in places.values())}))
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("key"))
-        buckets = [bucket for bucket, _ in places.values()]
-        ranked = self._keys.where(F.col("bucket").isin(buckets)).withColumn("rank", rank)
-        found = ranked.where(F.col("rank").isin([rank for _, rank in places.values()])).collect()
+        ranked = self._keys.where(f"bucket IN ({buckets})").withColumn("rank", rank)
+        found = ranked.where(f"rank * {_MAX_BUCKETS}L + bucket IN ({wanted})").collect()
         cuts = {(row.bucket, row.rank): row.key for row in found}
-        return [self._key <= cuts[places[size]] if size else F.lit(False) for size in sizes]
+        return [cuts[places[size]] if size else _BEFORE_ALL_KEYS for size in sizes]
 
     def _place_of(self, rank: int) -> tuple[int, int]:
         index = int(np.searchsorted(self._starts, rank)) - 1
@@ -142,20 +162,17 @@ def assign_batches(
     seed: int = DEFAULT_SEED,
     epoch: int | Column = 1,
     groups: Sequence[str] = (),
-    skip: int = 0,
 ) -> DataFrame:
     """Shuffle rows into batches: add ``batch_id``, the place ``pos`` in it, and the group's number of ``batches``.
 
-    Only the last batch may be short. ``skip`` leaves out that many leading rows, which is how an
-    interrupted epoch is taken up again.
+    Only the last batch may be short.
     """
     if batch_size < 1:
         raise ValueError(f"The batch size must be positive, not {batch_size}")
-    position = F.col("position") - skip
+    position = F.col("position")
     places = {
-        "batches": quotient(F.col("_size") - skip + batch_size - 1, batch_size),
+        "batches": quotient(F.col("_size") + batch_size - 1, batch_size),
         "batch_id": quotient(position, batch_size),
         "pos": (position % batch_size).cast("int"),
     }
-    remaining = _shuffled(rows, id_column, seed, epoch, groups).where(position >= 0)
-    return remaining.withColumns(places).drop("position", "_size")
+    return _shuffled(rows, id_column, seed, epoch, groups).withColumns(places).drop("position", "_size")

@@ -25,7 +25,7 @@ _ALL_AT_ONCE = PerEpoch(1)
 _QUARTERS = PerEpoch(4)
 
 # Under a classifier that starts at zero, 16 updates an epoch are enough to tell the settings apart.
-_TRIAL_SCHEDULE = Schedule(PerEpoch(16, fallback=4), max_epoch=2)
+_TRIAL_SCHEDULE = Schedule(PerEpoch(16), max_epoch=2, even_ends=True)
 
 
 def _outputs(spark: SparkSession, checkpoint_every: int | str | None = None, track_norms: bool = False) -> Outputs:

@@ -17,7 +17,7 @@ from imagetune.functions.numbers import quotient
 from imagetune.functions.randomness import DEFAULT_SEED, epoch_key
 from imagetune.model.network import Network
 from imagetune.model.sgd import DEFAULT_MAX_EPOCH, Progress
-from imagetune.operators.sampling import DEFAULT_BATCH_SIZE, RandomOrder, assign_batches
+from imagetune.operators.sampling import DEFAULT_BATCH_SIZE, RandomOrder
 from imagetune.sources import storage
 
 # The pictures that one task keeps cached at a time, and one block of that cache.
@@ -25,40 +25,28 @@ TASK_CACHE_BYTES = 64 << 20
 _CACHE_BLOCK_BYTES = 256 << 10
 _ROW_OVERHEAD_BYTES = 200
 
-# From this many images on, a batch's gradient is steady enough to end an epoch with.
-_STEADY_BATCH = 48
-
 # Scanning a table this many times is still cheaper than shuffling, writing and reading it once.
 MAX_SCANS_PER_EPOCH = 8
 
 # A task with less arithmetic than this costs more to start than it saves.
 MIN_TASK_MULTIPLY_ADDS = 20_000_000
 
-# Beyond this, moving a picture costs nothing beside training on it, so batches are always dealt out evenly.
-_COSTLY_MULTIPLY_ADDS_PER_BYTE = 10_000
+# Up to this many cuts in an epoch, every task gets an exactly equal share of each batch; beyond, a random one.
+MAX_EXACT_CUTS = 8192
+
+# Every task of a costly network reads all its weights for each batch, which takes about as long as one image.
+MIN_COSTLY_TASK_IMAGES = 8
 
 
 @dataclass(frozen=True)
 class PerEpoch:
-    """A batch size that grows with the data: the smallest multiple of 16 that needs at most so many ``batches``.
-
-    A very short last batch makes a noisy update that can undo a whole epoch. With a ``fallback``, the number
-    of batches moves towards it until the last one is half full or large enough, if any size on the way
-    does that.
-    """
+    """A batch size that grows with the data: ``images / batches`` or ``at_least``, rounded up to a multiple of 16."""
 
     batches: int
-    fallback: int | None = None
     at_least: int = DEFAULT_BATCH_SIZE
 
     def size_for(self, images: int) -> int:
-        first, last = (
-            DEFAULT_BATCH_SIZE * math.ceil(max(images / count, self.at_least) / DEFAULT_BATCH_SIZE)
-            for count in (self.batches, self.fallback or self.batches)
-        )
-        step = DEFAULT_BATCH_SIZE if last >= first else -DEFAULT_BATCH_SIZE
-        sizes = range(first, last + step, step)
-        return next((size for size in sizes if not 0 < images % size < min(size / 2, _STEADY_BATCH)), first)
+        return DEFAULT_BATCH_SIZE * math.ceil(max(images / self.batches, self.at_least) / DEFAULT_BATCH_SIZE)
 
 
 @dataclass(frozen=True)
@@ -66,13 +54,15 @@ class Schedule:
     """How the images are cut into batches, and when training ends.
 
     Every batch is one Spark job, so large datasets want large batches. Both limits are totals that
-    include what a resumed run has done already.
+    include what a resumed run has done already. A very short last batch makes a noisy update that can undo a
+    whole epoch; with ``even_ends`` the last two batches share their images equally.
     """
 
     batch_size: int | PerEpoch = DEFAULT_BATCH_SIZE
     max_epoch: int = DEFAULT_MAX_EPOCH
     seed: int = DEFAULT_SEED
     max_iteration: int | None = None
+    even_ends: bool = False
 
     def __post_init__(self) -> None:
         if (self.batch_size.batches if isinstance(self.batch_size, PerEpoch) else self.batch_size) < 1:
@@ -81,6 +71,13 @@ class Schedule:
     def batch_size_for(self, images: int) -> int:
         return self.batch_size.size_for(images) if isinstance(self.batch_size, PerEpoch) else self.batch_size
 
+    def edges(self, images: int, done: int = 0) -> list[int]:
+        """The positions at which the batches after ``done`` images begin, and then the epoch's end."""
+        edges = [*range(done, images, self.batch_size_for(images)), images]
+        if self.even_ends and len(edges) > 2:
+            edges[-2] = (edges[-3] + images + 1) // 2
+        return edges
+
     def is_finished(self, progress: Progress) -> bool:
         at_limit = self.max_iteration is not None and progress.iteration >= self.max_iteration
         return at_limit or progress.epochs_done >= self.max_epoch
@@ -115,7 +112,7 @@ class _Segment(NamedTuple):
     """Consecutive batches that are ready to be read, and what to release once they have been."""
 
     rows: DataFrame
-    numbers: Sequence[int | None]
+    numbers: Sequence[int]
     tasks: int
     resources: ExitStack
 
@@ -123,11 +120,11 @@ class _Segment(NamedTuple):
 class BatchFeed:
     """Hands out a table's batches in each epoch's order, at a cost per epoch that is linear in the table.
 
-    An epoch is shuffled once and cut into *segments* of as many batches as the tasks can cache. A single
-    segment is cached straight from the shuffle; several are first written to the shared folder and then
-    cached in turn. A large table with only a few batches is not shuffled at all: each batch is a range of
-    random keys, picked out by a scan. What a lost executor held is recomputed from the table or the shared
-    folder. A second thread prepares the next segment while the current one is trained on.
+    A batch is a range of random keys, whose ends are found from the ids alone. Each picture learns its batch where
+    it is read and is shuffled once, to the task that trains on it. An epoch is cut into *segments* of as many
+    batches as the tasks can cache. A single segment is cached straight from the shuffle; several are first
+    written to the shared folder and then cached in turn. A large table with only a few batches is not shuffled at
+    all, but scanned for each. What a lost executor held is recomputed from the table or the shared folder.
     """
 
     def __init__(self, images: DataFrame, network: Network, schedule: Schedule, trials: int = 1) -> None:
@@ -137,21 +134,25 @@ class BatchFeed:
         self._count = images.count()
         self._size = schedule.batch_size_for(self._count)
         self._row_bytes = network.input_values + _ROW_OVERHEAD_BYTES
-        self._costly = network.multiply_adds > _COSTLY_MULTIPLY_ADDS_PER_BYTE * self._row_bytes
+        self._costly = network.is_costly
 
         rows = max(1, min(self._size, self._count))
         worthwhile = math.ceil(3 * rows * trials * network.multiply_adds / MIN_TASK_MULTIPLY_ADDS)
-        self._tasks = min(session.cores(self._spark), rows, worthwhile)
+        filled = math.ceil(rows / MIN_COSTLY_TASK_IMAGES) if self._costly else rows
+        self._tasks = min(session.cores(self._spark), filled, worthwhile)
         self._segment_batches = self._tasks * TASK_CACHE_BYTES // (rows * self._row_bytes)
 
-    def batches(self, progress: Progress) -> Iterator[Batch]:
-        """The batches that remain after ``progress``. Each is valid until the next is taken."""
+    def batches(self, progress: Progress, ahead: bool = True) -> Iterator[Batch]:
+        """The batches that remain after ``progress``. Each is valid until the next is taken.
+
+        With ``ahead``, a second thread prepares the next segment while the current one is trained on. The caller
+        must then leave the session's settings alone.
+        """
+        cache_blocks = {"spark.sql.inMemoryColumnarStorage.batchSize": max(1, _CACHE_BLOCK_BYTES // self._row_bytes)}
         with ExitStack() as resources, session.Background(self._spark) as background:
+            resources.enter_context(session.settings(self._spark, cache_blocks))
             planned = self._plan(progress, resources)
-            upcoming = background.submit(next, planned, None)
-            while prepared := upcoming.result():
-                upcoming = background.submit(next, planned, None)
-                segment, batches = prepared
+            for segment, batches in background.ahead_of(planned) if ahead else planned:
                 with segment.resources:
                     yield from batches
 
@@ -160,60 +161,68 @@ class BatchFeed:
             raise ValueError(f"The run stopped after {progress.images_done} images, but there are only {self._count}")
         seed = self._schedule.seed if progress.seed is None else progress.seed
         while self._count and not self._schedule.is_finished(progress):
-            epoch = progress.epochs_done + 1
-            for segment in self._segments(seed, epoch, progress.images_done, resources):
+            epoch, edges = progress.epochs_done + 1, self._schedule.edges(self._count, progress.images_done)
+            for segment in self._segments(seed, epoch, edges, resources):
                 batches = []
                 for number in segment.numbers:
                     if not self._schedule.is_finished(progress):
-                        progress = progress.after_batch(self._size, self._count, seed)
-                        batches.append(Batch(segment.rows, number, segment.tasks, self._size, epoch, progress))
+                        progress = progress.after_batch(edges[number + 1] - edges[number], self._count, seed)
+                        within = number if len(segment.numbers) > 1 else None
+                        batches.append(Batch(segment.rows, within, segment.tasks, self._size, epoch, progress))
                 yield segment, batches
                 if self._schedule.is_finished(progress):
                     return
 
-    def _segments(self, seed: int, epoch: int, skip: int, resources: ExitStack) -> Iterator[_Segment]:
+    def _segments(self, seed: int, epoch: int, edges: Sequence[int], resources: ExitStack) -> Iterator[_Segment]:
         images = self._images.withColumn("dropout_key", F.xxhash64(F.lit(f"{seed}:dropout{epoch}"), "id"))
-        if skip == 0 and self._size >= self._count:
-            yield self._uncached(images)
+        if edges == [0, self._count]:
+            yield self._scanned(images, 0)
             return
-        numbers = range(math.ceil((self._count - skip) / self._size))
+        order, numbers = RandomOrder(images, epoch_key(F.col("id"), seed, epoch)), range(len(edges) - 1)
         if self._segment_batches < len(numbers) <= MAX_SCANS_PER_EPOCH:
-            order = RandomOrder(images, epoch_key(F.col("id"), seed, epoch))
-            for earlier, included in pairwise(order.among_first([*range(skip, self._count, self._size), self._count])):
-                yield self._uncached(images.where(included & ~earlier))
+            for number, (earlier, included) in enumerate(pairwise(order.among_first(edges))):
+                yield self._scanned(images.where(included & ~earlier), number)
             return
-        shuffled = assign_batches(images, "id", self._size, seed, epoch, skip=skip).drop("id", "batches")
+        placed = self._placed(images, order, edges)
         if len(numbers) <= self._segment_batches:
-            yield self._cached(shuffled, numbers, resources)
+            yield self._cached(placed.repartitionById(self._tasks, "task"), numbers, self._tasks, resources)
         else:
-            yield from self._staged(shuffled, numbers, resources)
-
-    def _staged(self, shuffled: DataFrame, numbers: range, resources: ExitStack) -> Iterator[_Segment]:
-        """Write an epoch by segment, and remove it once its last segment has been trained on."""
+            yield from self._staged(placed, numbers, resources)
+
+    def _placed(self, images: DataFrame, order: RandomOrder, edges: Sequence[int]) -> DataFrame:
+        """The images still to be trained on, each with its ``batch_id`` and ``task``."""
+        shares = self._tasks if self._tasks * len(edges) <= MAX_EXACT_CUTS else 1
+        starts = [first + (end - first) * share // shares for first, end in pairwise(edges) for share in range(shares)]
+        stretch, numbered = F.col("stretch"), images.withColumn("stretch", order.stretch(starts))
+        task = F.pmod(stretch if shares > 1 else F.col("dropout_key"), F.lit(self._tasks)).cast("int")
+        remaining = numbered.where(stretch >= 0) if edges[0] else numbered
+        return remaining.withColumns({"batch_id": quotient(stretch, shares), "task": task}).drop("id", "stretch")
+
+    def _staged(self, placed: DataFrame, numbers: range, resources: ExitStack) -> Iterator[_Segment]:
+        """Write a file for each segment and task, and remove them once the last segment has been trained on."""
         folder, length = storage.ScratchFolder(self._spark, "epoch"), max(1, self._segment_batches)
         resources.callback(folder.remove)
-        segmented = shuffled.withColumn("segment", quotient(F.col("batch_id"), length))
-        storage.write_table(segmented, folder.path, ["segment"], self._row_bytes)
+        segmented = placed.withColumn("segment", quotient(F.col("batch_id"), length).cast("int"))
+        files, file = len(numbers[::length]) * self._tasks, F.col("segment") * self._tasks + F.col("task")
+        storage.write_table(segmented.repartitionById(files, file), folder.path, ["segment"], self._row_bytes)
         for index, first in enumerate(numbers[::length]):
-            rows = self._spark.read.schema(shuffled.schema).parquet(f"{folder.path}/segment={index}")
-            own = numbers[first : first + length]
-            segment = self._cached(rows, own, resources) if self._segment_batches else self._uncached(rows)
+            rows = self._spark.read.schema(placed.schema).parquet(f"{folder.path}/segment={index}")
+            own, tasks = numbers[first : first + length], rows.rdd.getNumPartitions()
+            segment = self._cached(rows, own, tasks, resources) if own[1:] else _Segment(rows, own, tasks, ExitStack())
             if own[-1] == numbers[-1]:
                 segment.resources.callback(folder.remove)
             yield segment
 
-    def _uncached(self, rows: DataFrame) -> _Segment:
+    def _scanned(self, rows: DataFrame, number: int) -> _Segment:
         """A large batch is read where it lies, unless that would leave cores idle."""
         if not self._costly and (splits := rows.rdd.getNumPartitions()) >= self._tasks:
-            return _Segment(rows, [None], splits, ExitStack())
-        return _Segment(rows.repartition(self._tasks), [None], self._tasks, ExitStack())
+            return _Segment(rows, [number], splits, ExitStack())
+        return _Segment(rows.repartition(self._tasks), [number], self._tasks, ExitStack())
 
-    def _cached(self, rows: DataFrame, numbers: range, resources: ExitStack) -> _Segment:
-        """Deal every batch over all tasks. Small sorted cache blocks let each job skip the other batches."""
-        dealt = rows.repartitionById(self._tasks, "pos").drop("pos").sortWithinPartitions("batch_id")
+    def _cached(self, rows: DataFrame, numbers: range, tasks: int, resources: ExitStack) -> _Segment:
+        """Small sorted cache blocks let each job skip the other batches."""
+        dealt = rows.drop("task").sortWithinPartitions("batch_id")
         own_resources = resources.enter_context(ExitStack())
         own_resources.callback(dealt.unpersist)
-        block_rows = max(1, _CACHE_BLOCK_BYTES // self._row_bytes)
-        with session.settings(self._spark, {"spark.sql.inMemoryColumnarStorage.batchSize": block_rows}):
-            dealt.persist().count()
-        return _Segment(dealt, numbers, self._tasks, own_resources)
+        dealt.persist().count()
+        return _Segment(dealt, numbers, tasks, own_resources)

@@ -48,15 +48,17 @@ def _moments(features: DataFrame, width: int, class_num: int) -> np.ndarray:
     return added.toArrow().sort_by("row")["sums"].combine_chunks().flatten().to_numpy().reshape(-1, width + 1)
 
 
-def fit_head(features: DataFrame, layer: Layer, shrinkage: float = 0.1) -> HeldWeights:
+def fit_head(
+    features: DataFrame, layer: Layer, shrinkage: float = 0.1, max_features: int = MAX_FEATURES
+) -> HeldWeights:
     """Values for a linear ``layer`` that classifies ``features`` by ``label``.
 
     ``shrinkage``, above 0 and up to 1, pulls the covariance towards a sphere, which matters with few rows.
+    All rows count. The covariance takes 8 bytes for each pair of features, in every task, so a layer with more than
+    ``max_features`` inputs is refused; raise that if there is memory for it.
     """
-    if layer.n_in > MAX_FEATURES:
-        raise ValueError(
-            f"At most {MAX_FEATURES} features can be fitted in one pass; train the layer by gradient descent"
-        )
+    if layer.n_in > max_features:
+        raise ValueError(f"{layer.n_in} features exceed max_features; raise it, or train the layer by gradient descent")
     if not 0 < shrinkage <= 1:
         raise ValueError(f"The shrinkage must be above 0 and at most 1, not {shrinkage}")
     moments = _moments(features, layer.n_in, layer.n_out)

@@ -13,6 +13,7 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame
 
+from imagetune.model.weights import HeldWeights
 from imagetune.training.batches import BatchFeed, Schedule
 from imagetune.training.recording import Outputs, Recorder
 from imagetune.training.steps import Run, Stepper
@@ -26,7 +27,7 @@ def train(images: DataFrame, run: Run, schedule: Schedule, outputs: Outputs, val
 def train_together(
     images: DataFrame, runs: Sequence[Run], schedule: Schedule, outputs: Outputs, valid: DataFrame | None = None
 ) -> list[Run]:
-    """Train several runs of one network on the same batches. They share every shuffle, scan and job.
+    """Train several runs of one network on the same batches. They share every scan and shuffle of the images.
 
     Each ends exactly as if it had been trained alone.
     """
@@ -35,9 +36,10 @@ def train_together(
     if len({run.name for run in runs}) != len(runs):
         raise ValueError("Runs trained together need different names")
     feed = BatchFeed(images, runs[0].model.network, schedule, len(runs))
-    stepper = Stepper()
+    # An update of stored weights changes a session setting, and takes far longer than preparing batches does.
+    stepper, ahead = Stepper(), isinstance(runs[0].model.weights, HeldWeights)
     with Recorder(images.sparkSession, runs, outputs, valid) as recorder:
-        with closing(feed.batches(runs[0].optimiser.progress)) as batches:
+        with closing(feed.batches(runs[0].optimiser.progress, ahead)) as batches:
             for batch in batches:
                 started = time.perf_counter()
                 steps = stepper.step(runs, batch)

@@ -11,6 +11,7 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -172,7 +173,9 @@ class Stepper:
         if isinstance(runs[0].model.weights, HeldWeights):
             return step_held(runs, batch)
         folders = [storage.ScratchFolder(batch.spark, "step") for _ in runs]
-        steps = [step_stored(run, batch, folder.path) for run, folder in zip(runs, folders)]
+        # A task has no room for several large models, so they take turns on rows that are read only once.
+        with session.cached(batch.rows) if len(runs) > 1 and not batch.segment.is_cached else nullcontext():
+            steps = [step_stored(run, batch, folder.path) for run, folder in zip(runs, folders)]
         for superseded in self._current:
             superseded.remove()
         self._current = folders
