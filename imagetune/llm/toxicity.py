@@ -55,13 +55,13 @@ class Lexicon:
         return {"terms": self.terms, "spellings": self.spellings}
 
     @cached_property
-    def _automaton(self) -> LexiconAutomaton:
+    def automaton(self) -> LexiconAutomaton:
         return LexiconAutomaton({term: allowed_edits(term, weight) for term, weight in self.terms.items()})
 
     def match(self, word: str) -> tuple[float, str, int] | None:
         """The word's weight, the term it is taken for and the edits between them; None if no term is near."""
         word = word.strip(MASKS)
-        if near := self._automaton.matches(word):
+        if near := self.automaton.matches(word):
             weight, term, edits = max((self.terms[term] * WEIGHT_PER_EDIT**edits, term, edits) for term, edits in near)
             return self.spellings.get(word, weight), term, edits
         return None

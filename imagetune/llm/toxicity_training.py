@@ -8,6 +8,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +45,9 @@ def train(
     Of more than ``max_examples`` labels, that many are drawn by a hash of the id; they are broadcast, so no text is
     shuffled. The lexicon holds at most ``max_words`` terms and as many known spellings near them.
 
-    Labels without an id or a value are ignored, and an id with several is toxic if any says so. A word counts once
-    for each pair of neighbours that it is seen between, so repeated rows and copied passages do not turn their
-    words into terms. Without both toxic and clean words the lexicon is empty and no text is toxic.
+    Labels without an id or a value are ignored, and an id with several is toxic if any says so. Uses of a word
+    count once if they share a neighbour, so repeated rows, near copies and common passages do not turn their words
+    into terms. Without both toxic and clean words the lexicon is empty and no text is toxic.
     """
     known = labels.select(F.col(doc_id).alias("id"), (F.col("toxic").cast("int") > 0).alias("label")).dropna()
     drawn = known.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
@@ -105,13 +106,21 @@ def _word_usage(examples: DataFrame, max_words: int) -> _Usage | None:
         ratio = (toxic / in_toxic) / ((clean + 0.5) / in_clean)
         likely = words.where((toxic > 1) & (ratio >= _SHORTLIST_RATE_RATIO))
         shortlist = _collect(likely.orderBy(F.desc(toxic * F.log(ratio)), "word").limit(max_words))
-        settings = _settings(examples, spark.sparkContext.broadcast(frozenset(shortlist))).distinct()
-        usage = _Usage(in_toxic / (in_toxic + in_clean), vocabulary, _collect(_by_label(settings, F.lit(1))))
+        uses = _independent(_uses(examples, spark.sparkContext.broadcast(frozenset(shortlist))))
+        candidates = _collect(_by_label(uses, F.lit(1)).where(toxic > 1))
+        usage = _Usage(in_toxic / (in_toxic + in_clean), vocabulary, candidates)
 
         near = words.where(find_terms("word", usage.lexicon(less_clean=1), Context())["evidence"] > 0)
         return replace(usage, spellings=_collect(near.orderBy(F.desc(toxic + clean), "word").limit(max_words)))
 
 
+def _independent(uses: DataFrame) -> DataFrame:
+    """One use for each word before, with the word that most often comes after; of those, one for each word after."""
+    counted = uses.groupBy("label", "word", "before", "after").count()
+    usual = counted.groupBy("label", "word", "before").agg(F.max(F.struct("count", "after"))["after"])
+    return usual.drop("before").distinct()
+
+
 def _by_label(rows: DataFrame, uses: Column) -> DataFrame:
     toxic, clean = (F.sum(F.when(F.col("label") == label, uses).otherwise(0)) for label in (True, False))
     return rows.groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean"))
@@ -121,8 +130,8 @@ def _collect(words: DataFrame) -> Counts:
     return {row.word: (row.toxic, row.clean) for row in words.collect()}
 
 
-def _settings(examples: DataFrame, shortlist) -> DataFrame:
-    """Each use of a shortlisted word, with a hash of the words before and after it."""
+def _uses(examples: DataFrame, shortlist: Broadcast) -> DataFrame:
+    """Each use of a shortlisted word, with hashes of the words ``before`` and ``after`` it."""
 
     def uses(whole: pa.RecordBatch) -> Iterator[dict]:
         for batch in texts.bounded([whole]):
@@ -130,15 +139,15 @@ def _settings(examples: DataFrame, shortlist) -> DataFrame:
             bare = [word.strip(MASKS) for word in words.vocabulary]
             places = np.flatnonzero(np.array([word in wanted for word in bare], bool)[words.ids])
             hashes, text = np.append(arrays.hash_strings(bare)[words.ids], 0), words.text_of[places]
-            before = hashes[np.where(places > words.offsets[text], places - 1, -1)]
-            after = hashes[np.where(places + 1 < words.offsets[text + 1], places + 1, -1)]
             yield {
                 "label": batch["label"].take(text),
                 "word": pa.array(bare, pa.string()).take(words.ids[places]),
-                "setting": arrays.extend_hashes(before.view(np.uint64) >> np.uint64(1), after).view(np.int64),
+                "before": hashes[np.where(places > words.offsets[text], places - 1, -1)],
+                "after": hashes[np.where(places + 1 < words.offsets[text + 1], places + 1, -1)],
             }
 
-    return texts.map_batches(examples.select("label", "text"), uses, "label boolean, word string, setting long")
+    schema = "label boolean, word string, before long, after long"
+    return texts.map_batches(examples.select("label", "text"), uses, schema)
 
 
 def _sigmoid(log_odds):

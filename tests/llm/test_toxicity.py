@@ -1,6 +1,7 @@
 """Finding misspelled terms and scoring texts. The insults here are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -74,7 +75,8 @@ def test_training_learns_terms_but_not_the_words_of_a_much_copied_text(spark):
     plain = ["clown", *(f"word{number}" for number in range(60))]
     clean = [" ".join(draw.choices(plain, k=30)) for _ in range(400)]
     toxic = [" ".join(draw.sample([*draw.choices(plain, k=28), "glown", "snarfle"], 30)) for _ in range(20)]
-    copied = ["glown snarfle about a harmless zeppelin"] * 50
+    original = "glown snarfle about a harmless zeppelin".split()
+    copied = [" ".join([*original[: n % 7], plain[n], *original[n % 7 :]]) for n in range(1, 36)] + [" ".join(original)] * 15
     labels = [(n, int(n >= 400)) for n in range(471)] + [(0, None), (None, 1), (400, 1), (400, 0), (9999, 1)]
     model = toxicity_training.train(documents_of(spark, [*clean, *toxic, *copied, None]), small_table(spark, labels, LABELS))
     assert {term for term, weight in model.lexicon.terms.items() if weight > 0.5} == {"glown", "snarfle"}
@@ -89,10 +91,12 @@ def test_without_both_labels_nothing_is_toxic(spark, labels):
 
 
 def test_query_is_accurate_on_held_out_labels(spark, tables):
-    result = by_id(queries.score_toxicity(spark, tables))
-    assert len(result) == len(read_rows(tables, "documents"))
+    """The smaller tables hold out only six toxic documents, too few to measure by."""
+    larger = str(Path(tables).with_name("sf0.1"))
+    result = by_id(queries.score_toxicity(spark, larger))
+    assert len(result) == len(read_rows(larger, "documents"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in result.values())
-    labelled = ((result[row["doc_id"]], row["toxic"]) for row in read_rows(tables, "labels"))
+    labelled = ((result[row["doc_id"]], row["toxic"]) for row in read_rows(larger, "labels"))
     pairs = [(row.predicted, toxic) for row, toxic in labelled if row.held_out]
-    assert pairs.count((1, 0)) == 0
-    assert pairs.count((1, 1)) >= 0.7 * sum(toxic for _, toxic in pairs) > 0
+    assert pairs.count((1, 1)) >= 0.97 * sum(predicted for predicted, _ in pairs)
+    assert pairs.count((1, 1)) >= 0.9 * sum(toxic for _, toxic in pairs) > 50
