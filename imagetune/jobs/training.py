@@ -16,6 +16,7 @@ from imagetune.operators.weights import init_weights, transfer_weights
 from imagetune.sources import snapshots
 from imagetune.sources.files import FileSource
 from imagetune.sources.metric_log import LOSS, TRAIN
+from imagetune.training import launches
 from imagetune.training.batches import Schedule
 from imagetune.training.loop import train
 from imagetune.training.recording import Outputs
@@ -56,37 +57,56 @@ class Start:
     precision: str | None = None
 
     def run(self, spark: SparkSession, name: str, seed: int = DEFAULT_SEED) -> Run:
-        if self.model_snapshot:
-            model = snapshots.load_model(spark, self.model_snapshot, self.precision, self.image_size)
+        paths = [path and snapshots.resolve(spark, path) for path in (self.model_snapshot, self.optimiser_snapshot)]
+        origin = launches.Origin(*paths, paths[1] and launches.of_checkpoint(spark, paths[1]))
+        if origin.model_snapshot:
+            model = snapshots.load_model(spark, origin.model_snapshot, self.precision, self.image_size)
         else:
             network = find_network(self.model_name, self.class_num, self.networks, self.image_size)
             model = new_model(spark, network, self.pretrained, seed, self.precision or "float")
-        if self.optimiser_snapshot:
-            return Run(name, model, snapshots.load_optimiser(spark, self.optimiser_snapshot, model))
-        return Run(name, model, Optimiser(self.sgd))
+        if origin.optimiser_snapshot:
+            return Run(name, model, snapshots.load_optimiser(spark, origin.optimiser_snapshot, model), origin)
+        return Run(name, model, Optimiser(self.sgd), origin)
 
     def or_last_checkpoint(self, spark: SparkSession, outputs: Outputs, run_name: str) -> Start:
-        """The run's last finished checkpoint if it has one, so that a stopped job can simply be started again."""
-        latest = snapshots.latest_snapshot(spark, outputs.checkpoints(run_name))
-        return Start(model_snapshot=latest, optimiser_snapshot=latest) if latest else self
+        """Where the run's latest launch last stood, so that a stopped job can simply be started again.
+
+        That is its last finished checkpoint, or else the snapshots that it resumed. Other launches do not count.
+        """
+        launch = outputs.launch(spark, run_name)
+        if latest := launch and snapshots.latest_snapshot(spark, launch.checkpoints):
+            return Start(model_snapshot=latest, optimiser_snapshot=latest)
+        if launch and launch.model_snapshot and launch.optimiser_snapshot:
+            return Start(model_snapshot=launch.model_snapshot, optimiser_snapshot=launch.optimiser_snapshot)
+        return self
 
 
 @dataclass(frozen=True)
 class TrainingResult:
-    """The finished ``run``, where its model was saved, and everything logged under its name."""
+    """The finished ``run``, where its model was saved, and the ``launch`` that trained it.
+
+    The reports cover this launch and what led to the checkpoint it went on from, but no other launch of the run.
+    """
 
     run: Run
     model_path: str
-    scalars: DataFrame
+    launch: launches.Launch
+    outputs: Outputs
+    history: DataFrame
+
+    @property
+    def scalars(self) -> DataFrame:
+        """Everything that any launch logged under the run's name."""
+        return self.outputs.log(self.history.sparkSession).scalars(run_id=self.run.name)
 
     def epochs(self) -> DataFrame:
-        return history.epoch_report(self.scalars)
+        return history.epoch_report(self.history)
 
     def iterations(self) -> DataFrame:
-        return history.iteration_report(self.scalars)
+        return history.iteration_report(self.history)
 
     def losses(self, phase: str = TRAIN) -> DataFrame:
-        return history.read_metric(self.scalars, phase, LOSS).orderBy("iteration")
+        return history.read_metric(self.history, phase, LOSS).orderBy("iteration")
 
 
 def train_and_save(
@@ -96,7 +116,8 @@ def train_and_save(
     spark = images.sparkSession
     finished = train(images, run, schedule, outputs, valid)
     path = snapshots.save_model(spark, finished.model, outputs.final_model(run.name))
-    return TrainingResult(finished, path, outputs.log(spark).scalars(run_id=run.name))
+    launch = outputs.launch(spark, run.name)
+    return TrainingResult(finished, path, launch, outputs, outputs.history(spark, launch))
 
 
 def train_from_folders(

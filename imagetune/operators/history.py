@@ -84,6 +84,7 @@ _REPORTED = {
     "loss": (TRAIN, tags.LOSS, "double"),
     "batch_images": (TRAIN, tags.IMAGES, "long"),
     "batch_size": (TRAIN, tags.BATCH_SIZE, "long"),
+    "launch": (TRAIN, tags.LAUNCH, "int"),
     "learning_rate": (TRAIN, tags.LEARNING_RATE, "double"),
     "weight_norm": (TRAIN, tags.WEIGHT_NORM, "double"),
     "change_norm": (TRAIN, tags.CHANGE_NORM, "double"),
@@ -117,6 +118,7 @@ def epoch_report(scalars: DataFrame) -> DataFrame:
         .groupBy("run_id", "epoch")
         .agg(
             F.max("iteration").alias("iteration"),
+            F.count("loss").alias("loss_points"),
             F.sum(images).alias("train_images"),
             (F.sum(F.col("loss") * images) / F.sum(images)).alias("train_loss"),
             *at_end,

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagetune.jobs import experiments
-from imagetune.jobs.training import Start, new_model, train_and_save
+from imagetune.jobs.training import Start, TrainingResult, new_model, train_and_save
 from imagetune.model.sgd import Optimiser, Sgd
 from imagetune.model.weights import Model
-from imagetune.operators import weights
+from imagetune.operators import history, weights
 from imagetune.plans import inputs
 from imagetune.plans.inputs import FINE_TUNING
 from imagetune.sources import snapshots
@@ -112,6 +113,28 @@ def restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def keep_launches_apart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Under one run name: train, retrain the result, and go back to the first checkpoint. Report each launch alone."""
+    model = inputs.saved_model(spark, sf_dir, "cnn_small", "small_epoch1")
+    images, valid = inputs.training_splits(spark, sf_dir, model.network, "train", "valid")
+    name, outputs, count = "relaunched", _outputs(spark, EVERY_EPOCH), images.count()
+    size = _QUARTERS.size_for(count)
+
+    def launch(schedule: Schedule, model_snapshot: str, optimiser_snapshot: str | None = None) -> TrainingResult:
+        start = Start(model_snapshot=model_snapshot, optimiser_snapshot=optimiser_snapshot, sgd=FINE_TUNING)
+        return train_and_save(images, start.run(spark, name), schedule, outputs, valid)
+
+    results = [launch(Schedule(size, max_epoch=3), snapshots.save_model(spark, model, new_folder(spark, "model")))]
+    results.append(launch(Schedule(2 * size, max_epoch=2), outputs.final_model(name)))
+    if count:
+        first_epoch = outputs.snapshot(spark, name, launch=1, iteration=-(-count // size))
+        results.append(launch(Schedule(size, max_epoch=2), first_epoch, first_epoch))
+    reports = (history.epoch_report(outputs.history(spark, result.launch, inherited=False)) for result in results)
+    return reduce(DataFrame.union, reports).select(
+        "launch", "epoch", F.col("batch_size").cast("int"), "iteration", "train_images", "train_loss", "valid_loss"
+    )
+
+
 def learning_rate_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train one linear classifier per learning rate and momentum, and pick the best on held-out images."""
     model = _zero_softmax(spark, sf_dir)
@@ -156,7 +179,6 @@ def accuracy_by_training_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 def train_head_on_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Adapt the pretrained deep network by learning only its last layer, and classify the test images."""
     images = inputs.usable_images(spark, sf_dir, "train", "test").select("image_id", "label", "image", "split")
-    network, pretrained = inputs.network(spark, sf_dir, "vgg16_slim"), inputs.saved_weights(
-        spark, sf_dir, "slim_pretrained"
-    )
+    network = inputs.network(spark, sf_dir, "vgg16_slim")
+    pretrained = inputs.saved_weights(spark, sf_dir, "slim_pretrained")
     return experiments.train_head_on_features(images, network, pretrained, new_folder(spark, "head"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ TRAIN, VALIDATION = "train", "validation"
 LOSS, THROUGHPUT, LEARNING_RATE, IMAGES = "Loss", "Throughput", "LearningRate", "Images"
 TOP1_ACCURACY, TOP5_ACCURACY, TOP1_CORRECT, TOP5_CORRECT = "Top1Accuracy", "Top5Accuracy", "Top1Correct", "Top5Correct"
 WEIGHT_NORM, CHANGE_NORM, VELOCITY_NORM, LAYERS_CHANGED = "WeightNorm", "ChangeNorm", "VelocityNorm", "LayersChanged"
-BATCH_SIZE = "BatchSize"
+BATCH_SIZE, LAUNCH = "BatchSize", "Launch"
 
 SCALAR_SCHEMA = "run_id string, phase string, tag string, iteration long, epoch int, value double, written_at timestamp"
 HISTOGRAM_SCHEMA = (
@@ -31,16 +32,17 @@ def _run_group(run_id: Column) -> Column:
     return F.pmod(F.xxhash64(run_id), F.lit(RUN_GROUPS)).cast("int")
 
 
-def _new_delivery(folder: str) -> str:
-    return f"{folder}/delivery={uuid.uuid4()}"
+def _delivery(folder: str, name: str | None = None) -> str:
+    return f"{folder}/delivery={name or uuid.uuid4()}"
 
 
 class MetricLog:
     """A log folder, which any number of runs can share. ``run_id`` is a run's name, or its number as text.
 
-    Every append has a folder of its own, so writers never disturb each other. Within it, scalars lie in
-    ``phase=<phase>/run_group=<n>`` sorted by run, so reading one run skips nearly all files. Nothing is ever
-    rewritten: an iteration that is logged again after a restart has two entries, and readers take the newer.
+    Every bulk append, and every launch of a run, has a folder of its own, so writers never disturb each other.
+    Within it, scalars lie in ``phase=<phase>/run_group=<n>`` sorted by run, so reading one run skips nearly all
+    files. Nothing is ever rewritten: an iteration that is logged again after a restart has two entries, and
+    readers take the newer.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -58,8 +60,14 @@ class MetricLog:
             entries = entries.where((F.col("run_group") == _run_group(name)) & (F.col("run_id") == name))
         return entries.to(StructType.fromDDL(SCALAR_SCHEMA))
 
+    def of_launches(self, last_iterations: Mapping[str, int]) -> DataFrame:
+        """The entries under some log ids, each through its given iteration. No other folder is even listed."""
+        limits = F.create_map(*(F.lit(part) for pair in last_iterations.items() for part in pair))
+        entries = self._read(self._scalars, SCALAR_SCHEMA, last_iterations)
+        return entries.where(F.col("iteration") <= limits[F.col("delivery")]).to(StructType.fromDDL(SCALAR_SCHEMA))
+
     def histograms(self) -> DataFrame:
-        return self._read(self._histograms, HISTOGRAM_SCHEMA).distinct()
+        return self._read(self._histograms, HISTOGRAM_SCHEMA).drop("delivery").distinct()
 
     def write_metrics(self, scalars: DataFrame) -> None:
         """Append a delivery of any size. Entries that the log has already are skipped, so it can be sent again."""
@@ -71,14 +79,14 @@ class MetricLog:
         new = distinct.where(~F.col("stored")).drop("stored")
         order = ["phase", "run_group", "run_id", "tag", "iteration"]
         grouped = new.withColumn("run_group", _run_group(F.col("run_id")))
-        self._append(grouped.repartitionByRange(*order, "written_at").sortWithinPartitions(*order))
+        self._append(grouped.repartitionByRange(*order, "written_at").sortWithinPartitions(*order), None)
 
-    def record(self, scalars: DataFrame) -> None:
+    def record(self, scalars: DataFrame, log_id: str | None = None) -> None:
         """Append a few entries that were just measured and so cannot be in the log yet."""
-        self._append(scalars.coalesce(1).withColumn("run_group", _run_group(F.col("run_id"))))
+        self._append(scalars.coalesce(1).withColumn("run_group", _run_group(F.col("run_id"))), log_id)
 
-    def record_histograms(self, histograms: DataFrame) -> None:
-        storage.write_table(histograms.to(StructType.fromDDL(HISTOGRAM_SCHEMA)), _new_delivery(self._histograms))
+    def record_histograms(self, histograms: DataFrame, log_id: str | None = None) -> None:
+        histograms.to(StructType.fromDDL(HISTOGRAM_SCHEMA)).write.parquet(_delivery(self._histograms, log_id), "append")
 
     def _stored_during(self, delivery: DataFrame) -> DataFrame:
         """The entries from the delivery's span of time; the rest of the log is skipped by its Parquet statistics."""
@@ -86,9 +94,11 @@ class MetricLog:
         first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
         return self.scalars().where(F.col("written_at").between(first, last))
 
-    def _append(self, entries: DataFrame) -> None:
-        storage.write_table(entries, _new_delivery(self._scalars), ["phase", "run_group"])
+    def _append(self, entries: DataFrame, log_id: str | None) -> None:
+        entries.write.parquet(_delivery(self._scalars, log_id), "append", ["phase", "run_group"])
 
-    def _read(self, path: str, schema: str) -> DataFrame:
-        paths = [path] if storage.exists(self._spark, path) else []
-        return self._spark.read.schema(schema).parquet(*paths).drop("delivery")
+    def _read(self, folder: str, schema: str, log_ids: Iterable[str] = ()) -> DataFrame:
+        wanted = [_delivery(folder, log_id) for log_id in log_ids] or [folder]
+        paths = [path for path in wanted if storage.exists(self._spark, path)]
+        reader = self._spark.read.schema(f"{schema}, delivery string")
+        return reader.option("basePath", folder).parquet(*paths) if paths else reader.parquet()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from imagetune.model.network import Network
 from imagetune.model.sgd import Optimiser, Progress, Sgd
-from imagetune.model.weights import Model, Weights, load_weights, weights_schema, write_values
+from imagetune.model.weights import WEIGHT_COLUMNS, Model, Weights, load_weights, weights_schema, write_values
 from imagetune.sources import storage
 
 _MODEL_RECORD = "model.json"
@@ -31,8 +31,13 @@ _OPTIMISER_RECORD = "optimiser.json"
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> str:
     """Save a model and return the snapshot's path."""
-    path = storage.next_version(spark, folder)
-    _write_model(spark, model, path)
+    return save_weights(model.network, model.weights.table(spark), model.weights.precision, folder)
+
+
+def save_weights(network: Network, weights: DataFrame, precision: str, folder: str) -> str:
+    """Save a table that holds exactly a network's chunks as a model, and return the snapshot's path."""
+    path = storage.next_version(weights.sparkSession, folder)
+    _write_model(network, weights, precision, path)
     return path
 
 
@@ -51,7 +56,7 @@ def save_checkpoint(spark: SparkSession, model: Model, optimiser: Optimiser, fol
         "velocity_precision": velocity and velocity.precision,
     }
     _write_record(spark, f"{path}/{_OPTIMISER_RECORD}", record)
-    _write_model(spark, model, path)
+    _write_model(model.network, model.weights.table(spark), model.weights.precision, path)
     return path
 
 
@@ -60,9 +65,22 @@ def latest_snapshot(spark: SparkSession, folder: str) -> str | None:
     return next(storage.finished_versions(spark, folder, _MODEL_RECORD), None)
 
 
+def at_iteration(spark: SparkSession, folder: str, iteration: int) -> str:
+    """The finished checkpoint in a folder that was saved after so many iterations."""
+    for path in storage.finished_versions(spark, folder, _MODEL_RECORD):
+        if path.endswith(f"-iteration-{iteration}"):
+            return path
+    raise FileNotFoundError(f"{folder} has no checkpoint of iteration {iteration}")
+
+
+def saved_weights(spark: SparkSession, path: str) -> DataFrame:
+    """A saved model's table of chunks."""
+    return spark.read.parquet(f"{resolve(spark, path)}/model")
+
+
 def load_model(spark: SparkSession, path: str, precision: str | None = None, image_size: int | None = None) -> Model:
     """A saved model, in its stored precision and for its stored image size unless others are asked for."""
-    path = _resolve(spark, path)
+    path = resolve(spark, path)
     record = json.loads(storage.read_bytes(spark, f"{path}/{_MODEL_RECORD}"))
     network = Network.from_dict(record["network"]).with_image_size(image_size)
     stored = record["precision"]
@@ -71,7 +89,7 @@ def load_model(spark: SparkSession, path: str, precision: str | None = None, ima
 
 def load_optimiser(spark: SparkSession, path: str, model: Model) -> Optimiser:
     """A checkpoint's optimiser. Fails if its velocity does not fit the model that it is to go on with."""
-    path = _resolve(spark, path)
+    path = resolve(spark, path)
     if not storage.exists(spark, f"{path}/{_OPTIMISER_RECORD}"):
         raise FileNotFoundError(f"{path} holds a model but no optimiser")
     record = json.loads(storage.read_bytes(spark, f"{path}/{_OPTIMISER_RECORD}"))
@@ -103,7 +121,8 @@ def checkpoint_tables(spark: SparkSession, folders: str) -> tuple[DataFrame, Dat
     return records, values.select(checkpoint_id("/[^/]*/[^/]*$"), kind, "*")
 
 
-def _resolve(spark: SparkSession, path: str) -> str:
+def resolve(spark: SparkSession, path: str) -> str:
+    """The snapshot at a path, or the last finished one in it."""
     if storage.exists(spark, f"{path}/{_MODEL_RECORD}"):
         return path
     return storage.current_version(spark, path, _MODEL_RECORD)
@@ -113,10 +132,10 @@ def _read_values(spark: SparkSession, path: str, network: Network, stored: str,
     return load_weights(network, spark.read.schema(weights_schema(stored)).parquet(path), wanted)
 
 
-def _write_model(spark: SparkSession, model: Model, path: str) -> None:
-    write_values(model.weights.table(spark), f"{path}/model")
-    record = {"network": model.network.to_dict(), "precision": model.weights.precision}
-    _write_record(spark, f"{path}/{_MODEL_RECORD}", record)
+def _write_model(network: Network, weights: DataFrame, precision: str, path: str) -> None:
+    write_values(weights.select(*WEIGHT_COLUMNS), f"{path}/model")
+    record = {"network": network.to_dict(), "precision": precision}
+    _write_record(weights.sparkSession, f"{path}/{_MODEL_RECORD}", record)
 
 
 def _write_record(spark: SparkSession, path: str, record: dict) -> None:

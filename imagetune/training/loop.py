@@ -10,17 +10,22 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 from contextlib import closing
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from imagetune.model.weights import HeldWeights
 from imagetune.training.batches import BatchFeed, Schedule
+from imagetune.training.launches import Origin
 from imagetune.training.recording import Outputs, Recorder
 from imagetune.training.steps import Run, Stepper
 
 
 def train(images: DataFrame, run: Run, schedule: Schedule, outputs: Outputs, valid: DataFrame | None = None) -> Run:
-    """Train all layers from where the run's optimiser stands, validating on ``valid`` after every epoch."""
+    """Train all layers from where the run's optimiser stands, validating on ``valid`` after every epoch.
+
+    Each call is a new launch of the run, with its own checkpoints and its own part of the log.
+    """
     return train_together(images, [run], schedule, outputs, valid)[0]
 
 
@@ -44,5 +49,5 @@ def train_together(
                 started = time.perf_counter()
                 steps = stepper.step(runs, batch)
                 recorder.after_step(steps, batch, time.perf_counter() - started)
-                runs = [step.run for step in steps]
+                runs = [replace(step.run, origin=Origin(launch=recorder.launches[step.run.name])) for step in steps]
     return list(runs)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import sys
 import time
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
@@ -22,8 +23,9 @@ from imagetune.model.weights import HeldWeights, Weights
 from imagetune.operators.evaluation import evaluate_each
 from imagetune.operators.weights import compare_weights, parameter_histograms, parameter_norms
 from imagetune.sources import metric_log as tags
-from imagetune.sources import snapshots
+from imagetune.sources import snapshots, storage
 from imagetune.sources.metric_log import SCALAR_SCHEMA, TRAIN, VALIDATION, MetricLog
+from imagetune.training import launches
 from imagetune.training.batches import Batch
 from imagetune.training.steps import Run, Step
 
@@ -61,15 +63,31 @@ class Outputs:
     def run_folder(self, run_name: str) -> str:
         return f"{self.folder}/run-{quote(run_name, safe='')}"
 
-    def checkpoints(self, run_name: str) -> str:
-        return f"{self.run_folder(run_name)}/checkpoints"
+    def launches(self, run_name: str) -> str:
+        return f"{self.run_folder(run_name)}/launches"
+
+    def launch(self, spark: SparkSession, run_name: str, number: int | None = None) -> launches.Launch | None:
+        """A launch by its number from 1, or else the latest, if there is any."""
+        folder = self.launches(run_name)
+        return launches.read(spark, storage.version_path(folder, number)) if number else launches.latest(spark, folder)
+
+    def checkpoints(self, run_name: str, launch: int = 1) -> str:
+        return f"{storage.version_path(self.launches(run_name), launch)}/checkpoints"
+
+    def snapshot(self, spark: SparkSession, run_name: str, launch: int, iteration: int) -> str:
+        """The checkpoint that a launch saved after so many iterations."""
+        return snapshots.at_iteration(spark, self.checkpoints(run_name, launch), iteration)
+
+    def history(self, spark: SparkSession, launch: launches.Launch, inherited: bool = True) -> DataFrame:
+        """What a launch logged, by default after what led to the checkpoint that it went on from."""
+        return self.log(spark).of_launches((launch.inherited if inherited else {}) | {launch.log_id: sys.maxsize})
 
     def final_model(self, run_name: str) -> str:
         return f"{self.run_folder(run_name)}/model"
 
     def checkpoint_tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """The records and chunks of every run's checkpoints, for auditing, comparing or archiving them."""
-        return snapshots.checkpoint_tables(spark, f"{self.folder}/run-*/checkpoints")
+        return snapshots.checkpoint_tables(spark, f"{self.folder}/run-*/launches/v*/checkpoints")
 
 
 def _is_due(every: int | str | None, batch: Batch) -> bool:
@@ -107,6 +125,10 @@ class Recorder:
     def __init__(self, spark: SparkSession, runs: Sequence[Run], outputs: Outputs, valid: DataFrame | None) -> None:
         self._spark, self._outputs, self._valid = spark, outputs, valid
         self._log = outputs.log(spark)
+        self.launches = {
+            run.name: launches.begin(spark, outputs.launches(run.name), run.origin, run.optimiser.progress.iteration)
+            for run in runs
+        }
         self._origins = {run.name: run.model.weights for run in runs}
         self._may_wait = _MAX_WAITING if isinstance(runs[0].model.weights, HeldWeights) else 0
         self._writer = session.Background(spark)
@@ -132,6 +154,7 @@ class Recorder:
                 tags.LEARNING_RATE: step.rate,
                 tags.IMAGES: step.images,
                 tags.BATCH_SIZE: batch.size,
+                tags.LAUNCH: self.launches[step.run.name].number,
             }
             self._unwritten += _entries(step.run, batch, TRAIN, measured)
             log.info(
@@ -189,15 +212,17 @@ class Recorder:
         return entries
 
     def _write_entries(self, entries: Sequence[tuple]) -> None:
-        if entries:
-            self._log.record(session.small_table(self._spark, entries, SCALAR_SCHEMA))
+        for name, launch in self.launches.items():
+            if own := [entry for entry in entries if entry[0] == name]:
+                self._log.record(session.small_table(self._spark, own, SCALAR_SCHEMA), launch.log_id)
 
     def _write_histograms(self, runs: Sequence[Run], batch: Batch) -> None:
         for run in runs:
             labels = {"run_id": F.lit(run.name), "iteration": F.lit(batch.progress.iteration)}
-            self._log.record_histograms(parameter_histograms(run.model.weights.table(self._spark)).withColumns(labels))
+            histograms = parameter_histograms(run.model.weights.table(self._spark)).withColumns(labels)
+            self._log.record_histograms(histograms, self.launches[run.name].log_id)
 
     def _write_checkpoints(self, runs: Sequence[Run]) -> None:
         for run in runs:
-            folder = self._outputs.checkpoints(run.name)
+            folder = self.launches[run.name].checkpoints
             snapshots.save_checkpoint(self._spark, run.model, run.optimiser, folder, run.name)

@@ -27,6 +27,7 @@ from imagetune.model.weights import CHUNK_VALUES, HeldWeights, Model, Weights, c
 from imagetune.operators import gradients
 from imagetune.sources import storage
 from imagetune.training.batches import Batch
+from imagetune.training.launches import Origin
 
 # The most gradient data that one update collects, and the most parts of a shard that are added in one place.
 COLLECT_LIMIT_BYTES = 128 << 20
@@ -43,6 +44,7 @@ class Run:
     name: str
     model: Model
     optimiser: Optimiser = Optimiser()
+    origin: Origin = Origin()
 
     def rate(self, batch: Batch) -> float:
         return self.optimiser.sgd.rate(batch.epoch, self.optimiser.progress.iteration)

@@ -1,6 +1,8 @@
 """The training loop on small networks: equal to brute force however the work is spread, stopped or retried."""
 
 import math
+import re
+from contextlib import closing
 from dataclasses import replace
 from pathlib import Path
 
@@ -13,12 +15,12 @@ from imagetune.jobs import experiments
 from imagetune.jobs.training import Start, train_and_save
 from imagetune.ml import ImageClassifier
 from imagetune.model import weights
-from imagetune.model.sgd import Optimiser, Sgd
+from imagetune.model.sgd import Optimiser, Progress, Sgd
 from imagetune.operators import checkpoints, gradients, history
 from imagetune.sources import snapshots, storage
 from imagetune.sources.checkpoint_archive import CheckpointArchive
 from imagetune.training import batches, steps
-from imagetune.training.batches import Schedule
+from imagetune.training.batches import PerEpoch, Schedule
 from imagetune.training.loop import train, train_together
 from imagetune.training.recording import Outputs
 from imagetune.training.steps import Run
@@ -73,6 +75,26 @@ def test_training_equals_brute_force_at_every_scale(spark, images, outputs, monk
     assert not scratch_folders(spark, "epoch")
 
 
+def test_batch_sizes_follow_one_formula_and_only_the_last_two_are_evened():
+    assert [PerEpoch(32).size_for(images) for images in (0, 512, 513, 600, 650, 6000)] == [16, 16, 32, 32, 32, 192]
+    assert Schedule(10).edges(21) == [0, 10, 20, 21]
+    assert [Schedule(10, even_ends=True).edges(21, done) for done in (0, 10, 16)] == [[0, 10, 16, 21], [10, 16, 21], [16, 21]]
+
+
+@pytest.mark.parametrize("exact_cuts", [batches.MAX_EXACT_CUTS, 0])
+def test_pixels_cross_one_exchange_in_an_epoch(spark, images, monkeypatch, capsys, exact_cuts):
+    monkeypatch.setattr(batches, "MIN_TASK_MULTIPLY_ADDS", 1)
+    monkeypatch.setattr(batches, "MAX_EXACT_CUTS", exact_cuts)
+    feed, sizes = batches.BatchFeed(images, pictures.small_network(), Schedule(10, max_epoch=1, even_ends=True)), []
+    with closing(feed.batches(Progress())) as epoch:
+        for batch in epoch:
+            sizes.append(batch.rows.count())
+            batch.rows.explain()
+            executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
+            assert len(re.findall(r"\bExchange ", executed)) == 1
+    assert sizes == [10, 7, 6]
+
+
 def test_weights_too_large_to_broadcast_train_the_same(spark, images, outputs, monkeypatch):
     monkeypatch.setattr(weights, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(gradients, "SHARD_CHUNKS", 2)
@@ -185,6 +207,15 @@ def test_runs_trained_together_do_not_affect_each_other(spark, images, outputs):
     assert math.isnan(wild.valid_loss) and (wild.valid_images, wild.top5_accuracy) == (23, 0)
 
 
+def test_large_models_trained_together_equal_brute_force(spark, images, outputs, monkeypatch):
+    held = pictures.random_model(pictures.small_network())
+    monkeypatch.setattr(weights, "BROADCAST_LIMIT_BYTES", 0)
+    model, settings = weights.Model.from_table(held.network, held.weights.table(spark), "double"), [SGD, Sgd(0.1)]
+    runs = [Run(str(number), model, Optimiser(sgd)) for number, sgd in enumerate(settings)]
+    for run, sgd in zip(train_together(images, runs, Schedule(23, max_epoch=1), outputs), settings):
+        assert_arrays(run.model.weights.value, expected_updates(held, 23, [1], sgd)[-1].weights)
+
+
 def test_a_search_never_chooses_a_diverged_model(spark, images, outputs):
     model = pictures.random_model(pictures.small_network())
     settings = [Sgd(learning_rate=1e200), SGD]

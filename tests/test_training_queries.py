@@ -1,12 +1,19 @@
 """The named training queries: exact ones against brute force, the others by held-out accuracy."""
 
 import math
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
 
+from imagetune import session
+from imagetune.jobs.training import Start
 from imagetune.model.sgd import Sgd
 from imagetune.plans import files, inputs, training, workflows
+from imagetune.sources.metric_log import SCALAR_SCHEMA
+from imagetune.sources.tables import read_table
+from imagetune.training.batches import PerEpoch, Schedule
+from imagetune.training.recording import Outputs
 from tests import brute_force
 from tests.comparing import assert_rows
 
@@ -91,6 +98,18 @@ def test_a_stopped_run_logs_what_an_unbroken_one_would(spark, tables, rows, quar
     assert_rows(training.restart_after_stop(spark, tables), [(u.iteration, u.epoch, u.images, u.loss) for u in updates])
 
 
+def test_each_launch_reports_what_it_alone_did(spark, tables, rows, quarter, small):
+    first = brute_force.train(small, brute_force.read_weights(tables, "small_epoch1"), rows, FINE_TUNING, quarter, [1, 2, 3])
+    second = brute_force.train(small, first[-1].weights, rows, FINE_TUNING, 2 * quarter, [1, 2])
+    valid, expected = brute_force.read_images(tables, "valid"), []
+    for launch, updates, size, epochs in [(1, first, quarter, (1, 2, 3)), (2, second, 2 * quarter, (1, 2)), (3, first, quarter, (2,))]:
+        for own in ([update for update in updates if update.epoch == epoch] for epoch in epochs):
+            train_loss = sum(update.loss * update.images for update in own) / len(rows)
+            valid_loss = brute_force.judge(small, own[-1].weights, valid)[2].mean()
+            expected.append((launch, own[-1].epoch, size, own[-1].iteration, len(rows), train_loss, valid_loss))
+    assert_rows(training.keep_launches_apart(spark, tables), expected)
+
+
 def test_each_swept_setting_equals_training_it_alone(spark, tables, rows, softmax):
     valid, results = brute_force.read_images(tables, "valid"), []
     for rate in (0.00001, 0.0001, 0.001):
@@ -146,6 +165,7 @@ def usable_files(spark, tables):
     ("query", "epochs", "first_iteration", "least_top5", "last_row"),
     [
         (workflows.fine_tune_from_folders, range(1, 3), 0, 0.28, {"layers_changed": 16}),
+        (workflows.fine_tune_then_resume, range(1, 11), 0, 0.5, {"launch": 2, "learning_rate": 0.0001}),
         (workflows.train_from_scratch, range(1, 11), 0, 0.1, {}),
         (workflows.resume_from_snapshots, range(3, 11), 900, 0.75, {"learning_rate": 0.0001}),
         (workflows.retrain_from_model_snapshot, range(1, 3), 0, 0.5, {}),
@@ -163,6 +183,22 @@ def test_training_on_folders(spark, tables, usable_files, query, epochs, first_i
     assert last_row.items() <= report[-1].asDict().items()
 
 
+def test_training_from_scratch_moves_every_layer(spark, tiny_tables):
+    start = Start("vgg16_slim", networks=read_table(spark, tiny_tables, "network_layers"))
+    report = workflows.report_training(spark, tiny_tables, "fresh", start, Schedule(PerEpoch(4), 1), "layers_changed")
+    assert report.first().layers_changed == 16
+
+
+def test_resuming_keeps_the_entries_that_the_log_has(spark, tiny_tables, tmp_path):
+    outputs, earlier = Outputs(str(tmp_path), None, None), ("resumed", "train", "Loss", 900, 2, 0.5)
+    log = outputs.log(spark)
+    log.write_metrics(session.small_table(spark, [(*earlier, datetime.now(timezone.utc))], SCALAR_SCHEMA))
+    report = workflows.resume_from_snapshots(spark, tiny_tables, outputs).collect()
+    losses = sorted(row[:-1] for row in log.scalars("train", "resumed").where("tag = 'Loss'").collect())
+    assert sorted(row.epoch for row in report) == list(range(3, 11)) and losses[0] == earlier
+    assert [row[3] for row in losses] == list(range(900, max(row.iteration for row in report) + 1))
+
+
 def test_the_whole_workflow(spark, tables, usable_files):
     report = {row.split: row for row in workflows.archive_to_test_accuracy(spark, tables).collect()}
     placed = files.prepare_dataset_splits(spark, tables).collect()
