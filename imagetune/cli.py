@@ -9,8 +9,9 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from imagetune import session
 from imagetune.functions.randomness import DEFAULT_SEED
-from imagetune.jobs import datasets, scoring
+from imagetune.jobs import datasets, models, scoring
 from imagetune.jobs.training import Start, train_from_folders
 from imagetune.model.network import DEFAULT_CLASS_NUM, DEFAULT_NETWORK
 from imagetune.model.sgd import Sgd
@@ -18,12 +19,11 @@ from imagetune.model.weights import weights_schema
 from imagetune.operators.sampling import DEFAULT_TEST_SIZE, DEFAULT_VALID_SIZE
 from imagetune.sources import snapshots, storage
 from imagetune.sources.arrays import read_npy_weights
+from imagetune.sources.files import FORMATS, Location
 from imagetune.sources.tables import SCHEMAS
 from imagetune.training.batches import Schedule
 from imagetune.training.recording import EVERY_EPOCH, Outputs
 
-_SHOWN_ROWS = 1000
-
 
 def _split(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     stored = datasets.prepare_splits(spark, args.source, args.target, args.valid, args.test, args.seed)
@@ -35,18 +35,30 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _pretrained(spark: SparkSession, path: str) -> DataFrame:
-    if storage.has_match(spark, f"{path}/*.npy"):
+    if storage.has_match(spark, f"{path}/*.npy*"):
         return read_npy_weights(spark, path)
     return spark.read.schema(weights_schema("float")).parquet(path)
 
 
+def _networks(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return args.networks and spark.read.schema(SCHEMAS["network_layers"]).parquet(args.networks)
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    options = args.model_name, args.class_num, args.match_all, _networks(spark, args)
+    transfer = models.import_weights(spark, args.source, args.target, *options)
+    outcomes = {"pretrained": transfer.transferred, "fresh": transfer.kept, "unused": transfer.unused}
+    rows = [(layer, outcome) for outcome, layers in outcomes.items() for layer in layers]
+    return session.small_table(spark, rows, "layer string, outcome string")
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     outputs = Outputs(args.output, args.checkpoint_every, args.histogram_every, log_folder=args.log_folder)
     start = Start(
         model_name=args.model_name,
         class_num=args.class_num,
         image_size=args.image_size,
-        networks=args.networks and spark.read.schema(SCHEMAS["network_layers"]).parquet(args.networks),
+        networks=_networks(spark, args),
         pretrained=args.pretrained and _pretrained(spark, args.pretrained),
         model_snapshot=args.model_snapshot,
         optimiser_snapshot=args.optimiser_snapshot,
@@ -76,12 +88,16 @@ def _interval(text: str) -> int | str | None:
     return text if text == EVERY_EPOCH else int(text)
 
 
-def _add_training_options(job: argparse.ArgumentParser) -> None:
-    job.add_argument("--run-name", default="run")
-    job.add_argument("--restart", action="store_true", help="go on from the run's last checkpoint, if it has one")
+def _add_network_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("--model-name", default=DEFAULT_NETWORK)
     job.add_argument("--networks", help="a Parquet table of network definitions to look the name up in")
     job.add_argument("--class-num", type=int)
+
+
+def _add_training_options(job: argparse.ArgumentParser) -> None:
+    _add_network_options(job)
+    job.add_argument("--run-name", default="run")
+    job.add_argument("--restart", action="store_true", help="go on from the last launch's checkpoint, if it has one")
     job.add_argument("--image-size", type=int)
     job.add_argument("--pretrained", help="a Parquet table of weights, or a folder of .npy files")
     job.add_argument("--model-snapshot")
@@ -107,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
         job.set_defaults(run=run)
         for location in locations:
             job.add_argument(location)
+        job.add_argument("--format", choices=FORMATS, default="auto", help="a Parquet table of files or a folder tree")
         return job
 
     split = add_job("split", _split, "split class folders into train, valid and test sets", "source", "target")
@@ -117,6 +134,10 @@ def _parser() -> argparse.ArgumentParser:
     validate = add_job("validate", _validate, "find and quarantine unusable files", "source", "target")
     validate.add_argument("--class-num", type=int, default=DEFAULT_CLASS_NUM)
 
+    importing = add_job("import", _import, "make a model from exported weight arrays", "source", "target")
+    _add_network_options(importing)
+    importing.add_argument("--match-all", action="store_true", help="fail unless both sides have the same layers")
+
     train = add_job("train", _train, "train, fine-tune or resume a model", "train", "valid", "output")
     _add_training_options(train)
 
@@ -135,7 +156,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
+    for name in vars(args).keys() & {"source", "train", "valid"}:
+        if isinstance(path := getattr(args, name), str):
+            setattr(args, name, Location(path, args.format))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     report = args.run(SparkSession.builder.appName("imagetune").getOrCreate(), args)
-    report.orderBy(report.columns[0]).show(_SHOWN_ROWS, truncate=False)
+    with session.cached(report):
+        report.orderBy(report.columns[0]).show(report.count(), truncate=False)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from imagetune.functions.randomness import DEFAULT_SEED
 from imagetune.model.network import DEFAULT_NETWORK, find_network
 from imagetune.model.weights import Model, weights_schema, write_values
 from imagetune.operators.inference import extract_features
-from imagetune.operators.weights import init_weights
-from imagetune.sources import storage
+from imagetune.operators.weights import Transfer, init_weights, transfer_weights
+from imagetune.sources import snapshots, storage
+from imagetune.sources.arrays import read_npy_weights
+from imagetune.sources.files import FileSource
 
 
 def write_fresh_weights(
@@ -26,6 +31,30 @@ def write_fresh_weights(
     return spark.read.schema(weights_schema("float")).parquet(path)
 
 
+def import_weights(
+    spark: SparkSession,
+    source: FileSource,
+    target: str,
+    model_name: str = DEFAULT_NETWORK,
+    class_num: int | None = None,
+    match_all: bool = False,
+    networks: DataFrame | None = None,
+) -> Transfer:
+    """Store a folder of array files as ``<target>/imported``, and a network made from them as ``<target>/model``.
+
+    Layers are matched by name; the others start fresh, a classifier at zero. The result names the layers without
+    a match on either side, and its weights are read from the saved model. A rerun adds versions that replace these.
+    """
+    network = find_network(model_name, class_num, networks)
+    imported = storage.next_version(spark, f"{target}/imported")
+    write_values(read_npy_weights(spark, source), imported)
+    fresh = init_weights(spark, network, zero_classifier=True)
+    transfer = transfer_weights(fresh, spark.read.schema(weights_schema("float")).parquet(imported), match_all)
+    saved = snapshots.saved_weights(spark, snapshots.save_weights(network, transfer.weights, "float", f"{target}/model"))
+    origin = F.when(F.col("layer").isin(*transfer.transferred), "pretrained").otherwise("kept")
+    return replace(transfer, weights=saved.withColumn("origin", origin))
+
+
 def write_features(images: DataFrame, model: Model, target: str, layer: str = "flatten") -> DataFrame:
     """Store one layer's output for every image, and return the table written."""
     features = extract_features(images, model, layer)

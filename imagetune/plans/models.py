@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagetune.functions import paths
+from imagetune.functions.numbers import array_sum
 from imagetune.jobs import models, scoring
 from imagetune.model.network import networks_from_table
 from imagetune.model.weights import Model
@@ -14,7 +15,7 @@ from imagetune.operators.images import is_usable
 from imagetune.plans import inputs
 from imagetune.sources import snapshots
 from imagetune.sources.storage import new_folder
-from imagetune.sources.tables import read_table
+from imagetune.sources.tables import drop_repeats, read_table
 
 
 def _slim(spark: SparkSession, sf_dir: str, name: str, precision: str = "double") -> Model:
@@ -44,6 +45,25 @@ LEFT JOIN (SELECT * FROM saved_weights WHERE model = 'slim_pretrained' AND kind
 """
 
 
+def import_pretrained_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Import exported arrays into the full VGG16, and sum up every pretrained chunk of the saved model."""
+    files = read_table(spark, sf_dir, "weight_files").where(F.col("path").rlike(r"^vgg16_pretrained/[^/]*\z"))
+    source, networks = drop_repeats(files, "path"), read_table(spark, sf_dir, "network_layers")
+    saved = models.import_weights(spark, source, new_folder(spark, "import"), "vgg16", networks=networks).weights
+    is_pretrained = F.col("origin") == "pretrained"
+    weighted = F.transform("vals", lambda value, index: value.cast("double") * (index + 1))
+    return saved.select(
+        "layer",
+        "param",
+        "chunk",
+        "shape",
+        F.when(is_pretrained, "pretrained").otherwise("fresh").alias("origin"),
+        F.size("vals").alias("n_values"),
+        F.when(is_pretrained, array_sum(F.col("vals"))).alias("value_sum"),
+        F.when(is_pretrained, array_sum(weighted)).alias("value_moment"),
+    )
+
+
 def extract_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The output of the pretrained convolution layers for every sound image, as read from the table written."""
     trunk = inputs.network(spark, sf_dir, "vgg16_slim").up_to("flatten")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import io
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,26 +13,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagetune import session
-from imagetune.functions import arrow
-from imagetune.model.weights import chunk_rows, weights_schema
-from imagetune.sources.files import scan_files
+from imagetune.model.weights import CHUNK_VALUES, chunk_rows, weights_schema
+from imagetune.sources.files import FileSource, read_files
 
-_CHUNKS_PER_BATCH = 256
+ARRAY_FILE = r"(?:^|/)([A-Za-z0-9_]+)\.(weight|bias)\.npy(\.gz)?(?![\s\S])"
+_BATCH_VALUES = 256 * CHUNK_VALUES
 
 
-def read_npy_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """A weights table from NumPy files named ``<layer>.weight.npy`` and ``<layer>.bias.npy``.
+def read_npy_weights(spark: SparkSession, source: FileSource) -> DataFrame:
+    """A weights table from the NumPy files ``<layer>.weight.npy`` and ``<layer>.bias.npy`` in a folder or file table.
 
-    Any framework can export these. Convolution weights must be [out, in, row, column] over B, G, R inputs,
-    and dense weights [out, in]. Each file is read by one task.
+    Any framework can export these. Convolution weights must be [out, in, row, column] over B, G, R inputs, and
+    dense weights [out, in]. Files may be packed as ``.npy.gz`` and hold floats of any width, byte order and storage
+    order. Other files are ignored. A damaged one stops the job, as does a parameter that has two files. Each file
+    is read by one task.
     """
 
     def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in arrow.pieces(batches, 1):
-            layer, param, _ = file["path"][0].as_py().rsplit(".", 2)
-            values = np.load(io.BytesIO(file["content"][0].as_py())).astype(np.float32, copy=False)
-            yield from arrow.pieces([chunk_rows((layer, param), values.shape, values)], _CHUNKS_PER_BATCH)
-
+        for path, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
+            layer, param, packed = re.search(ARRAY_FILE, path).groups()
+            values = _read_array(path, io.BytesIO(content.as_py()), bool(packed))
+            for start in range(0, values.size, _BATCH_VALUES):
+                flat = values.flat[start : start + _BATCH_VALUES].astype(np.float32)
+                yield chunk_rows((layer, param), values.shape, flat, start // CHUNK_VALUES)
+
+    files = read_files(spark, source).where(F.col("path").rlike(ARRAY_FILE))
+    parameter = (F.regexp_extract("path", ARRAY_FILE, group) for group in (1, 2))
+    twins = files.groupBy(*parameter).agg(F.min("path").alias("one"), F.max("path").alias("other"))
+    if twin := twins.where("one != other").first():
+        raise ValueError(f"{twin.one} and {twin.other} hold the same parameter")
     session.ship_package(spark)
-    files = scan_files(spark, folder).where(F.col("path").rlike(r"\.(weight|bias)\.npy\z"))
     return files.select("path", "content").mapInArrow(to_chunks, weights_schema("float"))
+
+
+def _read_array(path: str, content: io.BytesIO, packed: bool) -> np.ndarray:
+    stream = gzip.open(content) if packed else content
+    try:
+        values = np.lib.format.read_array(stream, allow_pickle=False)
+        # Reading on to the end also checks a packed file's checksum.
+        if stream.read(1) or values.dtype.kind != "f":
+            raise ValueError("it is not just an array of floats")
+    except Exception as error:
+        raise ValueError(f"Damaged array file {path}: {error}") from error
+    return values

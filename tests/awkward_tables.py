@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from tests import pictures
 
-FIXED_TABLES = ("network_layers", "saved_models", "saved_weights")
+FIXED_TABLES = ("network_layers", "saved_models", "saved_weights", "weight_files")
 NOT_FINITE = [math.nan, math.inf, -math.inf]
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 

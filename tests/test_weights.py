@@ -1,11 +1,14 @@
 """Making, transferring, loading and saving weights."""
 
+import gzip
+import io
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from imagetune import session
-from imagetune.jobs.models import write_fresh_weights
+from imagetune.jobs.models import import_weights, write_fresh_weights
 from imagetune.model import weights as model_weights
 from imagetune.model.network import vgg
 from imagetune.model.sgd import Optimiser, Progress, Sgd
@@ -81,6 +84,24 @@ def test_weights_that_do_not_fit_are_refused(spark, either_way):
         Model.from_table(WIDE.with_classes(6), table)
 
 
+def test_weights_with_repeats_are_refused_before_any_are_fetched(spark, monkeypatch):
+    table = weights.init_weights(spark, WIDE)
+    monkeypatch.setattr(type(table), "toArrow", None)
+    with pytest.raises(ValueError, match="repeated"):
+        Model.from_table(WIDE, table.union(table))
+
+
+def test_chunks_of_any_size_load(spark, either_way):
+    arrays = pictures.random_model(WIDE).weights.arrays
+    rows = [
+        (*name, values.shape, chunk, piece.tolist())
+        for name, values in arrays.items()
+        for chunk, piece in enumerate(np.split(values.ravel(), [3, *range(1000, values.size, 9001)]))
+    ]
+    table = session.small_table(spark, rows, model_weights.weights_schema("double"))
+    assert_arrays(Model.from_table(WIDE, table, "double").weights.value, arrays, tolerance=0)
+
+
 def test_a_checkpoint_comes_back_unchanged(spark, tmp_path, either_way):
     model, velocity = pictures.random_model(WIDE, 1), pictures.random_model(WIDE, 2).weights
     optimiser = Optimiser(Sgd(0.3, nesterov=True), Progress(2, 17, 32, 5), velocity)
@@ -114,3 +135,36 @@ def test_numpy_files_are_imported(spark, tmp_path):
     for (layer, param), values in arrays.items():
         np.save(tmp_path / f"{layer}.{param}.npy", np.asfortranarray(values))
     assert_arrays(Model.from_table(WIDE, read_npy_weights(spark, str(tmp_path))).weights.arrays, arrays, tolerance=0)
+
+
+def npy(values):
+    np.save(content := io.BytesIO(), values)
+    return content.getvalue()
+
+
+def test_an_import_saves_a_model_and_reports_unmatched_layers(spark, tables, tmp_path):
+    networks, exported = read_table(spark, tables, "network_layers"), read_table(spark, tables, "weight_files")
+    source = exported.where(F.col("path").startswith("tiny_pretrained/"))
+    for _ in range(2):
+        transfer = import_weights(spark, source, str(tmp_path), "cnn_tiny", class_num=9, networks=networks)
+    model = snapshots.load_model(spark, f"{tmp_path}/model")
+    assert (transfer.kept, transfer.unused, model.network.class_num) == (("fc8_classes",), ("fc8",), 9)
+    assert_arrays(model.weights.arrays, brute_force.join_chunks(transfer.weights.collect()), tolerance=0)
+    assert not spark.read.parquet(f"{tmp_path}/imported/v000002").where("layer = 'fc8'").isEmpty()
+    with pytest.raises(ValueError, match="without a match"):
+        import_weights(spark, source, str(tmp_path), "cnn_tiny", match_all=True, networks=networks)
+
+
+def test_packed_files_are_read_and_damaged_ones_are_named(spark):
+    def read(contents):
+        return read_npy_weights(spark, session.small_table(spark, contents.items(), "path string, content binary")).collect()
+
+    plain = npy(np.array([1.5, -2], ">f2"))
+    [row] = read({"a/fc.bias.npy.gz": gzip.compress(plain), "a/old copy.bias.npy": b"", "a/fc.bias.npy.bak": b""})
+    assert row == ("fc", "bias", [2], 0, [1.5, -2.0])
+    # Cut off on purpose; made up for the test.
+    for path, content in {"a/fc.bias.npy": plain[:-1], "a/fc.bias.npy.gz": gzip.compress(plain)[:-3]}.items():
+        with pytest.raises(Exception, match=f"Damaged array file {path}"):
+            read({path: content})
+    with pytest.raises(ValueError, match="same parameter"):
+        read({"a/fc.bias.npy": plain, "b/fc.bias.npy": plain})
