@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from imagetune import session
-from imagetune.jobs import datasets
+from imagetune.jobs import datasets, scoring
 from imagetune.operators import files, images
 from imagetune.plans import files as file_queries
 from imagetune.plans import images as image_queries
-from imagetune.sources import quarantine, splits
-from imagetune.sources.files import read_files, scan_files
+from imagetune.sources import quarantine, snapshots, splits
+from imagetune.sources.files import Location, read_files, scan_files
 from imagetune.sources.tables import drop_repeats, read_table
 from tests import brute_force, pictures
 from tests.comparing import assert_rows
@@ -93,6 +93,8 @@ def judged_files(spark):
         ("a/001_0012.jpg", png[:200] + png[-12:], "undecodable"),
         ("a/001_0013.jpg", bmp[:-1], "undecodable"),
         ("a/001_0014.jpg", bmp[:18] + b"\xff\x7f\0\0" * 2 + bmp[26:], "undecodable"),
+        ("a/001_0016.jpg", pictures.png_of_rows([bytes(picture[0])] * 5000, 5000, 8, 0) + png, "undecodable"),
+        ("a/001_0017.jpg", jpeg.replace(b"\x08\0\x28\0\x28", b"\x08\x7f\xff\x7f\xff") + bytes(200_000), "undecodable"),
         ("a/001_0015.jpg", pictures.transcode(spark, picture, "gif"), "undecodable"),
     ]
 
@@ -105,6 +107,45 @@ def test_files_that_are_not_ok_are_quarantined_with_their_content(spark, judged_
     assert_rows(set_aside, [row for row in judged_files if row[2] != "ok"])
 
 
+def test_a_very_large_picture_is_decoded_or_named_but_never_dropped(spark):
+    side = 16_392
+    grey = pictures.png_of_rows([bytes(side // 8)] * (side - 1) + [b"\xff" * (side // 8)], side, 1, 0)
+    decoded = files.scan_images(file_table(spark, {"large": grey}), on_error="drop")
+    assert decoded.selectExpr("length(image.data)", "substring(image.data, -1)").first() == (side * side, b"\xff")
+    colour = pictures.png_of_rows([bytes(3400)] * 27_200, 27_200, 1, 3, palette=bytes(range(6)))
+    with pytest.raises(Exception, match="Too large for a row, at 27200 by 27200 pixels: huge"):
+        files.scan_images(file_table(spark, {"huge": colour}), on_error="drop").count()
+
+
+def test_flat_tables_partitioned_tables_and_trees_are_read_alike(spark, tmp_path):
+    contents = pictures.class_folders(pictures.examples(9))
+    table = file_table(spark, {f"tree/{path}": content for path, content in contents.items()})
+    table.write.parquet(f"{tmp_path}/flat")
+    parted = table.withColumns({"year": F.lit(2024), "part": F.substring("path", 8, 1)})
+    parted.write.partitionBy("year", "part").parquet(f"{tmp_path}/partitioned")
+    pictures.write_tree(tmp_path / "tree", contents)
+    model = pictures.random_model(pictures.small_network())
+    saved = snapshots.save_model(spark, model, f"{tmp_path}/model")
+    for source in (f"{tmp_path}/{name}" for name in ("flat", "partitioned", "tree")):
+        assert datasets.prepare_splits(spark, source, f"{source}-splits", 2, 2).count() == 9
+        assert scoring.predict_folder(spark, source, model, "model", f"{source}-predictions").count() == 9
+        assert scoring.evaluate_folder(spark, source, saved).first().total == 9
+
+
+def test_a_stated_format_is_obeyed_and_another_kind_of_table_is_refused(spark, tmp_path):
+    spark.range(1, numPartitions=1).write.parquet(path := f"{tmp_path}/numbers")
+    assert read_files(spark, Location(path, "tree")).count() == 1
+    with pytest.raises(ValueError, match="lacks"):
+        read_files(spark, path)
+
+
+def test_a_dataset_with_a_quarantine_decodes_only_while_it_is_stored(spark, tmp_path):
+    table = file_table(spark, pictures.class_folders(pictures.examples(6)))
+    stored = datasets.load_dataset(spark, table, size=5, quarantine_folder=str(tmp_path))
+    assert "imagetune_decode_picture" not in stored._jdf.queryExecution().toString()
+    assert sorted(stored.collect()) == sorted(datasets.load_dataset(spark, table, size=5).collect())
+
+
 def test_by_default_a_bad_file_stops_the_job_and_is_named(spark):
     with pytest.raises(Exception, match="No label in the name of a/readme"):
         files.label_from_path(file_table(spark, {"a/readme": b""})).collect()

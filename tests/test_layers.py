@@ -38,6 +38,12 @@ def test_pooling_gradient_goes_to_the_first_maximum():
     assert gradient.ravel().tolist() == [0, 3, 0, 0]
 
 
+def test_single_precision_pooling_tells_close_values_apart():
+    maps = np.array([1.0, 1.000005, 0, 0], np.float32).reshape(1, 2, 2, 1)
+    gradient = layers.max_pool_gradient(maps, layers.max_pool(maps, 2, 2), np.ones((1, 1, 1, 1), np.float32), 2, 2)
+    assert gradient.ravel().tolist() == [0, 1, 0, 0]
+
+
 def test_log_softmax_takes_scores_in_the_thousands():
     result = layers.log_softmax(np.array([[5001.0, 5002.0, 5003.0]]))
     assert result[0] == pytest.approx([-2.407606, -1.407606, -0.407606], abs=1e-6)

@@ -5,9 +5,11 @@ from itertools import pairwise
 
 import pytest
 
+from imagetune import session
 from imagetune.jobs import datasets, scoring
-from imagetune.operators import sampling
-from imagetune.plans import checkpoints, files, history, scores
+from imagetune.model.network import Network
+from imagetune.operators import evaluation, sampling
+from imagetune.plans import checkpoints, files, history, inputs, scores
 from imagetune.sources.metric_log import MetricLog
 from imagetune.sources.tables import read_table
 from tests import pictures
@@ -85,3 +87,43 @@ def test_reading_one_run_of_the_log_skips_other_folders(spark, tiny_tables, tmp_
     [scan] = operators(plan(log.scalars("train", "7")), "Scan")
     assert re.search(r"PartitionFilters: .*phase#\d+ = train.*run_group#\d+ = \d+", scan)
     assert "EqualTo(run_id,7)" in scan
+
+
+def shuffled_rows(node):
+    """How many rows crossed the exchanges of a plan that has run."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return shuffled_rows(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(node.children().apply(index)) for index in range(node.children().size()))
+
+
+@pytest.mark.parametrize(
+    ("source", "table", "key"), [(inputs.files, "image_files", "path"), (inputs.sound_images, "decoded_images", "image_id")]
+)
+def test_pictures_without_a_repeat_are_never_shuffled(spark, tables, monkeypatch, source, table, key):
+    monkeypatch.setattr(session, "JOIN_BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(session, "estimated_bytes", lambda rows: 1 << 40)
+    distinct = source(spark, tables)
+    keys = [row[key] for row in distinct.collect()]
+    repeated = read_table(spark, tables, table).groupBy(key).count().where("count > 1").count()
+    assert 0 < shuffled_rows(distinct._jdf.queryExecution().executedPlan()) <= repeated < len(set(keys)) == len(keys)
+
+
+def test_only_the_chosen_checkpoints_values_are_shuffled(spark, tables):
+    tree = checkpoints.load_checkpoint(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in tree.split("BroadcastHashJoin")[1]
+
+
+def test_histograms_shuffle_values_once(spark, tables, plan):
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        exchanges = operators(plan(checkpoints.parameter_histograms(spark, tables)), "Exchange")
+    assert sum(bool(re.search(r"\b(vals|buf|chunks)#", exchange)) for exchange in exchanges) == 1
+
+
+def test_a_costly_network_is_scored_on_all_cores(spark, tiny_tables, monkeypatch):
+    monkeypatch.setattr(Network, "is_costly", True)
+    model, images = pictures.random_model(pictures.small_network()), pictures.image_table(spark, pictures.examples(20))
+    judged_files = scoring.judge_files(read_table(spark, tiny_tables, "image_files"), model)
+    for judged in (evaluation.judge_images(images.coalesce(1), model), judged_files):
+        assert judged.rdd.getNumPartitions() == session.cores(spark)
