@@ -9,7 +9,7 @@ from imagetune.functions import pixels
 from imagetune.model import layers, passes, winograd
 from imagetune.model.network import Layer, Network, find_network, vgg
 from imagetune.model.sgd import Sgd
-from imagetune.training.batches import PerEpoch
+from imagetune.training.batches import PerEpoch, Schedule
 from tests import brute_force, pictures
 
 GRID = np.arange(1.0, 10.0).reshape(1, 3, 3, 1)
@@ -185,11 +185,10 @@ def test_batch_size_grows_with_the_data():
     assert [PerEpoch(4).size_for(images) for images in (0, 64, 65, 371)] == [16, 16, 32, 96]
 
 
-def test_batch_size_can_avoid_a_last_batch_of_a_few_images():
+def test_evening_avoids_a_last_batch_of_a_few_images():
     assert PerEpoch(16).size_for(529) == 48
-    assert PerEpoch(16, fallback=4).size_for(529) == 80
-    assert PerEpoch(16, fallback=64).size_for(529) == 32
-    assert PerEpoch(32, fallback=64).size_for(513) == 32
+    assert Schedule(PerEpoch(16)).edges(529)[-3:] == [480, 528, 529]
+    assert Schedule(PerEpoch(16), even_ends=True).edges(529)[-3:] == [480, 505, 529]
 
 
 def test_vgg16_has_its_published_size():
