@@ -52,7 +52,7 @@ class PrefixCounter:
         self._specials = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
 
     def count(self, strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For each character of the strings, laid end to end, the tokens of the prefix that it ends; and the offsets."""
+        """The tokens of the prefix that each character ends, for all strings in turn, and the strings' offsets."""
         points, offsets = texts.code_points(strings)
         special = re.compile("|".join(map(re.escape, self._specials)) or "(?!)")
         specials = [
@@ -154,7 +154,8 @@ def _merges_of(definition: dict, path: str | Path) -> list:
     options = [model.get(name) for name in ("dropout", "end_of_word_suffix", "continuing_subword_prefix")]
     options += [model.get("ignore_merges"), definition.get("normalizer"), splitter.get("add_prefix_space")]
     options += [token[name] for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
-    if "merges" not in model or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or any(options):
+    splits_plainly = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if "merges" not in model or not splits_plainly or any(options):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return model["merges"]
 

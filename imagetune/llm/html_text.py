@@ -12,7 +12,7 @@ _BLOCKS = frozenset(
     "address article aside blockquote body br caption dd details div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table td th tr ul".split()
 )
-_LINKING = {"a": "href", "area": "href", "base": "href", "link": "href", "img": "src", "iframe": "src", "form": "action"}
+_LINKING = dict(a="href", area="href", base="href", link="href", img="src", iframe="src", form="action")
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)

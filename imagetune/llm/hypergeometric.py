@@ -42,8 +42,9 @@ def multivariate_hypergeometric(counts: Column, draws: Column, key: Column) -> C
     def halve(whole: Column) -> Column:
         first, size, drawn, half = whole["first"], whole["size"], whole["drawn"], F.shiftright(whole["size"], 1)
         urns = F.array(F.struct(items(first, half).alias("good"), items(first + half, size - half).alias("bad")))
-        left = F.transform(urns, lambda urn: hypergeometric(urn["good"], urn["bad"], drawn, F.xxhash64(key, first, size)))
-        both = F.transform(left, lambda n: F.array(colours(first, half, n), colours(first + half, size - half, drawn - n)))
+        own_key, rest = F.xxhash64(key, first, size), (first + half, size - half)
+        left = F.transform(urns, lambda urn: hypergeometric(urn["good"], urn["bad"], drawn, own_key))
+        both = F.transform(left, lambda count: F.array(colours(first, half, count), colours(*rest, drawn - count)))
         return F.filter(both[0], lambda part: part["size"] > 0)
 
     halvings = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(counts), F.lit(1)))))

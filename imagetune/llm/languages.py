@@ -61,7 +61,8 @@ class LanguageModel:
         sizes = np.maximum(words.counts, 1)
         odds = np.exp((totals - totals.max(axis=1, keepdims=True)) / np.sqrt(sizes)[:, None])
         score = per_text(gains.any(axis=1)) / sizes / odds.sum(axis=1)
-        has_letter = per_text(np.array([word.isalpha() or any(map(str.isalpha, word)) for word in words.vocabulary])) > 0
+        lettered = [word.isalpha() or any(map(str.isalpha, word)) for word in words.vocabulary]
+        has_letter = per_text(np.array(lettered)) > 0
         best = np.where(has_letter, totals.argmax(axis=1), len(self.languages))
         return struct_array(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score * has_letter)
 

@@ -19,7 +19,7 @@ class _Node:
 
 
 class _State:
-    """The trie nodes that the input so far may stand for, with the edits each takes, and where letters lead from here."""
+    """The trie nodes that the input so far may stand for, the edits each takes, and where letters lead from here."""
 
     __slots__ = ("edits", "matches", "moves")
 

@@ -47,10 +47,12 @@ class Mix:
         in the block. ``epoch`` counts the passes over a source, and ``first_word`` the document's words before the
         piece. A document that lies whole in a block keeps its text exactly.
         """
-        wanted = self.pieces.groupBy("document").agg(F.collect_list(F.struct("*").dropFields("document")).alias("pieces"))
+        own_pieces = F.collect_list(F.struct("*").dropFields("document")).alias("pieces")
+        wanted = self.pieces.groupBy("document").agg(own_pieces)
         words = F.regexp_extract_all("text", F.lit(f"[{_SPACE}]*+[^{_SPACE}]++[{_SPACE}]*+"), 0)
         is_cut = F.exists("pieces", lambda piece: ~piece["whole"])
-        split = self.texts.dropDuplicates(["document"]).join(wanted, "document").withColumn("words", F.when(is_cut, words))
+        fetched = self.texts.dropDuplicates(["document"]).join(wanted, "document")
+        split = fetched.withColumn("words", F.when(is_cut, words))
 
         def with_text(piece: Column) -> Column:
             part = F.array_join(F.slice("words", piece["first_word"] + 1, piece["n_words"]), "")
@@ -96,7 +98,8 @@ def plan_mix(
         raise ValueError("Blocks and shards need a positive size; repeats and the share cannot be negative")
     named = documents.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.col(text).alias("text"))
     key = F.xxhash64(F.lit(seed), *(part for name in named.columns for part in (F.isnull(name), name)))
-    texts = named.select(F.struct(key.alias("key"), "doc_id").alias("document"), F.struct("source").alias("origin"), "text")
+    document = F.struct(key.alias("key"), "doc_id").alias("document")
+    texts = named.select(document, F.struct("source").alias("origin"), "text")
     size = F.zeroifnull(F.regexp_count("text", F.lit(f"[^{_SPACE}]+"))).cast("long")
     sizes = storage.cut_lineage(texts.select("document", "origin", size.alias("size")).distinct())
 

@@ -90,7 +90,7 @@ def nearest_neighbours(
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, significance: float) -> DataFrame:
-    """The best ``k`` for each query (``id, vector``) in its ``probes`` nearest lists, or in as many as hold ``k`` others."""
+    """The best ``k`` for each query (``id, vector``) in its ``probes`` nearest lists, or more if those are short."""
     layout, sizes = index.layout, index.list_sizes
 
     def route(whole: pa.RecordBatch) -> Iterator[dict]:
@@ -105,14 +105,16 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, signific
 
     schema = f"query_id long, vector {dict(queries.dtypes)['vector']}, near array<int>, far array<int>"
     routed = storage.cut_lineage(texts.map_batches(queries, route, schema))
-    first = storage.cut_lineage(_best(_scan(index, routed.withColumn("floor", F.lit(None)), "near", k, significance), k))
+    nearby = _scan(index, routed.withColumn("floor", F.lit(None)), "near", k, significance)
+    first = storage.cut_lineage(_best(nearby, k))
     floors = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
     second = _scan(index, routed.join(floors, "query_id", "left"), "far", k, significance)
     return _best(first.drop("rank").union(second), k)
 
 
 def _usable(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
-    vector = F.col(embedding).cast("array<float>" if dict(rows.dtypes)[embedding] == "array<float>" else "array<double>")
+    is_single = dict(rows.dtypes)[embedding] == "array<float>"
+    vector = F.col(embedding) if is_single else F.col(embedding).cast("array<double>")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = rows.where(F.col(vec_id).isNotNull() & finite & F.exists(vector, lambda value: value != 0))
     return usable.groupBy(F.col(vec_id).cast("long").alias("id")).agg(F.max(vector).alias("vector"))
@@ -156,7 +158,8 @@ def _scan(index: VectorIndex, queries: DataFrame, lists: str, k: int, significan
     demand = requests.groupBy("list").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).cast("int").alias("parts"))
     # One row for each list, and the sample bounds the number of lists.
     grid = F.broadcast(storage.cut_lineage(demand.join(index.slab_counts, "list")))
-    asking = requests.join(grid, "list").withColumn("slab", each("slabs")).withColumn("part", F.pmod(F.hash("query_id"), "parts"))
+    part = F.pmod(F.hash("query_id"), "parts")
+    asking = requests.join(grid, "list").withColumn("slab", each("slabs")).withColumn("part", part)
     slabs = index.slabs.join(grid, "list").withColumn("part", each("parts"))
     keys = "list", "slab", "part"
     return asking.groupBy(*keys).cogroup(slabs.groupBy(*keys)).applyInArrow(scan, _FOUND_SCHEMA)

@@ -25,7 +25,7 @@ _COLUMNS_AT_ONCE = 4096
 
 
 def with_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add the ``matches`` that each set demands, and how many of its ``shared`` shingles are ``probed`` and ``indexed``."""
+    """Add the ``matches`` that each set demands, and how many of its stored shingles are ``probed`` and ``indexed``."""
     size, stored = F.col("size"), F.size("shared")
 
     def overlap(share: Fraction) -> Column:
@@ -35,7 +35,7 @@ def with_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
         return F.greatest(F.lit(0), F.least(stored, stored - overlap(share) + matches)).cast("int")
 
     def cost(matches: Column) -> Column:
-        """Every entry of the prefix's lists is read; at most one in ``matches`` is a candidate, verified at ``size``."""
+        """Each entry of the prefix's lists is read; at most one in ``matches`` is verified, at a cost of ``size``."""
         levels = F.slice("levels", 1, prefix(threshold, matches))
         entries = F.aggregate(levels, F.lit(0.0), lambda total, level: total + F.pow(2.0, level) - 1)
         return F.struct((entries * (1 + size / matches)).alias("cost"), matches.alias("matches"))
@@ -63,7 +63,7 @@ class Cell:
 
 
 def links_between(left: Cell, right: Cell, threshold: Fraction) -> tuple[np.ndarray, ...]:
-    """The pairs that reach the threshold, each once: their rows in the two cells, their intersection and their union."""
+    """The pairs that reach the threshold, each once: their rows in the two cells, their intersection and union."""
     candidates = _candidates(left, right) if left is right else _candidates(left, right) | _candidates(right, left).T
     involved = left.entries(candidates.any(axis=1)[left.holders]), right.entries(candidates.any(axis=0)[right.holders])
     rows, columns = np.nonzero(candidates)

@@ -112,7 +112,8 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])), ",")
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(spans, ",")
 
     def counts(field: str, *values: str) -> list[Column]:
         return [F.size(having(field, value)).cast("long").alias(f"n_{value}") for value in values]

@@ -50,7 +50,8 @@ def shingle_sets(rows: DataFrame, total_bytes: int, words: int, threshold: Fract
 
     def ask(batch: pa.RecordBatch) -> Iterator[dict]:
         for block, own in zip(batch["block"].to_pylist(), batch["texts"]):
-            keys, counts = np.unique(np.concatenate(_hashed_sets(own.values, words)) >> ignored_bits, return_counts=True)
+            sets = _hashed_sets(own.values, words)
+            keys, counts = np.unique(np.concatenate(sets) >> ignored_bits, return_counts=True)
             buckets, firsts = np.unique(keys >> np.uint64(32), return_index=True)
             packed = (_packed(values.astype(np.uint32), [*firsts, len(keys)]) for values in (keys, counts))
             yield dict(zip(("keys", "counts"), packed), bucket=buckets.astype(np.int64), block=[block] * len(buckets))

@@ -48,7 +48,9 @@ def count_tokens(
         whole = np.where(ends > starts, np.append(0, counts)[ends], 0).astype(np.int64)
         return struct_array(n_tokens=whole, fitting_chars=list_array(fitting, np.int32), **stored)
 
-    types = {"n_tokens": "long", "fitting_chars": "array<int>"} | ({"prefix_tokens": "array<int>"} if keep_prefixes else {})
+    types = {"n_tokens": "long", "fitting_chars": "array<int>"}
+    if keep_prefixes:
+        types["prefix_tokens"] = "array<int>"
     found = texts.per_text(count, ", ".join(f"{name} {kind}" for name, kind in types.items()), text)
     return documents.withColumns({name: found[name] for name in types})
 
@@ -67,4 +69,5 @@ def tokens_in_prefix(prefix_tokens: Column, chars: Column) -> Column:
 
 def longest_fitting(prefix_tokens: Column, budget: Column) -> Column:
     """From stored counts, the length of a text's longest prefix of at most ``budget`` tokens."""
-    return F.zeroifnull(F.array_max(F.transform(prefix_tokens, lambda count, index: F.when(count <= budget, index + 1))))
+    fitting = F.transform(prefix_tokens, lambda count, index: F.when(count <= budget, index + 1))
+    return F.zeroifnull(F.array_max(fitting))

@@ -30,7 +30,8 @@ ADDRESSING_WORDS = frozenset("you your yourself dich dir bist tu toi vous tú er
 
 # A passage of up to 300 characters between quotation marks, or a line quoted as in mail.
 _QUOTATION = re.compile(
-    r"""(?<!\w)"[^"\n]{1,300}"|(?<!\w)'[^'\n]{1,300}'(?!\w)|[“„][^“”\n]{1,300}[”“]|‘[^’\n]{1,300}’|«[^»\n]{1,300}»|^>.*""",
+    r"""(?<!\w)"[^"\n]{1,300}"|(?<!\w)'[^'\n]{1,300}'(?!\w)|"""
+    r"[“„][^“”\n]{1,300}[”“]|‘[^’\n]{1,300}’|«[^»\n]{1,300}»|^>.*",
     re.MULTILINE,
 )
 _QUOTATION_MARKS = "\"'“„‘«>"

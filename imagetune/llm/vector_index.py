@@ -70,7 +70,7 @@ def split_lengths(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def build_index(vectors: DataFrame, rows: int, dimensions: int, sample_values: int, seed: int) -> VectorIndex:
-    """Index all ``rows`` of ``id, vector``. The centroids are fitted to a sample of at most ``sample_values`` numbers."""
+    """Index all ``rows`` of ``id, vector``. Centroids are fitted to a sample of at most ``sample_values`` numbers."""
     spark, order = vectors.sparkSession, F.xxhash64(F.lit(seed), "id")
     wanted = max(1, sample_values // dimensions)
     drawn = vectors.where(F.pmod(order, F.lit(rows)) < 2 * wanted + 64).orderBy(order, "id").limit(wanted)

@@ -140,7 +140,8 @@ def _derive(content: bytes) -> Iterator[dict]:
     ]
     for kind, (content_type, text) in blocks.items():
         siblings = [("WARC-Concurrent-To", other) for other in ids.values() if other != ids[kind]]
-        fields = [("WARC-Type", kind), ("WARC-Record-ID", ids[kind]), *inherited, *siblings, ("Content-Type", content_type)]
+        identity = [("WARC-Type", kind), ("WARC-Record-ID", ids[kind])]
+        fields = [*identity, *inherited, *siblings, ("Content-Type", content_type)]
         record = warc_format.serialise(fields, block := text.encode())
         block_start = len(record) - len(block) - len(warc_format.RECORD_END)
         yield {"warc_type": kind, "record_id": ids[kind], "block_start": block_start, "record": record, **facts}
@@ -161,7 +162,7 @@ def _metadata(source: Message, response: Message, page: html_text.Page | None, f
     described = {
         "warc": {"version": source.first_line, "headers": source.fields},
         "http": {"status_line": response.first_line, "headers": response.fields},
-        "payload": {"length": len(response.body), "digest": facts["source_digest"], "digests_match": facts["digests_match"]},
+        "payload": {"length": len(response.body), **{name: facts[name] for name in ("source_digest", "digests_match")}},
         "page": page and {"title": page.title, "links": page.links, "metas": page.metas},
     }
     return json.dumps(described, ensure_ascii=False, separators=(",", ":"))

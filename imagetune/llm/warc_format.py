@@ -87,7 +87,7 @@ def digest(content: bytes) -> str:
 
 
 def digest_matches(labelled: str | None, *contents: bytes) -> bool | None:
-    """Whether a digest, in base 16, 32 or 64, is that of one of the contents. None if it is absent or of unknown kind."""
+    """Whether a digest in base 16, 32 or 64 is that of one of the contents. None if absent or of unknown kind."""
     algorithm, _, value = (labelled or "").partition(":")
     algorithm = algorithm.lower().replace("-", "")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):

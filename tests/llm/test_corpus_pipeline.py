@@ -13,7 +13,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_corpus(spark, folder, texts, items):
-    rows = [(n, text, "en" if n % 7 else None, (None, "a", "b")[n % 3], text and len(text)) for n, text in texts.items()]
+    sources = None, "a", "b"
+    rows = [(n, text, "en" if n % 7 else None, sources[n % 3], text and len(text)) for n, text in texts.items()]
     small_table(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     small_table(spark, list(enumerate(items)), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
 

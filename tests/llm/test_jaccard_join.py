@@ -62,7 +62,8 @@ def test_prefixes_grow_until_they_would_reach_a_common_shingle(spark):
 
 def test_odd_rows_have_their_stated_results(spark):
     long_text = " ".join(map(str, range(300_000)))
-    texts = [None, "", " \n", "", "A b", "a\tB ", "É", "é", "1 2 3 4 5 6 7 8 x", "1 2 3 4 5 6 7 8", long_text, f"{long_text} !"]
+    texts = [None, "", " \n", "", "A b", "a\tB ", "É", "é", "1 2 3 4 5 6 7 8 x", "1 2 3 4 5 6 7 8"]
+    texts += [long_text, f"{long_text} !"]
     rows = [*enumerate(texts), (4, "A b"), (None, "a b"), (None, "a b")]
     table = small_table(spark, rows, "doc_id long, text string")
     table = table.withColumns({name: F.lit("own") for name in ("component_id", "digest", "row")})

@@ -72,8 +72,9 @@ def test_the_tree_gives_equal_shards_disjoint_ranges_of_every_quota(spark):
 def rows():
     draw, sources = random.Random(3), ["hot"] * 4 + ["B", "a", "é", "😀", "～", "", None]
     sizes = [3000, *(draw.randint(0, 30) for _ in range(200))]
-    spaced = ("".join(f"{n}.{word}" + draw.choice([" ", "\n", " \t"]) for word in range(size)) for n, size in enumerate(sizes))
-    return [(n, draw.choice(sources), text) for n, text in enumerate(spaced)] + [(900, "void", None), (None, "a", " x y")]
+    gaps, odd = [" ", "\n", " \t"], [(900, "void", None), (None, "a", " x y")]
+    spaced = ("".join(f"{n}.{word}" + draw.choice(gaps) for word in range(size)) for n, size in enumerate(sizes))
+    return [(n, draw.choice(sources), text) for n, text in enumerate(spaced)] + odd
 
 
 def small_mix(documents):

@@ -30,7 +30,8 @@ def by_query(result):
 def recall(found, vectors, k):
     for query_id, own in found.items():
         assert len(own) == k and own == sorted(own, key=lambda pair: (-pair[1], pair[0]))
-        assert [score for _, score in own] == pytest.approx([np.dot(vectors[query_id], vectors[n]) for n, _ in own], 1e-12)
+        products = [np.dot(vectors[query_id], vectors[vec_id]) for vec_id, _ in own]
+        assert [score for _, score in own] == pytest.approx(products, 1e-12)
     return np.mean([len(dict(own).keys() & dict(exact(vectors, query_id, k))) / k for query_id, own in found.items()])
 
 
@@ -69,7 +70,8 @@ def test_recall_with_unequal_lengths_and_a_third_of_the_rows_copies(spark, monke
 def test_odd_rows_have_their_stated_results(spark):
     usable = {0: [1.0, 2.0], 1: [2.0, 0.0], 2: [0.0, 1.0], 3: [-1.0, -1.0], 4: [2.0**120, 0.0], 5: [2.0**-120, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    rows = [*(usable | {1: [2.0]}).items(), (0, usable[0]), (2, [-1.0, 9.0]), (None, [1.0, 1.0]), *enumerate(unusable, 10)]
+    rows = [*(usable | {1: [2.0]}).items(), (0, usable[0]), (2, [-1.0, 9.0]), (None, [1.0, 1.0])]
+    rows += enumerate(unusable, 10)
     table = small_table(spark, rows, SCHEMA).withColumns({name: F.lit(7) for name in ("id", "vector", "score")})
     found = by_query(neighbours.nearest_neighbours(table, table, 20).rows)
     assert found == {query_id: exact(usable, query_id, 20) for query_id in usable}

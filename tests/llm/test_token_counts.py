@@ -57,7 +57,8 @@ def test_budgets_and_stored_counts_answer_without_encoding(spark, path, tokens):
         "fitting_chars", token_counts.longest_fitting(stored, F.lit(2)), token_counts.tokens_in_prefix(stored, F.lit(9))
     )
     assert answers.collect() == [
-        ([longest(text, budget) for budget in (0, 1, 3)], longest(text, 2), tokens(text and text[:9])) for text in strings
+        ([longest(text, budget) for budget in (0, 1, 3)], longest(text, 2), tokens(text and text[:9]))
+        for text in strings
     ]
     expected = [(n, text and text[: longest(text, 3)], "own") for n, text in enumerate(strings)]
     assert token_counts.truncate(table, path, 3).collect() == expected
@@ -73,6 +74,7 @@ def test_odd_rows_have_their_stated_results(spark, path, tokens):
 
 def test_query_equals_the_library(spark, tables, tokens):
     result = by_id(queries.count_tokens(spark, tables))
-    expected = {row["doc_id"]: (len(row["text"].encode()), tokens(row["text"])) for row in read_rows(tables, "documents")}
+    documents = read_rows(tables, "documents")
+    expected = {row["doc_id"]: (len(row["text"].encode()), tokens(row["text"])) for row in documents}
     assert {doc_id: (row.n_bytes, row.n_tokens) for doc_id, row in result.items()} == expected
     assert all(row.over_limit == (row.n_tokens > 1024) for row in result.values())

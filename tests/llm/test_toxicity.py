@@ -27,7 +27,9 @@ def edit_distance(a, b):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abéx", max_size=7)))
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abéx", max_size=7))
+)
 def test_automaton_finds_exactly_the_terms_within_reach(allowed, words):
     automaton = levenshtein.LexiconAutomaton(allowed)
     for word in words:
@@ -76,9 +78,11 @@ def test_training_learns_terms_but_not_the_words_of_a_much_copied_text(spark):
     clean = [" ".join(draw.choices(plain, k=30)) for _ in range(400)]
     toxic = [" ".join(draw.sample([*draw.choices(plain, k=28), "glown", "snarfle"], 30)) for _ in range(20)]
     original = "glown snarfle about a harmless zeppelin".split()
-    copied = [" ".join([*original[: n % 7], plain[n], *original[n % 7 :]]) for n in range(1, 36)] + [" ".join(original)] * 15
+    copied = [" ".join([*original[: n % 7], plain[n], *original[n % 7 :]]) for n in range(1, 36)]
+    copied += [" ".join(original)] * 15
     labels = [(n, int(n >= 400)) for n in range(471)] + [(0, None), (None, 1), (400, 1), (400, 0), (9999, 1)]
-    model = toxicity_training.train(documents_of(spark, [*clean, *toxic, *copied, None]), small_table(spark, labels, LABELS))
+    documents = documents_of(spark, [*clean, *toxic, *copied, None])
+    model = toxicity_training.train(documents, small_table(spark, labels, LABELS))
     assert {term for term, weight in model.lexicon.terms.items() if weight > 0.5} == {"glown", "snarfle"}
     cases = {"you snarfl gl0wn": True, "a clown in a harmless zeppelin": False}
     assert {row.text: row.score >= 0.5 for row in toxicity.score(documents_of(spark, cases), model).collect()} == cases
@@ -87,7 +91,8 @@ def test_training_learns_terms_but_not_the_words_of_a_much_copied_text(spark):
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)]])
 def test_without_both_labels_nothing_is_toxic(spark, labels):
     documents = documents_of(spark, ["some words"])
-    assert toxicity.score(documents, toxicity_training.train(documents, small_table(spark, labels, LABELS))).first().score < 0.5
+    model = toxicity_training.train(documents, small_table(spark, labels, LABELS))
+    assert toxicity.score(documents, model).first().score < 0.5
 
 
 def test_query_is_accurate_on_held_out_labels(spark, tables):

@@ -52,7 +52,8 @@ def test_derived_records_are_linked_and_keep_headers_and_digests(spark):
         record = warc_format.parse_record(bytes(row.record))
         assert (record.get("WARC-Type"), record.get("WARC-Record-ID")) == (row.warc_type, row.record_id)
         assert (record.get("WARC-Refers-To"), record.get("WARC-Concurrent-To")) == ("<a>", sibling.record_id)
-        assert (record.get("WARC-Date"), record.get("WARC-Target-URI")) == ("2020-02-02T00:00:00Z", "http://example.org/a")
+        assert record.get("WARC-Date") == "2020-02-02T00:00:00Z"
+        assert record.get("WARC-Target-URI") == "http://example.org/a"
         assert record.get("WARC-Source-Payload-Digest") == row.source_digest == sha1(PAGE.encode())
         assert record.get("WARC-Block-Digest") == sha1(record.body) == sha1(row.content.encode())
     described = json.loads(metadata.content)
@@ -134,6 +135,8 @@ def test_broken_markup_takes_linear_time(piece):
 
 
 @settings(deadline=None)
-@given(st.binary(), st.sampled_from(["Content-Encoding: deflate", "Content-Encoding: zstd", "Transfer-Encoding: chunked"]))
+@given(
+    st.binary(), st.sampled_from(["Content-Encoding: deflate", "Content-Encoding: zstd", "Transfer-Encoding: chunked"])
+)
 def test_any_body_gives_a_metadata_record(body, header):
     assert next(warc._derive(response("any", body, HTML, header)))["warc_type"] == "metadata"
