@@ -53,6 +53,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         folder = f"{output}/{name}"
-        path = next(storage.finished_versions(spark, folder), None) or storage.publish(stage(spark, docs, sf_dir), folder)
+        finished = next(storage.finished_versions(spark, folder), None)
+        path = finished or storage.publish(stage(spark, docs, sf_dir), folder)
         docs = spark.read.parquet(path)
     return docs
