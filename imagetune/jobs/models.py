@@ -50,7 +50,8 @@ def import_weights(
     write_values(read_npy_weights(spark, source), imported)
     fresh = init_weights(spark, network, zero_classifier=True)
     transfer = transfer_weights(fresh, spark.read.schema(weights_schema("float")).parquet(imported), match_all)
-    saved = snapshots.saved_weights(spark, snapshots.save_weights(network, transfer.weights, "float", f"{target}/model"))
+    snapshot = snapshots.save_weights(network, transfer.weights, "float", f"{target}/model")
+    saved = snapshots.saved_weights(spark, snapshot)
     origin = F.when(F.col("layer").isin(*transfer.transferred), "pretrained").otherwise("kept")
     return replace(transfer, weights=saved.withColumn("origin", origin))
 

@@ -23,11 +23,12 @@ def test_one_update_moves_all_layers_as_brute_force_does_and_its_checkpoint_relo
     network, rows, sgd = replace(vgg(drop_rate=0.0), deviation=(64.0,) * 3), pictures.examples(2), Sgd(0.01)
     model = Model.from_table(network, init_weights(spark, network, gain=2.0))
     outputs = Outputs(str(tmp_path), EVERY_EPOCH, histogram_every=None)
-    result = train_and_save(pictures.image_table(spark, rows), Run("full", model, Optimiser(sgd)), Schedule(2, 1), outputs)
+    run = Run("full", model, Optimiser(sgd))
+    result = train_and_save(pictures.image_table(spark, rows), run, Schedule(2, max_epoch=1), outputs)
     reloaded = Start().or_last_checkpoint(spark, outputs, "full").run(spark, "full")
     assert isinstance(reloaded.model.weights, StoredWeights) and reloaded.optimiser.progress.iteration == 1
 
-    before, after, velocity = (own.value for own in (model.weights, reloaded.model.weights, reloaded.optimiser.velocity))
+    before, after, velocity = model.weights.value, reloaded.model.weights.value, reloaded.optimiser.velocity.value
     loss, gradient = brute_force.gradient(network, before, rows)
     assert result.epochs().first().train_loss == pytest.approx(loss, rel=1e-5) and len(gradient) == 2 * 16
     for name, expected in gradient.items():
@@ -53,7 +54,8 @@ def test_imported_chunks_hold_the_exported_values(spark, tiny_tables):
             assert set(chunks.origin) == {"fresh"} and chunks.value_sum.isna().all()
             continue
         file = exported[f"vgg16_pretrained/{layer}.{param}.npy"]
-        flat = np.load(io.BytesIO(gzip.decompress(file["content"]) if file["path"].endswith("gz") else file["content"])).ravel()
+        content = gzip.decompress(file["content"]) if file["path"].endswith(".gz") else file["content"]
+        flat = np.load(io.BytesIO(content)).ravel()
         pieces = np.split(flat, range(CHUNK_VALUES, flat.size, CHUNK_VALUES))
         expected = [(piece.sum(dtype=float), piece @ np.arange(1.0, piece.size + 1)) for piece in pieces]
         np.testing.assert_allclose(chunks[["value_sum", "value_moment"]], expected, rtol=1e-9, atol=1e-9)

@@ -99,7 +99,8 @@ def shuffled_rows(node):
 
 
 @pytest.mark.parametrize(
-    ("source", "table", "key"), [(inputs.files, "image_files", "path"), (inputs.sound_images, "decoded_images", "image_id")]
+    ("source", "table", "key"),
+    [(inputs.files, "image_files", "path"), (inputs.sound_images, "decoded_images", "image_id")],
 )
 def test_pictures_without_a_repeat_are_never_shuffled(spark, tables, monkeypatch, source, table, key):
     monkeypatch.setattr(session, "JOIN_BROADCAST_LIMIT_BYTES", 0)

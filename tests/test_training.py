@@ -78,7 +78,8 @@ def test_training_equals_brute_force_at_every_scale(spark, images, outputs, monk
 def test_batch_sizes_follow_one_formula_and_only_the_last_two_are_evened():
     assert [PerEpoch(32).size_for(images) for images in (0, 512, 513, 600, 650, 6000)] == [16, 16, 32, 32, 32, 192]
     assert Schedule(10).edges(21) == [0, 10, 20, 21]
-    assert [Schedule(10, even_ends=True).edges(21, done) for done in (0, 10, 16)] == [[0, 10, 16, 21], [10, 16, 21], [16, 21]]
+    evened = [Schedule(10, even_ends=True).edges(21, done) for done in (0, 10, 16)]
+    assert evened == [[0, 10, 16, 21], [10, 16, 21], [16, 21]]
 
 
 @pytest.mark.parametrize("exact_cuts", [batches.MAX_EXACT_CUTS, 0])

@@ -99,10 +99,12 @@ def test_a_stopped_run_logs_what_an_unbroken_one_would(spark, tables, rows, quar
 
 
 def test_each_launch_reports_what_it_alone_did(spark, tables, rows, quarter, small):
-    first = brute_force.train(small, brute_force.read_weights(tables, "small_epoch1"), rows, FINE_TUNING, quarter, [1, 2, 3])
+    start = brute_force.read_weights(tables, "small_epoch1")
+    first = brute_force.train(small, start, rows, FINE_TUNING, quarter, [1, 2, 3])
     second = brute_force.train(small, first[-1].weights, rows, FINE_TUNING, 2 * quarter, [1, 2])
     valid, expected = brute_force.read_images(tables, "valid"), []
-    for launch, updates, size, epochs in [(1, first, quarter, (1, 2, 3)), (2, second, 2 * quarter, (1, 2)), (3, first, quarter, (2,))]:
+    launches = [(first, quarter, (1, 2, 3)), (second, 2 * quarter, (1, 2)), (first, quarter, (2,))]
+    for launch, (updates, size, epochs) in enumerate(launches, 1):
         for own in ([update for update in updates if update.epoch == epoch] for epoch in epochs):
             train_loss = sum(update.loss * update.images for update in own) / len(rows)
             valid_loss = brute_force.judge(small, own[-1].weights, valid)[2].mean()

@@ -157,7 +157,8 @@ def test_an_import_saves_a_model_and_reports_unmatched_layers(spark, tables, tmp
 
 def test_packed_files_are_read_and_damaged_ones_are_named(spark):
     def read(contents):
-        return read_npy_weights(spark, session.small_table(spark, contents.items(), "path string, content binary")).collect()
+        files = session.small_table(spark, contents.items(), "path string, content binary")
+        return read_npy_weights(spark, files).collect()
 
     plain = npy(np.array([1.5, -2], ">f2"))
     [row] = read({"a/fc.bias.npy.gz": gzip.compress(plain), "a/old copy.bias.npy": b"", "a/fc.bias.npy.bak": b""})

@@ -114,7 +114,10 @@ EXPECTED = {
         (3, 2, 1, None),
     ],
     history.rank_runs: [(2, "vgg16", 257, 0.75, 1, 0.75, False, 1), (1, "vgg16", 257, 0.75, 21, 0.25, True, 2)],
-    history.compare_option_settings: [(0.1, 0.9, 0.0, False, 2, 2, 0.5, 0.75), (0.5, 0.9, 0.0, False, 1, 0, None, None)],
+    history.compare_option_settings: [
+        (0.1, 0.9, 0.0, False, 2, 2, 0.5, 0.75),
+        (0.5, 0.9, 0.0, False, 1, 0, None, None),
+    ],
     checkpoints.restart_plan: [(1, 9, "resume", 10, 2, 7), (3, 2, "start_over", None, 0, 2)],
     checkpoints.parameter_histograms: [
         (10, "fc", "weight", 0, 1, 0.0, 10.0),
