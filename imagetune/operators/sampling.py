@@ -126,6 +126,12 @@ def sample_rows(rows: DataFrame, id_column: str, fraction: float | Column = 1.0,
     return rows.where(uniform(_sample_key(id_column, seed)) < fraction)
 
 
+def at_most(rows: DataFrame, id_column: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A fair sample of ``size`` rows in random order, or all of fewer. Only about twice as many are ever sorted."""
+    likely = sample_rows(rows, id_column, min(1.0, (2 * size + 100) / max(rows.count(), 1)), seed)
+    return likely.orderBy(_sample_key(id_column, seed)).limit(size)
+
+
 def sample_groups(rows: DataFrame, id_column: str, group: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """A fair sample of ``size`` rows of each group, or all of a smaller one, with the group's ``population``.
 
