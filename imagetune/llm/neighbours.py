@@ -20,6 +20,7 @@ from imagetune import session
 from imagetune.functions.arrow import pieces
 from imagetune.llm import arrays, dimension_scan, texts, vector_index
 from imagetune.llm.vector_index import VectorIndex
+from imagetune.operators import sampling
 from imagetune.sources import storage
 
 QUERIES_PER_BLOCK = 4096
@@ -45,7 +46,7 @@ def nearest_neighbours(
     aimed_recall: float = 0.96,
     min_recall: float = 0.92,
     significance: float = 0.002,
-    sample_values: int = 1 << 22,
+    sample_values: int = 1 << 21,
     checked_queries: int = 512,
     seed: int = 123,
     vec_id: str = "vec_id",
@@ -73,7 +74,7 @@ def nearest_neighbours(
         return Neighbours(_best(session.small_table(spark, [], _FOUND_SCHEMA), k), 1.0, 0)
     index = vector_index.build_index(stored, rows, max(longest, longest_query), sample_values, seed)
 
-    checked = asked.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(checked_queries).toArrow()
+    checked = sampling.at_most(asked, "id", checked_queries, seed + 1).toArrow()
     truth = _best(_brute_force(stored, checked, index, k), k).toArrow()
     tuning = np.isin(truth["query_id"].to_numpy(), checked["id"].to_numpy()[::2])
     needed = np.sort(truth["list_rank"].to_numpy()[tuning])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from imagetune import session
 from imagetune.llm import arrays, texts
 from imagetune.llm.toxicity import ALPHABET, MASKS, Context, Lexicon, ToxicityModel, find_terms
+from imagetune.operators import sampling
 from imagetune.sources import storage
 
 # What is assumed before any label is seen: about so many words are abusive, and each is so many times more
@@ -50,7 +51,7 @@ def train(
     into terms. Without both toxic and clean words the lexicon is empty and no text is toxic.
     """
     known = labels.select(F.col(doc_id).alias("id"), (F.col("toxic").cast("int") > 0).alias("label")).dropna()
-    drawn = known.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    drawn = sampling.at_most(known.groupBy("id").agg(F.max("label").alias("label")), "id", max_examples)
     narrow = documents.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
     examples = narrow.join(F.broadcast(storage.cut_lineage(drawn)), "id")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from imagetune import session
 from imagetune.functions.arrow import list_array
 from imagetune.llm import arrays, dimension_scan, texts
+from imagetune.operators import sampling
 from imagetune.sources import storage
 
 SLAB_VALUES = 1 << 17
@@ -71,9 +72,7 @@ def split_lengths(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def build_index(vectors: DataFrame, rows: int, dimensions: int, sample_values: int, seed: int) -> VectorIndex:
     """Index all ``rows`` of ``id, vector``. Centroids are fitted to a sample of at most ``sample_values`` numbers."""
-    spark, order = vectors.sparkSession, F.xxhash64(F.lit(seed), "id")
-    wanted = max(1, sample_values // dimensions)
-    drawn = vectors.where(F.pmod(order, F.lit(rows)) < 2 * wanted + 64).orderBy(order, "id").limit(wanted)
+    spark, drawn = vectors.sparkSession, sampling.at_most(vectors, "id", max(1, sample_values // dimensions), seed)
     sample = as_matrix(drawn.toArrow()["vector"], dimensions)
     lists = max(1, min(math.isqrt(rows) // 2, len(sample) // _SAMPLE_ROWS_PER_LIST))
     layout = spark.sparkContext.broadcast(_fit(split_lengths(sample)[0], lists, seed))
