@@ -171,7 +171,7 @@ def keep_identified(
     model: LanguageModel,
     *,
     languages: Sequence[str] | None = None,
-    min_score: float = 0.5,
+    min_score: float = 0.65,
     text: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, that score at least ``min_score`` in one of the languages: by default, any learned one."""
