@@ -1,8 +1,12 @@
-"""Named queries on a text corpus, each a function of a session and a folder of tables."""
+"""Named queries on a text corpus, each a function of a session and a folder of tables.
+
+A ``*_SQL`` states the same result for DuckDB, by comparing everything with everything.
+"""
 
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +29,7 @@ from imagetune.llm.tables import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 SOURCE_WEIGHTS = (5, 2, 1)
+_LOWERED_TEXT_SQL = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
 def _held_out() -> Column:
@@ -63,6 +68,26 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+_PLAIN_WORDS_SQL = rf"regexp_extract_all({_LOWERED_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+CONTAMINATION_SQL = f"""
+WITH texts AS (SELECT doc_id, {_PLAIN_WORDS_SQL} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item, {_PLAIN_WORDS_SQL} AS words, least(len(words), 13) AS size FROM benchmark),
+windows AS (
+    SELECT item, size, unnest([words[n : n + size - 1] FOR n IN range(1, len(words) - size + 2)]) AS passage
+    FROM items WHERE size > 0
+), onward AS (
+    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
+           AS words
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+), places AS (SELECT doc_id, place, size, words[:size] AS passage FROM onward, (SELECT DISTINCT size FROM windows)),
+hits AS (SELECT doc_id, item, unnest(range(place, place + size)) AS word FROM places JOIN windows USING (size, passage))
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, under a model of the documents that are not held out."""
     documents = _texts(spark, folder, "lang")
@@ -105,6 +130,32 @@ def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.self_join(_texts(spark, folder), words=4, threshold=0.85).linked_documents()
 
 
+SIMILAR_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), onward AS (
+    SELECT doc_id, concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own, lead(word, 3) OVER own) AS shingle
+    FROM (SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW own AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(total - 3, 1)
+), sets AS (
+    SELECT doc_id, list_sort(list_distinct(list(shingle))) AS shingles
+    FROM texts LEFT JOIN onward USING (doc_id) GROUP BY doc_id
+), held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM held a JOIN held b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS via FROM sets
+    UNION SELECT reached.doc_id, other FROM reached JOIN links ON via = links.doc_id
+)
+SELECT doc_id, len(shingles) AS n_shingles,
+       (SELECT min(via) FROM reached WHERE doc_id = sets.doc_id) AS component_id,
+       CASE WHEN n_shingles = 0 THEN doc_id ELSE min(doc_id) OVER (PARTITION BY shingles) END AS class_id,
+       (SELECT count(*) FROM links WHERE doc_id = sets.doc_id) AS n_links
+FROM sets
+"""
+
+
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The credentials in every document. A document counts as a repository, and its source as the owner."""
 

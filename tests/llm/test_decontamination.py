@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from imagetune.llm import arrays, decontamination, queries, texts
 from imagetune.session import small_table
+from tests.comparing import assert_matches_sql
 from tests.llm.helpers import by_id, documents_of, overlaps, plan_of, read_rows
 
 ITEMS = "item_id long, text string"
@@ -71,3 +72,7 @@ def test_query_equals_brute_force(spark, tables):
         doc_id: (words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), 0 < words <= 20 * hit)
         for doc_id, (words, hit, ids) in expected.items()
     }
+
+
+def test_query_matches_its_sql(spark, tiny_tables):
+    assert_matches_sql(queries.find_contamination(spark, tiny_tables), queries.CONTAMINATION_SQL, tiny_tables)

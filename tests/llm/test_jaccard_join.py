@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from imagetune.llm import jaccard_join, prefix_filter, queries, shingles
 from imagetune.llm.components import connected_components
 from imagetune.session import small_table
+from tests.comparing import assert_matches_sql
 from tests.llm.helpers import by_id, documents_of, least_reachable, read_rows, shingle_set, similar_pairs
 
 
@@ -90,3 +91,7 @@ def test_components_of_a_long_path_and_a_star(spark):
 def test_query_equals_brute_force(spark, tables):
     sets = {row["doc_id"]: set(map(hash, shingle_set(row["text"], 4))) for row in read_rows(tables, "documents")}
     assert found_rows(queries.join_similar_documents(spark, tables)) == expected_rows(sets, similar_pairs(sets, 85))
+
+
+def test_query_matches_its_sql(spark, tiny_tables):
+    assert_matches_sql(queries.join_similar_documents(spark, tiny_tables), queries.SIMILAR_DOCUMENTS_SQL, tiny_tables)
