@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from imagetune.llm import decontamination, jaccard_join, languages, queries, secret_scan
@@ -57,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         path = finished or storage.publish(stage(spark, docs, sf_dir), folder)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where each stage's table is kept")
+    arguments = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), arguments.tables, arguments.output)
