@@ -7,7 +7,9 @@ readable and a rerun never mixes its rows with older ones.
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -112,13 +114,17 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The working folder that every executor can reach. Only a local session may leave it unset."""
+    """The working folder that every executor can reach.
+
+    Only a local session may leave it unset. It then gets a temporary one, which is removed when Python ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="imagetune-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return qualified(spark, root)
