@@ -25,8 +25,8 @@ from imagetune.llm import arrays, texts
 
 # Words are separated by ASCII white space; only A to Z are lower-cased.
 ALPHABET = texts.Alphabet(r"[^\x20\x09-\x0D]", "[A-Z]")
-BLOCK_BYTES = 3 << 20
-_BLOCKS_PER_BUCKET = 2
+BLOCK_BYTES = 2 << 20
+_BLOCKS_PER_BUCKET = 4
 _DIGEST_BYTES = 16
 _SETS_SCHEMA = "digest binary, fingerprint binary, size long, shared array<long>, levels array<byte>"
 

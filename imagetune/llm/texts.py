@@ -16,14 +16,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagetune import session
 from imagetune.functions.arrow import map_column
 from imagetune.llm import arrays
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SEPARATOR = np.uint32(0xFFFFFFFF)
 
 
@@ -101,6 +102,15 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator
             yield batch.slice(first, end - first)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark holds several copies of an Arrow batch outside its heap: hundreds of megabytes a task, by default.
+
+    Results are computed whenever the caller uses them, so this stays set. A size that the caller set is respected.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, BATCH_BYTES)
+
+
 def per_text(function: Callable[..., pa.Array], result_type: str, text: Column | str, **others: Column) -> Column:
     """A column computed by ``function(strings, **other_arrays)``, which answers with one value per text."""
 
@@ -108,6 +118,7 @@ def per_text(function: Callable[..., pa.Array], result_type: str, text: Column |
         for batch in bounded(map(pa.RecordBatch.from_struct_array, batches)):
             yield function(strings_of(batch["text"]), **{name: batch[name] for name in batch.column_names[1:]})
 
+    _prefer_small_batches(SparkSession.active())
     fields = {"text": (F.col(text) if isinstance(text, str) else text).cast("string"), **others}
     return map_column(apply, result_type, F.struct(*(column.alias(name) for name, column in fields.items())))
 
@@ -115,6 +126,7 @@ def per_text(function: Callable[..., pa.Array], result_type: str, text: Column |
 def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
     """Turn each Arrow batch into any number of batches, each given as a dictionary of the schema's columns."""
     session.ship_package(rows.sparkSession)
+    _prefer_small_batches(rows.sparkSession)
     arrow_schema = session.arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
