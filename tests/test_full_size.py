@@ -20,7 +20,8 @@ from tests import brute_force, pictures
 
 
 def test_one_update_moves_all_layers_as_brute_force_does_and_its_checkpoint_reloads(spark, tmp_path):
-    network, rows, sgd = replace(vgg(drop_rate=0.0), deviation=(64.0,) * 3), pictures.examples(2), Sgd(0.01)
+    network, sgd = replace(vgg(drop_rate=0.0), deviation=(64.0,) * 3), Sgd(0.01)
+    rows = [(label, label, pictures.noise(224, 224, seed=label)) for label in (1, 257)]
     model = Model.from_table(network, init_weights(spark, network, gain=2.0))
     outputs = Outputs(str(tmp_path), EVERY_EPOCH, histogram_every=None)
     run = Run("full", model, Optimiser(sgd))
@@ -29,7 +30,7 @@ def test_one_update_moves_all_layers_as_brute_force_does_and_its_checkpoint_relo
     assert isinstance(reloaded.model.weights, StoredWeights) and reloaded.optimiser.progress.iteration == 1
 
     before, after, velocity = model.weights.value, reloaded.model.weights.value, reloaded.optimiser.velocity.value
-    loss, gradient = brute_force.gradient(network, before, rows)
+    loss, gradient = brute_force.gradient(network, {name: own.astype(float) for name, own in before.items()}, rows)
     assert result.epochs().first().train_loss == pytest.approx(loss, rel=1e-5) and len(gradient) == 2 * 16
     for name, expected in gradient.items():
         assert np.linalg.norm(velocity[name] - expected) < 0.02 * np.linalg.norm(expected), name
