@@ -36,12 +36,18 @@ _SETTINGS = {
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """A prepared join. ``members`` gives each document's ``n_shingles``, ``class_id`` and the class's ``copies``."""
+    """A prepared join: each document's set by its fingerprint, the class of each set, and the cells of the classes."""
 
-    members: DataFrame
+    documents: DataFrame
+    classes: DataFrame
     cells: DataFrame
     threshold: Fraction
 
+    @property
+    def members(self) -> DataFrame:
+        """``doc_id, n_shingles, class_id``. All documents of a class link with each other."""
+        return self._per_document(self.classes).select("doc_id", "n_shingles", "class_id")
+
     def pairs(self) -> DataFrame:
         """Every link between two classes: ``left_id`` below ``right_id``, their ``intersection`` and ``union``."""
         return self._verify(self._cell_pairs(self._prefix_index()), _as_pairs, _PAIRS_SCHEMA)
@@ -52,13 +58,13 @@ class JaccardJoin:
         The component is the least id that links lead to. Every link is verified and counted, but none is listed.
         """
         forest = self._forest(self._cell_pairs(self._prefix_index()))
-        counts = storage.cut_lineage(forest.groupBy(F.col("node").alias("class_id")).agg(F.sum("linked").alias("linked")))
-        n_links = F.col("copies") - 1 + F.zeroifnull("linked")
-        counted = self._with_components(forest).join(counts, "class_id", "left")
-        return counted.select("doc_id", "n_shingles", "component_id", "class_id", n_links.alias("n_links"))
+        counts = forest.groupBy("node").agg(F.sum("linked").alias("linked"))
+        n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked")
+        found = self._with_components(self.classes.join(counts, "node", "left"), forest)
+        return found.select("doc_id", "n_shingles", "component_id", "class_id", n_links.alias("n_links"))
 
     def components(self) -> DataFrame:
-        """``doc_id, n_shingles, component_id`` as in :meth:`linked_documents`, in time linear in a group of near copies.
+        """The first three columns of :meth:`linked_documents`, in time linear in a group of near copies.
 
         Each cell is first tried with itself and with one cell for each shingle that it probes. Of the other pairs,
         those that this has already put in one component can change nothing and are never formed.
@@ -67,17 +73,18 @@ class JaccardJoin:
         hubs = storage.cut_lineage(index.where("indexed").groupBy("shingle").agg(F.min("cell").alias("hub")))
         spokes = index.where(F.col("matches").isNotNull()).join(hubs, "shingle")
         first = _in_order(spokes.select("cell", F.explode(F.array("cell", "hub")).alias("other")))
-        forest = self._forest(first)
+        known = storage.cut_lineage(connected_components(self._forest(first)))
 
         nodes = self.cells.select("cell", F.explode("members.node").alias("node"))
-        found = nodes.join(connected_components(forest), "node", "left")
-        component = F.coalesce("component", "node")
-        settled = found.groupBy("cell").agg(F.when(F.min(component) == F.max(component), F.min(component)).alias("whole"))
+        least, greatest = (extreme(F.coalesce("component", "node")) for extreme in (F.min, F.max))
+        settled = nodes.join(known, "node", "left").groupBy("cell").agg(F.when(least == greatest, least).alias("whole"))
         rest = self._cell_pairs(index.join(settled, "cell")).subtract(first)
-        return self._with_components(forest.union(self._forest(rest))).select("doc_id", "n_shingles", "component_id")
+        edges = known.toDF("node", "other").union(self._forest(rest).drop("linked"))
+        found = self._with_components(self.classes, edges)
+        return found.select("doc_id", "n_shingles", "component_id")
 
     def _prefix_index(self) -> DataFrame:
-        """For each cell and shingle in a prefix of it: the least ``matches`` of its probers, and if it is ``indexed``."""
+        """For each cell and prefix shingle: the least ``matches`` of its probers, and whether it is ``indexed``."""
         prefix = F.slice("shared", 1, F.greatest("probed", "indexed"))
         entries = self.cells.select("cell", F.inline("members")).select(
             "cell", "matches", "probed", "indexed", F.posexplode(prefix).alias("place", "shingle")
@@ -87,7 +94,7 @@ class JaccardJoin:
         return storage.cut_lineage(entries.groupBy("shingle", "cell").agg(matches, indexed))
 
     def _cell_pairs(self, index: DataFrame) -> DataFrame:
-        """The cells that share as many prefix shingles as a prober demands, unless both are ``whole`` in one component."""
+        """Cells that share as many prefix shingles as a prober demands, unless both lie ``whole`` in one component."""
         probes = index.where(F.col("matches").isNotNull())
         lists, keys = index.where("indexed").withColumnRenamed("cell", "other"), ["shingle"]
         if "whole" in index.columns:
@@ -120,9 +127,14 @@ class JaccardJoin:
         with session.settings(cell_pairs.sparkSession, _SETTINGS):
             return storage.cut_lineage(self._verify(cell_pairs, _as_forest, _FOREST_SCHEMA))
 
-    def _with_components(self, forest: DataFrame) -> DataFrame:
-        found = storage.cut_lineage(connected_components(forest)).withColumnRenamed("node", "class_id")
-        return self.members.join(found, "class_id", "left").withColumn("component_id", F.coalesce("component", "class_id"))
+    def _with_components(self, classes: DataFrame, edges: DataFrame) -> DataFrame:
+        placed = storage.cut_lineage(classes.join(connected_components(edges), "node", "left"))
+        return self._per_document(placed).withColumn("component_id", F.coalesce("component", "class_id"))
+
+    def _per_document(self, classes: DataFrame) -> DataFrame:
+        """A single join of two stored tables, in which Spark can split a class of any size over many tasks."""
+        joined = self.documents.join(classes, "fingerprint", "left")
+        return joined.withColumns({"n_shingles": F.col("size"), "class_id": F.coalesce("node", "doc_id")})
 
 
 def self_join(
@@ -143,25 +155,17 @@ def self_join(
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
     spark, whole = documents.sparkSession, F.coalesce(F.col(text).cast("string"), F.lit(""))
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), whole.alias("text")).dropna()
-    digested = rows.select("doc_id", shingles.text_digest(F.col("text")).alias("digest"), F.octet_length("text").alias("bytes"))
-    listed = storage.cut_lineage(digested.distinct())
+    digest, length = shingles.text_digest(F.col("text")).alias("digest"), F.octet_length("text").alias("bytes")
+    listed = storage.cut_lineage(rows.select("doc_id", digest, length).distinct())
     total_bytes = listed.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
 
     ordered_sets = shingles.shingle_sets(rows.select("text"), total_bytes, words, least)
     with session.settings(spark, _SETTINGS), storage.scratch_table(ordered_sets, "shingles") as sets:
         described = storage.cut_lineage(listed.join(sets.select("digest", "fingerprint", "size"), "digest"))
-        first = F.min("doc_id").alias("class_id"), F.min("digest").alias("digest"), F.count("*").alias("copies")
+        first = F.min("doc_id").alias("node"), F.min("digest").alias("digest"), F.count("*").alias("copies")
         classes = storage.cut_lineage(described.where("size > 0").groupBy("fingerprint").agg(*first))
-        linkable = sets.where(F.size("shared") > 0).join(classes.withColumnRenamed("class_id", "node"), "digest")
-        cells = _cells(prefix_filter.with_prefixes(linkable, least))
-
-    members = described.join(classes, "fingerprint", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce("copies", F.lit(1)).alias("copies"),
-    )
-    return JaccardJoin(members, cells, least)
+        linkable = sets.where(F.size("shared") > 0).join(classes, "digest")
+        return JaccardJoin(described, classes, _cells(prefix_filter.with_prefixes(linkable, least)), least)
 
 
 def drop_near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", **options) -> DataFrame:
@@ -182,12 +186,14 @@ def _cells(sets: DataFrame) -> DataFrame:
     with storage.scratch_table(sets.select(home.alias("home"), *prefix_filter.MEMBER_FIELDS), "homes") as placed:
         weights = placed.groupBy("home").agg(F.sum(F.size("shared") + _SHINGLES_PER_MEMBER).alias("weight"))
         part = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / CELL_SHINGLES)).alias("part")
-        dealt = placed.join(storage.cut_lineage(weights), "home").groupBy(F.struct("weight", "home", part).alias("cell"))
+        cell = F.struct("weight", "home", part).alias("cell")
+        dealt = placed.join(storage.cut_lineage(weights), "home").groupBy(cell)
         return storage.cut_lineage(dealt.agg(F.collect_list(F.struct(*prefix_filter.MEMBER_FIELDS)).alias("members")))
 
 
 def _in_order(cell_pairs: DataFrame) -> DataFrame:
-    return cell_pairs.select(F.least("cell", "other").alias("cell"), F.greatest("cell", "other").alias("other")).distinct()
+    lighter, heavier = F.least("cell", "other"), F.greatest("cell", "other")
+    return cell_pairs.select(lighter.alias("cell"), heavier.alias("other")).distinct()
 
 
 def _as_pairs(left: Cell, right: Cell, rows: np.ndarray, columns: np.ndarray, *sizes: np.ndarray) -> tuple:
@@ -199,6 +205,6 @@ def _as_forest(left: Cell, right: Cell, rows: np.ndarray, columns: np.ndarray, *
     """Each linked class once, with the least class that these links connect it to and the documents it links with."""
     nodes, numbers = np.unique(np.append(left.nodes, right.nodes), return_inverse=True)
     ends = numbers[rows], numbers[len(left.nodes) + columns]
-    linked = np.bincount(ends[0], right.copies[columns], len(nodes)) + np.bincount(ends[1], left.copies[rows], len(nodes))
+    linked = np.bincount(np.append(*ends), np.append(right.copies[columns], left.copies[rows]), len(nodes))
     others = nodes[least_connected(len(nodes), *ends)]
     return nodes[linked > 0], others[linked > 0], linked[linked > 0].astype(np.int64)
