@@ -17,6 +17,7 @@ from imagetune.functions.numbers import finite_values, is_finite, sum_of_squares
 from imagetune.operators import history, ordered
 from imagetune.operators.runs import with_defaults
 from imagetune.sources.metric_log import TOP1_ACCURACY, TRAIN, VALIDATION
+from imagetune.sources.tables import split_by_filter
 
 MODEL, VELOCITY = "model", "velocity"
 CHUNK_KEY = ["checkpoint_id", "kind", "layer", "param", "chunk"]
@@ -75,8 +76,8 @@ def load_latest(records: DataFrame, chunks: DataFrame, kinds: Sequence[str] = (M
     """Each run's latest checkpoint with a whole model, with one row per parameter and its chunks joined up.
 
     ``kinds`` chooses ``vals``, ``velocity`` or both; a velocity that is not whole is null. A row is as large
-    as its parameter, which the network bounds. The values of other checkpoints are left behind at the scan,
-    unless there are so many runs, over a million, that the list of chosen ones cannot be broadcast.
+    as its parameter, which the network bounds. The values of other checkpoints are left behind at the scan: by
+    the list of chosen ones, or by a Bloom filter of it if it is too long to broadcast.
     """
     newest = F.max(F.struct(*AGE_ORDER, "has_velocity")).alias("newest")
     latest = whole_checkpoints(records, chunks).groupBy("run_id").agg(newest).select("run_id", "newest.*")
@@ -84,7 +85,8 @@ def load_latest(records: DataFrame, chunks: DataFrame, kinds: Sequence[str] = (M
     if small:
         of_latest = distinct_chunks(chunks.join(latest, "checkpoint_id"))
     else:
-        of_latest = distinct_chunks(chunks).join(latest, "checkpoint_id")
+        likely, _ = split_by_filter(chunks, latest, "checkpoint_id")
+        of_latest = distinct_chunks(likely).join(latest, "checkpoint_id")
     wanted = of_latest.where((F.col("kind") == MODEL) | F.col("has_velocity"))
 
     def joined(kind: str) -> Column:

@@ -9,7 +9,7 @@ from imagetune import session
 from imagetune.functions.pixels import IMAGE_TYPE
 from imagetune.sources import storage
 
-# The Bloom filter of repeated keys has this many words of 64 bits, which bounds its broadcast at 32 MB.
+# A Bloom filter of keys has this many words of 64 bits, which bounds its broadcast at 32 MB.
 FILTER_WORDS = 1 << 21
 _SMALL_TABLE_BYTES = 64 << 20
 
@@ -63,13 +63,19 @@ def drop_repeats(scan: DataFrame, key: str) -> DataFrame:
         marked = scan.withColumn("_place", _place()).join(repeated, key, "left")
         return marked.where(F.col("_first").isNull() | (F.col("_first") == F.col("_place"))).select(scan.columns)
 
+    suspect, single = split_by_filter(scan, repeated, key)
+    return single.union(suspect.dropDuplicates([key]))
+
+
+def split_by_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among any number of keys, by a Bloom filter, and the rest. Neither is shuffled."""
     word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)).alias("_word")
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({salt}, `{key}`))" for salt in range(3)))
-    bloom = storage.cut_lineage(repeated.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
-    marked = scan.select("*", word).join(F.broadcast(bloom), "_word", "left")
-    may_repeat = F.zeroifnull("_bits").bitwiseAND(bits) == bits
-    single, suspect = (marked.where(condition).select(scan.columns) for condition in (~may_repeat, may_repeat))
-    return single.union(suspect.dropDuplicates([key]))
+    alike = keys.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
+    bloom = storage.cut_lineage(alike.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
 
 
 def _place() -> Column:

@@ -116,6 +116,16 @@ def test_only_the_chosen_checkpoints_values_are_shuffled(spark, tables):
     assert "Exchange hashpartitioning" not in tree.split("BroadcastHashJoin")[1]
 
 
+def test_other_checkpoints_stay_behind_when_the_chosen_cannot_be_broadcast(spark, tiny_tables, monkeypatch):
+    expected = checkpoints.load_checkpoint(spark, tiny_tables).collect()
+    monkeypatch.setattr(session, "JOIN_BROADCAST_LIMIT_BYTES", 0)
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        loaded = checkpoints.load_checkpoint(spark, tiny_tables)
+        below_filter = loaded._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin [_word")[1]
+        assert "Exchange" not in below_filter.split("FileScan")[0]
+        assert expected and sorted(map(str, loaded.collect())) == sorted(map(str, expected))
+
+
 def test_histograms_shuffle_values_once(spark, tables, plan):
     with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         exchanges = operators(plan(checkpoints.parameter_histograms(spark, tables)), "Exchange")
