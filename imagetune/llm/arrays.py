@@ -59,3 +59,8 @@ def extend_hashes(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
 def lists_by_owner(values: pa.Array, owner: np.ndarray, lists: int) -> pa.ListArray:
     """Cut values that are sorted by their owner into one list for each owner."""
     return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(lists + 1)).astype(np.int32), values)
+
+
+def places_in_runs(ascending: np.ndarray) -> np.ndarray:
+    """For each of some sorted values, how many equal ones come before it."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

@@ -2,7 +2,7 @@
 
 A query first scans its nearest few lists, which gives a score that any further neighbour must reach. It then scans
 its other lists against that score, abandoning most vectors after a part of their dimensions. A task holds one slab
-and one block of queries, however the vectors and queries crowd together.
+and one block of queries, however the vectors and queries crowd together, and raises each query's score as it goes.
 """
 
 from __future__ import annotations
@@ -17,17 +17,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from imagetune import session
-from imagetune.functions.arrow import pieces
+from imagetune.functions.arrow import pieces, struct_array
 from imagetune.llm import arrays, dimension_scan, texts, vector_index
-from imagetune.llm.vector_index import VectorIndex
+from imagetune.llm.vector_index import Layout, Strip, VectorIndex
 from imagetune.operators import sampling
 from imagetune.sources import storage
 
-QUERIES_PER_BLOCK = 4096
+# For vectors of 64 dimensions; blocks of longer ones hold as many values.
+QUERIES_PER_BLOCK = 16_384
 _QUERIES_AT_ONCE = 512
 _VALUES_AT_ONCE = 1 << 20
 _FIRST_PROBES_SHARE = 1 / 8
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"
+# Every step stores its result, after which its shuffled vectors are of no more use.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Neighbours(NamedTuple):
@@ -66,13 +69,17 @@ def nearest_neighbours(
     Other columns are ignored, and an empty table on either side gives no rows.
     """
     spark = vectors.sparkSession
-    stored, asked = (storage.cut_lineage(_usable(rows, vec_id, embedding)) for rows in (vectors, queries))
+    with session.settings(spark, _SETTINGS):
+        stored, asked = (storage.cut_lineage(_usable(rows, vec_id, embedding)) for rows in (vectors, queries))
     (rows, longest), (n_queries, longest_query) = (
         side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (stored, asked)
     )
     if not rows or not n_queries or k < 1:
         return Neighbours(_best(session.small_table(spark, [], _FOUND_SCHEMA), k), 1.0, 0)
-    index = vector_index.build_index(stored, rows, max(longest, longest_query), sample_values, seed)
+    dimensions = max(longest, longest_query)
+    stored, asked = _in_full_tasks(stored, rows * dimensions), _in_full_tasks(asked, n_queries * dimensions)
+    with session.settings(spark, _SETTINGS):
+        index = vector_index.build_index(stored, rows, dimensions, sample_values, seed)
 
     checked = sampling.at_most(asked, "id", checked_queries, seed + 1).toArrow()
     truth = _best(_brute_force(stored, checked, index, k), k).toArrow()
@@ -82,7 +89,8 @@ def nearest_neighbours(
     held_out = spark.createDataFrame(truth.filter(tuning if tuning.all() else ~tuning).select(["query_id", "vec_id"]))
 
     def attempt(probes: int, significance: float) -> Neighbours:
-        found = storage.cut_lineage(search(index, asked, k, probes, significance))
+        with session.settings(spark, _SETTINGS):
+            found = storage.cut_lineage(search(index, asked, k, probes, significance))
         right = found.join(F.broadcast(held_out), ["query_id", "vec_id"], "left_semi").count()
         return Neighbours(found, right / total if (total := held_out.count()) else 1.0, probes)
 
@@ -92,7 +100,7 @@ def nearest_neighbours(
 
 def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, significance: float) -> DataFrame:
     """The best ``k`` for each query (``id, vector``) in its ``probes`` nearest lists, or more if those are short."""
-    layout, sizes = index.layout, index.list_sizes
+    layout, sizes, bays = index.layout, index.list_sizes, index.list_bays
 
     def route(whole: pa.RecordBatch) -> Iterator[dict]:
         for batch in pieces([whole], _QUERIES_AT_ONCE):
@@ -100,11 +108,11 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, signific
             place, filled = np.arange(len(sizes)), sizes[lists] > 0
             near = (place < probes * _FIRST_PROBES_SHARE) | (np.cumsum(sizes[lists], axis=1) - sizes[lists] <= k)
             waves = {"near": near & filled, "far": ~near & filled & (place < probes)}
-            chosen = {name: (pa.array(lists[wave]), np.nonzero(wave)[0]) for name, wave in waves.items()}
-            routes = {name: arrays.lists_by_owner(*own, len(batch)) for name, own in chosen.items()}
+            routes = {name: _by_bay(lists, wave, bays) for name, wave in waves.items()}
             yield {"query_id": batch["id"], "vector": batch["vector"], **routes}
 
-    schema = f"query_id long, vector {dict(queries.dtypes)['vector']}, near array<int>, far array<int>"
+    visits = "array<struct<bay: int, lists: array<int>>>"
+    schema = f"query_id long, vector {dict(queries.dtypes)['vector']}, near {visits}, far {visits}"
     routed = storage.cut_lineage(texts.map_batches(queries, route, schema))
     nearby = _scan(index, routed.withColumn("floor", F.lit(None)), "near", k, significance)
     first = storage.cut_lineage(_best(nearby, k))
@@ -121,48 +129,93 @@ def _usable(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return usable.groupBy(F.col(vec_id).cast("long").alias("id")).agg(F.max(vector).alias("vector"))
 
 
+def _in_full_tasks(vectors: DataFrame, values: int) -> DataFrame:
+    """The vectors are read many times, so partitions far smaller than a slab are merged while all cores have work."""
+    return vectors.coalesce(max(session.cores(vectors.sparkSession), values // vector_index.SLAB_VALUES))
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     """Spark keeps only ``k`` rows of each query in every task before it shuffles them."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), *found.columns[1:]).where(F.col("rank") <= k)
 
 
-def _lists_by_closeness(layout: vector_index.Layout, queries: np.ndarray) -> np.ndarray:
+def _lists_by_closeness(layout: Layout, queries: np.ndarray) -> np.ndarray:
     return np.argsort(-np.concatenate(list(layout.closeness(queries))), axis=1, kind="stable").astype(np.int32)
 
 
-def _scan(index: VectorIndex, queries: DataFrame, lists: str, k: int, significance: float) -> DataFrame:
-    """Meet every slab of a list with every block of the queries that name it; each gives its best from ``floor`` up."""
-    layout = index.layout
+def _by_bay(lists: np.ndarray, chosen: np.ndarray, bays: np.ndarray) -> pa.Array:
+    """For each query, which is a row of ``lists``, the bays of its chosen lists, each with those lists."""
+    query, own = np.divmod(np.sort(np.nonzero(chosen)[0] * len(bays) + lists[chosen]), len(bays))
+    _, firsts, visit = np.unique(query * len(bays) + bays[own], return_index=True, return_inverse=True)
+    wanted = arrays.lists_by_owner(pa.array(own, pa.int32()), visit, len(firsts))
+    return arrays.lists_by_owner(struct_array(bay=bays[own[firsts]], lists=wanted), query[firsts], len(lists))
+
+
+class _QueryBlock:
+    """Some queries inside a task, with the best ``k`` of each so far. A place that is still free has no score."""
+
+    def __init__(self, asking: pa.Table, layout: Layout, k: int) -> None:
+        self._ids, self._floors, self._k = asking["query_id"].to_numpy(), asking["floor"].to_numpy(), k
+        self._vectors = layout.matrix(asking["vector"])
+        directions, self._lengths = vector_index.split_lengths(self._vectors)
+        self._blocks = dimension_scan.column_blocks(directions @ layout.rotation)
+        self._scores, self._found = np.full((len(asking), k), np.nan), np.zeros((len(asking), k), np.int64)
+
+    def scan(self, queries: np.ndarray, strip: Strip, significance: float) -> None:
+        """Let the numbered queries take from the strip whatever is among their best."""
+        floors = np.fmax(self._floors[queries], self._scores[queries, -1]) / self._lengths[queries]
+        least_cosines = np.clip(np.outer(floors, 1 / vector_index.split_lengths(strip.vectors)[1]), -1e9, 2)
+        radii, rotated = (2 - 2 * least_cosines).astype(np.float32), [block[queries] for block in self._blocks]
+        rows, columns, distances = dimension_scan.survivors(rotated, strip.blocks, radii, significance)
+
+        queries, rows = np.unique(queries[rows], return_inverse=True)
+        cosines = np.full((len(queries), len(strip.ids)), -np.inf)
+        cosines[rows, columns] = 1 - distances / 2
+        asked = self._ids[queries], self._vectors[queries]
+        rows, columns, new_scores = _exact_best(*asked, strip.ids, strip.vectors, cosines, self._k)
+
+        more = (0, 0), (0, self._k)
+        scores, found = np.pad(self._scores[queries], more, constant_values=np.nan), np.pad(self._found[queries], more)
+        free = rows, self._k + arrays.places_in_runs(rows)
+        scores[free], found[free] = new_scores, strip.ids[columns]
+        best = np.lexsort((found, -scores))[:, : self._k]
+        self._scores[queries], self._found[queries] = (np.take_along_axis(own, best, 1) for own in (scores, found))
+
+    def best(self) -> dict[str, np.ndarray]:
+        taken = ~np.isnan(self._scores)
+        return {"query_id": self._ids[np.nonzero(taken)[0]], "vec_id": self._found[taken], "score": self._scores[taken]}
+
+
+def _scan(index: VectorIndex, queries: DataFrame, visits: str, k: int, significance: float) -> DataFrame:
+    """Meet every slab of a bay with every block of the queries that visit it; each gives its best from ``floor`` up."""
+    layout, dimensions = index.layout, len(index.layout.value.rotation)
 
     def scan(asking: pa.Table, slab: pa.Table) -> pa.Table:
-        ids, vectors, blocks = vector_index.unpack(slab, len(layout.value.rotation))
-        lengths, found = vector_index.split_lengths(vectors)[1], []
-        for batch in asking.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-            query_ids, asked = batch["query_id"].to_numpy(), layout.value.matrix(batch["vector"])
-            directions, query_lengths = vector_index.split_lengths(asked)
-            least_cosines = np.clip(np.outer(batch["floor"].to_numpy() / query_lengths, 1 / lengths), -1e9, 2)
-            radii = (2 - 2 * least_cosines).astype(np.float32)
-            rotated = dimension_scan.column_blocks(directions @ layout.value.rotation)
-            rows, columns, distances = dimension_scan.survivors(rotated, blocks, radii, significance)
-            cosines = np.full(radii.shape, -np.inf)
-            cosines[rows, columns] = 1 - distances / 2
-            rows, columns, scores = _exact_best(query_ids, asked, ids, vectors, cosines, k)
-            found.append(pa.record_batch([query_ids[rows], ids[columns], scores], schema))
-        return pa.Table.from_batches(found, schema)
+        if not len(asking) or not len(slab):
+            return schema.empty_table()
+        block, lists = _QueryBlock(asking, layout.value, k), asking["lists"].combine_chunks()
+        askers, wanted = arrays.owners(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+        # One of a vector's copies may be the query itself.
+        for strip in vector_index.strips(slab, dimensions, k + 1):
+            own = askers[wanted == strip.list_number]
+            for start in range(0, len(own), _QUERIES_AT_ONCE):
+                block.scan(own[start : start + _QUERIES_AT_ONCE], strip, significance)
+        return pa.table(block.best(), schema)
 
     def each(count: str):
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     schema, floor = session.arrow_schema(_FOUND_SCHEMA), F.coalesce("floor", F.lit(-math.inf)).alias("floor")
-    requests = queries.select("query_id", "vector", floor, F.explode(lists).alias("list"))
-    demand = requests.groupBy("list").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).cast("int").alias("parts"))
-    # One row for each list, and the sample bounds the number of lists.
-    grid = F.broadcast(storage.cut_lineage(demand.join(index.slab_counts, "list")))
-    part = F.pmod(F.hash("query_id"), "parts")
-    asking = requests.join(grid, "list").withColumn("slab", each("slabs")).withColumn("part", part)
-    slabs = index.slabs.join(grid, "list").withColumn("part", each("parts"))
-    keys = "list", "slab", "part"
+    requests = queries.select("query_id", "vector", floor, F.inline(visits))
+    per_block = max(1, QUERIES_PER_BLOCK * 64 // max(dimensions, k, 64))
+    demand = requests.groupBy("bay").agg(F.ceil(F.count("*") / per_block).cast("int").alias("parts"))
+    # One row for each bay, and the sample bounds the number of lists and so of bays.
+    grid = F.broadcast(storage.cut_lineage(demand.join(index.slab_counts, "bay")))
+    part = F.pmod(F.xxhash64("query_id"), "parts").cast("int")
+    asking = requests.join(grid, "bay").withColumn("slab", each("slabs")).withColumn("part", part)
+    slabs = index.slabs.join(grid, "bay").withColumn("part", each("parts"))
+    keys = "bay", "slab", "part"
     return asking.groupBy(*keys).cogroup(slabs.groupBy(*keys)).applyInArrow(scan, _FOUND_SCHEMA)
 
 
@@ -180,7 +233,7 @@ def _exact_best(
         part = slice(start, start + step)
         scores[part] = (queries[rows[part]] * vectors[columns[part]]).sum(axis=1)
     order = np.lexsort((ids[columns], -scores, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    best = order[arrays.places_in_runs(rows) < k]
     return rows[best], columns[best], scores[best]
 
 

@@ -1,4 +1,8 @@
-"""An inverted index of vectors: each belongs to the list of its nearest centroid, and lists are stored in slabs."""
+"""An inverted index of vectors: each belongs to the list of its nearest centroid.
+
+Short lists share a bay, and a bay of any size is dealt over slabs of bounded size. A query travels once to each slab
+of a bay, however many of the bay's lists it probes.
+"""
 
 from __future__ import annotations
 
@@ -19,11 +23,13 @@ from imagetune.llm import arrays, dimension_scan, texts
 from imagetune.operators import sampling
 from imagetune.sources import storage
 
-SLAB_VALUES = 1 << 17
+SLAB_VALUES = 1 << 21
+_LEAST_BAYS = 12
+_STRIP_ROWS = 2048
 _SAMPLE_ROWS_PER_LIST = 32
 _FITTING_STEPS = 8
 _SCORES_AT_ONCE = 1 << 21
-_SLABS_SCHEMA = "list int, slab int, ids array<long>, vectors binary, blocks array<binary>"
+_SLABS_SCHEMA = "bay int, slab int, lists array<int>, ids array<long>, vectors binary, blocks array<binary>"
 
 
 class Layout(NamedTuple):
@@ -47,14 +53,24 @@ class Layout(NamedTuple):
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``slabs`` holds every vector as given and as rotated column blocks. A list of any size is many equal slabs."""
+    """``slabs`` holds every vector as given and as rotated column blocks; ``slab_counts`` counts them by bay."""
 
     layout: Broadcast
     list_sizes: np.ndarray
+    list_bays: np.ndarray
     slab_counts: DataFrame
     slabs: DataFrame
 
 
+class Strip(NamedTuple):
+    """Some members of one list: their ids, their vectors as given, and their rotated directions in column blocks."""
+
+    list_number: int
+    ids: np.ndarray
+    vectors: np.ndarray
+    blocks: list[np.ndarray]
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Vectors as rows of doubles. Shorter ones are padded with zeros."""
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
@@ -85,28 +101,51 @@ def build_index(vectors: DataFrame, rows: int, dimensions: int, sample_values: i
         members = members.sort_by("id")
         matrix = layout.value.matrix(members["vector"])
         blocks = dimension_scan.column_blocks(split_lengths(matrix)[0] @ layout.value.rotation)
-        single = matrix.astype(np.float32) if members["vector"].type.value_type == pa.float32() else matrix
-        place = members.select(["list", "slab"]).slice(0, 1).columns
-        content = list_array([members["id"].to_numpy()], np.int64), [single.tobytes()], [[b.tobytes() for b in blocks]]
-        return pa.table([*place, *content], ["list", "slab", "ids", "vectors", "blocks"])
+        given = matrix.astype(np.float32) if members["vector"].type.value_type == pa.float32() else matrix
+        content = {
+            "lists": list_array([members["list"].to_numpy()], np.int32),
+            "ids": list_array([members["id"].to_numpy()], np.int64),
+            "vectors": [given.tobytes()],
+            "blocks": [[block.tobytes() for block in blocks]],
+        }
+        return pa.table({"bay": members["bay"][:1], "slab": members["slab"][:1], **content})
 
     schema = f"id long, vector {dict(vectors.dtypes)['vector']}, list int"
     with storage.scratch_table(texts.map_batches(vectors, assign, schema), "lists") as assigned:
         counted, sizes = assigned.groupBy("list").count().toArrow(), np.zeros(lists, np.int64)
         sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
-        needed = -(-sizes * max(dimensions, 64) // SLAB_VALUES)
-        slab_counts = F.broadcast(session.small_table(spark, list(enumerate(needed.tolist())), "list int, slabs int"))
-        dealt = assigned.join(slab_counts, "list").withColumn("slab", F.pmod(F.hash("id"), "slabs"))
-        slabs = storage.cut_lineage(dealt.groupBy("list", "slab").applyInArrow(pack, _SLABS_SCHEMA))
-    return VectorIndex(layout, sizes, slab_counts, slabs)
-
-
-def unpack(slab: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """A stored slab's ascending ids, its vectors as given, and its rotated directions in column blocks."""
-    ids, stored = slab["ids"][0].values.to_numpy(), slab["vectors"][0].as_buffer()
-    vectors = np.frombuffer(stored, f"f{stored.size // len(ids) // dimensions}").reshape(len(ids), dimensions)
+        bays, needed = _plan_bays(sizes, dimensions)
+        list_bays = F.broadcast(session.small_table(spark, list(enumerate(bays.tolist())), "list int, bay int"))
+        slab_counts = F.broadcast(session.small_table(spark, list(enumerate(needed.tolist())), "bay int, slabs int"))
+        dealt = assigned.join(list_bays, "list").join(slab_counts, "bay")
+        dealt = dealt.withColumn("slab", F.pmod(F.xxhash64("id"), "slabs").cast("int"))
+        slabs = storage.cut_lineage(dealt.groupBy("bay", "slab").applyInArrow(pack, _SLABS_SCHEMA))
+    return VectorIndex(layout, sizes, bays, slab_counts, slabs)
+
+
+def strips(slab: pa.Table, dimensions: int, copies: int) -> Iterator[Strip]:
+    """A stored slab, list by list. Equal vectors always tie, so only the ``copies`` with the least ids are given."""
+    lists, ids = (slab[name][0].values.to_numpy() for name in ("lists", "ids"))
+    stored = slab["vectors"][0].as_buffer()
+    as_bytes = np.frombuffer(stored, f"V{stored.size // len(ids)}")
+    vectors = np.frombuffer(stored, f"f{as_bytes.itemsize // dimensions}").reshape(len(ids), dimensions)
     blocks = [np.frombuffer(block.as_buffer(), np.float32).reshape(len(ids), -1) for block in slab["blocks"][0].values]
-    return ids, vectors.astype(np.float64), blocks
+    for number in np.unique(lists).tolist():
+        members = np.flatnonzero(lists == number)
+        values = np.unique(as_bytes[members], return_inverse=True)[1]
+        order = np.argsort(values, kind="stable")
+        members = members[order[arrays.places_in_runs(values[order]) < copies]]
+        for start in range(0, len(members), _STRIP_ROWS):
+            own = members[start : start + _STRIP_ROWS]
+            yield Strip(number, ids[own], vectors[own].astype(np.float64), [block[own] for block in blocks])
+
+
+def _plan_bays(sizes: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each list's bay and each bay's number of slabs. Lists that begin within half a slab of each other share a bay."""
+    slab_rows = max(1, SLAB_VALUES // max(dimensions, 64))
+    bay_rows = max(1, min(slab_rows // 2, sizes.sum() // _LEAST_BAYS))
+    bays = np.unique(arrays.offsets_of(sizes)[:-1] // bay_rows, return_inverse=True)[1].astype(np.int32)
+    return bays, np.ceil(np.bincount(bays, sizes) / slab_rows).astype(np.int32)
 
 
 def _fit(directions: np.ndarray, lists: int, seed: int) -> Layout:

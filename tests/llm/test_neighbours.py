@@ -67,6 +67,19 @@ def test_recall_with_unequal_lengths_and_a_third_of_the_rows_copies(spark, monke
     assert result.recall >= 0.9 and result.probed < 19
 
 
+@pytest.mark.parametrize("slab_rows", [3, 10_000])
+def test_a_search_of_all_lists_is_exact_among_copies_and_ties(spark, monkeypatch, slab_rows):
+    monkeypatch.setattr(vector_index, "SLAB_VALUES", 64 * slab_rows)
+    monkeypatch.setattr(vector_index, "_LEAST_BAYS", 2)
+    matrix = np.random.default_rng(3).choice([-1.0, 1.0, 2.0], (300, 3))
+    matrix[::3] = 2.0
+    vectors = dict(enumerate(matrix.tolist()))
+    table = small_table(spark, list(vectors.items()), "id long, vector array<float>")
+    index = vector_index.build_index(table, len(vectors), 3, 3000, seed=1)
+    found = by_query(neighbours.search(index, table.where("id % 20 = 0"), 5, len(index.list_sizes), 0.0))
+    assert found == {query_id: exact(vectors, query_id, 5) for query_id in range(0, 300, 20)}
+
+
 def test_odd_rows_have_their_stated_results(spark):
     usable = {0: [1.0, 2.0], 1: [2.0, 0.0], 2: [0.0, 1.0], 3: [-1.0, -1.0], 4: [2.0**120, 0.0], 5: [2.0**-120, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
