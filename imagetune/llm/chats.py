@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from imagetune import session
@@ -19,7 +19,8 @@ from imagetune.operators import ordered
 from imagetune.sources import storage
 
 UNKNOWN_ROLE = "unknown"
-_PREFIX = ["position", "high", "low"]
+_LANES = ["high", "low"]
+_PART = ["conv_id", "part"]
 
 
 class Template(NamedTuple):
@@ -44,54 +45,88 @@ def format_chats(turns: DataFrame, template: Template = Template(), *, turns_per
     those without a number come last. A null role is ``unknown`` and a null text is empty. Texts are never cut or
     escaped. Rows without ``conv_id`` belong to no conversation and are left out, and an empty log gives no rows.
     """
-    turns = _normalised(turns)
-    prefixes = _prefix_hashes(turns)
-    part = F.floor((F.col("position") - 1) / turns_per_row)
-
-    later = prefixes.select("conv_id", "place", part.alias("part")).where(F.col("part") > 0)
-    placed = turns.join(session.broadcast_if_small(later)[0], ["conv_id", "place"], "left").fillna({"part": 0})
-    gathered = placed.groupBy("conv_id", "part").agg(F.collect_set(F.struct("place", "role", "text")).alias("turns"))
-
-    parts = F.explode(F.sequence(F.lit(0), part)).alias("part")
-    kept = _maximal(prefixes).select("conv_id", parts, F.col("position").alias("n_turns"), "n_copies")
-    chosen = kept.join(gathered, ["conv_id", "part"]).withColumn("turns", F.sort_array("turns"))
+    if turns_per_row < 1:
+        raise ValueError("A row must hold at least one turn")
+    parts, carried = _gather(_normalised(turns), turns_per_row)
+    each_part = F.explode(F.sequence(F.lit(0), _part_of(F.col("n_turns"), turns_per_row))).alias("part")
+    kept = _maximal(_prefix_hashes(parts, carried, turns_per_row)).select("conv_id", each_part, "n_turns", "n_copies")
+    chosen = kept.hint("shuffle_hash").join(parts, _PART)
     return chosen.withColumns(_rendered(F.col("turns"), template)).drop("turns")
 
 
 def _normalised(turns: DataFrame) -> DataFrame:
-    """``place`` tells a conversation's turns apart and sorts them."""
     role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 224))
-    place = F.struct(F.col("turn").isNull().alias("unnumbered"), F.col("turn"), digest.alias("digest"))
-    known = turns.where(F.col("conv_id").isNotNull())
-    return known.select("conv_id", place.alias("place"), role.alias("role"), text.alias("text"))
+    turn = F.struct(F.col("turn").alias("number"), role.alias("role"), text.alias("text"))
+    return turns.where(F.col("conv_id").isNotNull()).select("conv_id", turn.alias("turn"))
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn, its position and a 128-bit hash of the conversation through it. No text is shuffled for this.
+def _place(turn: Column) -> Column:
+    """What tells a conversation's turns apart and sorts them."""
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(turn["role"]), turn["role"], turn["text"]), 224)).alias("digest")
+    return F.struct(turn["number"].isNull().alias("unnumbered"), turn["number"].alias("number"), digest)
+
+
+def _part_of(position: Column, turns_per_row: int) -> Column:
+    return F.zeroifnull(F.floor((position - 1) / turns_per_row))
 
-    Each turn is hashed with its position and the results are combined by exclusive or, which can be done for a
-    stretch of turns without knowing the ones before it.
-    """
 
-    def rolling(lane: str) -> ordered.Total:
-        own = F.xxhash64(F.lit(lane), "position", "place.digest")
-        return ordered.Total(own, F.bit_xor, lambda earlier, later: F.zeroifnull(earlier).bitwiseXOR(later))
+def _turn_hash(lane: str) -> Column:
+    return F.xxhash64(F.lit(lane), F.col("position").cast("long"), "place.digest")
 
-    ranged = turns.select("conv_id", "place").distinct().repartitionByRange("conv_id", "place")
-    rows = storage.cut_lineage(ranged.withColumn("stretch", F.spark_partition_id()))
-    order = ["conv_id"], F.col("stretch"), ["place"]
-    numbered = ordered.running(rows, *order, size_as="length", position=ordered.count())
-    return storage.cut_lineage(ordered.running(numbered, *order, high=rolling("high"), low=rolling("low")))
+
+def _gather(turns: DataFrame, turns_per_row: int) -> tuple[DataFrame, DataFrame]:
+    """Each conversation's parts with their ``turns`` in order; and, for conversations that may have several parts,
+    their ``length`` and the hash of all that comes before each part.
+
+    Only those long conversations need their turns numbered across tasks. All other text is shuffled just once.
+    """
+    counted = turns.groupBy("conv_id").count()
+    long_ids, _ = session.broadcast_if_small(counted.where(F.col("count") > turns_per_row).select("conv_id"))
+    of_long = turns.join(long_ids, "conv_id", "left_semi").withColumn("place", _place(F.col("turn")))
+    places = of_long.select("conv_id", "place").distinct()
+    numbered = ordered.running_by_range(places, ["conv_id"], ["place"], position=ordered.count())
+    numbered = storage.cut_lineage(numbered.withColumn("part", _part_of(F.col("position"), turns_per_row)))
+
+    summaries = numbered.groupBy(_PART).agg(
+        F.max("position").alias("last"), *(F.bit_xor(_turn_hash(lane)).alias(lane) for lane in _LANES)
+    )
+    whole = Window.partitionBy("conv_id")
+    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (F.bit_xor(lane).over(earlier).alias(lane) for lane in _LANES)
+    carried = summaries.select(*_PART, F.max("last").over(whole).alias("length"), *before)
+
+    of_short = turns.join(long_ids, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    placed = of_short.unionByName(of_long.join(numbered, ["conv_id", "place"]).select(*_PART, "turn"))
+    in_order = F.sort_array(
+        F.transform(
+            F.collect_set("turn"),
+            lambda turn: F.struct(_place(turn).alias("place"), turn["role"].alias("role"), turn["text"].alias("text")),
+        )
+    )
+    return placed.groupBy(_PART).agg(in_order.alias("turns")), carried
+
+
+def _prefix_hashes(parts: DataFrame, carried: DataFrame, turns_per_row: int) -> DataFrame:
+    """For each turn, its position, whether it ``is_last``, and a 128-bit hash of the conversation through it.
+
+    Each turn is hashed with its position and the results are combined by exclusive or, which can be done for a
+    part without knowing the ones before it.
+    """
+    sized = parts.join(carried.hint("shuffle_hash"), _PART, "left")
+    length = F.coalesce("length", F.size("turns")).alias("length")
+    each = sized.select(*_PART, *_LANES, length, F.posexplode("turns.place").alias("index", "place"))
+    each = each.withColumn("position", F.col("part") * turns_per_row + F.col("index") + 1)
+    so_far = Window.partitionBy(_PART).orderBy("index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rolled = (F.bit_xor(_turn_hash(lane)).over(so_far).bitwiseXOR(F.zeroifnull(lane)).alias(lane) for lane in _LANES)
+    return each.select("conv_id", "position", (F.col("position") == F.col("length")).alias("is_last"), *rolled)
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
     """Both sides are reduced to distinct hashes first, so a common greeting or conversation is a single row."""
-    is_whole = F.col("position") == F.col("length")
-    whole = prefixes.where(is_whole).groupBy(_PREFIX)
-    distinct = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    return distinct.join(prefixes.where(~is_whole).select(_PREFIX).distinct(), _PREFIX, "left_anti")
+    first = F.min("conv_id").alias("conv_id"), F.min("position").alias("n_turns"), F.count("*").alias("n_copies")
+    conversations = prefixes.where("is_last").groupBy(_LANES).agg(*first)
+    return conversations.join(prefixes.where("NOT is_last").select(_LANES).distinct(), _LANES, "left_anti")
 
 
 def _rendered(turns: Column, template: Template) -> dict[str, Column]:

@@ -1,13 +1,14 @@
 """Collapsing and rendering chat logs. All turns here are made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from imagetune.llm import chats, queries
 from imagetune.session import small_table
-from tests.llm.helpers import read_rows
+from tests.llm.helpers import plan_of, read_rows
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -78,3 +79,16 @@ def test_an_empty_log_gives_no_rows(spark):
 def test_query_equals_brute_force(spark, tables):
     rows = [tuple(row.values()) for row in read_rows(tables, "conversations")]
     assert joined(queries.format_chats(spark, tables)) == maximal(rows)
+
+
+def test_a_short_conversation_with_many_repeated_rows_still_equals_its_copy(spark):
+    rows = [(conv_id, turn, "user", f"turn {turn}") for conv_id in (1, 2) for turn in range(3)]
+    rows += rows[:1] * 50 + [(3, 0, "user", "turn 0")] * 50
+    assert joined(chats.format_chats(small_table(spark, rows, SCHEMA), turns_per_row=4)) == maximal(rows)
+
+
+def test_hashing_and_rendering_share_one_shuffle_of_the_texts(spark, tables):
+    result = queries.format_chats(spark, tables)
+    result.collect()
+    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"partial_collect_set", final_plan)) == 1 and "ReusedExchange" in final_plan
