@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from imagetune.functions import pixels
-from imagetune.model import layers, passes, winograd
+from imagetune.model import layers, narrow, passes, winograd
 from imagetune.model.network import Layer, Network, find_network, vgg
 from imagetune.model.sgd import Sgd
 from imagetune.training.batches import PerEpoch, Schedule
@@ -110,6 +110,27 @@ def test_the_fast_single_precision_convolution_agrees_with_the_exact_one(count,
         np.testing.assert_allclose(fast, slow, atol=1e-5 * np.abs(slow).max(initial=0))
 
 
+@pytest.mark.parametrize(("count", "side", "n_in", "n_out"), [(5, 36, 3, 8), (1, 9, 8, 32), (3, 2, 1, 1), (2, 1, 4, 2)])
+def test_narrow_convolutions_agree_with_the_general_ones_and_copy_no_patches(monkeypatch, count, side, n_in, n_out):
+    generator = np.random.default_rng(3)
+    maps, delta = (generator.normal(size=(count, side, side, channels)) for channels in (n_in, n_out))
+    weight, bias = generator.normal(size=(n_out, n_in, 3, 3)), generator.normal(size=n_out)
+
+    def results():
+        yield (convolved := layers.convolve(maps, weight, bias, 1, 1))
+        yield layers.bias_gradient(convolved)
+        yield layers.convolve(maps[:0], weight, bias, 1, 1)
+        yield layers.convolution_input_gradient(delta, weight, side, 1, 1)
+        yield layers.convolution_weight_gradient(maps, delta, 3, 1, 1)
+
+    with monkeypatch.context() as general:
+        general.setattr(narrow, "pays_off", lambda *layer: False)
+        expected = list(results())
+    monkeypatch.delattr(layers, "_patch_tiles")
+    for result, wanted in zip(results(), expected, strict=True):
+        np.testing.assert_allclose(result, wanted, atol=1e-10)
+
+
 def test_gradient_with_dropout_matches_finite_differences():
     network = pictures.small_network(drop_rate=0.5)
     weights = pictures.random_model(network).weights.arrays
