@@ -1,5 +1,7 @@
 """The arithmetic inside tasks, against hand-worked cases, brute force and finite differences."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -131,6 +133,15 @@ def test_narrow_convolutions_agree_with_the_general_ones_and_copy_no_patches(mon
         np.testing.assert_allclose(result, wanted, atol=1e-10)
 
 
+def test_dropout_is_drawn_once_for_both_passes(monkeypatch):
+    network, draw = pictures.small_network(drop_rate=0.5), Mock(wraps=layers.dropout_scale)
+    monkeypatch.setattr(layers, "dropout_scale", draw)
+    batch = np.ones((2, 5, 5, 3)), np.array([1, 2]), np.arange(2)
+    passes.loss_and_gradient(network, pictures.random_model(network).weights.arrays, *batch)
+    salts = [number for number, layer in enumerate(network.layers) if layer.kind == "dropout"]
+    assert [call.args[1] for call in draw.call_args_list] == salts
+
+
 def test_gradient_with_dropout_matches_finite_differences():
     network = pictures.small_network(drop_rate=0.5)
     weights = pictures.random_model(network).weights.arrays
