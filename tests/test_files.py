@@ -36,6 +36,19 @@ def test_a_pattern_picks_folders_at_any_place_in_a_tree(spark, tmp_path):
     assert_rows(read_files(spark, f"{root}/*/train").select("path"), [("store/a/train/1",), ("store/b/train/c/2",)])
 
 
+@pytest.mark.parametrize("pattern", ["", "/*/{train,top}*"])
+def test_a_large_tree_gives_the_same_rows_without_a_central_listing(spark, tmp_path, monkeypatch, pattern):
+    contents = {f"c {n % 20}+%25/train/{'d/' * (n % 7)}{n}.gz": b"x" * n for n in range(60)}
+    contents |= dict.fromkeys(["a/top", "_a/train/1", "a/train/.2", "a/train/_k=v/3", "a/train/4._COPYING_"], b"y")
+    root = pictures.write_tree(tmp_path / "_my pictures+", contents | {"a/train/big": bytes(5 << 20)}) + pattern
+    expected = scan_files(spark, root)
+    monkeypatch.setattr("imagetune.sources.files.SMALL_TREE_FILES", 10)
+    scanned = scan_files(spark, root)
+    assert scanned.inputFiles() == [] and scanned.dtypes == expected.dtypes
+    assert len(rows := sorted(scanned.collect())) == 61 and rows == sorted(expected.collect())
+    assert "EvalPython" not in scanned.select("path")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lossless_formats_are_decoded_exactly_whatever_their_name(spark):
     grey_alpha = pictures.noise(3, 2, 2)
     originals = {f"{channels}.jpg": pictures.noise(5, 7, channels) for channels in (1, 3, 4)}
