@@ -8,7 +8,8 @@ import pytest
 
 from imagetune import session
 from imagetune.jobs import scoring
-from imagetune.operators import evaluation, files, gradients, metrics
+from imagetune.model.network import Layer, Network
+from imagetune.operators import evaluation, files, gradients, inference, metrics
 from imagetune.plans import inputs, models
 from imagetune.sources import snapshots, storage
 from tests import brute_force, pictures
@@ -182,3 +183,10 @@ def test_by_default_a_bad_label_or_score_stops_the_job(spark, row):
     scored = session.small_table(spark, [row], "label int, log_probs array<double>")
     with pytest.raises(Exception, match="Cannot judge label"):
         metrics.top_k_accuracy(metrics.judge(scored)).collect()
+
+
+@pytest.mark.parametrize("count", [1, 6, 100])
+def test_a_task_holds_few_results_however_many_small_models_it_applies(count):
+    layers = Layer("flatten", "flatten"), Layer("classes", "linear", 48, 257), Layer("loss", "logsoftmax")
+    pictures_at_once = inference.group_size([Network("linear", 4, layers)] * count)
+    assert pictures_at_once * count * 257 * np.dtype(float).itemsize <= 2 << 20
