@@ -11,6 +11,7 @@ from imagetune.functions import pixels
 from imagetune.model import layers, narrow, passes, winograd
 from imagetune.model.network import Layer, Network, find_network, vgg
 from imagetune.model.sgd import Sgd
+from imagetune.operators import inference
 from imagetune.training.batches import PerEpoch, Schedule
 from tests import brute_force, pictures
 
@@ -95,7 +96,7 @@ def test_passes_match_brute_force(side, width, kernel, stride, pad, pool):
         np.testing.assert_allclose(values / 3, expected[name], atol=1e-10)
 
 
-@pytest.mark.parametrize(("count", "side"), [(9, 28), (2, 30), (1, 71), (0, 28)])
+@pytest.mark.parametrize(("count", "side"), [(9, 28), (2, 30), (1, 71), (0, 28), (6, 14)])
 def test_the_fast_single_precision_convolution_agrees_with_the_exact_one(count, side):
     generator = np.random.default_rng(2)
     maps, delta = (generator.normal(size=(count, side, side, channels)) for channels in (64, 65))
@@ -133,6 +134,20 @@ def test_narrow_convolutions_agree_with_the_general_ones_and_copy_no_patches(mon
         np.testing.assert_allclose(result, wanted, atol=1e-10)
 
 
+def test_scoring_splits_the_pictures_only_for_layers_with_large_outputs(monkeypatch):
+    network, convolve = pictures.small_network(), Mock(wraps=layers.convolve)
+    weights = pictures.random_model(network).weights.arrays
+    rows = [(number, 1, pictures.noise(5, 5, seed=number)) for number in range(7)]
+    maps = passes.network_input(network, np.array([picture for _, _, picture in rows]), np.dtype(float))
+    monkeypatch.setattr(passes, "_LAYER_VALUES", 220)
+    monkeypatch.setattr(layers, "convolve", convolve)
+    result = passes.output(network, weights, maps)
+    np.testing.assert_allclose(result, brute_force.output(network, weights, rows), atol=1e-10)
+    counts_and_sides = [call.args[0].shape[:2] for call in convolve.call_args_list]
+    assert counts_and_sides == [(2, 5), (2, 5), (4, 3), (2, 5), (1, 5), (3, 3)]
+    assert inference.group_size([vgg()], scoring=True) == 32
+
+
 def test_dropout_is_drawn_once_for_both_passes(monkeypatch):
     network, draw = pictures.small_network(drop_rate=0.5), Mock(wraps=layers.dropout_scale)
     monkeypatch.setattr(layers, "dropout_scale", draw)
