@@ -148,6 +148,28 @@ def test_scoring_splits_the_pictures_only_for_layers_with_large_outputs(monkeypa
     assert inference.group_size([vgg()], scoring=True) == 32
 
 
+def test_pooling_goes_before_the_relu_without_changing_the_gradient(monkeypatch):
+    network, pool = pictures.small_network(), Mock(wraps=layers.max_pool)
+    weights = pictures.random_model(network).weights.arrays
+    rows = [(number, number + 1, pictures.noise(5, 5, seed=number)) for number in range(3)]
+    maps = passes.network_input(network, np.array([picture for _, _, picture in rows]), np.dtype(float))
+    monkeypatch.setattr(layers, "max_pool", pool)
+    gradient = dense(passes.loss_and_gradient(network, weights, maps, np.array([1, 2, 3]))[1])
+    assert [call.args[0].min() < 0 for call in pool.call_args_list] == [True, True]
+    for name, expected in brute_force.gradient(network, weights, rows)[1].items():
+        np.testing.assert_allclose(gradient[name] / 3, expected, atol=1e-10)
+
+
+@pytest.mark.parametrize(("count", "blocks"), [(0, 3), (3, 3), (5, 1)])
+def test_a_large_dense_layer_takes_few_pictures_in_blocks_of_units(monkeypatch, count, blocks):
+    monkeypatch.setattr(layers, "_MANY_WEIGHTS", 100)
+    generator = np.random.default_rng(4)
+    rows, delta, weight, bias = (generator.normal(size=shape) for shape in ((count, 7), (count, 19), (19, 7), 19))
+    assert len(layers._unit_blocks(count, weight)) == blocks
+    np.testing.assert_allclose(layers.linear(rows, weight, bias), rows @ weight.T + bias, atol=1e-12)
+    np.testing.assert_allclose(layers.linear_input_gradient(delta, weight), delta @ weight, atol=1e-12)
+
+
 def test_dropout_is_drawn_once_for_both_passes(monkeypatch):
     network, draw = pictures.small_network(drop_rate=0.5), Mock(wraps=layers.dropout_scale)
     monkeypatch.setattr(layers, "dropout_scale", draw)
