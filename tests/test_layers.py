@@ -134,6 +134,15 @@ def test_narrow_convolutions_agree_with_the_general_ones_and_copy_no_patches(mon
         np.testing.assert_allclose(result, wanted, atol=1e-10)
 
 
+def test_narrow_layers_pass_their_maps_on_without_reordering_them():
+    maps, weight = np.ones((16, 6, 6, 4), np.float32), np.ones((4, 4, 3, 3), np.float32)
+    convolved = layers.convolve(maps, weight, np.ones(4, np.float32), 1, 1)
+    pooled = layers.max_pool(convolved, 2, 2)
+    delta = layers.max_pool_gradient(convolved, pooled, pooled, 2, 2)
+    for result in (convolved, pooled, delta, layers.convolution_input_gradient(delta, weight, 6, 1, 1)):
+        assert result.transpose(1, 2, 3, 0).flags.c_contiguous
+
+
 def test_scoring_splits_the_pictures_only_for_layers_with_large_outputs(monkeypatch):
     network, convolve = pictures.small_network(), Mock(wraps=layers.convolve)
     weights = pictures.random_model(network).weights.arrays

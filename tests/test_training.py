@@ -11,10 +11,12 @@ from pyspark import TaskContext
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
+from imagetune import session
 from imagetune.jobs import experiments
 from imagetune.jobs.training import Start, train_and_save
 from imagetune.ml import ImageClassifier
 from imagetune.model import weights
+from imagetune.model.network import vgg
 from imagetune.model.sgd import Optimiser, Progress, Sgd
 from imagetune.operators import checkpoints, gradients, history
 from imagetune.sources import snapshots, storage
@@ -96,6 +98,18 @@ def test_pixels_cross_one_exchange_in_an_epoch(spark, images, monkeypatch, capsy
     assert sizes == [10, 7, 6]
 
 
+def test_a_scanned_batch_is_dealt_evenly_when_its_splits_would_leave_cores_idle(spark, monkeypatch):
+    monkeypatch.setattr(batches, "TASK_CACHE_BYTES", 100)
+    monkeypatch.setattr(session, "cores", lambda spark: 2)
+    one_picture = pictures.image_table(spark, ROWS[:1]).drop("id")
+    three_splits = spark.range(2000, numPartitions=3).crossJoin(F.broadcast(one_picture))
+    network = vgg("deep", pictures.CLASSES, 8, ((32, 32),), 16)
+    with closing(batches.BatchFeed(three_splits, network, Schedule(1000, max_epoch=1)).batches(Progress())) as epoch:
+        shares = [[row["count"] for row in b.rows.groupBy(F.spark_partition_id()).count().collect()] for b in epoch]
+    assert [(len(of_batch), sum(of_batch)) for of_batch in shares] == [(2, 1000)] * 2
+    assert max(map(max, shares)) < 560
+
+
 def test_weights_too_large_to_broadcast_train_the_same(spark, images, outputs, monkeypatch):
     monkeypatch.setattr(weights, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(gradients, "SHARD_CHUNKS", 2)
