@@ -110,6 +110,20 @@ def test_a_scanned_batch_is_dealt_evenly_when_its_splits_would_leave_cores_idle(
     assert max(map(max, shares)) < 560
 
 
+def test_large_staged_batches_are_the_same_without_being_cached(images, monkeypatch):
+    def epoch():
+        feed = batches.BatchFeed(images, pictures.small_network(), Schedule(10, max_epoch=1))
+        with closing(feed.batches(Progress())) as fed:
+            return zip(*[(b.segment.is_cached, sorted(b.rows.select("dropout_key", "label").collect())) for b in fed])
+
+    monkeypatch.setattr(batches, "TASK_CACHE_BYTES", 6000)
+    monkeypatch.setattr(batches, "MAX_SCANS_PER_EPOCH", 0)
+    cached, expected = epoch()
+    assert cached == (True, True, False)
+    monkeypatch.setattr(batches, "MIN_BATCH_FILE_BYTES", 1000)
+    assert tuple(epoch()) == ((False, False, False), expected)
+
+
 def test_weights_too_large_to_broadcast_train_the_same(spark, images, outputs, monkeypatch):
     monkeypatch.setattr(weights, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(gradients, "SHARD_CHUNKS", 2)
