@@ -188,6 +188,15 @@ def test_dropout_is_drawn_once_for_both_passes(monkeypatch):
     assert [call.args[1] for call in draw.call_args_list] == salts
 
 
+@pytest.mark.parametrize("salt", [0, 34, 2**32 - 1])
+def test_dropout_seeds_all_rows_at_once_and_draws_what_numpy_does(monkeypatch, salt):
+    edges = [0, 1, -1, 2**32 - 1, 2**32, -(2**32), 2**63 - 1, -(2**63)]
+    keys = np.array([*edges, *np.random.default_rng(5).integers(-(2**63), 2**63, 200)], np.int64)
+    draws = np.stack([np.random.default_rng([key, salt]).random((3, 40)) for key in keys.view(np.uint64)])
+    monkeypatch.delattr(np.random, "default_rng")
+    assert np.array_equal(layers.dropout_scale(keys, salt, draws, 0.3), (draws >= 0.3) / 0.7)
+
+
 def test_gradient_with_dropout_matches_finite_differences():
     network = pictures.small_network(drop_rate=0.5)
     weights = pictures.random_model(network).weights.arrays
