@@ -227,6 +227,13 @@ def test_stretching_large_pictures_is_exact(height, width, size):
         assert (pixels.stretch([picture], size)[0] == brute_force.stretch(picture, size)).all()
 
 
+@pytest.mark.parametrize(("height", "width", "size"), [(96, 96, 95), (95, 93, 96), (96, 95, 1), (1, 1, 36)])
+def test_small_pictures_are_stretched_exactly_without_separating_their_channels(monkeypatch, height, width, size):
+    monkeypatch.delattr(pixels, "_stretch_into")
+    for picture in (pictures.noise(height, width, 4)[:, :, :3], np.full((height, width, 3), 255, np.uint8)):
+        assert (pixels.stretch([picture], size)[0] == brute_force.stretch(picture, size)).all()
+
+
 def test_stretching_rounds_half_up():
     grey = np.array([[[0], [1]]], np.uint8)
     assert pixels.stretch([pixels.in_colour(grey)], 1).ravel().tolist() == [1, 1, 1]
