@@ -113,6 +113,21 @@ def test_the_fast_single_precision_convolution_agrees_with_the_exact_one(count,
         np.testing.assert_allclose(fast, slow, atol=1e-5 * np.abs(slow).max(initial=0))
 
 
+@pytest.mark.parametrize(("count", "side"), [(3, 28), (2, 30), (1, 71), (0, 28), (6, 14), (41, 5)])
+def test_both_gradients_of_a_wide_convolution_come_from_one_transform(monkeypatch, count, side):
+    generator, transform = np.random.default_rng(6), Mock(wraps=winograd._transform)
+    maps, delta = (generator.normal(size=(count, side, side, channels)) for channels in (64, 65))
+    weight = generator.normal(size=(65, 64, 3, 3))
+    monkeypatch.setattr(winograd, "_transform", transform)
+    results = layers.convolution_gradients(*(values.astype(np.float32) for values in (maps, delta, weight)), 1, 1)
+    transformed = sum(call.args[1].size for call in transform.call_args_list)
+    assert transformed == count * len(range(0, side, 4)) ** 2 * (36 * 65 + 16 * 64)
+    of_weight = layers.convolution_weight_gradient(maps, delta, 3, 1, 1)
+    of_input = layers.convolution_input_gradient(delta, weight, side, 1, 1)
+    for fast, exact in zip(results, (of_weight, of_input), strict=True):
+        np.testing.assert_allclose(fast, exact, atol=1e-5 * np.abs(exact).max(initial=0))
+
+
 @pytest.mark.parametrize(("count", "side", "n_in", "n_out"), [(5, 36, 3, 8), (1, 9, 8, 32), (3, 2, 1, 1), (2, 1, 4, 2)])
 def test_narrow_convolutions_agree_with_the_general_ones_and_copy_no_patches(monkeypatch, count, side, n_in, n_out):
     generator = np.random.default_rng(3)
@@ -169,6 +184,19 @@ def test_pooling_goes_before_the_relu_without_changing_the_gradient(monkeypatch)
         np.testing.assert_allclose(gradient[name] / 3, expected, atol=1e-10)
 
 
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+def test_keeping_only_the_maxima_of_pooled_convolutions_changes_no_gradient(monkeypatch, dtype):
+    network, unpool = pictures.small_network(), Mock(wraps=layers.max_pool_gradient)
+    weights = {name: values.astype(dtype) for name, values in pictures.random_model(network).weights.arrays.items()}
+    noisy_and_tied = np.array([pictures.noise(5, 5), np.full((5, 5, 3), 200, np.uint8)])
+    batch = passes.network_input(network, noisy_and_tied, np.dtype(dtype)), np.array([1, 2])
+    monkeypatch.setattr(layers, "max_pool_gradient", unpool)
+    gradient = dense(passes.loss_and_gradient(network, weights, *batch)[1])
+    assert [call.args[0].dtype for call in unpool.call_args_list] == [bool, bool]
+    monkeypatch.setattr(layers, "mark_maxima", lambda maps, pooled, kernel: maps)
+    np.testing.assert_equal(gradient, dense(passes.loss_and_gradient(network, weights, *batch)[1]))
+
+
 @pytest.mark.parametrize(("count", "blocks"), [(0, 3), (3, 3), (5, 1)])
 def test_a_large_dense_layer_takes_few_pictures_in_blocks_of_units(monkeypatch, count, blocks):
     monkeypatch.setattr(layers, "_MANY_WEIGHTS", 100)

@@ -5,6 +5,7 @@ import re
 from contextlib import closing
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
@@ -245,6 +246,19 @@ def test_large_models_trained_together_equal_brute_force(spark, images, outputs,
         assert_arrays(run.model.weights.value, expected_updates(held, 23, [1], sgd)[-1].weights)
 
 
+def test_an_update_of_stored_weights_shuffles_only_the_gradient(spark, images, outputs, monkeypatch):
+    held, write = pictures.random_model(pictures.small_network(hidden_units=110)), Mock(wraps=steps.write_values)
+    monkeypatch.setattr(weights, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(gradients, "SHARD_CHUNKS", 1)
+    monkeypatch.setattr(steps, "write_values", write)
+    model = weights.Model.from_table(held.network, held.weights.table(spark).repartition(3), "double")
+    run = train(images, Run("run", model, Optimiser(SGD)), Schedule(12, max_epoch=1), outputs)
+    assert [call.args[0].inputFiles() for call in write.call_args_list] == [[], []]
+    expected = expected_updates(held, 12, [1])[-1]
+    assert_arrays(run.model.weights.value, expected.weights)
+    assert_arrays(run.optimiser.velocity.value, expected.velocity)
+
+
 def test_a_search_never_chooses_a_diverged_model(spark, images, outputs):
     model = pictures.random_model(pictures.small_network())
     settings = [Sgd(learning_rate=1e200), SGD]

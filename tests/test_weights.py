@@ -91,6 +91,18 @@ def test_weights_with_repeats_are_refused_before_any_are_fetched(spark, monkeypa
         Model.from_table(WIDE, table.union(table))
 
 
+def test_part_of_the_stored_weights_is_read_without_the_rest(spark, monkeypatch):
+    held, name, chunk = pictures.random_model(WIDE).weights, ("fc7", "weight"), model_weights.CHUNK_VALUES
+    monkeypatch.setattr(model_weights, "BROADCAST_LIMIT_BYTES", 0)
+    stored = Model.from_table(WIDE, held.table(spark).repartitionByRange(8, "layer", "chunk"), "double").weights
+    flat = held.arrays[name].ravel()
+    for indices in (range(chunk), range(30 * chunk, 45 * chunk), range(80 * chunk, flat.size)):
+        assert np.array_equal(stored.read({name: indices})[name], flat[indices])
+        assert sum(map(len, stored._read_in_task({name: indices}))) < flat.size / chunk / 2
+    with pytest.raises(OSError, match="does not see all the weights"):
+        stored.read({name: range(90 * chunk, 92 * chunk)})
+
+
 def test_chunks_of_any_size_load(spark, either_way):
     arrays = pictures.random_model(WIDE).weights.arrays
     rows = [
